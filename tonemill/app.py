@@ -1,12 +1,15 @@
-"""The application: one entry point whose modes share only the review table and the model store."""
+"""The application: one entry point whose modes share only the warehouse and the model store."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill import schema
 from tonemill.functions.draws import DEFAULT_SEED
+from tonemill.functions.text import Analyzer
 from tonemill.models import training, tuning
 from tonemill.models.model import SentimentModel
 from tonemill.models.store import ModelStore, load_weights_table
@@ -16,163 +19,229 @@ from tonemill.operators.reviews import cap_reviews, label_texts
 from tonemill.operators.sampling import class_distribution
 from tonemill.operators.sizing import checkpoint, literal_table, spread
 from tonemill.operators.vocabulary import VOCABULARY_SIZE, analyzer_for
-from tonemill.sources.keyed_table import KeyedTable, Warehouse, buckets_for
+from tonemill.sources.keyed_table import Warehouse, buckets_for
 from tonemill.sources.review_dump import read_dump
 from tonemill.sources.word_list import read_word_list
-
-
-@dataclass(frozen=True)
-class Settings:
-    """What to run and where things are. ``python -m tonemill --help`` describes each setting."""
-
-    mode: str = "tune"
-    warehouse: str | None = None
-    namespace: str = "tonemill"
-    table: str = "reviews"
-    buckets: int | None = None
-    model_store: str | None = None
-    dump: str | None = None
-    lexicon: str | None = None
-    stop_words: str | None = None
-    weights: str | None = None
-    texts: str | None = None
-    text_predictions: str | None = None
-    classifier: str = "logistic_regression"
-    save_model: bool = True
-    split_first: bool = False
-    max_rows: int | None = None
-    vocabulary_size: int = VOCABULARY_SIZE
-    ngram_size: int = 1
-    seed: int = DEFAULT_SEED
-
-    def required(self, name: str) -> str:
-        """A setting without which the mode cannot run."""
-        value = getattr(self, name)
-        if value is None:
-            raise ValueError(f"mode {self.mode} needs the setting {name}")
-        return value
-
-
-def run(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Run the mode that ``settings`` names and return its result."""
-    if settings.mode not in MODES:
-        raise ValueError(f"unknown mode {settings.mode!r}; choose from {', '.join(MODES)}")
-    return MODES[settings.mode](spark, settings)
-
-
-def _sync(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Upsert a JSON-lines dump into the review table and return the table."""
-    dump = read_dump(spark, settings.required("dump"))
-    lexicon = _lexicon(spark, settings)
-    warehouse = _warehouse(spark, settings)
-    buckets = settings.buckets or buckets_for(dump)
-    table = warehouse.create_if_absent(settings.table, COUNTED_REVIEW_TABLE, buckets)
-    ingest_dump(dump, lexicon, table, warehouse.quarantine(settings.table))
-    return table.read()
-
-
-def _recount(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Update the table's word counts for a new lexicon and return the rows that changed."""
-    return recount_words(_table(spark, settings), _lexicon(spark, settings))
-
-
-def _statistics(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Count the table's reviews per class."""
-    return class_distribution(_reviews(spark, settings))
-
-
-def _train(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Train one classifier, test it, and publish it if it is accurate enough."""
-    learner = training.learner_by_name(settings.classifier)
-    store = _store_to_publish_in(spark, settings)
-    reviews = _reviews(spark, settings)
-    split = training.HoldOut(reviews, seed=settings.seed)
-    return _conclude(settings, reviews, training.train(split, _recipe(spark, settings), learner, store))
-
-
-def _tune(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Like train, with balanced classes and logistic regression tuned by cross-validation."""
-    if settings.classifier != "logistic_regression":
-        raise ValueError("mode tune has a grid only for logistic_regression")
-    store = _store_to_publish_in(spark, settings)
-    reviews = _reviews(spark, settings)
-    tuned = tuning.tune(
-        reviews, _recipe(spark, settings), store=store, split_first=settings.split_first, seed=settings.seed
-    )
-    best = tuned.search.best.learner
-    return _conclude(settings, reviews, tuned.run).withColumns(
-        {name: F.lit(value) for name, value in vars(best).items()}
-    )
-
-
-def _infer(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Classify texts with the stored model."""
-    return _classify(spark, settings, ModelStore(spark, settings.required("model_store")).load())
-
-
-def _import_model(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Make a published weights table the stored model and return its features."""
-    store = ModelStore(spark, settings.required("model_store"))
-    model = load_weights_table(spark, settings.required("weights"), _lexicon(spark, settings))
-    store.save(model, imported_from=settings.weights)
-    return spark.createDataFrame(model.features.describe())
-
-
-MODES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
-    "sync": _sync,
-    "recount": _recount,
-    "statistics": _statistics,
-    "train": _train,
-    "tune": _tune,
-    "import-model": _import_model,
-    "infer": _infer,
+from tonemill.streaming import reviews as review_streams
+from tonemill.streaming import texts as text_streams
+from tonemill.streaming.job import arriving_files
+
+# Per stream: what its files hold, its job, and the attribute of the application that the job needs.
+STREAMS = {
+    "ingest": (schema.DELIVERED_REVIEW, review_streams.ingest_reviews, "lexicon"),
+    "daily-classes": (schema.DELIVERED_REVIEW, review_streams.daily_classes, None),
+    "businesses": (schema.DELIVERED_REVIEW, review_streams.business_totals, None),
+    "terms": (schema.DELIVERED_REVIEW, review_streams.term_totals, "analyzer"),
+    "score": (schema.NEW_TEXT, text_streams.score_texts, "model"),
+    "accuracy": (schema.NEW_TEXT, text_streams.daily_accuracy, "model"),
+    "mood": (schema.NEW_TEXT, text_streams.word_count_windows, "lexicon"),
 }
 
 
-def _warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
-    return Warehouse(spark, settings.required("warehouse"), settings.namespace, settings.buckets)
-
+class SettingsError(ValueError):
+    """The settings do not allow the chosen mode to run."""
 
-def _table(spark: SparkSession, settings: Settings) -> KeyedTable:
-    return _warehouse(spark, settings).open(settings.table)
 
+def _setting(purpose: str, default: object = None, **parsing: object):
+    return field(default=default, metadata={"help": purpose, **parsing})
 
-def _reviews(spark: SparkSession, settings: Settings) -> DataFrame:
-    reviews = _table(spark, settings).read()
-    if settings.max_rows is None:
-        return reviews
-    return spread(checkpoint(cap_reviews(reviews, settings.max_rows)))
 
+@dataclass(frozen=True)
+class Settings:
+    """What to run and where things are."""
 
-def _lexicon(spark: SparkSession, settings: Settings) -> Lexicon:
-    path = settings.required("lexicon")
-    entries = spark.read.parquet(path) if path.endswith(".parquet") else read_word_list(spark, path)
-    return Lexicon(classify_entries(entries))
+    mode: str = "tune"
+    warehouse: str | None = _setting("folder of the keyed tables")
+    namespace: str = _setting("catalog namespace of the warehouse", "tonemill")
+    table: str = _setting("name of the review table", "reviews")
+    buckets: int | None = _setting("buckets of a new table: about one per expected gigabyte")
+    model_store: str | None = _setting("folder of the live model")
+    dump: str | None = _setting("JSON-lines file of reviews, or a folder of them")
+    lexicon: str | None = _setting("tab-separated word list, or a .parquet table of its entries")
+    stop_words: str | None = _setting("Parquet table of stop words; default: Spark's English list")
+    weights: str | None = _setting("Parquet weights table of a linear model")
+    texts: str | None = _setting("Parquet table with body; if it has label_str, only labelled rows")
+    text_predictions: str | None = _setting("new folder for the fresh model's verdicts on the texts")
+    classifier: str = _setting("what to train", "logistic_regression", choices=training.LEARNERS)
+    save_model: bool = _setting("publish the model if its accuracy is above 0.9", True)
+    split_first: bool = _setting("set the test rows aside before balancing", False)
+    max_rows: int | None = _setting("use only this many reviews, the first in key order")
+    vocabulary_size: int = _setting("number of terms", VOCABULARY_SIZE)
+    ngram_size: int = _setting("tokens per term", 1)
+    seed: int = _setting("seed of the split, the folds and the oversampling", DEFAULT_SEED)
+    stream: str | None = _setting("which streaming job", choices=STREAMS)
+    inbox: str | None = _setting("folder in which the stream's Parquet files arrive")
+    every: str | None = _setting("keep running at this interval, such as '1 minute'")
+
+
+class Application:
+    """The modes, over what one set of settings points to."""
+
+    def __init__(self, spark: SparkSession, settings: Settings):
+        self.spark = spark
+        self.settings = settings
+
+    def sync(self) -> DataFrame:
+        """Upsert a JSON-lines dump into the review table."""
+        name, dump = self.settings.table, read_dump(self.spark, self._required("dump"))
+        buckets = self.settings.buckets or buckets_for(dump)
+        table = self.warehouse.create_if_absent(name, COUNTED_REVIEW_TABLE, buckets)
+        ingest_dump(dump, self.lexicon, table, self.warehouse.quarantine(name))
+        return table.read()
+
+    def recount(self) -> DataFrame:
+        """Update the table's word counts for a new edition of the lexicon."""
+        return recount_words(self.warehouse.open(self.settings.table), self.lexicon)
+
+    def compact(self) -> DataFrame:
+        """Fold a table's revisions into one, and list the folders that are no longer needed."""
+        table = self.warehouse.open(self.settings.table)
+        table.compact()
+        unused = [[folder] for folder in table.unused_folders()]
+        return literal_table(self.spark, unused, "unused_folder string")
+
+    def statistics(self) -> DataFrame:
+        """Count the table's reviews per class."""
+        return class_distribution(self.reviews)
+
+    def train(self) -> DataFrame:
+        """Train one classifier, test it, and publish it if it is accurate enough."""
+        learner, store = training.learner_by_name(self.settings.classifier), self._publishing_store()
+        split = training.HoldOut(self.reviews, seed=self.settings.seed)
+        return self._conclude(training.train(split, self._recipe(), learner, store))
+
+    def tune(self) -> DataFrame:
+        """Like train, with balanced classes and logistic regression tuned by cross-validation."""
+        tuned = tuning.tune(
+            self.reviews,
+            self._recipe(),
+            store=self._publishing_store(),
+            split_first=self.settings.split_first,
+            seed=self.settings.seed,
+        )
+        best = {name: F.lit(value) for name, value in vars(tuned.search.best.learner).items()}
+        return self._conclude(tuned.run).withColumns(best)
+
+    def import_model(self) -> DataFrame:
+        """Make a published weights table the live model."""
+        model = load_weights_table(self.spark, self._required("weights"), self.lexicon)
+        self.store.save(model, imported_from=self.settings.weights)
+        return literal_table(self.spark, [[len(model.features.terms)]], "terms bigint")
+
+    def infer(self) -> DataFrame:
+        """Classify texts with the live model."""
+        return self._classify(self.model)
+
+    def stream(self) -> DataFrame:
+        """Run a streaming job on the files that have arrived since it last ran."""
+        file_schema, build_job, resource = STREAMS[self._required("stream")]
+        files = arriving_files(self.spark, self._required("inbox"), file_schema)
+        job = build_job(files, self.warehouse, *([getattr(self, resource)] if resource else []))
+        if self.settings.every:
+            job.start(self.settings.every).awaitTermination()
+        else:
+            job.catch_up()
+        return job.result()
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        location = self._required("warehouse")
+        return Warehouse(self.spark, location, self.settings.namespace, self.settings.buckets)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        reviews = self.warehouse.open(self.settings.table).read()
+        if self.settings.max_rows is None:
+            return reviews
+        return spread(checkpoint(cap_reviews(reviews, self.settings.max_rows)))
+
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        path = self._required("lexicon")
+        is_table = path.rstrip("/").endswith(".parquet")
+        entries = self.spark.read.parquet(path) if is_table else read_word_list(self.spark, path)
+        return Lexicon(classify_entries(entries))
+
+    @cached_property
+    def analyzer(self) -> Analyzer:
+        path = self.settings.stop_words
+        stop_words = self.spark.read.parquet(path) if path else None
+        return analyzer_for(stop_words, self.settings.ngram_size)
+
+    @cached_property
+    def store(self) -> ModelStore:
+        return ModelStore(self.spark, self._required("model_store"))
+
+    @cached_property
+    def model(self) -> SentimentModel:
+        return self.store.load()
+
+    def _required(self, name: str) -> str:
+        value = getattr(self.settings, name)
+        if value is None:
+            raise SettingsError(f"mode {self.settings.mode} needs the setting {name}")
+        return value
 
+    def _recipe(self) -> training.FeatureRecipe:
+        return training.FeatureRecipe(self.analyzer, self.lexicon, self.settings.vocabulary_size)
 
-def _recipe(spark: SparkSession, settings: Settings) -> training.FeatureRecipe:
-    stop_words = spark.read.parquet(settings.stop_words) if settings.stop_words else None
-    analyzer = analyzer_for(stop_words, settings.ngram_size)
-    return training.FeatureRecipe(analyzer, _lexicon(spark, settings), settings.vocabulary_size)
+    def _publishing_store(self) -> ModelStore | None:
+        return self.store if self.settings.save_model else None
 
+    def _classify(self, model: SentimentModel) -> DataFrame:
+        texts = spread(self.spark.read.parquet(self._required("texts")))
+        return model.score(label_texts(texts) if "label_str" in texts.columns else texts)
 
-def _store_to_publish_in(spark: SparkSession, settings: Settings) -> ModelStore | None:
-    return ModelStore(spark, settings.required("model_store")) if settings.save_model else None
+    def _conclude(self, outcome: training.TrainingRun) -> DataFrame:
+        """Try the fresh model on the given texts, and sum the run up in one row."""
+        if self.settings.text_predictions:
+            self._classify(outcome.model).write.parquet(self.settings.text_predictions)
+        scores = outcome.scores
+        quality = [scores.test_rows, scores.accuracy, scores.weighted_f1]
+        return literal_table(
+            self.spark,
+            [[self.reviews.count(), *quality, outcome.published]],
+            "table_rows bigint, test_rows bigint, test_accuracy double, weighted_f1 double, "
+            "model_replaced boolean",
+        )
 
 
-def _classify(spark: SparkSession, settings: Settings, model: SentimentModel) -> DataFrame:
-    texts = spread(spark.read.parquet(settings.required("texts")))
-    return model.score(label_texts(texts) if "label_str" in texts.columns else texts)
+@dataclass(frozen=True)
+class Mode:
+    """A mode with the settings that it always needs and the others that it takes."""
+
+    run: Callable[[Application], DataFrame]
+    needs: tuple[str, ...]
+    takes: tuple[str, ...] = ()
+
+
+_TABLE = ("namespace", "table")
+_FEATURES = ("stop_words", "vocabulary_size", "ngram_size")
+_RUN = ("max_rows", "seed", "model_store", "save_model", "texts", "text_predictions")
+
+MODES = {
+    "sync": Mode(Application.sync, ("warehouse", "dump", "lexicon"), (*_TABLE, "buckets")),
+    "recount": Mode(Application.recount, ("warehouse", "lexicon"), _TABLE),
+    "compact": Mode(Application.compact, ("warehouse",), _TABLE),
+    "statistics": Mode(Application.statistics, ("warehouse",), (*_TABLE, "max_rows")),
+    "train": Mode(
+        Application.train, ("warehouse", "lexicon"), (*_TABLE, *_FEATURES, *_RUN, "classifier")
+    ),
+    "tune": Mode(
+        Application.tune, ("warehouse", "lexicon"), (*_TABLE, *_FEATURES, *_RUN, "split_first")
+    ),
+    "import-model": Mode(Application.import_model, ("model_store", "weights", "lexicon")),
+    "infer": Mode(Application.infer, ("model_store", "texts")),
+    "stream": Mode(
+        Application.stream,
+        ("stream", "inbox", "warehouse"),
+        ("namespace", "buckets", "lexicon", "stop_words", "model_store", "every"),
+    ),
+}
 
 
-def _conclude(settings: Settings, reviews: DataFrame, outcome: training.TrainingRun) -> DataFrame:
-    """Try the fresh model on the given texts, and sum the run up in one row."""
-    spark, scores = reviews.sparkSession, outcome.scores
-    if settings.text_predictions:
-        _classify(spark, settings, outcome.model).write.parquet(settings.text_predictions)
-    return literal_table(
-        spark,
-        [(reviews.count(), scores.test_rows, scores.accuracy, scores.weighted_f1, outcome.published)],
-        "table_rows bigint, test_rows bigint, test_accuracy double, weighted_f1 double, "
-        "model_replaced boolean",
-    )
+def run(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Run the mode that ``settings`` names and return its result."""
+    if settings.mode not in MODES:
+        raise SettingsError(f"unknown mode {settings.mode!r}; choose from {', '.join(MODES)}")
+    return MODES[settings.mode].run(Application(spark, settings))

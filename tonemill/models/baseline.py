@@ -1,50 +1,98 @@
-"""A small readable model: softmax regression on the three lexicon counts alone."""
+"""A small readable model: softmax regression on the three lexicon counts alone.
+
+It has at most twelve parameters, so Newton's method reaches the optimum to full precision in
+about ten aggregations. Spark ML's L-BFGS stops in the seventh digit.
+"""
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.functions.vectors import softmax
 from tonemill.models.linear import LogisticLearner, with_consecutive_labels
 from tonemill.operators.sampling import class_sizes
 from tonemill.operators.sizing import checkpoint, literal_table
 from tonemill.schema import WORD_CLASSES, WORD_COUNTS
 
-MAX_ITERATIONS = 1_000
+MAX_STEPS = 200
+SMALLEST_STEP = 1e-8
 
 
 def word_count_factors(counted: DataFrame, reg_param: float = LogisticLearner.reg_param) -> DataFrame:
-    """Fit to convergence; per label, the factor by which each word of a class scales its odds.
+    """Per label, its base odds and the factor by which each word of a class multiplies them.
 
-    Reviews with the same label and counts are one weighted example, so the iterations run on a
-    table that stays small however many reviews there are.
+    Reviews with the same label and counts are one weighted example, so the fit runs on a table
+    that hardly grows with the corpus. The L2 penalty applies to standardized counts.
     """
     cells = checkpoint(counted.groupBy("label", *WORD_COUNTS).agg(F.count("*").alias("weight")))
     labels = sorted(class_sizes(cells, F.col("weight")))
-    parameters = np.zeros((len(labels), 1 + len(WORD_COUNTS)))
+    weights = np.zeros((len(labels), 1 + len(WORD_COUNTS)))
     if len(labels) > 1:
-        # Spark ML would take the deviations for those of the cells, not of the reviews.
-        variances = np.array(cells.agg(*map(_sample_variance, WORD_COUNTS)).first())
-        scales = np.divide(1, np.sqrt(variances), out=np.zeros(len(variances)), where=variances > 0)
-        scaled = F.array(*(F.col(name) * scale for name, scale in zip(WORD_COUNTS, scales.tolist())))
-        model = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=reg_param,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-12,
-        ).fit(with_consecutive_labels(cells, labels).withColumn("features", array_to_vector(scaled)))
-        parameters = np.column_stack([model.interceptVector, model.coefficientMatrix.toArray() * scales])
-        parameters -= parameters.mean(axis=0)
-    rows = [(label, *factors) for label, factors in zip(labels, np.exp(parameters).tolist())]
+        variances = cells.agg(*map(_sample_variance, WORD_COUNTS)).first()
+        penalty = reg_param * np.tile([0, *variances], (len(labels), 1))
+        weights = _minimize(with_consecutive_labels(cells, labels), penalty)
+    rows = [(label, *factors) for label, factors in zip(labels, np.exp(weights).tolist())]
     columns = ["label", *(f"{name}_factor" for name in ("base", *WORD_CLASSES))]
     return literal_table(counted.sparkSession, rows, ", ".join(f"{name} double" for name in columns))
 
 
-def _sample_variance(count: str) -> Column:
+def _sample_variance(name: str) -> Column:
     """Exact sums make the variance of a constant count exactly 0."""
-    weight = F.col("weight").cast("decimal(20, 0)")
-    rows, total, squares = F.sum(weight), F.sum(weight * F.col(count)), F.sum(weight * F.col(count) * F.col(count))
+    weight, count = F.col("weight").cast("decimal(20, 0)"), F.col(name)
+    rows, total, squares = F.sum(weight), F.sum(weight * count), F.sum(weight * count * count)
     return (rows * squares - total * total).cast("double") / (rows * (rows - 1)).cast("double")
+
+
+def _minimize(cells: DataFrame, penalty: np.ndarray) -> np.ndarray:
+    """The intercepts and weights, a row per class. A step that raises the loss is halved."""
+    # A constant count has no penalty; leaving it out keeps its weight at 0.
+    varying = [F.col(name) * int(cost > 0) for name, cost in zip(WORD_COUNTS, penalty[0, 1:])]
+    examples = cells.withColumn("inputs", F.array(F.lit(1.0), *varying))
+    means = Summarizer.mean(array_to_vector(_loss_and_derivatives()), F.col("weight"))
+    classes, inputs = penalty.shape
+    weights, step, best_loss = np.zeros_like(penalty), np.zeros_like(penalty), np.inf
+    for _ in range(MAX_STEPS):
+        trial = weights - step
+        values = _with_shares(examples, trial).agg(means).first()[0].toArray()
+        loss, gradient, curvature = np.split(values, [1, 1 + trial.size])
+        loss = loss[0] + (penalty * trial**2).sum() / 2
+        if loss > best_loss + 1e-12:
+            step /= 2
+            continue
+        hessian = curvature.reshape(classes, classes, inputs, inputs).swapaxes(1, 2)
+        hessian = hessian.reshape(trial.size, trial.size) + np.diag(penalty.ravel())
+        # Shifting all intercepts alike changes nothing, so the Hessian is singular.
+        step = np.linalg.lstsq(hessian, gradient + (penalty * trial).ravel(), rcond=1e-13)[0]
+        weights, step, best_loss = trial, step.reshape(trial.shape), loss
+        step -= step.mean(axis=0)
+        if np.abs(step).max() < SMALLEST_STEP:
+            return weights - step
+    raise ArithmeticError(f"the fit did not converge in {MAX_STEPS} steps")
+
+
+def _with_shares(examples: DataFrame, weights: np.ndarray) -> DataFrame:
+    def score(row: Column) -> Column:
+        products = F.zip_with(row, "inputs", lambda weight, value: weight * value)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    scored = examples.withColumn("scores", F.transform(F.lit(weights.tolist()), score))
+    return scored.withColumn("shares", softmax(F.col("scores"), len(weights)))
+
+
+def _loss_and_derivatives() -> Column:
+    """One example's loss, gradient and Hessian, laid end to end."""
+    label, inputs = F.col("label").cast("int"), F.col("inputs")
+    loss = F.array_max("scores") - F.log(F.array_max("shares")) - F.col("scores")[label]
+    errors = F.transform("shares", lambda share, code: share - (code == label).cast("int"))
+
+    def covariances(share: Column, code: Column) -> Column:
+        return F.transform("shares", lambda other, at: share * ((at == code).cast("int") - other))
+
+    spread = F.flatten(F.transform("shares", covariances))
+    return F.concat(F.array(loss), _outer(errors, inputs), _outer(spread, _outer(inputs, inputs)))
+
+
+def _outer(left: Column, right: Column) -> Column:
+    return F.flatten(F.transform(left, lambda one: F.transform(right, lambda other: one * other)))

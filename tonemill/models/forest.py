@@ -22,6 +22,7 @@ from tonemill.functions.vectors import argmax
 from tonemill.models import kernels
 from tonemill.models.features import Examples
 from tonemill.operators.ordering import top_per_group
+from tonemill.operators.sizing import computed_once
 from tonemill.schema import CLASSES
 
 # The forest is broadcast, so its size is bounded before any tree is grown.
@@ -57,7 +58,8 @@ class Forest:
             offsets = np.arange(0, votes.size + 1, len(shares), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, votes.ravel())
 
-        voted = rows.withColumn("probability", vote(F.unwrap_udt("features")))
+        vectors = computed_once(rows, "_vector", F.unwrap_udt("features"))
+        voted = vectors.withColumn("probability", vote("_vector")).drop("_vector")
         return voted.withColumn("prediction", argmax("probability"))
 
     def importances(self) -> np.ndarray:

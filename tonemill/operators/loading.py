@@ -14,7 +14,7 @@ from tonemill.operators.reviews import (
     rejection_reason,
     valid_reviews,
 )
-from tonemill.operators.sizing import checkpoint, collect_bounded
+from tonemill.operators.sizing import checkpoint, collect_bounded, computed_once
 from tonemill.schema import REVIEW_KEY, WORD_CLASSES, WORD_COUNTS
 from tonemill.sources.exports import Quarantine
 from tonemill.sources.folders import new_work_folder
@@ -65,10 +65,8 @@ def recount_words(table: KeyedTable, lexicon: Lexicon) -> DataFrame:
     old = [f"old_{name}" for name in WORD_CLASSES]
     new = [f"new_{name}" for name in WORD_CLASSES]
     recounted = lexicon.with_word_counts(table.read().withColumnsRenamed(dict(zip(WORD_COUNTS, old))))
-    # Filters are not pushed through a generator, where each would count the words again.
-    compared = recounted.select(
-        *schema.REVIEW_COLUMNS, *old, F.inline(F.array(F.struct(*WORD_COUNTS))).alias(*new)
-    )
+    counts = F.struct(*(F.col(count).alias(name) for count, name in zip(WORD_COUNTS, new)))
+    compared = computed_once(recounted, "new", counts).select(*schema.REVIEW_COLUMNS, *old, "new.*")
     changed = checkpoint(compared.where(F.array(*old) != F.array(*new)))
     table.upsert(changed.withColumnsRenamed(dict(zip(new, WORD_COUNTS))))
     return changed.select(*REVIEW_KEY, *old, *new)

@@ -147,13 +147,13 @@ def _sample_cuts(placed: DataFrame, rows_per_slice: int) -> DataFrame:
 
 def _with_slice(placed: DataFrame, cuts: DataFrame | None, cut_count: int) -> DataFrame:
     """Add ``_slice``, the number of cuts up to the row's position, by binary search."""
-    rows = placed.withColumn("_slice", F.lit(0))
     if cuts is None:
-        return rows
+        return placed.withColumn("_slice", F.lit(0))
     position = F.struct("_group", "_point")
-    ordered = cuts.agg(F.sort_array(F.collect_list(position))).scalar()
-    for power in reversed(range(cut_count.bit_length())):
-        further = F.col("_slice") + 2**power
-        reached = F.get(ordered, further - 1) <= position
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
+    rows = placed.withColumn("_cuts", cuts.agg(F.sort_array(F.collect_list(position))).scalar())
+    return rows.withColumn("_slice", F.aggregate(steps, F.lit(0), advance)).drop("_cuts")

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +77,15 @@ def with_row_id(rows: DataFrame, name: str = "row_id") -> DataFrame:
     return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later steps read as a value.
+
+    Spark copies an ordinary column's expression into every filter that names it. It cannot do
+    that with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a file scan that would leave most cores idle; a large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,7 @@ class KeyedTable:
     def compact(self, keep_oldest: int = 0) -> list[int]:
         """Fold all but the oldest few revisions into one, so that reads have less to merge.
 
-        Returns the revisions still in use. The folders of the others stay for running readers;
-        deleting them is left to the table's owner.
+        Returns the revisions still in use.
         """
         live = self._live_revisions()
         kept, folded = live[:keep_oldest], live[keep_oldest:]
@@ -100,6 +100,11 @@ class KeyedTable:
             return live
         return self._add_revision(self._spark.sql(self._winners_sql(folded)), kept, {})
 
+    def unused_folders(self) -> list[str]:
+        """The folders of folded revisions. They stay for running readers, until the owner acts."""
+        live = self._live_revisions()
+        return [self.revisions.folder(old) for old in self.revisions.committed() if old not in live]
+
     def _add_revision(self, rows: DataFrame, earlier: list[int], note: dict) -> list[int]:
         with self.revisions.new(**note) as record:
             record["live"] = [*earlier, record["revision"]]
@@ -143,7 +148,7 @@ class Warehouse:
         self.location = self._files.qualified(location)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_sql_string(self.location)}")
         registered = dict(spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect())["Location"]
-        if self._files.qualified(registered) != self.location:
+        if self._files.qualified(unquote(registered)) != self.location:
             raise ValueError(f"namespace {namespace} already lives at {registered}")
 
     @classmethod

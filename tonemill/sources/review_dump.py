@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.operators.sizing import spread
+from tonemill.operators.sizing import computed_once, spread
 from tonemill.sources.folders import Files
 
 # Stars is declared as a variant so that the number 4 can be told from the string "4".
@@ -45,8 +45,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     stars is a number, null or missing.
     """
     filled = lines.where(F.col("line").rlike(r"\S"))
-    # Filters are not pushed through a generator, where each would parse the line again.
-    parsed = filled.select("*", F.explode(F.array(_only_object(F.col("line")))).alias("_record"))
+    parsed = computed_once(filled, "_record", _only_object(F.col("line")))
     record = F.col("_record")
     stars_json = F.coalesce(F.to_json(record["stars"]), F.lit("null"))
     stars = stars_json.try_cast("double")
