@@ -1,5 +1,6 @@
 """Helpers for comparing results and building rows."""
 
+import importlib
 import math
 from datetime import UTC, datetime, timedelta
 
@@ -7,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tonemill.plans.registry import JOBS
 from tonemill.sources.tables import TABLE_SCHEMAS
 
 
@@ -15,6 +17,11 @@ def day(number: float) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=number)
 
 
+def statement_of(name: str) -> str | None:
+    """The SQL that states a job's result, from the module beside the job."""
+    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

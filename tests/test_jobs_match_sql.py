@@ -1,19 +1,14 @@
 """Every job with an exact result returns what its DuckDB statement returns."""
 
-import importlib
 import os
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, statement_of
 from tonemill.plans import ingestion, ingestion_sql
 from tonemill.plans.registry import JOBS
 
 
-def statement_of(name: str) -> str | None:
-    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def data_dir(request, data_root):
     folder = f"{data_root}/{request.param}"

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+# Java tests a class of listed characters with one table lookup, and one of ranges with several calls.
+NEITHER_LETTER_NOR_SPACE = r"[^abcdefghijklmnopqrstuvwxyz \t\n\x0b\f\r]"
+
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
@@ -29,7 +32,7 @@ def letter_words(text: Column | str) -> Column:
 
     Deleted characters do not separate words: ``don't`` gives ``dont``. Null has no words.
     """
-    letters = F.regexp_replace(F.lower(_or_empty(text)), r"[^a-z\s]", "")
+    letters = F.regexp_replace(F.lower(_or_empty(text)), NEITHER_LETTER_NOR_SPACE, "")
     return F.array_remove(F.split(letters, r"\s"), "")
 
 

@@ -48,7 +48,8 @@ def _sample_variance(name: str) -> Column:
 def _minimize(cells: DataFrame, penalty: np.ndarray) -> np.ndarray:
     """The intercepts and weights, a row per class. A step that raises the loss is halved."""
     # A constant count has no penalty; leaving it out keeps its weight at 0.
-    varying = [F.col(name) * int(cost > 0) for name, cost in zip(WORD_COUNTS, penalty[0, 1:])]
+    free = [1, *(int(cost > 0) for cost in penalty[0, 1:])]
+    varying = [F.col(name) * factor for name, factor in zip(WORD_COUNTS, free[1:])]
     examples = cells.withColumn("inputs", F.array(F.lit(1.0), *varying))
     means = Summarizer.mean(array_to_vector(_loss_and_derivatives()), F.col("weight"))
     classes, inputs = penalty.shape
@@ -65,7 +66,7 @@ def _minimize(cells: DataFrame, penalty: np.ndarray) -> np.ndarray:
         hessian = hessian.reshape(trial.size, trial.size) + np.diag(penalty.ravel())
         # Shifting all intercepts alike changes nothing, so the Hessian is singular.
         step = np.linalg.lstsq(hessian, gradient + (penalty * trial).ravel(), rcond=1e-13)[0]
-        weights, step, best_loss = trial, step.reshape(trial.shape), loss
+        weights, step, best_loss = trial, step.reshape(trial.shape) * free, loss
         step -= step.mean(axis=0)
         if np.abs(step).max() < SMALLEST_STEP:
             return weights - step

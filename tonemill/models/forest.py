@@ -91,26 +91,22 @@ class ForestLearner:
         rows = examples.rows.withColumn("features", F.unwrap_udt("features"))
         roots = _leaves(0, np.arange(self.trees), 0, _root_weights(rows, self.trees, tree_seeds))
         forest = Forest(roots, examples.features.units)
+        places = np.arange(len(forest.units), dtype=np.int32)
+        shuffles = np.column_stack([random.permutation(places) for _ in range(self.trees)])
+        shuffles = rows.sparkSession.sparkContext.broadcast(shuffles)
+        count = min(self.features_per_node or math.ceil(math.sqrt(len(places))), len(places))
         for depth in range(self.max_depth):
             nodes = forest.nodes
             mixed = nodes[(nodes["depth"] == depth) & ((nodes[_WEIGHTS] > 0).sum(axis=1) > 1)]
             if mixed.empty:
                 break
-            candidates = self._draw_candidates(forest, mixed.index, random)
+            start = np.full(len(nodes), -len(places), np.int32)
+            start[mixed.index] = random.choice(places, len(mixed))
+            candidates = kernels.Candidates(shuffles, start, count)
             splits = _best_splits(_histogram(rows, forest, candidates, tree_seeds), mixed)
             forest = Forest(_apply_splits(nodes, splits), forest.units)
         return forest
 
-    def _draw_candidates(
-        self, forest: Forest, open_nodes: pd.Index, random: np.random.Generator
-    ) -> kernels.Candidates:
-        features = len(forest.units)
-        ranks = np.tile(np.arange(features, dtype=np.int32), (self.trees, 1))
-        start = np.full(len(forest.nodes), -features, np.int32)
-        start[open_nodes] = random.integers(features, size=len(open_nodes))
-        count = min(self.features_per_node or math.ceil(math.sqrt(features)), features)
-        return kernels.Candidates(np.ascontiguousarray(random.permuted(ranks, axis=1).T), start, count)
-
 
 def _leaves(first: int, tree: np.ndarray, depth: np.ndarray | int, weights: np.ndarray) -> pd.DataFrame:
     index = np.arange(first, first + len(tree))
@@ -156,7 +152,7 @@ def _histogram(
         for batch in batches:
             counts = kernels.count_rows(batch["features"], units)
             nodes = kernels.reached_nodes(counts, routes, len(units))
-            for entry, tree in kernels.candidate_entries(counts, nodes, candidates):
+            for entry, tree in kernels.candidate_entries(counts, nodes, candidates, routes.depth):
                 row = counts.row[entry]
                 place = [nodes[row, tree], counts.feature[entry], counts.count[entry].astype(np.int32)]
                 weights = kernels.class_weights(batch, row, tree, tree_seeds)

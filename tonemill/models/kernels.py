@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,11 +37,12 @@ class Routes(NamedTuple):
 class Candidates(NamedTuple):
     """The features that each open node may split on.
 
-    ``rank[feature, tree]`` is a shuffle of the features. A node takes the ``count`` features
-    from its ``start`` on, wrapping around; a closed node's start is out of range.
+    Each column of ``shuffles`` gives the features a random order, and at each level every tree
+    moves on to the next column. A node takes the ``count`` features from its ``start`` on,
+    wrapping around; a closed node's start is out of range.
     """
 
-    rank: np.ndarray
+    shuffles: Broadcast
     start: np.ndarray
     count: int
 
@@ -105,16 +106,17 @@ def class_weights(
 
 
 def candidate_entries(
-    rows: CountRows, nodes: np.ndarray, candidates: Candidates
+    rows: CountRows, nodes: np.ndarray, candidates: Candidates, level: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The (entry, tree) pairs whose feature is a candidate at the node that the row has reached."""
-    features, trees = candidates.rank.shape
-    starts = candidates.start.take(nodes)
+    shuffles = candidates.shuffles.value
+    features, trees = shuffles.shape
+    starts = np.roll(candidates.start.take(nodes), level, axis=1)
     for block in blocks(len(rows.row), trees):
-        offset = candidates.rank.take(rows.feature[block], axis=0) - starts.take(rows.row[block], axis=0)
+        offset = shuffles.take(rows.feature[block], axis=0) - starts.take(rows.row[block], axis=0)
         offset += (offset < 0) * np.int32(features)
-        entry, tree = np.divmod(np.flatnonzero(offset < candidates.count), trees)
-        yield entry + block.start, tree
+        entry, column = np.divmod(np.flatnonzero(offset < candidates.count), trees)
+        yield entry + block.start, (column - level) % trees
 
 
 def nearest(queries: np.ndarray, vectors: np.ndarray, count: int, floor: np.ndarray):

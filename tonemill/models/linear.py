@@ -18,28 +18,31 @@ from tonemill.schema import CLASSES
 
 @dataclass(frozen=True, eq=False)
 class LinearClassifier:
-    """A row of weights and an intercept per class code. An unseen class has intercept -inf."""
+    """A row of weights and an intercept per class code. Only ``labels`` occurred in training."""
 
     weights: np.ndarray
     intercepts: np.ndarray
+    labels: Sequence[float] = tuple(CLASSES.values())
     iterations: int = 0
 
     @classmethod
     def for_labels(
         cls, labels: Sequence[float], weights: np.ndarray, intercepts: np.ndarray, iterations: int = 0
     ) -> "LinearClassifier":
-        """Place the rows of a model fitted on just these labels at their class codes."""
+        """Place the rows of a model fitted on just these labels at their class codes.
+
+        The other classes get an intercept of -inf, and so a probability of 0.
+        """
         codes = [int(label) for label in labels]
         all_weights = np.zeros((len(CLASSES), weights.shape[1]))
-        all_intercepts = np.full(len(CLASSES), -np.inf)
+        all_intercepts = np.full(len(CLASSES), -np.inf if codes else 0.0)
         all_weights[codes] = weights
         all_intercepts[codes] = intercepts
-        return cls(all_weights, all_intercepts, iterations)
+        return cls(all_weights, all_intercepts, labels, iterations)
 
     @classmethod
     def constant(cls, labels: Sequence[float], size: int) -> "LinearClassifier":
         """What fewer than two classes teach: always the one class, or no preference at all."""
-        labels = labels or list(CLASSES.values())
         return cls.for_labels(labels, np.zeros((len(labels), size)), np.zeros(len(labels)))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tonemill.models.features import Features
 from tonemill.models.forest import Forest
 from tonemill.models.linear import LinearClassifier
-from tonemill.schema import CLASSES, PROBABILITIES
+from tonemill.schema import PROBABILITIES
+
+Classifier = LinearClassifier | Forest
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,7 @@ class SentimentModel:
     """Features and a classifier. Scoring needs no shuffle and works on streams too."""
 
     features: Features
-    classifier: LinearClassifier | Forest
+    classifier: Classifier
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Add word counts, ``prediction``, ``probability`` and ``p_<class>`` to rows with a ``body``."""
@@ -30,10 +32,11 @@ class SentimentModel:
     def class_weights(self) -> pa.Table:
         """A linear TF-IDF model's features with their ``weight`` and ``intercept`` per known label."""
         described = self.features.describe()
-        known = [code for code in range(len(CLASSES)) if np.isfinite(self.classifier.intercepts[code])]
-        return pa.concat_tables(
-            described.append_column("label", pa.repeat(float(code), len(described)))
-            .append_column("weight", pa.array(self.classifier.weights[code]))
-            .append_column("intercept", pa.repeat(self.classifier.intercepts[code], len(described)))
-            for code in known
+        code = np.repeat(np.array(self.classifier.labels, int), len(described))
+        feature = np.arange(len(code)) % len(described)
+        return (
+            described.take(feature)
+            .append_column("label", pa.array(code.astype(float)))
+            .append_column("weight", pa.array(self.classifier.weights[code, feature]))
+            .append_column("intercept", pa.array(self.classifier.intercepts[code]))
         )

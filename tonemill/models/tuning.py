@@ -1,7 +1,7 @@
 """Choosing classifier settings by cross-validation."""
 
 import logging
-from collections import defaultdict
+import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.draws import DEFAULT_SEED
 from tonemill.models.features import Examples, cached_examples
 from tonemill.models.linear import LogisticLearner
-from tonemill.models.model import SentimentModel
+from tonemill.models.model import Classifier, SentimentModel
 from tonemill.models.store import ModelStore
 from tonemill.models.training import (
     FeatureRecipe,
@@ -83,44 +83,49 @@ def cross_validate(
     copies = F.col("_copies")
     with ExitStack() as caches:
 
-        def prepare(fold: int) -> tuple[Examples, Examples]:
+        def prepare(fold: int) -> _Fold:
             training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
             features = recipe.fit(training, copies)
-            return (
+            return _Fold(
                 caches.enter_context(cached_examples(training, features, copies * weight)),
                 caches.enter_context(cached_examples(scored, features, copies)),
             )
 
         prepared = side_by_side(spark, prepare, range(folds))
-        jobs = list(product(_ladders(grid), prepared))
-        results = side_by_side(
-            spark, lambda job: _score_ladder(job[0], *job[1]), jobs, _fits_at_once(prepared[0][0])
-        )
-    trials = [Trial(learner, tuple(f1[learner] for f1 in results if learner in f1)) for learner in grid]
+        highest_cap_first = sorted(grid, key=lambda learner: -getattr(learner, "max_iter", 0))
+        fits = [(fold, learner) for learner in highest_cap_first for fold in prepared]
+        at_once = _fits_at_once(prepared[0].training)
+        f1 = dict(zip(fits, side_by_side(spark, lambda fit: _Fold.f1(*fit), fits, at_once)))
+    trials = [Trial(learner, tuple(f1[fold, learner] for fold in prepared)) for learner in grid]
     best = max(trials, key=lambda trial: trial.mean_f1)
     logger.info("best of %d settings: %s, mean F1 %.4f", len(trials), best.learner, best.mean_f1)
     return Search(trials, best, fit_model(rows, recipe.fit(rows, copies), best.learner, copies * weight))
 
 
-def _ladders(grid: Sequence[Learner]) -> list[list[Learner]]:
-    """Group the settings that differ only in their iteration cap, highest cap first."""
-    ladders = defaultdict(list)
-    for learner in sorted(dict.fromkeys(grid), key=lambda one: -getattr(one, "max_iter", 0)):
-        uncapped = replace(learner, max_iter=0) if isinstance(learner, LogisticLearner) else learner
-        ladders[uncapped].append(learner)
-    return list(ladders.values())
-
-
-def _score_ladder(ladder: list[Learner], training: Examples, scored: Examples) -> dict[Learner, float]:
-    """Each setting's F1. A fit that converged within a lower cap is also the fit for that cap."""
-    classifier, f1, results = None, 0.0, {}
-    for learner in ladder:
-        if classifier is None or classifier.iterations > learner.max_iter:
-            classifier = learner.fit(training)
-            predictions = classifier.predict(scored.in_few_tasks())
-            f1 = Scores.of(predictions, F.col("weight").cast("bigint")).weighted_f1
-        results[learner] = f1
-    return results
+class _Fold:
+    """The cached training and scored examples of one fold."""
+
+    def __init__(self, training: Examples, scored: Examples):
+        self.training = training
+        self._scored = scored
+        self._converged: dict[LogisticLearner, tuple[int, float]] = {}
+
+    def f1(self, learner: Learner) -> float:
+        """A setting's F1. A fit that converged is also the fit for every cap it stayed within."""
+        if not isinstance(learner, LogisticLearner):
+            return self._score(learner.fit(self.training))
+        uncapped = replace(learner, max_iter=0)
+        iterations, f1 = self._converged.get(uncapped, (math.inf, 0.0))
+        if iterations > learner.max_iter:
+            classifier = learner.fit(self.training)
+            f1 = self._score(classifier)
+            if classifier.iterations < learner.max_iter:
+                self._converged[uncapped] = classifier.iterations, f1
+        return f1
+
+    def _score(self, classifier: Classifier) -> float:
+        predictions = classifier.predict(self._scored.in_few_tasks())
+        return Scores.of(predictions, F.col("weight").cast("bigint")).weighted_f1
 
 
 def _fits_at_once(examples: Examples) -> int:

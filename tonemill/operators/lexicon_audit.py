@@ -1,6 +1,8 @@
 """Checking the lexicon against a corpus, and finding words that it lacks."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import class_counts, per_class
@@ -100,32 +102,21 @@ def spread_polarity(
     In each pass every review takes the mean score of its distinct words, and then every unlisted
     word takes the mean score of its reviews. Listed words keep their score. Stars play no part.
     """
-    by_review = Window.partitionBy("row_id")
-    review_score = (F.col("listed_score") + F.sum("score").over(by_review)) / F.col("degree")
-    with cached(_unlisted_links(reviews, lexicon, analyzer)) as links:
-        scores = _word_scores(links.withColumn("score", F.lit(SEED_SCORES[NEUTRAL])))
-        words = scores.count()
+    distinct_words = analyzer.without_stop_words(F.array_distinct(letter_words("body")))
+    numbered = with_row_id(reviews.select(distinct_words.alias("words")))
+    mentions = numbered.select("row_id", F.explode("words").alias("word"))
+    counted = lexicon.look_up(mentions.groupBy("word").agg(F.count("*").alias("reviews")), "left")
+    words = with_row_id(counted.withColumn("seed", per_class(F.col("sentiment"), SEED_SCORES)), "word_id")
+    join = partial(
+        join_by_frequency, frequency="reviews", lookup_rows=words.count(), max_rows=max_broadcast_words
+    )
+    scores = words.select("word_id", "reviews", F.coalesce("seed", F.lit(SEED_SCORES[NEUTRAL])).alias("score"))
+    # The links stay partitioned by review, so a pass shuffles only partial sums per word.
+    with cached(join(mentions, words, "word").select("row_id", "word_id", "seed").repartition("row_id")) as links:
         for _ in range(passes):
-            scored = join_by_frequency(links, scores, "word", "reviews", words, max_broadcast_words)
-            scores = _word_scores(scored.withColumn("score", review_score))
-    return scores.where(F.col("reviews") >= min_reviews)
-
-
-def _unlisted_links(reviews: DataFrame, lexicon: Lexicon, analyzer: Analyzer) -> DataFrame:
-    """One row per review and unlisted word, partitioned by review.
-
-    Listed words never change, so they are folded into ``listed_score`` and ``degree`` once.
-    """
-    words = analyzer.without_stop_words(F.array_distinct(letter_words("body")))
-    numbered = with_row_id(reviews.select(words.alias("words")))
-    links = numbered.repartition("row_id").select("row_id", F.explode("words").alias("word"))
-    by_review = Window.partitionBy("row_id")
-    seed = F.coalesce(per_class(F.col("sentiment"), SEED_SCORES), F.lit(0.0))
-    totals = {"listed_score": F.sum(seed).over(by_review), "degree": F.count("*").over(by_review)}
-    summed = lexicon.look_up(links, "left").withColumns(totals)
-    return summed.where(F.col("sentiment").isNull()).drop("sentiment")
-
-
-def _word_scores(links: DataFrame) -> DataFrame:
-    means = links.groupBy("word").agg(F.count("*").alias("reviews"), F.avg("score").alias("score"))
-    return checkpoint(means)
+            means = join(links, scores, "word_id").groupBy("row_id").agg(F.avg("score").alias("score"))
+            votes = links.join(means.hint("shuffle_hash"), "row_id").groupBy("word_id")
+            mean_vote = F.avg(F.coalesce("seed", "score")).alias("score")
+            scores = checkpoint(votes.agg(F.count("*").alias("reviews"), mean_vote))
+    reported = words.where(F.col("seed").isNull() & (F.col("reviews") >= min_reviews))
+    return reported.join(scores.drop("reviews"), "word_id").select("word", "reviews", "score")
