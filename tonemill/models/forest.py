@@ -2,7 +2,7 @@
 
 Spark ML's forest expands every row to one integer per feature: 80 kB for a review with thirty
 of 20,000 terms. This one reads only the terms that a review has. All trees grow together, one
-Spark job per level: tasks emit class weights per node, candidate feature and occurrence count;
+query per level: tasks emit class weights per node, candidate feature and occurrence count, and
 Spark sums them, scores every split by Gini gain and returns the best one of each node. The rows
 that lack a feature are never counted, since they are the node's total minus those that have it.
 """
@@ -25,30 +25,36 @@ from tonemill.operators.ordering import top_per_group
 from tonemill.operators.sizing import computed_once
 from tonemill.schema import CLASSES
 
-# The forest is broadcast, so its size is bounded before any tree is grown.
+# The nodes and the feature orders are broadcast, so both are bounded before any tree is grown.
 MAX_NODES = 5_000_000
+MAX_FEATURES_TIMES_TREES = 100_000_000
 MIN_GAIN = 1e-9
 
 _WEIGHTS = list(CLASSES)
 _WEIGHTS_SCHEMA = ", ".join(f"{name} double" for name in _WEIGHTS)
+_ROUTE = ["feature", "min_count", "low"]
+_TINY = np.finfo(float).tiny
 
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """Trees as one table of ``nodes``: tree, depth, the fields of a route, and class weights."""
+    """Trees as one table of ``nodes``: tree, depth, the fields of a route, and class weights.
+
+    ``units`` holds what one occurrence adds to each feature.
+    """
 
     nodes: pd.DataFrame
     units: np.ndarray
 
     def routes(self) -> kernels.Routes:
-        feature, min_count, low = (self.nodes[name].to_numpy(np.int32) for name in ("feature", "min_count", "low"))
-        return kernels.Routes(feature, min_count, low, self.nodes["tree"].nunique(), self.nodes["depth"].max())
+        route = (self.nodes[name].to_numpy(copy=True) for name in _ROUTE)
+        return kernels.Routes(*route, self.nodes["tree"].nunique(), self.nodes["depth"].max())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the mean class shares of the leaves reached, and ``prediction``."""
         routes, units = self.routes(), self.units
         # The tiny addend gives even shares to a tree whose sample happened to be empty.
-        weights = self.nodes[_WEIGHTS].to_numpy().T + np.finfo(float).tiny
+        weights = self.nodes[_WEIGHTS].to_numpy().T + _TINY
         shares = np.ascontiguousarray(weights / weights.sum(axis=0))
 
         @F.arrow_udf("array<double>")
@@ -65,16 +71,17 @@ class Forest:
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's Gini gain, averaged over the trees that have splits."""
         weights = self.nodes[_WEIGHTS].to_numpy()
-        purity = (weights**2).sum(axis=1) / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
+        purity = (weights**2).sum(axis=1) / (weights.sum(axis=1) + _TINY)
         splits = self.nodes[self.nodes["low"] != self.nodes.index]
         gain = purity[splits["low"]] + purity[splits["low"] + 1] - purity[splits.index]
         share = gain / np.bincount(splits["tree"], gain)[splits["tree"]]
-        return np.bincount(splits["feature"], share, len(self.units)) / max(splits["tree"].nunique(), 1)
+        shares = np.bincount(splits["feature"], share, len(self.units))
+        return shares / max(splits["tree"].nunique(), 1)
 
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """Bagged Gini trees. Each node tries the square root of the feature count, unless told."""
+    """Bagged Gini trees. By default each node tries the square root of the number of features."""
 
     trees: int = 300
     max_depth: int = 10
@@ -86,54 +93,64 @@ class ForestLearner:
         """Grow the forest on examples made by :class:`TfidfFeatures`."""
         if self.trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"these settings allow a forest of more than {MAX_NODES:,} nodes")
+        if self.trees * examples.features.size > MAX_FEATURES_TIMES_TREES:
+            raise ValueError("this many trees need a smaller vocabulary")
         random = np.random.default_rng(self.seed)
-        tree_seeds = random.integers(2**64, size=self.trees, dtype=np.uint64) if self.bootstrap else None
+        seeds = random.integers(2**64, size=self.trees, dtype=np.uint64) if self.bootstrap else None
         rows = examples.rows.withColumn("features", F.unwrap_udt("features"))
-        roots = _leaves(0, np.arange(self.trees), 0, _root_weights(rows, self.trees, tree_seeds))
+        circles, arc = self._feature_circles(examples.features.size, random)
+        shared_circles = rows.sparkSession.sparkContext.broadcast(circles)
+        roots = _leaves(0, np.arange(self.trees), 0, _root_weights(rows, self.trees, seeds))
         forest = Forest(roots, examples.features.units)
-        places = np.arange(len(forest.units), dtype=np.int32)
-        shuffles = np.column_stack([random.permutation(places) for _ in range(self.trees)])
-        shuffles = rows.sparkSession.sparkContext.broadcast(shuffles)
-        count = min(self.features_per_node or math.ceil(math.sqrt(len(places))), len(places))
         for depth in range(self.max_depth):
             nodes = forest.nodes
             mixed = nodes[(nodes["depth"] == depth) & ((nodes[_WEIGHTS] > 0).sum(axis=1) > 1)]
             if mixed.empty:
                 break
-            start = np.full(len(nodes), -len(places), np.int32)
-            start[mixed.index] = random.choice(places, len(mixed))
-            candidates = kernels.Candidates(shuffles, start, count)
-            splits = _best_splits(_histogram(rows, forest, candidates, tree_seeds), mixed)
+            start = random.choice(circles[:, 0], len(nodes))
+            candidates = kernels.Candidates(shared_circles, start, arc)
+            splits = _best_splits(_histogram(rows, forest, candidates, seeds), mixed)
             forest = Forest(_apply_splits(nodes, splits), forest.units)
+        shared_circles.unpersist()
         return forest
 
+    def _feature_circles(self, features: int, random: np.random.Generator) -> tuple[np.ndarray, int]:
+        """A random circle of the features per tree, and the arc that holds one node's share."""
+        count = min(self.features_per_node or math.ceil(math.sqrt(features)), features)
+        bits = 16 if 2 * features <= 2**16 else 32
+        places = (np.arange(features) * 2**bits // features).astype(f"uint{bits}")
+        circles = np.column_stack([random.permutation(places) for _ in range(self.trees)])
+        return circles, count * 2**bits // features - 1
+
 
 def _leaves(first: int, tree: np.ndarray, depth: np.ndarray | int, weights: np.ndarray) -> pd.DataFrame:
     index = np.arange(first, first + len(tree))
-    route = {"feature": 0, "min_count": kernels.BINS, "low": index}
-    return pd.DataFrame({"tree": tree, "depth": depth, **route, **dict(zip(_WEIGHTS, weights.T))}, index)
+    columns = {"tree": tree, "depth": depth, "feature": 0, "min_count": kernels.BINS, "low": index}
+    return pd.DataFrame(columns | dict(zip(_WEIGHTS, weights.T)), index)
 
 
 def _apply_splits(nodes: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
     """Give each split node two leaves; ``splits`` holds the class weights of the high side."""
     parents = nodes.loc[splits["node"]]
     high = splits[_WEIGHTS].to_numpy()
-    sides = np.stack([parents[_WEIGHTS].to_numpy() - high, high], axis=1).reshape(-1, len(_WEIGHTS))
+    low = np.maximum(parents[_WEIGHTS].to_numpy() - high, 0)
+    sides = np.stack([low, high], axis=1).reshape(-1, len(_WEIGHTS))
     tree, depth = (parents[name].to_numpy().repeat(2) for name in ("tree", "depth"))
-    children = _leaves(len(nodes), tree, depth + 1, np.maximum(sides, 0))
+    children = _leaves(len(nodes), tree, depth + 1, sides)
     grown = pd.concat([nodes, children])
     route = [splits["feature"], splits["min_count"], children.index[::2]]
-    grown.loc[parents.index, ["feature", "min_count", "low"]] = np.column_stack(route)
+    grown.loc[parents.index, _ROUTE] = np.column_stack(route)
     return grown
 
 
-def _root_weights(rows: DataFrame, trees: int, tree_seeds: np.ndarray | None) -> np.ndarray:
+def _root_weights(rows: DataFrame, trees: int, seeds: np.ndarray | None) -> np.ndarray:
     """The class weights of each tree's bootstrap sample."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            everyone = np.arange(len(batch))
-            sums = [kernels.class_weights(batch, everyone, tree, tree_seeds).sum(axis=1) for tree in range(trees)]
+            row = np.arange(len(batch))
+            classes = np.eye(len(_WEIGHTS))[:, batch["label"].to_numpy().astype(int)]
+            sums = [classes @ kernels.sample_weights(batch, row, tree, seeds) for tree in range(trees)]
             yield pa.record_batch([np.arange(trees), *np.column_stack(sums)], ["tree", *_WEIGHTS])
 
     partial = rows.drop("features").mapInArrow(weigh, f"tree bigint, {_WEIGHTS_SCHEMA}")
@@ -142,37 +159,41 @@ def _root_weights(rows: DataFrame, trees: int, tree_seeds: np.ndarray | None) ->
 
 
 def _histogram(
-    rows: DataFrame, forest: Forest, candidates: kernels.Candidates, tree_seeds: np.ndarray | None
+    rows: DataFrame, forest: Forest, candidates: kernels.Candidates, seeds: np.ndarray | None
 ) -> DataFrame:
-    """The class weights per open node, candidate feature and non-zero occurrence count."""
+    """The class weights per node reached, candidate feature and non-zero occurrence count."""
     routes, units = forest.routes(), forest.units
-    cell = ["node", "feature", "min_count"]
+    axes = {"node": len(forest.nodes), "feature": len(units), "min_count": kernels.BINS}
+    shape = tuple(axes.values())
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = kernels.count_rows(batch["features"], units)
             nodes = kernels.reached_nodes(counts, routes, len(units))
-            for entry, tree in kernels.candidate_entries(counts, nodes, candidates, routes.depth):
-                row = counts.row[entry]
-                place = [nodes[row, tree], counts.feature[entry], counts.count[entry].astype(np.int32)]
-                weights = kernels.class_weights(batch, row, tree, tree_seeds)
-                yield pa.record_batch([*place, *weights], [*cell, *_WEIGHTS])
+            entry, tree = kernels.candidate_entries(counts, nodes, candidates, routes.depth)
+            row = counts.row[entry]
+            place = nodes[row, tree], counts.feature[entry], counts.count[entry]
+            cells, sums = kernels.class_sums(
+                np.ravel_multi_index(place, shape),
+                batch["label"].to_numpy()[row],
+                kernels.sample_weights(batch, row, tree, seeds),
+            )
+            yield pa.record_batch([*np.unravel_index(cells, shape), *sums], [*axes, *_WEIGHTS])
 
-    partial = rows.mapInArrow(weigh, f"node int, feature int, min_count int, {_WEIGHTS_SCHEMA}")
-    return partial.groupBy(*cell).agg(*_weight_sums())
+    schema = ", ".join([*(f"{axis} bigint" for axis in axes), _WEIGHTS_SCHEMA])
+    sampled = rows.mapInArrow(weigh, schema).where(F.greatest(*_WEIGHTS) > 0)
+    return sampled.groupBy(*axes).agg(*_weight_sums())
 
 
 def _best_splits(histogram: DataFrame, open_nodes: pd.DataFrame) -> pd.DataFrame:
     """For each node that some split improves, the best split and its high side's class weights."""
     totals = {f"all_{name}": open_nodes[name].to_numpy() for name in _WEIGHTS}
-    parents = histogram.sparkSession.createDataFrame(
-        pa.table({"node": open_nodes.index.to_numpy(np.int32), **totals})
-    )
+    parents = pa.table({"node": open_nodes.index.to_numpy(), **totals})
     at_least = Window.partitionBy("node", "feature").orderBy(F.desc("min_count"))
     sides = (
         histogram.repartition("node")
         .withColumns({name: F.sum(name).over(at_least) for name in _WEIGHTS})
-        .join(F.broadcast(parents), "node")
+        .join(F.broadcast(histogram.sparkSession.createDataFrame(parents)), "node")
     )
     whole = [F.col(name) for name in totals]
     high = [F.col(name) for name in _WEIGHTS]

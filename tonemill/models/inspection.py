@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.dates import utc_day
 from tonemill.functions.text import Analyzer, tally, tokens
+from tonemill.models.features import Examples
 from tonemill.models.model import SentimentModel
 from tonemill.operators.ordering import top_per_group
 from tonemill.operators.sizing import broadcast_if_small
@@ -15,15 +17,26 @@ TOP_TERMS = 25
 EXPLAINING_TERMS = 3
 
 
-def top_terms(spark: SparkSession, model: SentimentModel, count: int = TOP_TERMS) -> DataFrame:
+def top_terms(model: SentimentModel, examples: Examples, count: int = TOP_TERMS) -> DataFrame:
     """A linear model's most heavily weighted terms for each label.
 
-    ``weight`` applies to a term's TF-IDF value; ``per_occurrence`` is what one use of it adds.
+    ``weight`` is per standard deviation of the term among the examples, the scale on which the
+    model is fitted. ``tfidf_weight`` is per unit of TF-IDF, where the rarest terms always lead.
     """
-    terms = spark.createDataFrame(model.class_weights()).where(F.col("kind") == "term")
-    top = top_per_group(terms, ["label"], [F.desc("weight"), "name"], count, "term_rank")
-    per_occurrence = (F.col("weight") * F.col("idf")).alias("per_occurrence")
-    return top.select("label", "term_rank", F.col("name").alias("term"), "weight", "idf", per_occurrence)
+    deviations = np.zeros(model.features.size)
+    if examples.class_sizes:
+        deviations = examples.rows.agg(Summarizer.std(F.col("features"))).first()[0].toArray()
+    table = model.class_weights()
+    table = table.append_column("deviation", pa.array(deviations[table["feature_id"]]))
+    features = examples.rows.sparkSession.createDataFrame(table)
+    terms = features.where(F.col("kind") == "term").select(
+        "label",
+        F.col("name").alias("term"),
+        (F.col("weight") * F.col("deviation")).alias("weight"),
+        F.col("weight").alias("tfidf_weight"),
+    )
+    top = top_per_group(terms, ["label"], [F.desc("weight"), "term"], count, "term_rank")
+    return top.select("label", "term_rank", "term", "weight", "tfidf_weight")
 
 
 def feature_importances(spark: SparkSession, model: SentimentModel) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CLASS_COUNT = 3
 # Trees tell 0 to 254 occurrences apart; more than that share the last bin.
 BINS = 256
-CELLS_PER_BLOCK = 8_000_000
+# Working matrices are kept small enough for the processor's cache.
+CELLS_PER_BLOCK = 1_000_000
 
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+_POISSON_TABLE = np.searchsorted(_POISSON_STEPS, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 class Routes(NamedTuple):
@@ -35,16 +38,16 @@ class Routes(NamedTuple):
 
 
 class Candidates(NamedTuple):
-    """The features that each open node may split on.
+    """The features that each node may split on.
 
-    Each column of ``shuffles`` gives the features a random order, and at each level every tree
-    moves on to the next column. A node takes the ``count`` features from its ``start`` on,
-    wrapping around; a closed node's start is out of range.
+    Each column of ``circles`` spaces the features evenly, in random order, around the circle of
+    unsigned integers. A node takes those within ``arc`` of its ``start``. At each level every
+    tree moves on to the next column.
     """
 
-    shuffles: Broadcast
+    circles: Broadcast
     start: np.ndarray
-    count: int
+    arc: int
 
 
 class CountRows(NamedTuple):
@@ -73,53 +76,64 @@ def blocks(length: int, cells_per_item: int) -> Iterator[slice]:
 
 def reached_nodes(rows: CountRows, routes: Routes, features: int) -> np.ndarray:
     """The node at which each row ends in each tree."""
-    nodes = np.tile(np.arange(routes.trees, dtype=np.int32), (rows.rows, 1))
+    nodes = np.tile(np.arange(routes.trees), (rows.rows, 1))
     for block in blocks(rows.rows, features):
         inside = slice(*np.searchsorted(rows.row, [block.start, block.stop]))
-        row_starts = np.arange(block.stop - block.start, dtype=np.int32) * features
-        counts = np.zeros(len(row_starts) * features, np.uint8)
-        counts[row_starts[rows.row[inside] - block.start] + rows.feature[inside]] = rows.count[inside]
+        counts = np.zeros((block.stop - block.start, features), np.uint8)
+        counts[rows.row[inside] - block.start, rows.feature[inside]] = rows.count[inside]
+        row_starts = np.arange(0, counts.size, features)[:, None]
         at = nodes[block]
         for _ in range(routes.depth):
-            found = counts.take(routes.feature.take(at) + row_starts[:, None])
+            found = counts.take(routes.feature.take(at) + row_starts)
             at = routes.low.take(at) + (found >= routes.min_count.take(at))
         nodes[block] = at
     return nodes
 
 
-def bootstrap_copies(key_hash: np.ndarray, tree_seed: np.ndarray) -> np.ndarray:
-    """Poisson(1) draws fixed by row and tree, mixed by the SplitMix64 finalizer."""
-    mixed = key_hash.view(np.uint64) ^ tree_seed
-    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return np.searchsorted(_POISSON_STEPS, (mixed >> 11) / 2**53)
+def candidate_entries(
+    rows: CountRows, nodes: np.ndarray, candidates: Candidates, level: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The (entry, tree) pairs whose feature is a candidate at the node that the row has reached."""
+    circles = candidates.circles.value
+    trees = circles.shape[1]
+    starts = np.roll(candidates.start.take(nodes), level, axis=1)
+    found = [np.empty(0, int)]
+    for block in blocks(len(rows.row), trees):
+        ahead = circles.take(rows.feature[block], axis=0) - starts.take(rows.row[block], axis=0)
+        found.append(np.flatnonzero(ahead <= candidates.arc) + block.start * trees)
+    entry, column = np.divmod(np.concatenate(found), trees)
+    return entry, (column - level) % trees
 
 
-def class_weights(
+def sample_weights(
     batch: pa.RecordBatch, row: np.ndarray, tree: np.ndarray | int, tree_seeds: np.ndarray | None
 ) -> np.ndarray:
-    """What each (row, tree) pair weighs, placed under the row's class in one of three lines."""
+    """A row's weight times its copies in a tree's bootstrap sample.
+
+    The copies are a Poisson(1) draw fixed by the row's key and the tree's seed, which the
+    SplitMix64 finalizer mixes. Without seeds every tree gets each row once.
+    """
     weight = batch["weight"].to_numpy()[row]
-    if tree_seeds is not None:
-        weight = weight * bootstrap_copies(batch["key_hash"].to_numpy()[row], tree_seeds[tree])
-    return (batch["label"].to_numpy()[row] == np.arange(3)[:, None]) * weight
+    if tree_seeds is None:
+        return weight
+    mixed = batch["key_hash"].to_numpy()[row].view(np.uint64) ^ tree_seeds[tree]
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return weight * _POISSON_TABLE[mixed >> 48]
 
 
-def candidate_entries(
-    rows: CountRows, nodes: np.ndarray, candidates: Candidates, level: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The (entry, tree) pairs whose feature is a candidate at the node that the row has reached."""
-    shuffles = candidates.shuffles.value
-    features, trees = shuffles.shape
-    starts = np.roll(candidates.start.take(nodes), level, axis=1)
-    for block in blocks(len(rows.row), trees):
-        offset = shuffles.take(rows.feature[block], axis=0) - starts.take(rows.row[block], axis=0)
-        offset += (offset < 0) * np.int32(features)
-        entry, column = np.divmod(np.flatnonzero(offset < candidates.count), trees)
-        yield entry + block.start, (column - level) % trees
+def class_sums(
+    cell: np.ndarray, label: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, and per class the weight in each."""
+    cells, position = np.unique(cell, return_inverse=True)
+    sums = np.bincount(label.astype(int) * len(cells) + position, weight, CLASS_COUNT * len(cells))
+    return cells, sums.astype(float).reshape(CLASS_COUNT, len(cells))
 
 
-def nearest(queries: np.ndarray, vectors: np.ndarray, count: int, floor: np.ndarray):
+def nearest(
+    queries: np.ndarray, vectors: np.ndarray, count: int, floor: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (query, vector, cosine) arrays that include each query's ``count`` nearest vectors.
 
     ``floor`` holds a cosine per query that ``count`` earlier vectors have reached; it is raised

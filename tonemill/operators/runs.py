@@ -17,6 +17,7 @@ from tonemill.schema import REVIEW_KEY
 # A model is published only if its accuracy is strictly above this.
 PUBLISH_THRESHOLD = 0.9
 PREVIEW_ROWS = 5
+PREVIEW_LOOKAHEAD = 200
 ERRORS_PER_CLASS = 20
 # The shortest body, in code points, of each length band above "short".
 MEDIUM_LENGTH = 200
@@ -33,8 +34,22 @@ def publication_history(log: DataFrame, threshold: float = PUBLISH_THRESHOLD) ->
     return runs.withColumn("live_run_id", F.max(F.when(F.col("published"), F.col("run_id"))).over(so_far))
 
 
-def preview(log: DataFrame, reviews: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Each run's first predictions in key order that have a stored review, with body and stars."""
+def preview(
+    log: DataFrame, reviews: DataFrame, rows: int = PREVIEW_ROWS, lookahead: int = PREVIEW_LOOKAHEAD
+) -> DataFrame:
+    """Each run's first predictions in key order that have a stored review, with body and stars.
+
+    They are nearly always among the run's first ``lookahead`` log rows, and looking those up
+    shuffles neither table. Only if they are not is the whole log joined.
+    """
+    head = top_per_group(_scored(log), ["run_id"], key_order(), lookahead, "place")
+    head = checkpoint(_with_review(head, reviews))
+    is_stored = F.col("stars").isNotNull()
+    found = F.size(F.collect_set(F.when(is_stored, F.struct(*REVIEW_KEY))))
+    falls_short = (F.max("place") == lookahead) & (found < rows)
+    if head.groupBy("run_id").agg(falls_short.alias("short")).where("short").isEmpty():
+        stored = _distinct(head.where(is_stored).drop("place"))
+        return top_per_group(stored, ["run_id"], key_order(), rows)
     stored = _distinct(_scored(log)).join(reviews, list(REVIEW_KEY), "left_semi")
     return _with_review(top_per_group(stored, ["run_id"], key_order(), rows), reviews)
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tonemill.models import experiments, inspection
 from tonemill.models.baseline import word_count_factors
 from tonemill.models.embeddings import EmbeddingFeatures, WordVectors
+from tonemill.models.features import cached_examples
 from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.model import SentimentModel
-from tonemill.models.features import cached_examples
 from tonemill.models.store import ModelStore
 from tonemill.models.training import (
     LEARNERS,
@@ -156,7 +156,12 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 25 terms that logistic regression weighs most for each class."""
-    return inspection.top_terms(spark, _fit_on_all(Tables(spark, data_dir), LogisticLearner()))
+    tables = Tables(spark, data_dir)
+    reviews = tables.texts("stored_reviews")
+    features = _recipe(tables).fit(reviews)
+    with cached_examples(reviews, features) as examples:
+        model = SentimentModel(features, LogisticLearner().fit(examples))
+        return inspection.top_terms(model, examples)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Otherwise every column operation walks the Python stack to record where it was written.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams remember every message id they have seen, which outgrows the heap.
@@ -16,7 +21,8 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. ``settings`` and the cluster's own win over the defaults."""
-    spark = SparkSession.builder.appName("tonemill").config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("tonemill").config(map=START_UP_SETTINGS)
+    spark = builder.config(map=settings or {}).getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -45,6 +45,11 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether anything matches a glob pattern."""
+        system, path = self._resolve(pattern)
+        return bool(system.globStatus(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if there is no such folder."""
         system, path = self._resolve(folder)

@@ -23,7 +23,7 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` is a file, a folder of files, or a folder that :func:`write_dump` wrote.
     """
-    if any(name.startswith("file_name=") for name in Files(spark).names(path)):
+    if Files(spark).any_match(f"{path}/file_name=*"):
         files = spark.read.schema("line string, file_name string").text(path)
     else:
         files = spark.read.schema("line string").text(path).select("line", "_metadata.file_name")
