@@ -10,7 +10,8 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ MAX_MODEL_TERMS = 2_000_000
 # Every task of every iteration returns a whole gradient, so tiny tasks cost more than they save.
 MIN_EXAMPLES_PER_TASK = 15_000
 
+# The word counts join a text's terms as repeats of these markers, which no text can yield, so
+# that a single counting stage builds the whole vector.
+_COUNT_MARKERS = [f"\t{name}" for name in WORD_CLASSES]
+
 
 class Features(Protocol):
     """Anything that adds a ``features`` vector of ``size`` values to rows with a ``body``."""
@@ -90,30 +95,26 @@ class TfidfFeatures:
         )
 
     def transform(self, texts: DataFrame) -> DataFrame:
-        """Add the sparse ``features`` vector, without a shuffle.
+        """Add the sparse ``features`` vector, without a shuffle."""
+        rows = ensure_word_counts(texts, self.lexicon).withColumn("_terms", self._terms_and_markers)
+        return self._pipeline.transform(rows).drop("_terms", "_counts")
 
-        The word counts enter as repeats of three markers that no text can yield, so one counting
-        stage builds the whole vector.
-        """
+    @cached_property
+    def _terms_and_markers(self) -> Column:
         markers = [
-            F.array_repeat(F.lit(_marker(name)), F.col(count).cast("int"))
-            for name, count in zip(WORD_CLASSES, WORD_COUNTS)
+            F.array_repeat(F.lit(marker), F.col(count).cast("int"))
+            for marker, count in zip(_COUNT_MARKERS, WORD_COUNTS)
         ]
-        terms = F.concat(self.analyzer.terms(), *markers) if self.terms else F.concat(*markers)
-        counted = self._counter.transform(ensure_word_counts(texts, self.lexicon).withColumn("_terms", terms))
+        return F.concat(self.analyzer.terms(), *markers) if self.terms else F.concat(*markers)
+
+    @cached_property
+    def _pipeline(self) -> PipelineModel:
+        known = [*self.terms, *_COUNT_MARKERS]
+        count = term_counter(self.lexicon.table.sparkSession, known, "_terms", "_counts")
         scale = ElementwiseProduct(
             scalingVec=Vectors.dense(self.units), inputCol="_counts", outputCol="features"
         )
-        return scale.transform(counted).drop("_terms", "_counts")
-
-    @cached_property
-    def _counter(self) -> CountVectorizerModel:
-        known = [*self.terms, *map(_marker, WORD_CLASSES)]
-        return term_counter(self.lexicon.table.sparkSession, known, "_terms", "_counts")
-
-
-def _marker(word_class: str) -> str:
-    return f"\t{word_class}"
+        return PipelineModel([count, scale])
 
 
 def ensure_word_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -119,7 +119,5 @@ class Lexicon:
 
 
 def _sum_within(hits: str, start: int, end: int) -> Column:
-    def add(total: Column, hit: Column) -> Column:
-        return F.when(hit["position"].between(start, end - 1), total + hit["value"]).otherwise(total)
-
-    return F.aggregate(hits, F.lit(0.0), add).cast("bigint")
+    within = f"filter({hits}, hit -> hit.position >= {start} AND hit.position < {end})"
+    return F.expr(f"bigint(aggregate({within}, 0D, (total, hit) -> total + hit.value))")
