@@ -48,7 +48,9 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def lexicon(frame):
-    words = [("good", 1.0), ("great", 1.0), ("bad", 0.0), ("awful", 0.0), ("okay", 2.0), (":)", 1.0)]
+    words = [
+        ("good", 1.0), ("great", 1.0), ("bad", 0.0), ("awful", 0.0), ("okay", 2.0), (":)", 1.0)
+    ]
     return Lexicon(frame("word string, sentiment double", words))
 
 

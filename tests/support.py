@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tonemill.plans.registry import JOBS
-from tonemill.sources.tables import TABLE_SCHEMAS
+from tonemill.plans.tables import TABLE_SCHEMAS
 
 
 def day(number: float) -> datetime:

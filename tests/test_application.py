@@ -54,7 +54,9 @@ def test_from_dump_to_predictions(spark, home, command, capsys):
     assert command(f"recount {table} --lexicon ~/new_words.tsv").count() == 30
     assert command(f"compact {table}").count() == 3
 
-    train = f"train {table} --lexicon ~/new_words.tsv --classifier naive_bayes --model-store ~/model"
+    train = (
+        f"train {table} --lexicon ~/new_words.tsv --classifier naive_bayes --model-store ~/model"
+    )
     outcome = ("table_rows", "test_accuracy", "model_replaced")
     assert rows_of(command(f"{train} --no-save-model"), *outcome) == [(90, 1, False)]
     with pytest.raises(SystemExit):

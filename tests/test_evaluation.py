@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tonemill.operators import metrics, runs
-from tonemill.sources.tables import Tables
+from tonemill.plans.tables import Tables
 
 
 def test_a_class_that_is_never_predicted_scores_zero(frame):

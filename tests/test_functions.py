@@ -81,7 +81,9 @@ def test_tally_counts_each_term(apply):
 
 def test_a_very_long_text_is_processed_whole_in_linear_time(apply):
     text = " ".join(f"w{number}" for number in range(200_000))
-    assert apply(lambda body: F.size(tally(Analyzer((), 2).terms(body))), "string", [text]) == [199_999]
+    assert apply(
+        lambda body: F.size(tally(Analyzer((), 2).terms(body))), "string", [text]
+    ) == [199_999]
 
 
 def test_stars_between_the_classes_get_no_label(apply):
@@ -133,7 +135,9 @@ def test_utc_day_also_before_1970(apply):
 
 def test_softmax_stays_finite_and_argmax_takes_the_lowest(apply):
     scores = [[1e6, 1e6, -math.inf], [-1e6, 0.0, 0.0]]
-    assert apply(lambda row: softmax(row, 3), "array<double>", scores) == [[0.5, 0.5, 0], [0, 0.5, 0.5]]
+    assert apply(lambda row: softmax(row, 3), "array<double>", scores) == [
+        [0.5, 0.5, 0], [0, 0.5, 0.5]
+    ]
     assert apply(argmax, "array<double>", scores) == [0, 1]
 
 
@@ -147,7 +151,9 @@ def test_draws_for_different_purposes_are_uniform_and_independent(spark):
 
 @pytest.mark.parametrize("mean", [0.2, 4.3, 50, 1e6])
 def test_poisson_has_its_mean_and_variance(spark, mean):
-    copies = spark.range(50_000).select(poisson(mean, ["id"], "test")).toArrow().column(0).to_numpy()
+    copies = (
+        spark.range(50_000).select(poisson(mean, ["id"], "test")).toArrow().column(0).to_numpy()
+    )
     assert copies.mean() == pytest.approx(mean, abs=4 * math.sqrt(mean / len(copies)))
     assert copies.var() == pytest.approx(mean, rel=0.05)
     assert (copies == 0).mean() == pytest.approx(math.exp(-mean), abs=0.01)

@@ -43,7 +43,9 @@ def test_precedence_beats_the_order_of_upserts(frame, warehouse):
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, frame, notes):
     notes.upsert(frame(NOTES.schema, [(1, 1, "safe")]))
     note = F.when(F.col("id") == 50, F.raise_error("lost")).otherwise("partial")
-    failing = spark.range(100).select(F.col("id").cast("int"), F.lit(1).alias("version"), note.alias("note"))
+    failing = spark.range(100).select(
+        F.col("id").cast("int"), F.lit(1).alias("version"), note.alias("note")
+    )
     with pytest.raises(PySparkException, match="lost"):
         notes.upsert(failing)
     assert rows_of(notes.read()) == [(1, 1, "safe")]
@@ -83,7 +85,9 @@ def test_conflicting_definitions_are_refused(spark, warehouse, notes, tmp_path):
 
 
 def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, frame, tmp_path):
-    table = Warehouse(spark, str(tmp_path / "it's here"), "awkward").create_if_absent("notes", NOTES)
+    table = Warehouse(
+        spark, str(tmp_path / "it's here"), "awkward"
+    ).create_if_absent("notes", NOTES)
     table.upsert(frame(NOTES.schema, [(1, 1, "found")]))
     assert rows_of(table.read()) == [(1, 1, "found")]
 
@@ -102,7 +106,9 @@ def test_ingesting_twice_equals_ingesting_once(frame, warehouse, lexicon):
     quarantine = warehouse.quarantine("reviews")
     for _ in range(2):
         loading.ingest_dump(dump, lexicon, table, quarantine)
-        assert rows_of(table.read()) == [("r", "Good, good. Bad", 1.0, None, 4, day(0), "b", 0, 2, 1)]
+        assert rows_of(table.read()) == [
+            ("r", "Good, good. Bad", 1.0, None, 4, day(0), "b", 0, 2, 1)
+        ]
     reasons = {reason for (reason,) in rows_of(quarantine.read(), "reason")}
     assert reasons == {"bad_date", "malformed", "no_label"}
 
@@ -133,10 +139,16 @@ def test_the_ledger_does_not_depend_on_where_the_job_stopped(frame, warehouse, s
 
 def test_a_recount_rewrites_only_the_rows_that_change(spark, frame, warehouse, lexicon):
     bodies = {"changes": "good", "cancels": "good bad", "untouched": "okay"}
-    reviews = frame(schema.REVIEW, [(name, body, 1, None, 5, day(0), "b") for name, body in bodies.items()])
+    reviews = frame(
+        schema.REVIEW, [(name, body, 1, None, 5, day(0), "b") for name, body in bodies.items()]
+    )
     table = warehouse.create_if_absent("reviews", loading.COUNTED_REVIEW_TABLE)
     table.upsert(lexicon.with_word_counts(reviews))
-    swapped = Lexicon(frame("word string, sentiment double", [("good", 0), ("bad", 1), ("okay", 2)]))
-    assert rows_of(loading.recount_words(table, swapped)) == [("changes", day(0), "b", 0, 1, 0, 0, 0, 1)]
+    swapped = Lexicon(
+        frame("word string, sentiment double", [("good", 0), ("bad", 1), ("okay", 2)])
+    )
+    assert rows_of(loading.recount_words(table, swapped)) == [
+        ("changes", day(0), "b", 0, 1, 0, 0, 0, 1)
+    ]
     assert rows_of(table.read()) == rows_of(swapped.with_word_counts(reviews))
     assert spark.read.parquet(table.revisions.folder(2)).count() == 1

@@ -5,8 +5,8 @@ import pytest
 from tests.support import assert_same_rows, physical_plan, rows_of
 from tonemill.operators.lexicon import Lexicon, classify_entries, skipped_entries
 from tonemill.operators.lexicon_audit import spread_polarity
+from tonemill.plans.tables import Tables
 from tonemill.schema import WORD_COUNTS
-from tonemill.sources.tables import Tables
 
 ENTRIES = "line_no bigint, word string, polarity string"
 COUNTS = {
@@ -42,7 +42,9 @@ def test_counts_are_the_same_by_broadcast_and_by_shuffle(frame, lexicon, max_bro
 
 
 def test_an_empty_lexicon_counts_nothing(frame, lexicon):
-    counted = Lexicon(lexicon.table.limit(0)).with_word_counts(frame("body string", [["good  one"]]))
+    counted = Lexicon(lexicon.table.limit(0)).with_word_counts(
+        frame("body string", [["good  one"]])
+    )
     assert rows_of(counted) == [("good  one", 0, 0, 0)]
 
 

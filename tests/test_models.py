@@ -2,8 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    NaiveBayes,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -18,8 +22,8 @@ from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.store import ModelStore, NoModelError, load_weights_table
 from tonemill.models.training import FeatureRecipe, fit_model, learner_by_name
 from tonemill.plans import lexicon_sql, training
+from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, WORD_COUNTS
-from tonemill.sources.tables import Tables
 
 SMALL_LEARNERS = [LogisticLearner(max_iter=10), NaiveBayesLearner(), ForestLearner(20, 3)]
 
@@ -74,12 +78,16 @@ def test_copies_count_like_repeated_rows(tables, reviews):
 )
 def test_linear_scoring_matches_spark_ml(examples, learner, stock):
     expected = probabilities(stock().fit(examples.rows).transform(examples.rows))
-    assert probabilities(learner.fit(examples).predict(examples.rows)) == pytest.approx(expected, abs=1e-6)
+    assert probabilities(learner.fit(examples).predict(examples.rows)) == pytest.approx(
+        expected, abs=1e-6
+    )
 
 
 def test_a_single_tree_matches_spark_ml(examples):
     size = examples.features.size
-    tree = ForestLearner(trees=1, max_depth=3, features_per_node=size, bootstrap=False).fit(examples)
+    tree = ForestLearner(
+        trees=1, max_depth=3, features_per_node=size, bootstrap=False
+    ).fit(examples)
     stock = DecisionTreeClassifier(maxDepth=3, maxBins=256).fit(examples.rows)
     predicted = tree.predict(examples.rows).select("key_hash", "prediction")
     assert_same_rows(predicted, stock.transform(examples.rows).select("key_hash", "prediction"))
@@ -87,7 +95,9 @@ def test_a_single_tree_matches_spark_ml(examples):
 
 def test_every_split_of_a_tree_is_the_best_by_brute_force(examples):
     size = examples.features.size
-    tree = ForestLearner(trees=1, max_depth=4, features_per_node=size, bootstrap=False).fit(examples)
+    tree = ForestLearner(
+        trees=1, max_depth=4, features_per_node=size, bootstrap=False
+    ).fit(examples)
     dense = examples.rows.select("label", vector_to_array("features").alias("values")).toArrow()
     counts = np.rint(kernels.matrix(dense["values"]) / examples.features.units)
     classes = np.eye(3)[dense["label"].to_numpy().astype(int)]
@@ -116,7 +126,8 @@ def test_every_split_of_a_tree_is_the_best_by_brute_force(examples):
 
 def test_the_forest_is_as_close_to_spark_mls_as_two_of_its_seeds_are(examples):
     stock, reseeded = (
-        RandomForestClassifier(numTrees=150, maxDepth=6, seed=seed).fit(examples.rows) for seed in (1, 2)
+        RandomForestClassifier(numTrees=150, maxDepth=6, seed=seed).fit(examples.rows)
+        for seed in (1, 2)
     )
     forest = ForestLearner(trees=150, max_depth=6).fit(examples)
     expected = probabilities(stock.transform(examples.rows))
@@ -142,7 +153,11 @@ def test_a_forest_too_large_to_broadcast_is_refused(examples):
 def test_absent_classes_keep_their_codes_and_get_no_probability(frame, lexicon, learner, labels):
     # Made-up reviews whose one word gives the class away.
     bodies = {0.0: "awful", 2.0: "okay"}
-    rows = [(f"r{label}", bodies[label], label, None, 3, day(n), "b") for label in labels for n in range(20)]
+    rows = [
+        (f"r{label}", bodies[label], label, None, 3, day(n), "b")
+        for label in labels
+        for n in range(20)
+    ]
     reviews = frame(schema.REVIEW, rows)
     model = fit_model(reviews, TfidfFeatures.fit(reviews, Analyzer(), lexicon), learner)
     verdicts = model.score(reviews).select("label", "prediction", "p_positive").distinct()
@@ -227,7 +242,9 @@ def test_the_word_count_baseline_reaches_the_optimum(spark, data_root, scale):
 
 def test_the_word_count_baseline_with_two_classes_and_a_constant_count(frame):
     rows = np.array([(label, 3, n % 4 + label, n % 3) for label in (0, 2) for n in range(40)])
-    counted = frame(f"label double, {', '.join(f'{name} bigint' for name in WORD_COUNTS)}", rows.tolist())
+    counted = frame(
+        f"label double, {', '.join(f'{name} bigint' for name in WORD_COUNTS)}", rows.tolist()
+    )
     found = np.array(rows_of(word_count_factors(counted)))
     assert found[:, 0].tolist() == [0, 2] and found[:, 2].tolist() == [1, 1]
     assert found[:, 1:] == pytest.approx(newton_factors(rows[:, 0], rows[:, 1:]), rel=1e-9)

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, day, run_sql, statement_of
 from tonemill.plans.registry import JOBS
-from tonemill.sources.tables import TABLE_SCHEMAS
+from tonemill.plans.tables import TABLE_SCHEMAS
 
 BODIES = [
     None,
@@ -24,12 +24,18 @@ BODIES = [
     "good " * 3_000,
     "\x00 bad   fine\u0085",
 ]
-TIMES = [day(0), day(0.25), day(-1e-9), day(59.99), day(120), datetime(1969, 12, 31, 23, tzinfo=UTC)]
-DATES = ["2024-01-01 00:00:00"] * 4 + ["1969-12-31 23:00:00", "2024-02-30 00:00:00", "2024-01-01", None]
+TIMES = [
+    day(0), day(0.25), day(-1e-9), day(59.99), day(120), datetime(1969, 12, 31, 23, tzinfo=UTC)
+]
+DATES = (
+    ["2024-01-01 00:00:00"] * 4 + ["1969-12-31 23:00:00", "2024-02-30 00:00:00", "2024-01-01", None]
+)
 IDS = ["a", "A", "", "é", "😀", "￮"]
 STARS = [None, -1.5, 0.0, 2.0, 2.5, 3.0, 4.2, 4.7, 60.0]
 PROBABILITIES = [None, [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.3, 0.3, 0.4], [0.7, 0.1, 0.2]]
-WORD_LIST = [("good", "2"), ("bad", "3"), (" BAD ", "-1"), ("okay", "0.1"), ("good", "n/a"), (" ", "1")]
+WORD_LIST = [
+    ("good", "2"), ("bad", "3"), (" BAD ", "-1"), ("okay", "0.1"), ("good", "n/a"), (" ", "1")
+]
 
 
 def fixed_tables() -> dict[str, list]:
@@ -59,16 +65,28 @@ def odd_tables() -> dict[str, list]:
     pick = chance.choice
     keys = chance.sample(list(itertools.product(IDS, TIMES, IDS[:3])), 70)
     stored = [
-        (review, pick(BODIES), pick([0.0, 2.0]), pick([None, *IDS]), pick([-1, 1, 3, 9]), time, shop)
+        (
+            review,
+            pick(BODIES),
+            pick([0.0, 2.0]),
+            pick([None, *IDS]),
+            pick([-1, 1, 3, 9]),
+            time,
+            shop,
+        )
         for review, time, shop in keys[:60]
     ]
-    options = [[None, *IDS[:3]], [None, *IDS], [None, *IDS[:2]], STARS, BODIES, DATES, [-3, 1, 2**40]]
+    options = [
+        [None, *IDS[:3]], [None, *IDS], [None, *IDS[:2]], STARS, BODIES, DATES, [-3, 1, 2**40]
+    ]
     raw = [tuple(map(pick, options)) for _ in range(200)] + [(None,) * 6 + (5,)]
     fields = ["review_id", "user_id", "business_id", "stars", "text", "date"]
     lines = [json.dumps(dict(zip(fields, row)), ensure_ascii=pick([True, False])) for row in raw]
     lines += ["", "  ", '{"stars":"4"}', '{"stars":4} more', "[{}]"]
     verdicts = [None, "positive", "negative", "neutral", "Neutral"]
-    texts = [(number - 5, pick(BODIES), pick(verdicts), pick([None, *TIMES])) for number in range(40)]
+    texts = [
+        (number - 5, pick(BODIES), pick(verdicts), pick([None, *TIMES])) for number in range(40)
+    ]
     log = [
         (run, *key, pick([0.0, 1.0]), pick([None, 0.0, 1.0, 2.0]), pick(PROBABILITIES))
         for run in (-1, 4, 2**40)
@@ -77,7 +95,9 @@ def odd_tables() -> dict[str, list]:
     return {
         "stored_reviews": stored,
         "raw_reviews": raw + raw[:20],
-        "review_lines": [(number, pick(["1", "b c.json"]), line) for number, line in enumerate(lines)],
+        "review_lines": [
+            (number, pick(["1", "b c.json"]), line) for number, line in enumerate(lines)
+        ],
         "new_texts": texts + texts[:9] + texts[4:5] * 20,
         "prediction_log": log + log[:30],
     }

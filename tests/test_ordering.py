@@ -45,8 +45,12 @@ def test_sums_match_a_plain_window(skewed, group, rows_per_slice):
 
 @pytest.mark.parametrize("rows_per_slice", [1, 40, 1_000_000])
 def test_previous_matches_lag(skewed, rows_per_slice):
-    expected = skewed.select("minor", F.lag("minor").over(Window.partitionBy("group").orderBy(*ORDER)))
-    groups = OrderedGroups(skewed, ["group"], list(map(F.col, ORDER)), rows_per_slice=rows_per_slice)
+    expected = skewed.select(
+        "minor", F.lag("minor").over(Window.partitionBy("group").orderBy(*ORDER))
+    )
+    groups = OrderedGroups(
+        skewed, ["group"], list(map(F.col, ORDER)), rows_per_slice=rows_per_slice
+    )
     found = groups.with_previous("minor").select("minor", "previous.minor")
     assert_same_rows(found.toDF("row", "previous"), expected.toDF("row", "previous"))
 

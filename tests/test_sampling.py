@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, rows_of
 from tonemill.operators.sampling import Balancer, TrainingSet, class_sizes, with_split
 from tonemill.plans import sampling
+from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY
-from tonemill.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,9 @@ def test_only_the_training_side_is_balanced_weighted_and_folded(spark, small_dat
     assert (test["copies"] == 1).all() and test[["fold", "class_weight"]].isna().all(axis=None)
     assert_balanced(training)
     margin = 2 * math.sqrt(len(rows))
-    assert list(training.groupby("fold").size()) == pytest.approx([len(training) / 3] * 3, abs=margin)
+    assert list(training.groupby("fold").size()) == pytest.approx(
+        [len(training) / 3] * 3, abs=margin
+    )
     class_copies = training.groupby("label")["copies"].transform("sum")
     expected = training["copies"].sum() / (class_copies + 1e-6)
     assert list(training["class_weight"]) == pytest.approx(list(expected), rel=1e-12)
@@ -67,7 +69,9 @@ def test_the_draws_need_no_shuffle_and_ignore_partitioning(reviews):
 def test_the_delivered_sets_hold_the_copies_and_share_no_review(reviews):
     dataset, key = TrainingSet(reviews), list(REVIEW_KEY)
     copies = dataset.training_copies().groupBy(key).agg(F.count("*").alias("copies"))
-    assert_same_rows(copies, dataset.rows.where("NOT is_test AND copies > 0").select(*key, "copies"))
+    assert_same_rows(
+        copies, dataset.rows.where("NOT is_test AND copies > 0").select(*key, "copies")
+    )
     assert dataset.test_rows().join(copies, key).isEmpty()
 
 

@@ -117,7 +117,9 @@ def test_a_written_file_is_never_replaced(spark, tmp_path):
 
 def test_a_new_export_replaces_the_old_one_whole(spark, frame, tmp_path):
     bodies = [None, "", ' "quoted"\r\n😀 ']
-    reviews = frame(schema.REVIEW, [("r", body, n, None, 1, day(n), "b") for n, body in enumerate(bodies)])
+    reviews = frame(
+        schema.REVIEW, [("r", body, n, None, 1, day(n), "b") for n, body in enumerate(bodies)]
+    )
     export = ClassExport(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         export.read()

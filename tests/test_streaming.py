@@ -53,7 +53,9 @@ def test_a_batch_that_fails_after_a_commit_counts_once(feed, monkeypatch, failin
         if table.name.endswith(failing_table):
             raise OSError("machine lost")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="machine lost"
+    ):
         patch.setattr(KeyedTable, "upsert", commit_then_fail)
         totals(delivery("a", 5, "new kept", 2), delivery("b", 5, "kept", 2))
     assert totals() == [("kept", 2, 2), ("new", 1, 1)]

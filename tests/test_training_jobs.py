@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import rows_of, run_sql
 from tonemill.plans import scoring, scoring_sql, training
+from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, REVIEW_KEY
-from tonemill.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +45,16 @@ def test_classifier_beats_the_majority_class(spark, small_data, stored, job):
     assert (test["label"] == test["prediction"]).mean() >= majority + 0.05
     if "class_weight" in rows:
         assert test["class_weight"].isna().all()
-        assert list(fitted.groupby("label")["class_weight"].sum()) == pytest.approx([len(fitted)] * 3)
+        assert list(
+            fitted.groupby("label")["class_weight"].sum()
+        ) == pytest.approx([len(fitted)] * 3)
 
 
 def test_the_forest_ranks_positive_above_negative_reviews(spark, small_data, stored):
     rows = scored_rows(training.train_random_forest, spark, small_data, stored)
-    negative, positive = (rows.query(f"is_test and label == {label}")["p_positive"] for label in (0, 1))
+    negative, positive = (
+        rows.query(f"is_test and label == {label}")["p_positive"] for label in (0, 1)
+    )
     assert np.greater.outer(positive.to_numpy(), negative.to_numpy()).mean() >= 0.8
 
 
@@ -59,8 +63,12 @@ def test_the_tuned_model_is_accurate_on_the_test_copies(spark, small_data, store
     copies = rows["train_copies"] + rows["test_copies"]
     largest = rows["label"].value_counts().max()
     expected = [0.8 * largest, largest, 0.8 * largest]
-    assert list(copies.groupby(rows["label"]).sum()) == pytest.approx(expected, abs=4 * math.sqrt(largest))
-    assert rows["test_copies"].sum() == pytest.approx(0.2 * copies.sum(), abs=2 * math.sqrt(copies.sum()))
+    assert list(copies.groupby(rows["label"]).sum()) == pytest.approx(
+        expected, abs=4 * math.sqrt(largest)
+    )
+    assert rows["test_copies"].sum() == pytest.approx(
+        0.2 * copies.sum(), abs=2 * math.sqrt(copies.sum())
+    )
     assert np.average(rows["label"] == rows["prediction"], weights=rows["test_copies"]) >= 0.75
     assert len(rows[["reg_param", "elastic_net", "max_iter"]].drop_duplicates()) == 1
 
@@ -70,7 +78,9 @@ def test_cross_validation_names_the_best_of_18_settings(spark, small_data):
     (best,) = [trial for trial in trials if trial.is_best]
     assert len({trial[:3] for trial in trials}) == 18
     assert all(len(trial.fold_f1) == 3 for trial in trials)
-    assert [trial.mean_f1 for trial in trials] == pytest.approx([np.mean(t.fold_f1) for t in trials])
+    assert [trial.mean_f1 for trial in trials] == pytest.approx(
+        [np.mean(t.fold_f1) for t in trials]
+    )
     assert best.mean_f1 == max(trial.mean_f1 for trial in trials) >= 0.75
     assert all(best.mean_f1 > trial.mean_f1 for trial in trials if trial[:2] == (1, 1))
 
@@ -79,7 +89,9 @@ def test_classifiers_are_compared_on_one_split(spark, small_data, stored):
     rows = training.compare_classifiers(spark, small_data).collect()
     margins = {"logistic_regression": 0.05, "naive_bayes": 0.05, "random_forest": -0.02}
     assert [row.model_name for row in rows] == list(margins)
-    assert {(row.train_rows, row.test_rows) for row in rows} == {(len(stored) - rows[0].test_rows, rows[0].test_rows)}
+    assert {(row.train_rows, row.test_rows) for row in rows} == {
+        (len(stored) - rows[0].test_rows, rows[0].test_rows)
+    }
     assert all(row.accuracy >= row.majority_share + margins[row.model_name] for row in rows)
 
 
@@ -95,7 +107,9 @@ def test_the_learning_curve_uses_the_stated_shares(spark, small_data, stored):
     full = rows[-1]
     assert full.train_rows + full.test_rows == len(stored)
     expected = [full.train_rows * percent / 100 for percent in (10, 25, 50, 100)]
-    assert [row.train_rows for row in rows] == pytest.approx(expected, abs=3 * math.sqrt(full.train_rows))
+    assert [row.train_rows for row in rows] == pytest.approx(
+        expected, abs=3 * math.sqrt(full.train_rows)
+    )
     assert full.accuracy >= full.majority_share + 0.05
 
 
@@ -126,7 +140,9 @@ def test_top_terms_are_ranked_per_class(spark, small_data):
 
 
 def test_the_polar_word_counts_matter_to_the_forest(spark, small_data):
-    rows = training.forest_feature_importance(spark, small_data).toPandas().sort_values("feature_rank")
+    rows = (
+        training.forest_feature_importance(spark, small_data).toPandas().sort_values("feature_rank")
+    )
     assert rows["importance"].is_monotonic_decreasing
     assert rows["importance"].sum() == pytest.approx(1)
     assert {"positive", "negative"} <= set(rows.head(20).query("kind == 'count'")["name"])

@@ -8,7 +8,7 @@ from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.training import FeatureRecipe, HoldOut, fit_model, train
 from tonemill.models.tuning import cross_validate, tune
 from tonemill.operators.sampling import with_fold
-from tonemill.sources.tables import Tables
+from tonemill.plans.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,9 @@ def test_scores_equal_those_of_separate_fits(reviews, recipe):
     training, scored = folded.where("fold != 1"), folded.where("fold = 1")
     features = recipe.fit(training)
     f1 = MulticlassClassificationEvaluator(metricName="f1")
-    expected = [f1.evaluate(fit_model(training, features, learner).score(scored)) for learner in grid]
+    expected = [
+        f1.evaluate(fit_model(training, features, learner).score(scored)) for learner in grid
+    ]
     assert [trial.fold_f1[1] for trial in search.trials] == pytest.approx(expected)
     assert search.best.mean_f1 == max(trial.mean_f1 for trial in search.trials)
 

@@ -61,7 +61,7 @@ class Settings:
     stop_words: str | None = _setting("Parquet table of stop words; default: Spark's English list")
     weights: str | None = _setting("Parquet weights table of a linear model")
     texts: str | None = _setting("Parquet table with body; if it has label_str, only labelled rows")
-    text_predictions: str | None = _setting("new folder for the fresh model's verdicts on the texts")
+    text_predictions: str | None = _setting("new folder for the new model's verdicts on the texts")
     classifier: str = _setting("what to train", "logistic_regression", choices=training.LEARNERS)
     save_model: bool = _setting("publish the model if its accuracy is above 0.9", True)
     split_first: bool = _setting("set the test rows aside before balancing", False)
@@ -106,7 +106,8 @@ class Application:
 
     def train(self) -> DataFrame:
         """Train one classifier, test it, and publish it if it is accurate enough."""
-        learner, store = training.learner_by_name(self.settings.classifier), self._publishing_store()
+        learner = training.learner_by_name(self.settings.classifier)
+        store = self._publishing_store()
         split = training.HoldOut(self.reviews, seed=self.settings.seed)
         return self._conclude(training.train(split, self._recipe(), learner, store))
 

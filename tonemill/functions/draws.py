@@ -31,6 +31,7 @@ def poisson(
         angle = 2 * math.pi * uniform(key, f"{purpose} angle", seed)
         normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(angle)
         return F.greatest(F.floor(mean + 0.5 + math.sqrt(mean) * normal), F.lit(0))
+    # The draw's place among the steps is the number of steps below it.
     steps = F.lit(_poisson_steps(mean))
     return F.array_position(F.sort_array(F.array_append(steps, draw)), draw) - 1
 

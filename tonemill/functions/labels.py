@@ -40,7 +40,8 @@ def whole_stars(stars: Column) -> Column:
 
 def per_class(label: Column, values: Mapping[float, object]) -> Column:
     """The value or column that ``values`` holds for the row's class; null for other classes."""
-    return F.coalesce(*(F.when(label == code, value) for code, value in values.items()), F.lit(None))
+    cases = [F.when(label == code, value) for code, value in values.items()]
+    return F.coalesce(*cases) if cases else F.lit(None)
 
 
 def class_counts(weight: Column | int = 1) -> list[Column]:

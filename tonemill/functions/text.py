@@ -5,7 +5,7 @@ punctuation and are what the models learn from: ``idea!`` is the word ``idea`` b
 ``idea!``. White space means ASCII white space throughout.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-# Java tests a class of listed characters with one table lookup, and one of ranges with several calls.
+# Spelled out because Java tests listed characters with one table lookup, but ranges one by one.
 NEITHER_LETTER_NOR_SPACE = r"[^abcdefghijklmnopqrstuvwxyz \t\n\x0b\f\r]"
 
 
@@ -62,6 +62,11 @@ def ngrams(terms: Column, size: int) -> Column:
     return _bind(terms, runs)
 
 
+def starts_run(ordered: Column | str, at: Column) -> Column:
+    """Whether a sorted array's element differs from the one before; also true just past the end."""
+    return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
+
+
 def tally(terms: Column) -> Column:
     """The distinct terms of an array with their counts, as ``struct<term, term_count>``.
 
@@ -69,8 +74,7 @@ def tally(terms: Column) -> Column:
     """
 
     def run_lengths(ordered: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(ordered))
-        edges = F.filter(positions, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+        edges = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda at: starts_run(ordered, at))
         return _bind(
             edges,
             lambda bounds: F.transform(
@@ -89,7 +93,7 @@ def tally(terms: Column) -> Column:
 class Analyzer:
     """Turns a text into model terms: tokens, minus stop words, as n-grams."""
 
-    stop_words: tuple[str, ...] = ()
+    stop_words: Sequence[str] = ()
     ngram_size: int = 1
 
     def terms(self, text: Column | str = "body") -> Column:

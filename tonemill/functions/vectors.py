@@ -31,7 +31,7 @@ def entries(vector: Column | str) -> Column:
 
 def vector_sum(vector: Column | str) -> Column:
     """The sum of a vector's values."""
-    return F.aggregate(F.unwrap_udt(vector)["values"], F.lit(0.0), lambda total, value: total + value)
+    return F.aggregate(F.unwrap_udt(vector)["values"], F.lit(0.0), lambda total, x: total + x)
 
 
 def softmax(scores: Column, size: int) -> Column:

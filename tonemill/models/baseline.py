@@ -20,7 +20,9 @@ MAX_STEPS = 200
 SMALLEST_STEP = 1e-8
 
 
-def word_count_factors(counted: DataFrame, reg_param: float = LogisticLearner.reg_param) -> DataFrame:
+def word_count_factors(
+    counted: DataFrame, reg_param: float = LogisticLearner.reg_param
+) -> DataFrame:
     """Per label, its base odds and the factor by which each word of a class multiplies them.
 
     Reviews with the same label and counts are one weighted example, so the fit runs on a table
@@ -35,7 +37,8 @@ def word_count_factors(counted: DataFrame, reg_param: float = LogisticLearner.re
         weights = _minimize(with_consecutive_labels(cells, labels), penalty)
     rows = [(label, *factors) for label, factors in zip(labels, np.exp(weights).tolist())]
     columns = ["label", *(f"{name}_factor" for name in ("base", *WORD_CLASSES))]
-    return literal_table(counted.sparkSession, rows, ", ".join(f"{name} double" for name in columns))
+    schema = ", ".join(f"{name} double" for name in columns)
+    return literal_table(counted.sparkSession, rows, schema)
 
 
 def _sample_variance(name: str) -> Column:

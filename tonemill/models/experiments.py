@@ -19,13 +19,17 @@ from tonemill.schema import REVIEW_KEY, WORD_COUNTS
 TRAINING_PERCENTS = (10, 25, 50, 100)
 
 _RESULT_SCHEMA = (
-    "train_rows bigint, test_rows bigint, accuracy double, weighted_f1 double, majority_share double"
+    "train_rows bigint, test_rows bigint, "
+    "accuracy double, weighted_f1 double, majority_share double"
 )
 
 
-def compare_learners(split: HoldOut, recipe: FeatureRecipe, learners: Mapping[str, Learner]) -> DataFrame:
+def compare_learners(
+    split: HoldOut, recipe: FeatureRecipe, learners: Mapping[str, Learner]
+) -> DataFrame:
     """Test scores per ``model_name``; all classifiers share the split and the feature vectors."""
-    results = _try_learners(split.training, split.test, recipe.fit(split.training), list(learners.values()))
+    features = recipe.fit(split.training)
+    results = _try_learners(split.training, split.test, features, list(learners.values()))
     rows = [(name, *result) for name, result in zip(learners, results)]
     return literal_table(split.rows.sparkSession, rows, f"model_name string, {_RESULT_SCHEMA}")
 
@@ -44,7 +48,8 @@ def compare_feature_sets(split: HoldOut, recipe: FeatureRecipe, learner: Learner
     def run(name: str) -> tuple:
         return name, *_try_learners(training, test, feature_sets[name], [learner])[0]
 
-    return literal_table(spark, side_by_side(spark, run, feature_sets), f"feature_set string, {_RESULT_SCHEMA}")
+    rows = side_by_side(spark, run, feature_sets)
+    return literal_table(spark, rows, f"feature_set string, {_RESULT_SCHEMA}")
 
 
 def compare_training_sizes(
@@ -54,14 +59,15 @@ def compare_training_sizes(
     percents: Sequence[int] = TRAINING_PERCENTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Test scores per ``train_percent``. The subsets are nested, and each fits its own vocabulary."""
+    """Test scores per ``train_percent``. The subsets are nested; each has its own vocabulary."""
     spark = split.rows.sparkSession
 
     def run(percent: int) -> tuple:
         subset = split.training.where(uniform(REVIEW_KEY, "subset", seed) < percent / 100)
         return percent, *_try_learners(subset, split.test, recipe.fit(subset), [learner])[0]
 
-    return literal_table(spark, side_by_side(spark, run, percents), f"train_percent int, {_RESULT_SCHEMA}")
+    rows = side_by_side(spark, run, percents)
+    return literal_table(spark, rows, f"train_percent int, {_RESULT_SCHEMA}")
 
 
 def _try_learners(
@@ -71,8 +77,8 @@ def _try_learners(
 
         def run(learner: Learner) -> tuple:
             scores = Scores.of(SentimentModel(features, learner.fit(examples)).score(test))
-            train_rows = sum(examples.class_sizes.values())
-            return train_rows, scores.test_rows, scores.accuracy, scores.weighted_f1, scores.majority_share
+            shares = scores.accuracy, scores.weighted_f1, scores.majority_share
+            return sum(examples.class_sizes.values()), scores.test_rows, *shares
 
         return side_by_side(training.sparkSession, run, learners)
 

@@ -69,7 +69,9 @@ class TfidfFeatures:
         return cls(analyzer, lexicon, table["term"].to_pylist(), table["idf"].to_numpy())
 
     @classmethod
-    def from_description(cls, table: pa.Table, analyzer: Analyzer, lexicon: Lexicon) -> "TfidfFeatures":
+    def from_description(
+        cls, table: pa.Table, analyzer: Analyzer, lexicon: Lexicon
+    ) -> "TfidfFeatures":
         """The inverse of :meth:`describe`."""
         terms = table.filter(pc.equal(table["kind"], "term")).sort_by("feature_id")
         return cls(analyzer, lexicon, terms["name"].to_pylist(), terms["idf"].to_numpy())

@@ -114,7 +114,9 @@ class ForestLearner:
         shared_circles.unpersist()
         return forest
 
-    def _feature_circles(self, features: int, random: np.random.Generator) -> tuple[np.ndarray, int]:
+    def _feature_circles(
+        self, features: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, int]:
         """A random circle of the features per tree, and the arc that holds one node's share."""
         count = min(self.features_per_node or math.ceil(math.sqrt(features)), features)
         bits = 16 if 2 * features <= 2**16 else 32
@@ -123,7 +125,9 @@ class ForestLearner:
         return circles, count * 2**bits // features - 1
 
 
-def _leaves(first: int, tree: np.ndarray, depth: np.ndarray | int, weights: np.ndarray) -> pd.DataFrame:
+def _leaves(
+    first: int, tree: np.ndarray, depth: np.ndarray | int, weights: np.ndarray
+) -> pd.DataFrame:
     index = np.arange(first, first + len(tree))
     columns = {"tree": tree, "depth": depth, "feature": 0, "min_count": kernels.BINS, "low": index}
     return pd.DataFrame(columns | dict(zip(_WEIGHTS, weights.T)), index)
@@ -150,7 +154,9 @@ def _root_weights(rows: DataFrame, trees: int, seeds: np.ndarray | None) -> np.n
         for batch in batches:
             row = np.arange(len(batch))
             classes = np.eye(len(_WEIGHTS))[:, batch["label"].to_numpy().astype(int)]
-            sums = [classes @ kernels.sample_weights(batch, row, tree, seeds) for tree in range(trees)]
+            sums = [
+                classes @ kernels.sample_weights(batch, row, tree, seeds) for tree in range(trees)
+            ]
             yield pa.record_batch([np.arange(trees), *np.column_stack(sums)], ["tree", *_WEIGHTS])
 
     partial = rows.drop("features").mapInArrow(weigh, f"tree bigint, {_WEIGHTS_SCHEMA}")

@@ -41,10 +41,16 @@ def top_terms(model: SentimentModel, examples: Examples, count: int = TOP_TERMS)
 
 def feature_importances(spark: SparkSession, model: SentimentModel) -> DataFrame:
     """All features of a forest, ranked by their share of its Gini gain."""
-    table = model.features.describe().append_column("importance", pa.array(model.classifier.importances()))
-    ranked = table.sort_by([("importance", "descending"), ("feature_id", "ascending")])
-    ranks = pa.array(np.arange(1, len(ranked) + 1, dtype=np.int32))
-    return spark.createDataFrame(ranked.select(["kind", "name", "importance"]).add_column(0, "feature_rank", ranks))
+    importances = model.classifier.importances()
+    order = np.argsort(-importances, kind="stable")
+    features = model.features.describe().take(order)
+    ranking = {
+        "feature_rank": np.arange(1, len(order) + 1, dtype=np.int32),
+        "kind": features["kind"],
+        "name": features["name"],
+        "importance": importances[order],
+    }
+    return spark.createDataFrame(pa.table(ranking))
 
 
 def explain_texts(texts: DataFrame, weights: DataFrame, count: int = EXPLAINING_TERMS) -> DataFrame:
@@ -58,7 +64,8 @@ def explain_texts(texts: DataFrame, weights: DataFrame, count: int = EXPLAINING_
     pull = F.col("term_count") * F.col("idf") * (F.col("w_positive") - F.col("w_negative"))
     known = terms.join(broadcast_if_small(_model_terms(weights)), "term")
     pulls = known.select("text_id", "term", pull.alias("contribution"))
-    top = top_per_group(pulls, ["text_id"], [F.abs("contribution").desc(), "term"], count, "term_rank")
+    strongest = [F.abs("contribution").desc(), "term"]
+    top = top_per_group(pulls, ["text_id"], strongest, count, "term_rank")
     return top.select("text_id", "term_rank", "term", "contribution")
 
 

@@ -27,7 +27,11 @@ class LinearClassifier:
 
     @classmethod
     def for_labels(
-        cls, labels: Sequence[float], weights: np.ndarray, intercepts: np.ndarray, iterations: int = 0
+        cls,
+        labels: Sequence[float],
+        weights: np.ndarray,
+        intercepts: np.ndarray,
+        iterations: int = 0,
     ) -> "LinearClassifier":
         """Place the rows of a model fitted on just these labels at their class codes.
 
@@ -47,13 +51,13 @@ class LinearClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the class ``scores``, their softmax as ``probability``, and the ``prediction``."""
-        products = [f"_weighted_{name}" for name in CLASSES]
-        for product, weights in zip(products, self.weights):
+        products, scores = [f"_weighted_{name}" for name in CLASSES], []
+        for product, weights, intercept in zip(products, self.weights, self.intercepts.tolist()):
             weigh = ElementwiseProduct(
                 scalingVec=Vectors.dense(weights), inputCol="features", outputCol=product
             )
             rows = weigh.transform(rows)
-        scores = [vector_sum(product) + base for product, base in zip(products, self.intercepts.tolist())]
+            scores.append(vector_sum(product) + intercept)
         scored = rows.withColumn("scores", F.array(*scores)).drop(*products)
         return scored.withColumns(
             {"probability": softmax(F.col("scores"), len(CLASSES)), "prediction": argmax("scores")}
@@ -61,7 +65,7 @@ class LinearClassifier:
 
 
 def with_consecutive_labels(rows: DataFrame, labels: Sequence[float]) -> DataFrame:
-    """Renumber ``label`` by its position in ``labels``, since Spark ML assumes there are no gaps."""
+    """Renumber ``label`` by its position in ``labels``, since Spark ML allows no gaps."""
     positions = {label: float(position) for position, label in enumerate(labels)}
     return rows.withColumn("label", per_class(F.col("label"), positions))
 

@@ -23,14 +23,14 @@ class SentimentModel:
     classifier: Classifier
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Add word counts, ``prediction``, ``probability`` and ``p_<class>`` to rows with a ``body``."""
+        """Add word counts, ``prediction``, ``probability`` and ``p_<class>`` for each ``body``."""
         predicted = self.classifier.predict(self.features.transform(texts)).drop("features")
         return predicted.withColumns(
             {name: F.col("probability")[code] for code, name in enumerate(PROBABILITIES)}
         )
 
     def class_weights(self) -> pa.Table:
-        """A linear TF-IDF model's features with their ``weight`` and ``intercept`` per known label."""
+        """A linear TF-IDF model's features with ``weight`` and ``intercept``, per label."""
         described = self.features.describe()
         code = np.repeat(np.array(self.classifier.labels, int), len(described))
         feature = np.arange(len(code)) % len(described)

@@ -4,6 +4,8 @@ A linear model is stored as a *weights table* with one row per feature: ``kind``
 ``count`` or ``intercept``, and ``name``, ``idf`` and a weight per class follow.
 """
 
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +55,10 @@ class ModelStore:
         self._spark = spark
         self._revisions = Revisions(spark, root)
 
-    def publish(self, model: SentimentModel, accuracy: float, threshold: float = PUBLISH_THRESHOLD) -> bool:
-        """Save the model if its accuracy is strictly above the threshold, and tell whether it was."""
+    def publish(
+        self, model: SentimentModel, accuracy: float, threshold: float = PUBLISH_THRESHOLD
+    ) -> bool:
+        """Save the model if its accuracy is strictly above the threshold; tell if it was."""
         if accuracy > threshold:
             self.save(model, accuracy=accuracy)
         return accuracy > threshold
@@ -67,8 +71,7 @@ class ModelStore:
             kind, tables = "forest", {"features": features.describe(), "nodes": nodes}
         else:
             kind, tables = "linear", {"weights": _weights_table(features, classifier)}
-        analyzer = {"stop_words": features.analyzer.stop_words, "ngram_size": features.analyzer.ngram_size}
-        with self._revisions.new(kind=kind, **analyzer, **note) as record:
+        with self._revisions.new(kind=kind, analyzer=asdict(features.analyzer), **note) as record:
             folder = self._revisions.folder(record["revision"])
             features.lexicon.table.write.parquet(f"{folder}/lexicon")
             for name, table in tables.items():
@@ -80,29 +83,35 @@ class ModelStore:
         if not record:
             raise NoModelError(f"no model has been saved in {self.root}")
         folder = self._revisions.folder(record["revision"])
-        analyzer = Analyzer(tuple(record["stop_words"]), record["ngram_size"])
-        lexicon = Lexicon(self._spark.read.parquet(f"{folder}/lexicon"))
+
+        def part(name: str) -> DataFrame:
+            return self._spark.read.parquet(f"{folder}/{name}")
+
+        analyzer, lexicon = Analyzer(**record["analyzer"]), Lexicon(part("lexicon"))
         if record["kind"] == "linear":
-            return _linear_model(self._spark.read.parquet(f"{folder}/weights"), analyzer, lexicon, folder)
-        described = collect_bounded(self._spark.read.parquet(f"{folder}/features"), MAX_WEIGHT_ROWS, folder)
+            return _linear_model(part("weights"), analyzer, lexicon, folder)
+        described = collect_bounded(part("features"), MAX_WEIGHT_ROWS, f"the model at {folder}")
         features = TfidfFeatures.from_description(described, analyzer, lexicon)
-        nodes = collect_bounded(self._spark.read.parquet(f"{folder}/nodes"), MAX_NODES, folder)
-        return SentimentModel(features, Forest(nodes.sort_by("node").drop("node").to_pandas(), features.units))
+        nodes = collect_bounded(part("nodes"), MAX_NODES, f"the forest at {folder}")
+        forest = Forest(nodes.sort_by("node").drop("node").to_pandas(), features.units)
+        return SentimentModel(features, forest)
 
 
 def _weights_table(features: TfidfFeatures, classifier: LinearClassifier) -> pa.Table:
-    intercept = {"feature_id": [features.size], "kind": ["intercept"], "name": ["intercept"], "idf": [1.0]}
-    table = pa.concat_tables([features.describe(), pa.table(intercept)])
+    intercept = {"feature_id": features.size, "kind": "intercept", "name": "intercept", "idf": 1.0}
+    table = pa.concat_tables([features.describe(), pa.Table.from_pylist([intercept])])
     for name, weights, base in zip(WEIGHT_COLUMNS, classifier.weights, classifier.intercepts):
         table = table.append_column(name, pa.array(np.append(weights, base)))
     return table
 
 
-def _linear_model(weights: DataFrame, analyzer: Analyzer, lexicon: Lexicon, source: str) -> SentimentModel:
-    table = collect_bounded(weights, MAX_WEIGHT_ROWS, f"the model at {source}").sort_by("feature_id")
+def _linear_model(
+    weights: DataFrame, analyzer: Analyzer, lexicon: Lexicon, source: str
+) -> SentimentModel:
+    table = collect_bounded(weights, MAX_WEIGHT_ROWS, f"the model at {source}")
     if not table.num_rows:
         raise NoModelError(f"the model at {source} is empty")
-    rows = table.to_pandas().set_index("name")
+    rows = table.sort_by("feature_id").to_pandas().set_index("name")
     terms, counts, intercepts = (
         rows.loc[rows["kind"] == kind, WEIGHT_COLUMNS] for kind in ("term", "count", "intercept")
     )

@@ -62,7 +62,9 @@ class FeatureRecipe:
     vocabulary_size: int = VOCABULARY_SIZE
 
     def fit(self, training: DataFrame, copies: Column | None = None) -> TfidfFeatures:
-        return TfidfFeatures.fit(training, self.analyzer, self.lexicon, self.vocabulary_size, copies)
+        return TfidfFeatures.fit(
+            training, self.analyzer, self.lexicon, self.vocabulary_size, copies
+        )
 
 
 def fit_model(
@@ -76,7 +78,9 @@ def fit_model(
 class HoldOut:
     """A repeatable split: ``rows`` has every review with ``is_test``."""
 
-    def __init__(self, reviews: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED):
+    def __init__(
+        self, reviews: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+    ):
         self.rows = with_split(reviews, test_share, seed)
         self.training = self.rows.where(~F.col("is_test"))
         self.test = self.rows.where("is_test")
@@ -132,7 +136,8 @@ def assess(
     scores = Scores.of(model.score(test), copies)
     sample = model.score(test.orderBy(*key_order()).limit(PREVIEW_ROWS))
     preview = sample.select("body", "stars", "label", "prediction", "probability").collect()
-    run = TrainingRun(model, scores, preview, store is not None and store.publish(model, scores.accuracy))
+    published = store is not None and store.publish(model, scores.accuracy)
+    run = TrainingRun(model, scores, preview, published)
     logger.info("%s", run.report())
     return run
 

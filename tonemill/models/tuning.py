@@ -99,7 +99,8 @@ def cross_validate(
     trials = [Trial(learner, tuple(f1[fold, learner] for fold in prepared)) for learner in grid]
     best = max(trials, key=lambda trial: trial.mean_f1)
     logger.info("best of %d settings: %s, mean F1 %.4f", len(trials), best.learner, best.mean_f1)
-    return Search(trials, best, fit_model(rows, recipe.fit(rows, copies), best.learner, copies * weight))
+    refitted = fit_model(rows, recipe.fit(rows, copies), best.learner, copies * weight)
+    return Search(trials, best, refitted)
 
 
 class _Fold:
@@ -162,7 +163,8 @@ def tune(
     search = cross_validate(
         rows.where(train_copies > 0), recipe, grid, F.col("class_weight"), train_copies, seed=seed
     )
-    return TunedRun(rows, search, assess(search.model, rows.where(test_copies > 0), store, test_copies))
+    run = assess(search.model, rows.where(test_copies > 0), store, test_copies)
+    return TunedRun(rows, search, run)
 
 
 def _balance_then_split(reviews: DataFrame, seed: int) -> DataFrame:

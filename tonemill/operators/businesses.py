@@ -34,13 +34,14 @@ def sentiment_summary(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def monthly_trend(reviews: DataFrame, prior_months: int = 3) -> DataFrame:
     """Each business's share of negative reviews per UTC month, and in the months before."""
-    months = reviews.groupBy("business_id", F.trunc(utc_day("date"), "month").alias("month_start")).agg(
+    month_start = F.trunc(utc_day("date"), "month").alias("month_start")
+    months = reviews.groupBy("business_id", month_start).agg(
         F.count("*").alias("reviews"), F.count_if(F.col("label") == NEGATIVE).alias("negative")
     )
-    month_number = F.year("month_start") * 12 + F.month("month_start")
-    prior = Window.partitionBy("business_id").orderBy("month_number").rangeBetween(-prior_months, -1)
+    # The window sees one row per month, however many reviews a business has.
+    prior = Window.partitionBy("business_id").orderBy("month").rangeBetween(-prior_months, -1)
     prior_reviews = F.sum("reviews").over(prior)
-    return months.withColumn("month_number", month_number).select(
+    return months.withColumn("month", F.year("month_start") * 12 + F.month("month_start")).select(
         "business_id",
         "month_start",
         "reviews",
@@ -50,12 +51,14 @@ def monthly_trend(reviews: DataFrame, prior_months: int = 3) -> DataFrame:
     )
 
 
-def keywords(reviews: DataFrame, analyzer: Analyzer, vocabulary: Vocabulary, count: int = 5) -> DataFrame:
+def keywords(
+    reviews: DataFrame, analyzer: Analyzer, vocabulary: Vocabulary, count: int = 5
+) -> DataFrame:
     """Per business and label, the non-empty terms with the highest summed TF-IDF."""
     group = ["business_id", "label"]
-    terms = reviews.select(*group, F.explode(analyzer.terms()).alias("term")).where(F.col("term") != "")
+    terms = reviews.select(*group, F.explode(analyzer.terms()).alias("term"))
     scored = (
-        vocabulary.look_up(terms)
+        vocabulary.look_up(terms.where(F.col("term") != ""))
         .groupBy(*group, "term")
         .agg(F.count("*").alias("occurrences"), (F.count("*") * F.max("idf")).alias("score"))
     )

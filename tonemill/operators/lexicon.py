@@ -50,7 +50,7 @@ def is_matchable(word: Column) -> Column:
 
 
 def word_totals() -> list[Column]:
-    """Aggregates that sum the counts as ``neutral_words``, ``positive_words``, ``negative_words``."""
+    """Aggregates that sum the three word counts, as ``<class>_words``."""
     return [F.sum(count).alias(f"{name}_words") for name, count in zip(WORD_CLASSES, WORD_COUNTS)]
 
 
@@ -91,7 +91,8 @@ class Lexicon:
 
     def hits(self, texts: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
         """One row per text and listed word in it: ``keep``, word, sentiment and occurrences."""
-        words = texts.select(*keep, F.inline(tally(letter_words(body))).alias("word", "occurrences"))
+        tallied = F.inline(tally(letter_words(body))).alias("word", "occurrences")
+        words = texts.select(*keep, tallied)
         return self.look_up(words).select(*keep, "word", "sentiment", "occurrences")
 
     @cached_property

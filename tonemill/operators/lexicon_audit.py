@@ -1,7 +1,5 @@
 """Checking the lexicon against a corpus, and finding words that it lacks."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ def star_agreement(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def predict_from_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add a ``prediction`` without a model: the side with more words wins, and a draw is neutral."""
+    """Add a ``prediction`` without a model: the side with more words wins; a draw is neutral."""
     margin = F.col("positive_word_counts") - F.col("negative_word_counts")
     by_sign = F.lit([NEGATIVE, NEUTRAL, POSITIVE])
     return lexicon.with_word_counts(texts).withColumn(
@@ -41,9 +39,9 @@ def predict_from_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def word_usage(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For every lexicon word: whether it can match, how often it does, and in which classes."""
-    words = explode_terms(reviews, letter_words("body"), ["label"]).withColumnRenamed("term", "word")
+    words = explode_terms(reviews, letter_words("body"), ["label"])
     usage = (
-        lexicon.look_up(words, "left_semi")
+        lexicon.look_up(words.withColumnRenamed("term", "word"), "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"), *class_counts(F.col("is_first").cast("int")))
     )
@@ -81,7 +79,8 @@ def candidate_words(
     words = polar.select("label", F.explode(F.array_distinct(letter_words("body"))).alias("word"))
     counted = words.groupBy("word").agg(*class_counts())
     positive, negative = F.col("positive_reviews"), F.col("negative_reviews")
-    common = counted.where((positive + negative >= min_reviews) & ~analyzer.is_stop_word(F.col("word")))
+    is_content_word = ~analyzer.is_stop_word(F.col("word"))
+    common = counted.where(is_content_word & (positive + negative >= min_reviews))
     positive_share = (positive + 1) / (sizes.get(POSITIVE, 0) + 2)
     negative_share = (negative + 1) / (sizes.get(NEGATIVE, 0) + 2)
     return lexicon.look_up(common, "left_anti").select(
@@ -105,18 +104,34 @@ def spread_polarity(
     distinct_words = analyzer.without_stop_words(F.array_distinct(letter_words("body")))
     numbered = with_row_id(reviews.select(distinct_words.alias("words")))
     mentions = numbered.select("row_id", F.explode("words").alias("word"))
-    counted = lexicon.look_up(mentions.groupBy("word").agg(F.count("*").alias("reviews")), "left")
-    words = with_row_id(counted.withColumn("seed", per_class(F.col("sentiment"), SEED_SCORES)), "word_id")
-    join = partial(
-        join_by_frequency, frequency="reviews", lookup_rows=words.count(), max_rows=max_broadcast_words
-    )
-    scores = words.select("word_id", "reviews", F.coalesce("seed", F.lit(SEED_SCORES[NEUTRAL])).alias("score"))
+    words = _numbered_words(mentions, lexicon)
+    word_count = words.count()
+
+    def join_words(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        return join_by_frequency(rows, lookup, key, "reviews", word_count, max_broadcast_words)
+
+    start = F.coalesce("seed", F.lit(SEED_SCORES[NEUTRAL]))
+    scores = words.select("word_id", "reviews", start.alias("score"))
+    links = join_words(mentions, words, "word").select("row_id", "word_id", "seed")
     # The links stay partitioned by review, so a pass shuffles only partial sums per word.
-    with cached(join(mentions, words, "word").select("row_id", "word_id", "seed").repartition("row_id")) as links:
+    with cached(links.repartition("row_id")) as links:
         for _ in range(passes):
-            means = join(links, scores, "word_id").groupBy("row_id").agg(F.avg("score").alias("score"))
-            votes = links.join(means.hint("shuffle_hash"), "row_id").groupBy("word_id")
-            mean_vote = F.avg(F.coalesce("seed", "score")).alias("score")
-            scores = checkpoint(votes.agg(F.count("*").alias("reviews"), mean_vote))
+            scores = checkpoint(_next_scores(links, join_words(links, scores, "word_id")))
     reported = words.where(F.col("seed").isNull() & (F.col("reviews") >= min_reviews))
     return reported.join(scores.drop("reviews"), "word_id").select("word", "reviews", "score")
+
+
+def _numbered_words(mentions: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each word with an id, its number of ``reviews`` and, if it is listed, its fixed ``seed``."""
+    counted = mentions.groupBy("word").agg(F.count("*").alias("reviews"))
+    seed = per_class(F.col("sentiment"), SEED_SCORES)
+    return with_row_id(lexicon.look_up(counted, "left").withColumn("seed", seed), "word_id")
+
+
+def _next_scores(links: DataFrame, scored_links: DataFrame) -> DataFrame:
+    review_scores = scored_links.groupBy("row_id").agg(F.avg("score").alias("score"))
+    return (
+        links.join(review_scores.hint("shuffle_hash"), "row_id")
+        .groupBy("word_id")
+        .agg(F.count("*").alias("reviews"), F.avg(F.coalesce("seed", "score")).alias("score"))
+    )

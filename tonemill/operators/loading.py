@@ -32,15 +32,17 @@ LEDGER_SCHEMA = (
 MAX_PENDING_LOADS = 1_000_000
 
 
-def ingest_dump(dump: DataFrame, lexicon: Lexicon, table: KeyedTable, quarantine: Quarantine) -> None:
-    """Upsert a parsed dump's valid reviews with their word counts, and set its other lines aside."""
+def ingest_dump(
+    dump: DataFrame, lexicon: Lexicon, table: KeyedTable, quarantine: Quarantine
+) -> None:
+    """Upsert a parsed dump's valid reviews with word counts, and set its other lines aside."""
     checked = dump.select("file_name", "line", _line_fault().alias("reason"))
     quarantine.add(checked.where(F.col("reason").isNotNull()))
     table.upsert(lexicon.with_word_counts(valid_reviews(dump)), prefer=CONTENT_PRECEDENCE)
 
 
 def dump_outcomes(dump: DataFrame) -> DataFrame:
-    """The number and share of each file's lines per ``outcome``: ``valid`` or a rejection reason."""
+    """The number and share of each file's lines per ``outcome``: valid, or why not."""
     outcome = F.coalesce(_line_fault(), F.lit("valid")).alias("outcome")
     counted = dump.groupBy("file_name", outcome).agg(F.count("*").alias("lines"))
     in_file = F.sum("lines").over(Window.partitionBy("file_name"))
@@ -64,7 +66,8 @@ def recount_words(table: KeyedTable, lexicon: Lexicon) -> DataFrame:
     """
     old = [f"old_{name}" for name in WORD_CLASSES]
     new = [f"new_{name}" for name in WORD_CLASSES]
-    recounted = lexicon.with_word_counts(table.read().withColumnsRenamed(dict(zip(WORD_COUNTS, old))))
+    stored = table.read().withColumnsRenamed(dict(zip(WORD_COUNTS, old)))
+    recounted = lexicon.with_word_counts(stored)
     counts = F.struct(*(F.col(count).alias(name) for count, name in zip(WORD_COUNTS, new)))
     compared = computed_once(recounted, "new", counts).select(*schema.REVIEW_COLUMNS, *old, "new.*")
     changed = checkpoint(compared.where(F.array(*old) != F.array(*new)))
@@ -121,17 +124,12 @@ def _account_for_loads(deliveries: DataFrame, valid: DataFrame, stored: DataFram
     delivered_keys = valid.groupBy("load_id", *key).agg(F.count("*").alias("valid"))
     first_loads = delivered_keys.groupBy(key).agg(F.min("load_id").alias("load_id"))
     new_keys = first_loads.join(stored, key, "left_anti")
-    loads = (
-        deliveries.groupBy("load_id")
-        .agg(F.count("*").alias("rows_read"))
-        .join(
-            delivered_keys.groupBy("load_id").agg(F.sum("valid").alias("valid"), F.count("*").alias("keys")),
-            "load_id",
-            "left",
-        )
-        .join(new_keys.groupBy("load_id").agg(F.count("*").alias("inserted")), "load_id", "left")
-        .fillna(0)
+    read = deliveries.groupBy("load_id").agg(F.count("*").alias("rows_read"))
+    accepted = delivered_keys.groupBy("load_id").agg(
+        F.sum("valid").alias("valid"), F.count("*").alias("keys")
     )
+    inserted = new_keys.groupBy("load_id").agg(F.count("*").alias("inserted"))
+    loads = read.join(accepted, "load_id", "left").join(inserted, "load_id", "left").fillna(0)
     stored_rows = stored.agg(F.count("*")).scalar()
     return loads.select(
         "load_id",

@@ -45,7 +45,9 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = (), copies: Column | in
         .withColumn("scored", _total(F.col("classes.support")))
     )
     scored = F.col("scored")
-    weighted = F.aggregate("classes", F.lit(0.0), lambda total, one: total + one["f1"] * one["support"])
+    weighted = F.aggregate(
+        "classes", F.lit(0.0), lambda total, one: total + one["f1"] * one["support"]
+    )
     return (summary.where(scored > 0) if by else summary).withColumns(
         {
             "accuracy": F.try_divide(_total(F.col("classes.correct")), scored),
@@ -95,7 +97,9 @@ def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return evaluate(predictions, by).select(*by, F.inline("classes"))
 
 
-def calibration(predictions: DataFrame, by: Sequence[str] = (), bins: int = CALIBRATION_BINS) -> DataFrame:
+def calibration(
+    predictions: DataFrame, by: Sequence[str] = (), bins: int = CALIBRATION_BINS
+) -> DataFrame:
     """Stated confidence against accuracy and log loss, in equal-width bins of confidence."""
     confidence = probability_of("prediction")
     bin_index = F.least(F.floor(confidence * bins), F.lit(bins - 1)).cast("int")

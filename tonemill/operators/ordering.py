@@ -152,7 +152,8 @@ def _with_slice(placed: DataFrame, cuts: DataFrame | None, cut_count: int) -> Da
     position = F.struct("_group", "_point")
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= position, passed + step).otherwise(passed)
+        further = passed + step
+        return F.when(F.get("_cuts", further - 1) <= position, further).otherwise(passed)
 
     steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
     rows = placed.withColumn("_cuts", cuts.agg(F.sort_array(F.collect_list(position))).scalar())

@@ -27,7 +27,8 @@ def label_reviews(raw: DataFrame) -> DataFrame:
         "stars": whole_stars(stars),
         "date": parse_review_time(F.col("date")),
     }
-    return raw.withColumnRenamed("text", "body").withColumns(typed).where(F.col("label").isNotNull())
+    reviews = raw.withColumnRenamed("text", "body").withColumns(typed)
+    return reviews.where(F.col("label").isNotNull())
 
 
 def valid_reviews(raw: DataFrame) -> DataFrame:

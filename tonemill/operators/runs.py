@@ -25,13 +25,13 @@ LONG_LENGTH = 1_000
 
 
 def publication_history(log: DataFrame, threshold: float = PUBLISH_THRESHOLD) -> DataFrame:
-    """Per run: its accuracy, whether it was published, and the run whose model was live after it."""
+    """Per run: its accuracy, whether it was published, and whose model was live after it."""
     runs = evaluate(log, ["run_id"]).select(
         "run_id", "accuracy", (F.col("accuracy") > threshold).alias("published")
     )
     # This window sees one row per training run, not the log.
-    so_far = Window.orderBy("run_id")
-    return runs.withColumn("live_run_id", F.max(F.when(F.col("published"), F.col("run_id"))).over(so_far))
+    last_published = F.max(F.when(F.col("published"), F.col("run_id")))
+    return runs.withColumn("live_run_id", last_published.over(Window.orderBy("run_id")))
 
 
 def preview(
@@ -54,28 +54,36 @@ def preview(
     return _with_review(top_per_group(stored, ["run_id"], key_order(), rows), reviews)
 
 
-def confident_mistakes(log: DataFrame, reviews: DataFrame, rows: int = ERRORS_PER_CLASS) -> DataFrame:
+def confident_mistakes(
+    log: DataFrame, reviews: DataFrame, rows: int = ERRORS_PER_CLASS
+) -> DataFrame:
     """Per run and label, the wrong predictions made with most confidence, with body and stars."""
     wrong = log.where(~is_correct() & F.col("probability").isNotNull())
-    errors = _distinct(wrong.withColumn("confidence", probability_of("prediction")).drop("probability"))
+    errors = wrong.withColumn("confidence", probability_of("prediction")).drop("probability")
     order = [F.desc("confidence"), *REVIEW_KEY]
-    return _with_review(top_per_group(errors, ["run_id", "label"], order, rows, "error_rank"), reviews)
+    worst = top_per_group(_distinct(errors), ["run_id", "label"], order, rows, "error_rank")
+    return _with_review(worst, reviews)
 
 
 def accuracy_by_slice(log: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each run's accuracy by the stored review's stars and length band."""
     length = F.length("body")
-    band = F.when(length >= LONG_LENGTH, "long").when(length >= MEDIUM_LENGTH, "medium").otherwise("short")
+    band = (
+        F.when(length >= LONG_LENGTH, "long")
+        .when(length >= MEDIUM_LENGTH, "medium")
+        .otherwise("short")
+    )
     slices = reviews.select(*REVIEW_KEY, "stars", band.alias("length_band"))
     outcomes = (
         _scored(log)
         .groupBy("run_id", *REVIEW_KEY)
         .agg(F.count("*").alias("scored"), F.count_if(is_correct()).alias("correct"))
     )
+    accuracy = F.sum("correct") / F.sum("scored")
     return (
         outcomes.join(slices, list(REVIEW_KEY))
         .groupBy("run_id", "stars", "length_band")
-        .agg(F.sum("scored").alias("scored"), (F.sum("correct") / F.sum("scored")).alias("accuracy"))
+        .agg(F.sum("scored").alias("scored"), accuracy.alias("accuracy"))
     )
 
 
@@ -87,8 +95,14 @@ def disagreement(log: DataFrame) -> DataFrame:
     entry per run.
     """
     outcome = F.struct("run_id", "prediction", is_correct().alias("right"))
-    per_review = _scored(log).groupBy(*REVIEW_KEY).agg(F.sort_array(F.collect_set(outcome)).alias("runs"))
-    patterns = per_review.where(F.size("runs") > 1).groupBy("runs").agg(F.count("*").alias("reviews"))
+    patterns = (
+        _scored(log)
+        .groupBy(*REVIEW_KEY)
+        .agg(F.sort_array(F.collect_set(outcome)).alias("runs"))
+        .where(F.size("runs") > 1)
+        .groupBy("runs")
+        .agg(F.count("*").alias("reviews"))
+    )
     earlier = patterns.select("*", F.posexplode("runs").alias("at", "a"))
     pairs = earlier.withColumn("b", F.explode(F.slice("runs", F.col("at") + 2, F.size("runs"))))
     a_right, b_right = F.col("a.right"), F.col("b.right")

@@ -39,7 +39,7 @@ def with_split(
     seed: int = DEFAULT_SEED,
     key: Sequence[str] = REVIEW_KEY,
 ) -> DataFrame:
-    """Add ``is_test``, unstratified. With ``key=["review_id"]`` a review's versions stay together."""
+    """Add ``is_test``, unstratified. With ``key=["review_id"]`` versions stay together."""
     return reviews.withColumn("is_test", uniform(key, "split", seed) < test_share)
 
 
@@ -56,7 +56,9 @@ def with_fold(
 def class_weight(sizes: Mapping[float, int]) -> Column:
     """All rows divided by the rows of this row's class, so that every class weighs the same."""
     total = sum(sizes.values())
-    weights = {label: total / (sizes.get(label, 0) + WEIGHT_SMOOTHING) for label in CLASSES.values()}
+    weights = {
+        label: total / (sizes.get(label, 0) + WEIGHT_SMOOTHING) for label in CLASSES.values()
+    }
     return per_class(F.col("label"), weights)
 
 
@@ -106,7 +108,8 @@ class Balancer:
             (label, size, self.target, self.fractions.get(label, 1.0))
             for label, size in self.sizes.items()
         ]
-        return literal_table(self._spark, rows, "label double, reviews bigint, target bigint, fraction double")
+        schema = "label double, reviews bigint, target bigint, fraction double"
+        return literal_table(self._spark, rows, schema)
 
     def copies(self) -> Column:
         """How often the row occurs in the balanced data."""
@@ -130,8 +133,9 @@ class Balancer:
         drawn = rows.where(copies > 0)
         if max(self.fractions.values(), default=1) > COPIES_PER_CHUNK:
             # A tiny class grows so much that its few rows must be shared among tasks first.
-            starts = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
-            chunks = F.transform(starts, lambda start: F.least(copies - start, F.lit(COPIES_PER_CHUNK)))
+            chunk = F.lit(COPIES_PER_CHUNK)
+            starts = F.sequence(F.lit(0), copies - 1, chunk)
+            chunks = F.transform(starts, lambda start: F.least(copies - start, chunk))
             tasks = max(rows.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
             drawn = drawn.withColumn("copies", F.explode(chunks)).repartition(tasks)
         repeated = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
@@ -162,10 +166,14 @@ class TrainingSet:
         split = with_fold(with_split(reviews, test_share, seed), folds, seed)
         in_training = ~F.col("is_test")
         self._balancer = Balancer(split.where(in_training), factor, seed)
-        drawn = split.withColumn("copies", F.when(in_training, self._balancer.copies()).otherwise(1))
+        copies = F.when(in_training, self._balancer.copies()).otherwise(1)
+        drawn = split.withColumn("copies", copies)
         weight = class_weight(class_sizes(drawn.where(in_training), F.col("copies")))
         self.rows = drawn.withColumns(
-            {"fold": F.when(in_training, F.col("fold")), "class_weight": F.when(in_training, weight)}
+            {
+                "fold": F.when(in_training, F.col("fold")),
+                "class_weight": F.when(in_training, weight),
+            }
         )
 
     def training_copies(self) -> DataFrame:

@@ -23,7 +23,7 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """All rows of something that must be small by nature, such as a model; an error if it is not."""
+    """All rows of something that is small by nature, such as a model; an error if it is not."""
     table = collect_if_small(rows, max_rows)
     if table is None:
         raise ValueError(f"{what} has more than {max_rows:,} rows")

@@ -21,10 +21,8 @@ def _merge_group() -> Column:
 
 
 def class_cardinalities(reviews: DataFrame) -> DataFrame:
-    """Exact reviews and estimated distinct users, businesses and words, per class and for ``all``."""
-    words = reviews.select(
-        "label", "user_id", "business_id", F.posexplode_outer(letter_words("body")).alias("at", "word")
-    )
+    """Exact reviews and estimated distinct users, businesses and words, per class and in all."""
+    words = reviews.select("*", F.posexplode_outer(letter_words("body")).alias("at", "word"))
     opens_review = F.coalesce("at", F.lit(0)) == 0
     values = {
         "users": F.when(opens_review, F.col("user_id")),
@@ -58,6 +56,7 @@ def frequent_terms(
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
         F.count("*").alias("total_terms"),
     )
+    # Grouping by a constant gives no row for a corpus without terms, where there is no sketch.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total_terms").alias("total_terms"),
@@ -76,5 +75,6 @@ def length_quantiles(
         F.count("*").alias("reviews"),
         F.percentile_approx(length, list(quantiles), math.ceil(1 / rank_error)).alias("lengths"),
     )
-    pairs = F.inline(F.arrays_zip(F.lit(list(quantiles)), "lengths")).alias("quantile", "word_count")
-    return summaries.select("label", "reviews", pairs).select("label", "quantile", "reviews", "word_count")
+    pairs = F.arrays_zip(F.lit(list(quantiles)), "lengths")
+    rows = summaries.select("*", F.inline(pairs).alias("quantile", "word_count"))
+    return rows.select("label", "quantile", "reviews", "word_count")

@@ -6,7 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.text import Analyzer, tally
+from tonemill.functions.text import Analyzer, starts_run, tally
 from tonemill.operators.sizing import MAX_BROADCAST_ROWS, collect_bounded
 
 VOCABULARY_SIZE = 20_000
@@ -34,12 +34,14 @@ def explode_terms(texts: DataFrame, terms: Column, keep: Sequence[Column | str]
     ordered = texts.select(*keep, F.sort_array(terms).alias("_terms"))
     # A plain explode makes Spark add a non-empty filter that would cut up every text again.
     exploded = ordered.select("*", F.posexplode_outer("_terms").alias("_at", "term"))
-    is_first = ~F.get("_terms", F.col("_at") - 1).eqNullSafe(F.col("term"))
+    is_first = starts_run("_terms", F.col("_at"))
     marked = exploded.where(F.col("term").isNotNull()).withColumn("is_first", is_first)
     return marked.drop("_terms", "_at")
 
 
-def term_statistics(texts: DataFrame, analyzer: Analyzer, copies: Column | None = None) -> DataFrame:
+def term_statistics(
+    texts: DataFrame, analyzer: Analyzer, copies: Column | None = None
+) -> DataFrame:
     """Each term's ``occurrences`` and ``doc_freq``; a text counts ``copies`` times if given."""
     weight = F.lit(1) if copies is None else copies
     terms = explode_terms(texts, analyzer.terms(), [weight.alias("weight")])
@@ -98,7 +100,9 @@ class Vocabulary:
     def look_up(self, terms: DataFrame) -> DataFrame:
         """The rows whose ``term`` is in the vocabulary, with its ``idf``."""
         weights = self.table.select("term", "idf")
-        return terms.join(F.broadcast(weights) if self.max_terms <= MAX_BROADCAST_ROWS else weights, "term")
+        if self.max_terms <= MAX_BROADCAST_ROWS:
+            weights = F.broadcast(weights)
+        return terms.join(weights, "term")
 
     def tfidf(self, texts: DataFrame, analyzer: Analyzer, keep: Sequence[str]) -> DataFrame:
         """One row per text and known term: ``keep``, term, term_count and unnormalized tfidf."""

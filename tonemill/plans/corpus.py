@@ -6,8 +6,8 @@ from tonemill.operators import businesses, sketches
 from tonemill.operators.reviews import edit_transitions, number_versions
 from tonemill.operators.sampling import class_distribution
 from tonemill.operators.vocabulary import Vocabulary
+from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY
-from tonemill.sources.tables import Tables
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,8 @@ SELECT coalesce(['negative', 'positive', 'neutral'][label::INTEGER + 1], 'all')
 FROM stored_reviews
 GROUP BY ROLLUP (label)"""
 
-EXACT_TERM_OCCURRENCES = f"WITH {sql.terms()} SELECT term, count(*) AS occurrences FROM terms GROUP BY term"
+EXACT_TERM_OCCURRENCES = (
+    f"WITH {sql.terms()} SELECT term, count(*) AS occurrences FROM terms GROUP BY term"
+)
 
 REVIEW_LENGTHS = f"SELECT label, len({sql.WORDS}) AS word_count FROM stored_reviews"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators import metrics, runs
+from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY
-from tonemill.sources.tables import Tables
 
 _BY_RUN = ("run_id",)
 
@@ -47,13 +47,15 @@ def run_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each run's first five predictions in key order, beside the review's text and stars."""
-    shown = runs.preview(_log(spark, data_dir), Tables(spark, data_dir).read("stored_reviews"))
-    return shown.select("run_id", *REVIEW_KEY, "body", "stars", "label", "prediction", "probability")
+    shown = runs.preview(_log(spark, data_dir), _reviews(spark, data_dir))
+    return shown.select(
+        "run_id", *REVIEW_KEY, "body", "stars", "label", "prediction", "probability"
+    )
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's most confident mistakes, to find model faults and misleading stars."""
-    errors = runs.confident_mistakes(_log(spark, data_dir), Tables(spark, data_dir).read("stored_reviews"))
+    errors = runs.confident_mistakes(_log(spark, data_dir), _reviews(spark, data_dir))
     return errors.select(
         "run_id", "label", "error_rank", *REVIEW_KEY, "prediction", "confidence", "stars", "body"
     )
@@ -61,8 +63,12 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_stars_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each run fails, by star rating and text length."""
-    return runs.accuracy_by_slice(_log(spark, data_dir), Tables(spark, data_dir).read("stored_reviews"))
+    return runs.accuracy_by_slice(_log(spark, data_dir), _reviews(spark, data_dir))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("prediction_log")
+
+
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).read("stored_reviews")

@@ -3,7 +3,8 @@
 from tonemill.plans import shared_sql as sql
 
 _SCORED = """scored AS (
-    SELECT *, (label = prediction)::INTEGER AS hit, probability[prediction::INTEGER + 1] AS confidence
+    SELECT *, (label = prediction)::INTEGER AS hit,
+           probability[prediction::INTEGER + 1] AS confidence
     FROM prediction_log WHERE prediction IS NOT NULL)"""
 
 CLASS_PRECISION_RECALL = f"""

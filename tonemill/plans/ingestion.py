@@ -6,12 +6,12 @@ from tonemill.operators import loading
 from tonemill.operators.lexicon import Lexicon, classify_entries
 from tonemill.operators.reviews import label_reviews, label_texts, rejected_reviews
 from tonemill.operators.sizing import with_row_id
+from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_COLUMNS, WORD_COUNTS
 from tonemill.sources import review_dump, word_list
 from tonemill.sources.exports import ClassExport, Quarantine
 from tonemill.sources.folders import new_work_folder
 from tonemill.sources.keyed_table import KeyedTable, Warehouse, buckets_for
-from tonemill.sources.tables import Tables
 
 
 def scan_review_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def recount_with_new_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_for(tables, "stored_reviews")
     table = warehouse.create_if_absent("reviews", loading.COUNTED_REVIEW_TABLE)
-    table.upsert(tables.lexicon().with_word_counts(tables.texts("stored_reviews")), keys_repeat=False)
+    counted = tables.lexicon().with_word_counts(tables.texts("stored_reviews"))
+    table.upsert(counted, keys_repeat=False)
     new_edition = Lexicon(classify_entries(word_list.parse_word_list(tables.read("lexicon_lines"))))
     return loading.recount_words(table, new_edition)
 

@@ -8,8 +8,8 @@ from tonemill.operators import lexicon_audit
 from tonemill.operators.lexicon import Lexicon, classify_entries, skipped_entries
 from tonemill.operators.metrics import confusion_cells
 from tonemill.operators.reviews import label_reviews
+from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY, WORD_COUNTS
-from tonemill.sources.tables import Tables
 from tonemill.sources.word_list import parse_word_list
 
 logger = logging.getLogger(__name__)
@@ -23,7 +23,9 @@ def build_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped = skipped_entries(entries).select("line_no", "word", "polarity")
     if count := skipped.count():
         first = [tuple(row) for row in skipped.orderBy("line_no").take(SKIPPED_ENTRIES_SHOWN)]
-        logger.warning("skipped %d entries without a numeric polarity, starting with %s", count, first)
+        logger.warning(
+            "skipped %d entries without a numeric polarity, starting with %s", count, first
+        )
     return classify_entries(entries)
 
 
@@ -43,13 +45,15 @@ def sentiment_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the lexicon words of the raw deliveries per class, to see if words and stars agree."""
     tables = Tables(spark, data_dir)
-    return lexicon_audit.star_agreement(label_reviews(tables.texts("raw_reviews")), tables.lexicon())
+    labelled = label_reviews(tables.texts("raw_reviews"))
+    return lexicon_audit.star_agreement(labelled, tables.lexicon())
 
 
 def lexicon_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify by word counts alone and compare with the labels: the baseline for any model."""
     tables = Tables(spark, data_dir)
-    return confusion_cells(lexicon_audit.predict_from_counts(tables.texts("stored_reviews"), tables.lexicon()))
+    reviews = tables.texts("stored_reviews")
+    return confusion_cells(lexicon_audit.predict_from_counts(reviews, tables.lexicon()))
 
 
 def lexicon_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +66,19 @@ def lexicon_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words that the new edition changes, with how many stored reviews each touches."""
     tables = Tables(spark, data_dir)
     new_edition = Lexicon(classify_entries(parse_word_list(tables.read("lexicon_lines"))))
-    return lexicon_audit.edition_impact(tables.texts("stored_reviews"), tables.lexicon(), new_edition)
+    reviews = tables.texts("stored_reviews")
+    return lexicon_audit.edition_impact(reviews, tables.lexicon(), new_edition)
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score unlisted words by how strongly they lean to positive or negative reviews."""
     tables = Tables(spark, data_dir)
-    return lexicon_audit.candidate_words(tables.texts("stored_reviews"), tables.lexicon(), tables.analyzer())
+    reviews = tables.texts("stored_reviews")
+    return lexicon_audit.candidate_words(reviews, tables.lexicon(), tables.analyzer())
 
 
 def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread polarity from listed to unlisted words through the reviews they share."""
     tables = Tables(spark, data_dir)
-    return lexicon_audit.spread_polarity(tables.texts("stored_reviews"), tables.lexicon(), tables.analyzer())
+    reviews = tables.texts("stored_reviews")
+    return lexicon_audit.spread_polarity(reviews, tables.lexicon(), tables.analyzer())

@@ -14,9 +14,9 @@ from tonemill.operators.sampling import (
     with_class_weight,
     with_split,
 )
+from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY
 from tonemill.sources.exports import deliver
-from tonemill.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tonemill import app
 from tonemill.models import inspection
 from tonemill.operators.reviews import label_texts
+from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, REVIEW_KEY, WORD_COUNTS
 from tonemill.sources.keyed_table import Warehouse
-from tonemill.sources.tables import Tables
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by week how much incoming text the saved model does not know."""
     tables = Tables(spark, data_dir)
-    return inspection.weekly_drift(tables.read("new_texts"), tables.read("saved_model"), tables.analyzer())
+    return inspection.weekly_drift(
+        tables.read("new_texts"), tables.read("saved_model"), tables.analyzer()
+    )
 
 
 def sync_train_infer(spark: SparkSession, data_dir: str) -> DataFrame:

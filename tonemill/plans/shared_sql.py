@@ -19,7 +19,9 @@ TOKENS = r"""CASE
         rtrim(regexp_replace(lower(body), '[\t-\r]', ' ', 'g'), ' '), ' ')
     END"""
 
-STAR_LABEL = "(CASE WHEN stars >= 4 THEN 1 WHEN stars <= 2 THEN 0 WHEN stars = 3 THEN 2 END)::DOUBLE"
+STAR_LABEL = (
+    "(CASE WHEN stars >= 4 THEN 1 WHEN stars <= 2 THEN 0 WHEN stars = 3 THEN 2 END)::DOUBLE"
+)
 
 NAME_LABEL = "(list_position(['negative', 'positive', 'neutral'], label_str) - 1)::DOUBLE"
 
@@ -54,8 +56,8 @@ def sentiments(entries: str = "lexicon", name: str = "sentiments") -> str:
     """The class of each word of a word list."""
     return rf"""{name} AS (
     SELECT lower(regexp_replace(word, '^[ \t-\r]+|[ \t-\r]+$', '', 'g')) AS word,
-           arg_max(CASE WHEN score > 0.1 THEN 1 WHEN score < -0.1 THEN 0 ELSE 2 END, line_no)::DOUBLE
-               AS sentiment
+           arg_max(CASE WHEN score > 0.1 THEN 1 WHEN score < -0.1 THEN 0 ELSE 2 END,
+                   line_no)::DOUBLE AS sentiment
     FROM (SELECT *, try_cast(polarity AS DOUBLE) AS score FROM {entries})
     WHERE word IS NOT NULL AND isfinite(score)
     GROUP BY 1)"""

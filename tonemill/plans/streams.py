@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.sources.tables import Tables
+from tonemill.plans.tables import Tables
 from tonemill.streaming import reviews, texts
 from tonemill.streaming.replay import replay
 
@@ -12,7 +12,8 @@ from tonemill.streaming.replay import replay
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, label, count and upsert review deliveries as they arrive."""
     tables = Tables(spark, data_dir)
-    return replay(tables.texts("raw_reviews"), partial(reviews.ingest_reviews, lexicon=tables.lexicon()))
+    job = partial(reviews.ingest_reviews, lexicon=tables.lexicon())
+    return replay(tables.texts("raw_reviews"), job)
 
 
 def stream_daily_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +29,26 @@ def stream_business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep term statistics current through corrections, so a vocabulary refit needs no rescan."""
     tables = Tables(spark, data_dir)
-    return replay(tables.texts("raw_reviews"), partial(reviews.term_totals, analyzer=tables.analyzer()))
+    job = partial(reviews.term_totals, analyzer=tables.analyzer())
+    return replay(tables.texts("raw_reviews"), job)
 
 
 def stream_score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify incoming texts with the saved model, once per message."""
     tables = Tables(spark, data_dir)
-    return replay(tables.texts("new_texts"), partial(texts.score_texts, model=tables.saved_model()))
+    job = partial(texts.score_texts, model=tables.saved_model())
+    return replay(tables.texts("new_texts"), job)
 
 
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the saved model's daily accuracy on the incoming texts that carry a label."""
     tables = Tables(spark, data_dir)
-    return replay(tables.texts("new_texts"), partial(texts.daily_accuracy, model=tables.saved_model()))
+    job = partial(texts.daily_accuracy, model=tables.saved_model())
+    return replay(tables.texts("new_texts"), job)
 
 
 def stream_word_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the mood of incoming texts as lexicon word totals over sliding 24-hour windows."""
     tables = Tables(spark, data_dir)
-    return replay(tables.texts("new_texts"), partial(texts.word_count_windows, lexicon=tables.lexicon()))
+    job = partial(texts.word_count_windows, lexicon=tables.lexicon())
+    return replay(tables.texts("new_texts"), job)

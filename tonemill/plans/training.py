@@ -24,10 +24,10 @@ from tonemill.models.tuning import cross_validate, tune
 from tonemill.operators.reviews import label_reviews, label_texts
 from tonemill.operators.sampling import class_sizes, class_weight
 from tonemill.operators.sizing import literal_table
+from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, REVIEW_KEY
 from tonemill.sources.exports import deliver
 from tonemill.sources.folders import new_work_folder
-from tonemill.sources.tables import Tables
 
 _VERDICT = ("prediction", *PROBABILITIES)
 
@@ -79,7 +79,8 @@ def weighted_logistic_regression(spark: SparkSession, data_dir: str) -> DataFram
     tables = Tables(spark, data_dir)
     split = _split(tables)
     weight = class_weight(class_sizes(split.training))
-    model = fit_model(split.training, _recipe(tables).fit(split.training), LogisticLearner(), weight)
+    features = _recipe(tables).fit(split.training)
+    model = fit_model(split.training, features, LogisticLearner(), weight)
     used_weight = F.when(~F.col("is_test"), weight).alias("class_weight")
     return model.score(split.rows).select(*REVIEW_KEY, "label", "is_test", used_weight, *_VERDICT)
 
@@ -88,7 +89,8 @@ def word2vec_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train logistic regression on mean word vectors and word counts instead of TF-IDF."""
     tables = Tables(spark, data_dir)
     split = _split(tables)
-    features = EmbeddingFeatures(WordVectors.fit(split.training, tables.analyzer()), tables.lexicon())
+    vectors = WordVectors.fit(split.training, tables.analyzer())
+    features = EmbeddingFeatures(vectors, tables.lexicon())
     model = fit_model(split.training, features, LogisticLearner())
     return model.score(split.rows).select(*REVIEW_KEY, "label", "is_test", *_VERDICT)
 
@@ -124,7 +126,8 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = ["prediction", "probability"]
     loaded = {name: f"loaded_{name}" for name in outputs}
     reloaded = store.load().score(_distinct_new_texts(tables)).select("text_id", "body", *outputs)
-    return model.score(reloaded.withColumnsRenamed(loaded)).select("text_id", *outputs, *loaded.values())
+    both = model.score(reloaded.withColumnsRenamed(loaded))
+    return both.select("text_id", *outputs, *loaded.values())
 
 
 def train_past_test_later(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +169,8 @@ def logistic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all terms and the three word counts by their importance in the random forest."""
-    return inspection.feature_importances(spark, _fit_on_all(Tables(spark, data_dir), ForestLearner()))
+    model = _fit_on_all(Tables(spark, data_dir), ForestLearner())
+    return inspection.feature_importances(spark, model)
 
 
 def word_count_softmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +197,8 @@ def _fit_on_all(tables: Tables, learner: Learner) -> SentimentModel:
 
 
 def _train_and_score(tables: Tables, classifier: str) -> DataFrame:
-    split = _split(tables)
-    model = train(split, _recipe(tables), learner_by_name(classifier), _new_store(tables.spark)).model
+    learner, split = learner_by_name(classifier), _split(tables)
+    model = train(split, _recipe(tables), learner, _new_store(tables.spark)).model
     _score_new_texts(tables, model)
     return model.score(split.rows).select(*REVIEW_KEY, "label", "is_test", *_VERDICT)
 

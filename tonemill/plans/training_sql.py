@@ -8,11 +8,13 @@ def _feature_values(owner: str, terms: str, counted: str) -> str:
     SELECT {owner}, 'term' AS kind, term AS name, idf AS value
     FROM {terms} JOIN vocabulary USING (term)
     UNION ALL
-    SELECT {owner}, 'count', unnest(['neutral', 'positive', 'negative']), unnest([{sql.WORD_COUNTS}])
+    SELECT {owner}, 'count', unnest(['neutral', 'positive', 'negative']),
+           unnest([{sql.WORD_COUNTS}])
     FROM {counted})"""
 
 
-_PARAMETERS = f"""{sql.terms()}, {sql.vocabulary()}, {sql.sentiments()}, {sql.counted("stored_reviews")},
+_PARAMETERS = f"""{sql.terms()}, {sql.vocabulary()},
+{sql.sentiments()}, {sql.counted("stored_reviews")},
 sums AS (
     SELECT label, kind, name, sum(value) AS total
     FROM {_feature_values("label", "terms", "counted")} GROUP BY ALL),

@@ -32,7 +32,7 @@ class ClassExport:
         self._revisions = Revisions(spark, root)
 
     def write(self, reviews: DataFrame) -> None:
-        """Export in one pass without a shuffle. Every data set keeps all columns, label included."""
+        """Export in one pass without a shuffle. Every data set keeps all columns."""
         with self._revisions.new(schema=reviews.schema.jsonValue()) as record:
             named = reviews.withColumn("class", class_name(F.col("label")))
             folder = self._revisions.folder(record["revision"])

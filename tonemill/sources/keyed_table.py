@@ -146,7 +146,9 @@ class Warehouse:
         self.namespace = _identifier(namespace)
         self._files = Files(spark)
         self.location = self._files.qualified(location)
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_sql_string(self.location)}")
+        spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_sql_string(self.location)}"
+        )
         registered = dict(spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect())["Location"]
         if self._files.qualified(unquote(registered)) != self.location:
             raise ValueError(f"namespace {namespace} already lives at {registered}")
@@ -186,7 +188,9 @@ class Warehouse:
         definition = json.loads(self._files.read_text(self._definition_file(name)))
         layout = TableLayout(**definition["layout"])
         qualified_name = f"{self.namespace}.{name}"
-        return KeyedTable(self.spark, qualified_name, self.folder(name), layout, definition["buckets"])
+        return KeyedTable(
+            self.spark, qualified_name, self.folder(name), layout, definition["buckets"]
+        )
 
     def _definition_file(self, name: str) -> str:
         return f"{self.folder(_identifier(name))}/definition.json"

@@ -51,4 +51,5 @@ def keep_current(aggregates: DataFrame, warehouse: Warehouse, name: str, period:
     schema = ", ".join(f"{column} {kind}" for column, kind in aggregates.dtypes)
     table = warehouse.create_if_absent(name, TableLayout(schema, [period]), buckets=1)
     writer = resumable(aggregates, warehouse, name).outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda changed, _: table.upsert(changed, keys_repeat=False)), table.read)
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys_repeat=False))
+    return StreamJob(writer, table.read)

@@ -25,7 +25,9 @@ _CLASS_COUNTS = ", ".join(f"{name}_reviews bigint" for name in CLASSES)
 STREAMED_REVIEW_TABLE = TableLayout(
     f"{schema.COUNTED_REVIEW}, load_id bigint, rating double", REVIEW_KEY, LOAD_PRECEDENCE
 )
-COUNTED_RATINGS = TableLayout(f"{_DELIVERY}, label double, stars bigint", REVIEW_KEY, ["load_id", "rating"])
+COUNTED_RATINGS = TableLayout(
+    f"{_DELIVERY}, label double, stars bigint", REVIEW_KEY, ["load_id", "rating"]
+)
 COUNTED_TEXTS = TableLayout(f"{_DELIVERY}, body string", REVIEW_KEY, ["load_id", "rating", "body"])
 
 BUSINESS_TOTALS = TableLayout(
@@ -56,7 +58,9 @@ def daily_classes(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
         label_from_stars(F.col("stars")).alias("label"),
     ).where(F.col("review_day").isNotNull())
     days = dated.groupBy("review_day").agg(
-        F.count("*").alias("reviews"), *class_counts(), F.count_if(F.isnull("label")).alias("unlabelled")
+        F.count("*").alias("reviews"),
+        *class_counts(),
+        F.count_if(F.isnull("label")).alias("unlabelled"),
     )
     return keep_current(days, warehouse, "daily_classes", "review_day")
 
@@ -67,12 +71,17 @@ def business_totals(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
     def change(signed: DataFrame) -> DataFrame:
         sign = F.col("sign")
         stars = F.sum(F.col("stars").cast("decimal(20, 0)") * sign).alias("stars")
-        return signed.groupBy("business_id").agg(F.sum(sign).alias("reviews"), *class_counts(sign), stars)
+        reviews = F.sum(sign).alias("reviews")
+        return signed.groupBy("business_id").agg(reviews, *class_counts(sign), stars)
 
     totals = CorrectedTotals(warehouse, "business_totals", BUSINESS_TOTALS, COUNTED_RATINGS, change)
-    mean_stars = F.col("stars").cast("double") / F.col("reviews")
+
+    def read() -> DataFrame:
+        mean_stars = F.col("stars").cast("double") / F.col("reviews")
+        return totals.table.read().withColumn("mean_stars", mean_stars).drop("stars")
+
     writer = resumable(deliveries, warehouse, "business_totals").foreachBatch(totals.update)
-    return StreamJob(writer, lambda: totals.table.read().withColumn("mean_stars", mean_stars).drop("stars"))
+    return StreamJob(writer, read)
 
 
 def term_totals(deliveries: DataFrame, warehouse: Warehouse, analyzer: Analyzer) -> StreamJob:
@@ -114,23 +123,25 @@ class CorrectedTotals:
         """
         layout = self._counted.layout
         valid = valid_reviews(batch).select(*self._counted.columns)
-        with cached(top_per_group(valid, layout.key, [F.desc(name) for name in layout.precedence])) as best:
+        best = top_per_group(valid, layout.key, [F.desc(name) for name in layout.precedence])
+        with cached(best):
             if self.table.revisions.latest().get("batch_id") != batch_id:
                 differences = self._change(_signed_changes(best, self._counted))
-                self.table.upsert(_added_to(self.table, differences), keys_repeat=False, batch_id=batch_id)
+                sums = _added_to(self.table, differences)
+                self.table.upsert(sums, keys_repeat=False, batch_id=batch_id)
             self._counted.upsert(best, keys_repeat=False)
 
 
 def _signed_changes(batch: DataFrame, counted: KeyedTable) -> DataFrame:
-    """The batch's rows that beat the counted row of their key, and those beaten, with a ``sign``."""
+    """The batch's rows that beat the counted row of their key, and the beaten rows, signed."""
     key, precedence = list(counted.layout.key), counted.layout.precedence
-    values = F.struct(*precedence, *(name for name in counted.columns if name not in {*key, *precedence}))
+    others = [name for name in counted.columns if name not in {*key, *precedence}]
+    values = F.struct(*precedence, *others)
+    arrived = batch.select(*key, values.alias("new")).hint("shuffle_hash")
+    pairs = arrived.join(counted.read().select(*key, values.alias("old")), key, "left")
     new, old = F.col("new"), F.col("old")
-    pairs = batch.select(*key, values.alias("new")).hint("shuffle_hash").join(
-        counted.read().select(*key, values.alias("old")), key, "left"
-    )
-    signed = F.array_compact(F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1))))
-    return pairs.where(old.isNull() | (new > old)).select(*key, F.inline(signed))
+    signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
+    return pairs.where(old.isNull() | (new > old)).select(*key, F.inline(F.array_compact(signed)))
 
 
 def _added_to(totals: KeyedTable, differences: DataFrame) -> DataFrame:

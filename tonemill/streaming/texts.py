@@ -33,14 +33,16 @@ def score_texts(texts: DataFrame, warehouse: Warehouse, model: SentimentModel) -
     Files(spark).make_folder(folder)
     scored = model.score(once_per_message(texts.select("text_id", "body")))
     predictions = scored.select("text_id", "prediction", *PROBABILITIES)
-    writer = resumable(predictions, warehouse, "predictions").format("parquet").option("path", folder)
+    writer = resumable(predictions, warehouse, "predictions").format("parquet").options(path=folder)
     return StreamJob(writer, lambda: spark.read.schema(predictions.schema).parquet(folder))
 
 
 def daily_accuracy(texts: DataFrame, warehouse: Warehouse, model: SentimentModel) -> StreamJob:
     """Keep the model's accuracy per UTC day on the messages that carry their sender's verdict."""
     scored = model.score(label_texts(texts.where(F.col("sent_at").isNotNull())))
-    outcomes = scored.select("text_id", utc_day("sent_at").alias("sent_day"), is_correct().alias("right"))
+    outcomes = scored.select(
+        "text_id", utc_day("sent_at").alias("sent_day"), is_correct().alias("right")
+    )
     days = (
         once_per_message(outcomes)
         .groupBy("sent_day")
