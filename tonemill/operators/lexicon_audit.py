@@ -114,7 +114,7 @@ def spread_polarity(
     scores = words.select("word_id", "reviews", start.alias("score"))
     links = join_words(mentions, words, "word").select("row_id", "word_id", "seed")
     # The links stay partitioned by review, so a pass shuffles only partial sums per word.
-    with cached(links.repartition("row_id")) as links:
+    with cached(links.repartition(numbered.rdd.getNumPartitions(), "row_id")) as links:
         for _ in range(passes):
             scores = checkpoint(_next_scores(links, join_words(links, scores, "word_id")))
     reported = words.where(F.col("seed").isNull() & (F.col("reviews") >= min_reviews))

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonemill.sources.keyed_table import TableLayout, Warehouse
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", **options: object
@@ -19,27 +21,39 @@ def arriving_files(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream ready to start, and how to read what it has produced so far.
+    """A stream ready to write the warehouse's output ``name``, and how to read that output.
 
     Progress is saved beside the output, so a job built again on the same warehouse carries on
     where the last one stopped.
     """
 
+    warehouse: Warehouse
+    name: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing at this interval until the returned query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
+    def _start(self, **trigger: object) -> StreamingQuery:
+        """Start with one partition of state per bucket of the warehouse.
 
-def resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that saves its progress in the folder of the output ``name``."""
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.folder(name)}/progress")
+        A stream keeps for good the number of shuffle partitions that it first started with, and
+        nothing adapts that to the data. It copies the setting, so the session's is put back.
+        """
+        settings = self.warehouse.spark.conf
+        partitions = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, self.warehouse.buckets)
+        try:
+            progress = f"{self.warehouse.folder(self.name)}/progress"
+            return self.writer.trigger(**trigger).start(checkpointLocation=progress)
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, partitions)
 
 
 def keep_current(aggregates: DataFrame, warehouse: Warehouse, name: str, period: str) -> StreamJob:
@@ -50,6 +64,6 @@ def keep_current(aggregates: DataFrame, warehouse: Warehouse, name: str, period:
     """
     schema = ", ".join(f"{column} {kind}" for column, kind in aggregates.dtypes)
     table = warehouse.create_if_absent(name, TableLayout(schema, [period]), buckets=1)
-    writer = resumable(aggregates, warehouse, name).outputMode("update")
+    writer = aggregates.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys_repeat=False))
-    return StreamJob(writer, table.read)
+    return StreamJob(warehouse, name, writer, table.read)

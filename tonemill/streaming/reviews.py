@@ -16,7 +16,7 @@ from tonemill.operators.sizing import cached
 from tonemill.operators.vocabulary import term_statistics
 from tonemill.schema import CLASSES, REVIEW_KEY
 from tonemill.sources.keyed_table import KeyedTable, TableLayout, Warehouse
-from tonemill.streaming.job import StreamJob, keep_current, resumable
+from tonemill.streaming.job import StreamJob, keep_current
 
 _DELIVERY = "review_id string, date timestamp, business_id string, load_id bigint, rating double"
 _CLASS_COUNTS = ", ".join(f"{name}_reviews bigint" for name in CLASSES)
@@ -47,8 +47,8 @@ def ingest_reviews(
         quarantine.add(rejected_reviews(batch), batch_id)
         table.upsert(lexicon.with_word_counts(valid_reviews(batch)))
 
-    writer = resumable(deliveries, warehouse, name).foreachBatch(load)
-    return StreamJob(writer, lambda: table.read().drop("load_id", "rating"))
+    writer = deliveries.writeStream.foreachBatch(load)
+    return StreamJob(warehouse, name, writer, lambda: table.read().drop("load_id", "rating"))
 
 
 def daily_classes(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -65,34 +65,37 @@ def daily_classes(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
     return keep_current(days, warehouse, "daily_classes", "review_day")
 
 
-def business_totals(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
+def business_totals(
+    deliveries: DataFrame, warehouse: Warehouse, name: str = "business_totals"
+) -> StreamJob:
     """Keep each business's class counts and mean stars over the winning delivery of each review."""
 
     def change(signed: DataFrame) -> DataFrame:
         sign = F.col("sign")
-        stars = F.sum(F.col("stars").cast("decimal(20, 0)") * sign).alias("stars")
         reviews = F.sum(sign).alias("reviews")
+        stars = F.sum(F.col("stars").cast("decimal(20, 0)") * sign).alias("stars")
         return signed.groupBy("business_id").agg(reviews, *class_counts(sign), stars)
 
-    totals = CorrectedTotals(warehouse, "business_totals", BUSINESS_TOTALS, COUNTED_RATINGS, change)
+    totals = CorrectedTotals(warehouse, name, BUSINESS_TOTALS, COUNTED_RATINGS, change)
 
     def read() -> DataFrame:
         mean_stars = F.col("stars").cast("double") / F.col("reviews")
         return totals.table.read().withColumn("mean_stars", mean_stars).drop("stars")
 
-    writer = resumable(deliveries, warehouse, "business_totals").foreachBatch(totals.update)
-    return StreamJob(writer, read)
+    return StreamJob(warehouse, name, deliveries.writeStream.foreachBatch(totals.update), read)
 
 
-def term_totals(deliveries: DataFrame, warehouse: Warehouse, analyzer: Analyzer) -> StreamJob:
+def term_totals(
+    deliveries: DataFrame, warehouse: Warehouse, analyzer: Analyzer, name: str = "term_totals"
+) -> StreamJob:
     """Keep term occurrences and document frequencies over the winning text of each review."""
 
     def change(signed: DataFrame) -> DataFrame:
         return term_statistics(signed, analyzer, F.col("sign"))
 
-    totals = CorrectedTotals(warehouse, "term_totals", TERM_TOTALS, COUNTED_TEXTS, change)
-    writer = resumable(deliveries, warehouse, "term_totals").foreachBatch(totals.update)
-    return StreamJob(writer, lambda: totals.table.read().where(F.col("doc_freq") > 0))
+    totals = CorrectedTotals(warehouse, name, TERM_TOTALS, COUNTED_TEXTS, change)
+    writer = deliveries.writeStream.foreachBatch(totals.update)
+    return StreamJob(warehouse, name, writer, lambda: totals.table.read().where("doc_freq > 0"))
 
 
 class CorrectedTotals:

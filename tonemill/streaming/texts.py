@@ -11,7 +11,7 @@ from tonemill.operators.reviews import label_texts
 from tonemill.schema import PROBABILITIES, WORD_COUNTS
 from tonemill.sources.folders import Files
 from tonemill.sources.keyed_table import Warehouse
-from tonemill.streaming.job import StreamJob, keep_current, resumable
+from tonemill.streaming.job import StreamJob, keep_current
 
 SALTS = 256
 
@@ -26,15 +26,17 @@ def once_per_message(texts: DataFrame) -> DataFrame:
     return salted.dropDuplicates(["text_id", "_salt"]).drop("_salt").dropDuplicates(["text_id"])
 
 
-def score_texts(texts: DataFrame, warehouse: Warehouse, model: SentimentModel) -> StreamJob:
-    """Append one prediction per message to the Parquet folder ``predictions``, exactly once."""
-    spark = warehouse.spark
-    folder = f"{warehouse.folder('predictions')}/data"
-    Files(spark).make_folder(folder)
+def score_texts(
+    texts: DataFrame, warehouse: Warehouse, model: SentimentModel, name: str = "predictions"
+) -> StreamJob:
+    """Append one prediction per message to a Parquet folder, exactly once."""
+    folder = f"{warehouse.folder(name)}/data"
+    Files(warehouse.spark).make_folder(folder)
     scored = model.score(once_per_message(texts.select("text_id", "body")))
     predictions = scored.select("text_id", "prediction", *PROBABILITIES)
-    writer = resumable(predictions, warehouse, "predictions").format("parquet").options(path=folder)
-    return StreamJob(writer, lambda: spark.read.schema(predictions.schema).parquet(folder))
+    writer = predictions.writeStream.format("parquet").option("path", folder)
+    reader = warehouse.spark.read.schema(predictions.schema)
+    return StreamJob(warehouse, name, writer, lambda: reader.parquet(folder))
 
 
 def daily_accuracy(texts: DataFrame, warehouse: Warehouse, model: SentimentModel) -> StreamJob:
