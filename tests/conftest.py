@@ -12,7 +12,7 @@ from tonemill.sources.keyed_table import Warehouse
 def spark(tmp_path_factory):
     # Not UTC, so that any job that depends on the session's time zone fails.
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

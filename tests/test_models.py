@@ -16,7 +16,7 @@ from tonemill import schema
 from tonemill.functions.text import Analyzer
 from tonemill.models import kernels
 from tonemill.models.baseline import word_count_factors
-from tonemill.models.features import TfidfFeatures, cached_examples
+from tonemill.models.features import Examples, TfidfFeatures
 from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.store import ModelStore, NoModelError, load_weights_table
@@ -45,8 +45,7 @@ def features(tables, reviews):
 
 @pytest.fixture(scope="module")
 def examples(reviews, features):
-    with cached_examples(reviews, features) as cached:
-        yield cached
+    return Examples.of(reviews, features)
 
 
 def probabilities(predictions) -> np.ndarray:
@@ -213,6 +212,13 @@ def test_a_weights_table_may_lack_features_or_hold_unusable_ones(spark, frame, l
     assert [sum(row) for row in rows_of(scored, *PROBABILITIES)] == pytest.approx([1, 1])
 
 
+def test_a_weights_table_too_large_to_broadcast_scores_the_same(spark, tables):
+    joined = load_weights_table(spark, tables.path("saved_model"), tables.lexicon(), max_terms=100)
+    texts = tables.read("new_texts")
+    assert "Join" in physical_plan(joined.score(texts))
+    assert_same_rows(joined.score(texts), tables.saved_model().score(texts))
+
+
 def newton_factors(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The penalized softmax optimum, by Newton's method on the rows themselves."""
     targets = labels[:, None] == np.unique(labels)

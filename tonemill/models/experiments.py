@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.draws import DEFAULT_SEED, uniform
-from tonemill.models.features import Features, cached_examples
+from tonemill.models.features import Examples, Features
 from tonemill.models.model import SentimentModel
 from tonemill.models.training import FeatureRecipe, HoldOut, Learner, Scores, side_by_side
 from tonemill.operators.lexicon import Lexicon
@@ -73,14 +73,14 @@ def compare_training_sizes(
 def _try_learners(
     training: DataFrame, test: DataFrame, features: Features, learners: Sequence[Learner]
 ) -> list[tuple]:
-    with cached_examples(training, features) as examples:
+    examples = Examples.of(training, features)
 
-        def run(learner: Learner) -> tuple:
-            scores = Scores.of(SentimentModel(features, learner.fit(examples)).score(test))
-            shares = scores.accuracy, scores.weighted_f1, scores.majority_share
-            return sum(examples.class_sizes.values()), scores.test_rows, *shares
+    def fit_and_test(learner: Learner) -> tuple:
+        scores = Scores.of(SentimentModel(features, learner.fit(examples)).score(test))
+        shares = scores.accuracy, scores.weighted_f1, scores.majority_share
+        return sum(examples.class_sizes.values()), scores.test_rows, *shares
 
-        return side_by_side(training.sparkSession, run, learners)
+    return side_by_side(training.sparkSession, fit_and_test, learners)
 
 
 def scores_by_load(model: SentimentModel, trained_on: DataFrame, later: DataFrame) -> DataFrame:

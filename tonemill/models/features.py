@@ -1,8 +1,7 @@
-"""The feature vector of a text, and the cached examples that classifiers learn from."""
+"""The feature vector of a text, and the examples that classifiers learn from."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -20,7 +19,7 @@ from tonemill.functions.text import Analyzer
 from tonemill.functions.vectors import term_counter
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.sampling import class_sizes
-from tonemill.operators.sizing import cached
+from tonemill.operators.sizing import checkpoint
 from tonemill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tonemill.schema import REVIEW_KEY, WORD_CLASSES, WORD_COUNTS
 
@@ -126,28 +125,29 @@ def ensure_word_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached ``rows`` of label, weight, features and key_hash, and the classes among them."""
+    """``rows`` of label, weight, features and key_hash, and the classes among them."""
 
     rows: DataFrame
     features: Features
     class_sizes: dict[float, int]
 
+    @classmethod
+    def of(cls, reviews: DataFrame, features: Features, weight: Column | float = 1.0) -> "Examples":
+        """Featurize labelled reviews once, for any number of fits.
+
+        They are checkpointed, so a lost executor analyses no text again, and the hundreds of
+        jobs of a fit do not each carry the vocabulary in their lineage.
+        """
+        vectors = features.transform(reviews).select(
+            "label",
+            F.lit(weight).cast("double").alias("weight"),
+            "features",
+            F.xxhash64(*REVIEW_KEY).alias("key_hash"),
+        )
+        rows = checkpoint(vectors)
+        return cls(rows, features, class_sizes(rows))
+
     def in_few_tasks(self) -> DataFrame:
         """The rows with small partitions merged; those of a large input are left as they are."""
         tasks = math.ceil(sum(self.class_sizes.values()) / MIN_EXAMPLES_PER_TASK)
         return self.rows.coalesce(max(tasks, 2))
-
-
-@contextmanager
-def cached_examples(
-    reviews: DataFrame, features: Features, weight: Column | float = 1.0
-) -> Iterator[Examples]:
-    """Featurize labelled reviews once, for any number of fits inside the block."""
-    rows = features.transform(reviews).select(
-        "label",
-        F.lit(weight).cast("double").alias("weight"),
-        "features",
-        F.xxhash64(*REVIEW_KEY).alias("key_hash"),
-    )
-    with cached(rows):
-        yield Examples(rows, features, class_sizes(rows))

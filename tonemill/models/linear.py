@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import per_class
@@ -58,10 +58,15 @@ class LinearClassifier:
             )
             rows = weigh.transform(rows)
             scores.append(vector_sum(product) + intercept)
-        scored = rows.withColumn("scores", F.array(*scores)).drop(*products)
-        return scored.withColumns(
-            {"probability": softmax(F.col("scores"), len(CLASSES)), "prediction": argmax("scores")}
-        )
+        return with_verdict(rows, scores).drop(*products)
+
+
+def with_verdict(rows: DataFrame, scores: Sequence[Column]) -> DataFrame:
+    """Add a score per class as ``scores``, and from it ``probability`` and ``prediction``."""
+    verdict = {
+        "probability": softmax(F.col("scores"), len(CLASSES)), "prediction": argmax("scores")
+    }
+    return rows.withColumn("scores", F.array(*scores)).withColumns(verdict)
 
 
 def with_consecutive_labels(rows: DataFrame, labels: Sequence[float]) -> DataFrame:

@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.models.features import Features
+from tonemill.functions.text import tally, tokens
+from tonemill.models.features import Features, ensure_word_counts
 from tonemill.models.forest import Forest
-from tonemill.models.linear import LinearClassifier
-from tonemill.schema import PROBABILITIES
+from tonemill.models.linear import LinearClassifier, with_verdict
+from tonemill.operators.lexicon import Lexicon
+from tonemill.operators.sizing import with_row_id
+from tonemill.schema import PROBABILITIES, WEIGHT_COLUMNS, WORD_CLASSES, WORD_COUNTS
 
 Classifier = LinearClassifier | Forest
 
@@ -25,9 +28,7 @@ class SentimentModel:
     def score(self, texts: DataFrame) -> DataFrame:
         """Add word counts, ``prediction``, ``probability`` and ``p_<class>`` for each ``body``."""
         predicted = self.classifier.predict(self.features.transform(texts)).drop("features")
-        return predicted.withColumns(
-            {name: F.col("probability")[code] for code, name in enumerate(PROBABILITIES)}
-        )
+        return _with_named_probabilities(predicted)
 
     def class_weights(self) -> pa.Table:
         """A linear TF-IDF model's features with ``weight`` and ``intercept``, per label."""
@@ -40,3 +41,37 @@ class SentimentModel:
             .append_column("weight", pa.array(self.classifier.weights[code, feature]))
             .append_column("intercept", pa.array(self.classifier.intercepts[code]))
         )
+
+
+@dataclass(frozen=True)
+class JoinedModel:
+    """A weights table too large to broadcast. It scores batches by a shuffle join."""
+
+    weights: DataFrame
+    lexicon: Lexicon
+
+    def score(self, texts: DataFrame) -> DataFrame:
+        """Add the same columns as :meth:`SentimentModel.score`."""
+        rows = with_row_id(ensure_word_counts(texts, self.lexicon), "_row")
+        terms = rows.select("_row", F.lit("term"), F.inline(tally(tokens("body"))))
+        counts = F.map_from_arrays(F.lit(list(WORD_CLASSES)), F.array(*WORD_COUNTS))
+        values = terms.union(rows.select("_row", F.lit("count"), F.explode(counts)))
+        value = F.col("value") * F.when(F.col("kind") == "term", F.col("idf")).otherwise(1)
+        # Adaptive execution splits the join partitions of the commonest features.
+        sums = (
+            values.toDF("_row", "kind", "name", "value")
+            .join(self.weights, ["kind", "name"])
+            .groupBy("_row")
+            .agg(*(F.sum(value * F.col(name)).alias(name) for name in WEIGHT_COLUMNS))
+        )
+        intercepts = self.weights.where(F.col("kind") == "intercept").groupBy().sum(*WEIGHT_COLUMNS)
+        scores = [
+            F.col(name) + (base or 0) for name, base in zip(WEIGHT_COLUMNS, intercepts.first())
+        ]
+        scored = with_verdict(rows.join(sums, "_row", "left").fillna(0, WEIGHT_COLUMNS), scores)
+        return _with_named_probabilities(scored.drop("_row", *WEIGHT_COLUMNS))
+
+
+def _with_named_probabilities(predicted: DataFrame) -> DataFrame:
+    named = {name: F.col("probability")[code] for code, name in enumerate(PROBABILITIES)}
+    return predicted.withColumns(named)

@@ -8,39 +8,47 @@ from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import Analyzer
 from tonemill.models.features import MAX_MODEL_TERMS, TfidfFeatures
 from tonemill.models.forest import MAX_NODES, Forest
 from tonemill.models.linear import LinearClassifier
-from tonemill.models.model import SentimentModel
+from tonemill.models.model import JoinedModel, SentimentModel
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.runs import PUBLISH_THRESHOLD
-from tonemill.operators.sizing import collect_bounded
-from tonemill.schema import CLASSES, MODEL_WEIGHTS, WORD_CLASSES
+from tonemill.operators.sizing import collect_bounded, collect_if_small
+from tonemill.schema import MODEL_WEIGHTS, WEIGHT_COLUMNS, WORD_CLASSES
 from tonemill.sources.folders import Files
 from tonemill.sources.revisions import Revisions
 
-WEIGHT_COLUMNS = [f"w_{name}" for name in CLASSES]
-MAX_WEIGHT_ROWS = MAX_MODEL_TERMS + len(WORD_CLASSES) + 1
+# The rows of a weights table that are not terms: the word counts and the intercept.
+_OTHER_ROWS = len(WORD_CLASSES) + 1
 
 
 class NoModelError(FileNotFoundError):
     """There is no model where one was expected."""
 
 
-def load_weights_table(spark: SparkSession, path: str, lexicon: Lexicon) -> SentimentModel:
+def load_weights_table(
+    spark: SparkSession, path: str, lexicon: Lexicon, max_terms: int = MAX_MODEL_TERMS
+) -> SentimentModel | JoinedModel:
     """Load a linear model that was published as a bare weights table.
 
-    Such a model scores the non-empty pieces of a text and has no stop words.
+    Such a model scores the non-empty pieces of a text and has no stop words. Up to ``max_terms``
+    it is broadcast.
     """
     if not Files(spark).exists(path):
         raise NoModelError(f"there is no model at {path}")
-    table = spark.read.schema(MODEL_WEIGHTS).parquet(path)
-    usable = table.where((F.col("kind") != "term") | F.col("name").rlike(r"\A\S+\z"))
-    return _linear_model(usable, Analyzer(), lexicon, path)
+    weights = spark.read.schema(MODEL_WEIGHTS).parquet(path)
+    usable = weights.where((F.col("kind") != "term") | F.col("name").rlike(r"\A\S+\z"))
+    table = collect_if_small(usable, max_terms + _OTHER_ROWS)
+    if table is None:
+        return JoinedModel(usable, lexicon)
+    if not table.num_rows:
+        raise NoModelError(f"the model at {path} is empty")
+    return _linear_model(table, Analyzer(), lexicon)
 
 
 class ModelStore:
@@ -65,6 +73,8 @@ class ModelStore:
 
     def save(self, model: SentimentModel, **note: object) -> None:
         """Make ``model`` the live one."""
+        if not isinstance(model, SentimentModel) or not isinstance(model.features, TfidfFeatures):
+            raise TypeError("a model store holds TF-IDF models that are small enough to broadcast")
         features, classifier = model.features, model.classifier
         if isinstance(classifier, Forest):
             nodes = pa.Table.from_pandas(classifier.nodes.reset_index(names="node"))
@@ -84,17 +94,17 @@ class ModelStore:
             raise NoModelError(f"no model has been saved in {self.root}")
         folder = self._revisions.folder(record["revision"])
 
-        def part(name: str) -> DataFrame:
-            return self._spark.read.parquet(f"{folder}/{name}")
+        def part(name: str, max_rows: int = MAX_MODEL_TERMS + _OTHER_ROWS) -> pa.Table:
+            path = f"{folder}/{name}"
+            return collect_bounded(self._spark.read.parquet(path), max_rows, path)
 
-        analyzer, lexicon = Analyzer(**record["analyzer"]), Lexicon(part("lexicon"))
+        analyzer = Analyzer(**record["analyzer"])
+        lexicon = Lexicon(self._spark.read.parquet(f"{folder}/lexicon"))
         if record["kind"] == "linear":
-            return _linear_model(part("weights"), analyzer, lexicon, folder)
-        described = collect_bounded(part("features"), MAX_WEIGHT_ROWS, f"the model at {folder}")
-        features = TfidfFeatures.from_description(described, analyzer, lexicon)
-        nodes = collect_bounded(part("nodes"), MAX_NODES, f"the forest at {folder}")
-        forest = Forest(nodes.sort_by("node").drop("node").to_pandas(), features.units)
-        return SentimentModel(features, forest)
+            return _linear_model(part("weights"), analyzer, lexicon)
+        features = TfidfFeatures.from_description(part("features"), analyzer, lexicon)
+        nodes = part("nodes", MAX_NODES).sort_by("node").drop("node")
+        return SentimentModel(features, Forest(nodes.to_pandas(), features.units))
 
 
 def _weights_table(features: TfidfFeatures, classifier: LinearClassifier) -> pa.Table:
@@ -105,12 +115,7 @@ def _weights_table(features: TfidfFeatures, classifier: LinearClassifier) -> pa.
     return table
 
 
-def _linear_model(
-    weights: DataFrame, analyzer: Analyzer, lexicon: Lexicon, source: str
-) -> SentimentModel:
-    table = collect_bounded(weights, MAX_WEIGHT_ROWS, f"the model at {source}")
-    if not table.num_rows:
-        raise NoModelError(f"the model at {source} is empty")
+def _linear_model(table: pa.Table, analyzer: Analyzer, lexicon: Lexicon) -> SentimentModel:
     rows = table.sort_by("feature_id").to_pandas().set_index("name")
     terms, counts, intercepts = (
         rows.loc[rows["kind"] == kind, WEIGHT_COLUMNS] for kind in ("term", "count", "intercept")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.draws import DEFAULT_SEED
 from tonemill.functions.text import Analyzer
-from tonemill.models.features import Features, TfidfFeatures, cached_examples
+from tonemill.models.features import Examples, Features, TfidfFeatures
 from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.model import SentimentModel
@@ -71,8 +71,7 @@ def fit_model(
     training: DataFrame, features: Features, learner: Learner, weight: Column | float = 1.0
 ) -> SentimentModel:
     """Fit a classifier of ``label`` on already fitted features."""
-    with cached_examples(training, features, weight) as examples:
-        return SentimentModel(features, learner.fit(examples))
+    return SentimentModel(features, learner.fit(Examples.of(training, features, weight)))
 
 
 class HoldOut:

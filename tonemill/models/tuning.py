@@ -3,7 +3,6 @@
 import logging
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.draws import DEFAULT_SEED
-from tonemill.models.features import Examples, cached_examples
+from tonemill.models.features import Examples
 from tonemill.models.linear import LogisticLearner
 from tonemill.models.model import Classifier, SentimentModel
 from tonemill.models.store import ModelStore
@@ -76,26 +75,23 @@ def cross_validate(
     """Score every setting on every fold; a review counts ``copies`` times, all in one fold.
 
     Spark's ``CrossValidator`` would fit the vocabulary again for every setting. Here it is fitted
-    once per fold, without the scored rows, and all settings share the cached vectors.
+    once per fold, without the scored rows, and all settings share the vectors.
     """
     spark = reviews.sparkSession
     rows = with_fold(reviews, folds, seed).withColumn("_copies", F.lit(copies))
     copies = F.col("_copies")
-    with ExitStack() as caches:
-
-        def prepare(fold: int) -> _Fold:
-            training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-            features = recipe.fit(training, copies)
-            return _Fold(
-                caches.enter_context(cached_examples(training, features, copies * weight)),
-                caches.enter_context(cached_examples(scored, features, copies)),
-            )
-
-        prepared = side_by_side(spark, prepare, range(folds))
-        highest_cap_first = sorted(grid, key=lambda learner: -getattr(learner, "max_iter", 0))
-        fits = [(fold, learner) for learner in highest_cap_first for fold in prepared]
-        at_once = _fits_at_once(prepared[0].training)
-        f1 = dict(zip(fits, side_by_side(spark, lambda fit: _Fold.f1(*fit), fits, at_once)))
+
+    def prepare(fold: int) -> _Fold:
+        training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        features = recipe.fit(training, copies)
+        examples = Examples.of(training, features, copies * weight)
+        return _Fold(examples, Examples.of(scored, features, copies))
+
+    prepared = side_by_side(spark, prepare, range(folds))
+    highest_cap_first = sorted(grid, key=lambda learner: -getattr(learner, "max_iter", 0))
+    fits = [(fold, learner) for learner in highest_cap_first for fold in prepared]
+    at_once = _fits_at_once(prepared[0].training)
+    f1 = dict(zip(fits, side_by_side(spark, lambda fit: _Fold.f1(*fit), fits, at_once)))
     trials = [Trial(learner, tuple(f1[fold, learner] for fold in prepared)) for learner in grid]
     best = max(trials, key=lambda trial: trial.mean_f1)
     logger.info("best of %d settings: %s, mean F1 %.4f", len(trials), best.learner, best.mean_f1)
@@ -104,7 +100,7 @@ def cross_validate(
 
 
 class _Fold:
-    """The cached training and scored examples of one fold."""
+    """The training and scored examples of one fold."""
 
     def __init__(self, training: Examples, scored: Examples):
         self.training = training

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import schema
 from tonemill.functions.text import Analyzer
-from tonemill.models.model import SentimentModel
+from tonemill.models.model import JoinedModel, SentimentModel
 from tonemill.models.store import load_weights_table
 from tonemill.operators.lexicon import Lexicon, classify_entries
 from tonemill.operators.sizing import spread
@@ -64,5 +64,5 @@ class Tables:
     def analyzer(self, ngram_size: int = 1) -> Analyzer:
         return analyzer_for(self.read("stop_words"), ngram_size)
 
-    def saved_model(self) -> SentimentModel:
+    def saved_model(self) -> SentimentModel | JoinedModel:
         return load_weights_table(self.spark, self.path("saved_model"), self.lexicon())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonemill.models import experiments, inspection
 from tonemill.models.baseline import word_count_factors
 from tonemill.models.embeddings import EmbeddingFeatures, WordVectors
-from tonemill.models.features import cached_examples
+from tonemill.models.features import Examples
 from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.model import SentimentModel
@@ -119,9 +119,9 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     reviews, store = tables.texts("stored_reviews"), _new_store(spark)
     features = _recipe(tables).fit(reviews)
-    with cached_examples(reviews, features) as examples:
-        store.save(SentimentModel(features, NaiveBayesLearner().fit(examples)))
-        model = SentimentModel(features, LogisticLearner().fit(examples))
+    examples = Examples.of(reviews, features)
+    store.save(SentimentModel(features, NaiveBayesLearner().fit(examples)))
+    model = SentimentModel(features, LogisticLearner().fit(examples))
     store.save(model)
     outputs = ["prediction", "probability"]
     loaded = {name: f"loaded_{name}" for name in outputs}
@@ -162,9 +162,8 @@ def logistic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     reviews = tables.texts("stored_reviews")
     features = _recipe(tables).fit(reviews)
-    with cached_examples(reviews, features) as examples:
-        model = SentimentModel(features, LogisticLearner().fit(examples))
-        return inspection.top_terms(model, examples)
+    examples = Examples.of(reviews, features)
+    return inspection.top_terms(SentimentModel(features, LogisticLearner().fit(examples)), examples)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

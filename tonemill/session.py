@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Otherwise every column operation walks the Python stack to record where it was written.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
