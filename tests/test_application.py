@@ -74,6 +74,12 @@ def test_a_ready_made_job_by_name(command, tiny_data):
     assert command(f"job corpus_statistics --data {tiny_data}").columns == ["label", "reviews"]
 
 
+def test_a_missing_input_is_named(command, capsys):
+    with pytest.raises(SystemExit):
+        command("sync --warehouse ~/tables --dump ~/nowhere --lexicon ~/words.tsv")
+    assert "nowhere does not exist" in capsys.readouterr().err
+
+
 def test_bad_settings_are_refused_before_any_work(spark):
     with pytest.raises(app.SettingsError, match="unknown mode"):
         app.run(spark, app.Settings(mode="guess"))

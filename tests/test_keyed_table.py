@@ -62,14 +62,17 @@ def test_tables_are_found_again_from_the_folder_alone(spark, frame, warehouse, n
 
 
 def test_compaction_bounds_the_revisions_and_changes_no_row(frame, notes, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_LIVE_REVISIONS", 3)
-    for version in range(5):
-        notes.upsert(frame(NOTES.schema, [(0, version, "shared"), (version + 1, version, "own")]))
-    expected = [(0, 4, "shared"), *((version + 1, version, "own") for version in range(5))]
-    assert len(notes.revisions.latest()["live"]) == 3
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
+    for version in range(6):
+        rows = [(0, version, "shared"), (version + 1, version, "own")]
+        notes.upsert(frame(NOTES.schema, rows), batch_id=version)
+    expected = [(0, 5, "shared"), *((version + 1, version, "own") for version in range(6))]
+    assert list(notes.live_revisions().values()) == [1, 4, 1]
     assert rows_of(notes.read()) == expected
-    assert len(notes.compact()) == 1
+    notes.compact()
+    assert list(notes.live_revisions().values()) == [6]
     assert rows_of(notes.read()) == expected
+    assert notes.last_note()["batch_id"] == 5
     assert len(notes.unused_folders()) == len(notes.revisions.committed()) - 1
 
 

@@ -5,6 +5,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
+
 from tonemill import app
 from tonemill.plans.registry import JOBS
 from tonemill.session import build_session
@@ -26,6 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = app.run(spark, app.Settings(**arguments))
     except (app.SettingsError, FileNotFoundError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(2, f"{parser.prog}: {problem.getMessageParameters()['path']} does not exist\n")
     if output:
         result.write.parquet(output)
     else:

@@ -69,7 +69,7 @@ def recount_words(table: KeyedTable, lexicon: Lexicon) -> DataFrame:
     stored = table.read().withColumnsRenamed(dict(zip(WORD_COUNTS, old)))
     recounted = lexicon.with_word_counts(stored)
     counts = F.struct(*(F.col(count).alias(name) for count, name in zip(WORD_COUNTS, new)))
-    compared = computed_once(recounted, "new", counts).select(*schema.REVIEW_COLUMNS, *old, "new.*")
+    compared = computed_once(recounted, "new", counts).select(*stored.columns, "new.*")
     changed = checkpoint(compared.where(F.array(*old) != F.array(*new)))
     table.upsert(changed.withColumnsRenamed(dict(zip(new, WORD_COUNTS))))
     return changed.select(*REVIEW_KEY, *old, *new)

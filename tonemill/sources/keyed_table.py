@@ -21,7 +21,7 @@ from tonemill.sources.revisions import Revisions
 
 # Spark's default ceiling on the buckets of a table.
 MAX_BUCKETS = 100_000
-MAX_LIVE_REVISIONS = 24
+FOLD_EVERY = 16
 
 
 def buckets_for(source: DataFrame) -> int:
@@ -56,6 +56,7 @@ class KeyedTable:
         self._spark = spark
         self._storage = f"{name}_revisions"
         self._key_list = ", ".join(layout.key)
+        Files(spark).make_folder(self.revisions.data_folder)
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self._storage} ({layout.schema}, revision bigint)
             USING parquet PARTITIONED BY (revision)
@@ -63,7 +64,7 @@ class KeyedTable:
             LOCATION {_sql_string(self.revisions.data_folder)}"""
         )
         self.columns = spark.table(self._storage).columns[:-1]
-        live = self._live_revisions()
+        live = list(self.live_revisions())
         if live:
             spark.catalog.recoverPartitions(self._storage)
         self._point_view_at(live)
@@ -81,41 +82,51 @@ class KeyedTable:
         ``prefer`` columns, then the remaining ones; ``keys_repeat=False`` promises that it does
         not and saves that step. ``note`` is committed with the rows.
         """
-        live = self._live_revisions()
-        if len(live) >= MAX_LIVE_REVISIONS:
-            live = self.compact(keep_oldest=1)
+        while self._folding_is_due():
+            self.compact(newest=FOLD_EVERY)
         if keys_repeat:
             deciding = dict.fromkeys([*self.layout.precedence, *prefer, *self.columns])
             rows = top_per_group(rows, self.layout.key, [F.desc(name) for name in deciding])
-        self._add_revision(rows, live, note)
-
-    def compact(self, keep_oldest: int = 0) -> list[int]:
-        """Fold all but the oldest few revisions into one, so that reads have less to merge.
-
-        Returns the revisions still in use.
-        """
-        live = self._live_revisions()
-        kept, folded = live[:keep_oldest], live[keep_oldest:]
-        if len(folded) < 2:
-            return live
-        return self._add_revision(self._spark.sql(self._winners_sql(folded)), kept, {})
+        self._add_revision(rows, self.live_revisions(), 1, note)
+
+    def last_note(self) -> dict:
+        """The commit record of the latest upsert, with its ``note``."""
+        record = self.revisions.latest()
+        return record.get("last_upsert", record)
+
+    def live_revisions(self) -> dict[int, int]:
+        """The revisions in use, oldest first, and how many upserts each holds."""
+        return dict(self.revisions.latest().get("live", []))
+
+    def compact(self, newest: int | None = None) -> None:
+        """Fold all revisions, or the newest few, into one, so that reads have less to merge."""
+        live = self.live_revisions()
+        folded = list(live)[-(newest or len(live)) :]
+        if len(folded) > 1:
+            upserts = sum(live.pop(revision) for revision in folded)
+            rows = self._spark.sql(self._winners_sql(folded))
+            self._add_revision(rows, live, upserts, {"last_upsert": self.last_note()})
 
     def unused_folders(self) -> list[str]:
         """The folders of folded revisions. They stay for running readers, until the owner acts."""
-        live = self._live_revisions()
+        live = self.live_revisions()
         return [self.revisions.folder(old) for old in self.revisions.committed() if old not in live]
 
-    def _add_revision(self, rows: DataFrame, earlier: list[int], note: dict) -> list[int]:
+    def _folding_is_due(self) -> bool:
+        """Like is folded only with like, and the first load never, so a row is rarely rewritten."""
+        newest = list(self.live_revisions().values())[1:][-FOLD_EVERY:]
+        return len(newest) == FOLD_EVERY and len(set(newest)) == 1
+
+    def _add_revision(
+        self, rows: DataFrame, kept: dict[int, int], upserts: int, note: dict
+    ) -> None:
         with self.revisions.new(**note) as record:
-            record["live"] = [*earlier, record["revision"]]
+            live = kept | {record["revision"]: upserts}
+            record["live"] = list(live.items())
             bucketed = rows.select(*self.columns).repartition(self.buckets, *self.layout.key)
             numbered = bucketed.withColumn("revision", F.lit(record["revision"]))
             numbered.write.insertInto(self._storage)
-        self._point_view_at(record["live"])
-        return record["live"]
-
-    def _live_revisions(self) -> list[int]:
-        return self.revisions.latest().get("live", [])
+        self._point_view_at(list(live))
 
     def _point_view_at(self, revisions: list[int]) -> None:
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._winners_sql(revisions)}")

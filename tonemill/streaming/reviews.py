@@ -128,7 +128,7 @@ class CorrectedTotals:
         valid = valid_reviews(batch).select(*self._counted.columns)
         best = top_per_group(valid, layout.key, [F.desc(name) for name in layout.precedence])
         with cached(best):
-            if self.table.revisions.latest().get("batch_id") != batch_id:
+            if self.table.last_note().get("batch_id") != batch_id:
                 differences = self._change(_signed_changes(best, self._counted))
                 sums = _added_to(self.table, differences)
                 self.table.upsert(sums, keys_repeat=False, batch_id=batch_id)
