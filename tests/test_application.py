@@ -68,6 +68,19 @@ def test_from_dump_to_predictions(spark, home, command, capsys):
     streamed = command(f"stream --stream score --inbox ~/texts {table} --model-store ~/model")
     for predictions in (command(infer), streamed, spark.read.parquet(str(home / "fresh"))):
         assert rows_of(predictions, "text_id", "prediction") == [(1, 1), (2, 0)]
+    spoken = command("infer --model-store ~/model --sentences passable lovely")
+    assert rows_of(spoken, "body", "prediction") == [("lovely", 1), ("passable", 2)]
+
+
+def test_deliveries_are_loaded_once_with_counts_and_exported(spark, frame, home, command):
+    deliveries = [("r", None, "shop", 5, "lovely", "2024-01-01 00:00:00", load) for load in (1, 2)]
+    frame(schema.DELIVERED_REVIEW, deliveries).write.parquet(str(home / "deliveries"))
+    table = "--warehouse ~/tables --table delivered"
+    for _ in range(2):
+        ledger = command(f"load {table} --deliveries ~/deliveries --lexicon ~/words.tsv")
+        assert rows_of(ledger, "load_id", "inserted", "replaced") == [(1, 1, 0), (2, 0, 1)]
+    folders = dict(rows_of(command(f"export {table} --export-to ~/by_class")))
+    assert rows_of(spark.read.parquet(folders["positive"]), "positive_word_counts") == [(1,)]
 
 
 def test_a_ready_made_job_by_name(command, tiny_data):

@@ -9,7 +9,7 @@ from tonemill.plans import ingestion, ingestion_sql
 from tonemill.plans.registry import JOBS
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", pytest.param("odd", marks=pytest.mark.exhaustive)])
 def data_dir(request, data_root):
     folder = f"{data_root}/{request.param}"
     if not os.path.isdir(folder):

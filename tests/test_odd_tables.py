@@ -2,13 +2,14 @@
 
 import itertools
 import json
+import math
 import random
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, day, run_sql, statement_of
+from tests.support import assert_same_rows, day, rows_of, run_sql, statement_of
 from tonemill.plans.registry import JOBS
 from tonemill.plans.tables import TABLE_SCHEMAS
 
@@ -103,17 +104,22 @@ def odd_tables() -> dict[str, list]:
     }
 
 
-@pytest.fixture(scope="module", params=[odd_tables, dict], ids=["odd", "empty"])
+@pytest.fixture(scope="module", params=["odd", pytest.param("empty", marks=pytest.mark.exhaustive)])
 def data_dir(request, frame, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
-    tables = fixed_tables() | request.param()
+    tables = fixed_tables() | (odd_tables() if request.param == "odd" else {})
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(frame(schema, tables.get(name, [])).toArrow(), folder / f"{name}.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_and_matches_its_statement_if_it_has_one(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir).toArrow()
-    if statement_of(name):
-        assert_same_rows(result, run_sql(data_dir, statement_of(name)))
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_statement(spark, data_dir, name):
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, statement_of(name)))
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
+def test_job_without_a_statement_gives_finite_numbers(spark, data_dir, name):
+    for row in rows_of(JOBS[name](spark, data_dir)):
+        assert all(math.isfinite(value) for value in row if isinstance(value, float))

@@ -1,6 +1,6 @@
 """The application: one entry point whose modes share only the warehouse and the model store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,12 +14,19 @@ from tonemill.models import training, tuning
 from tonemill.models.model import SentimentModel
 from tonemill.models.store import ModelStore, load_weights_table
 from tonemill.operators.lexicon import Lexicon, classify_entries
-from tonemill.operators.loading import COUNTED_REVIEW_TABLE, ingest_dump, recount_words
+from tonemill.operators.loading import (
+    COUNTED_REVIEW_TABLE,
+    PendingLoads,
+    ingest_dump,
+    load_ledger,
+    recount_words,
+)
 from tonemill.operators.reviews import cap_reviews, label_texts
 from tonemill.operators.sampling import class_distribution
 from tonemill.operators.sizing import checkpoint, literal_table, spread
 from tonemill.operators.vocabulary import VOCABULARY_SIZE, analyzer_for
-from tonemill.sources.keyed_table import Warehouse, buckets_for
+from tonemill.sources.exports import ClassExport
+from tonemill.sources.keyed_table import KeyedTable, Warehouse, buckets_for
 from tonemill.sources.review_dump import read_dump
 from tonemill.sources.word_list import read_word_list
 from tonemill.streaming import reviews as review_streams
@@ -57,10 +64,13 @@ class Settings:
     buckets: int | None = _setting("buckets of a new table: about one per expected gigabyte")
     model_store: str | None = _setting("folder of the live model")
     dump: str | None = _setting("JSON-lines file of reviews, or a folder of them")
+    deliveries: str | None = _setting("Parquet table of delivered reviews with their load_id")
+    export_to: str | None = _setting("folder of the data sets per class")
     lexicon: str | None = _setting("tab-separated word list, or a .parquet table of its entries")
     stop_words: str | None = _setting("Parquet table of stop words; default: Spark's English list")
     weights: str | None = _setting("Parquet weights table of a linear model")
     texts: str | None = _setting("Parquet table with body; if it has label_str, only labelled rows")
+    sentences: Sequence[str] = _setting("texts given directly, in place of a table", (), nargs="+")
     text_predictions: str | None = _setting("new folder for the new model's verdicts on the texts")
     classifier: str = _setting("what to train", "logistic_regression", choices=training.LEARNERS)
     save_model: bool = _setting("publish the model if its accuracy is above 0.9", True)
@@ -83,12 +93,24 @@ class Application:
 
     def sync(self) -> DataFrame:
         """Upsert a JSON-lines dump into the review table."""
-        name, dump = self.settings.table, read_dump(self.spark, self._required("dump"))
-        buckets = self.settings.buckets or buckets_for(dump)
-        table = self.warehouse.create_if_absent(name, COUNTED_REVIEW_TABLE, buckets)
-        ingest_dump(dump, self.lexicon, table, self.warehouse.quarantine(name))
+        dump = read_dump(self.spark, self._required("dump"))
+        table = self._table_for(dump)
+        ingest_dump(dump, self.lexicon, table, self.warehouse.quarantine(self.settings.table))
         return table.read()
 
+    def load(self) -> DataFrame:
+        """Apply the deliveries that the table has not taken yet, and list all its loads."""
+        deliveries = self.spark.read.parquet(self._required("deliveries"))
+        table = self._table_for(deliveries)
+        PendingLoads(self.lexicon.with_word_counts(deliveries, "text"), table).apply()
+        return load_ledger(table).orderBy("load_id")
+
+    def export(self) -> DataFrame:
+        """Write the table as one data set per class, replacing the previous export."""
+        export = ClassExport(self.spark, self._required("export_to"))
+        export.write(self.reviews)
+        return literal_table(self.spark, export.folders().items(), "class string, folder string")
+
     def recount(self) -> DataFrame:
         """Update the table's word counts for a new edition of the lexicon."""
         return recount_words(self.warehouse.open(self.settings.table), self.lexicon)
@@ -183,6 +205,10 @@ class Application:
             raise SettingsError(f"mode {self.settings.mode} needs the setting {name}")
         return value
 
+    def _table_for(self, source: DataFrame) -> KeyedTable:
+        buckets = self.settings.buckets or buckets_for(source)
+        return self.warehouse.create_if_absent(self.settings.table, COUNTED_REVIEW_TABLE, buckets)
+
     def _recipe(self) -> training.FeatureRecipe:
         return training.FeatureRecipe(self.analyzer, self.lexicon, self.settings.vocabulary_size)
 
@@ -190,6 +216,9 @@ class Application:
         return self.store if self.settings.save_model else None
 
     def _classify(self, model: SentimentModel) -> DataFrame:
+        if self.settings.sentences:
+            rows = [[sentence] for sentence in self.settings.sentences]
+            return model.score(literal_table(self.spark, rows, "body string"))
         texts = spread(self.spark.read.parquet(self._required("texts")))
         return model.score(label_texts(texts) if "label_str" in texts.columns else texts)
 
@@ -222,6 +251,8 @@ _RUN = ("max_rows", "seed", "model_store", "save_model", "texts", "text_predicti
 
 MODES = {
     "sync": Mode(Application.sync, ("warehouse", "dump", "lexicon"), (*_TABLE, "buckets")),
+    "load": Mode(Application.load, ("warehouse", "deliveries", "lexicon"), (*_TABLE, "buckets")),
+    "export": Mode(Application.export, ("warehouse", "export_to"), _TABLE),
     "recount": Mode(Application.recount, ("warehouse", "lexicon"), _TABLE),
     "compact": Mode(Application.compact, ("warehouse",), _TABLE),
     "statistics": Mode(Application.statistics, ("warehouse",), (*_TABLE, "max_rows")),
@@ -232,7 +263,7 @@ MODES = {
         Application.tune, ("warehouse", "lexicon"), (*_TABLE, *_FEATURES, *_RUN, "split_first")
     ),
     "import-model": Mode(Application.import_model, ("model_store", "weights", "lexicon")),
-    "infer": Mode(Application.infer, ("model_store", "texts")),
+    "infer": Mode(Application.infer, ("model_store",), ("texts", "sentences")),
     "stream": Mode(
         Application.stream,
         ("stream", "inbox", "warehouse"),

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -147,7 +147,7 @@ class Examples:
         rows = checkpoint(vectors)
         return cls(rows, features, class_sizes(rows))
 
-    def in_few_tasks(self) -> DataFrame:
-        """The rows with small partitions merged; those of a large input are left as they are."""
-        tasks = math.ceil(sum(self.class_sizes.values()) / MIN_EXAMPLES_PER_TASK)
-        return self.rows.coalesce(max(tasks, 2))
+    def in_few_tasks(self, per_task: int = MIN_EXAMPLES_PER_TASK) -> "Examples":
+        """The examples with small partitions merged; those of a large input stay as they are."""
+        tasks = math.ceil(sum(self.class_sizes.values()) / per_task)
+        return replace(self, rows=self.rows.coalesce(max(tasks, 2)))

@@ -93,7 +93,7 @@ class LogisticLearner:
             regParam=self.reg_param,
             elasticNetParam=self.elastic_net,
             maxIter=self.max_iter,
-        ).fit(with_consecutive_labels(examples.in_few_tasks(), labels))
+        ).fit(with_consecutive_labels(examples.in_few_tasks().rows, labels))
         return LinearClassifier.for_labels(
             labels,
             model.coefficientMatrix.toArray(),

@@ -39,6 +39,10 @@ logger = logging.getLogger(__name__)
 LOGISTIC_GRID = tuple(
     LogisticLearner(*setting) for setting in product((0.01, 0.1, 1.0), (0.0, 0.5, 1.0), (100, 200))
 )
+
+# A search gets its parallelism from running fits side by side, so each can use larger tasks.
+EXAMPLES_PER_TASK = 100_000
+TASKS_PER_CORE = 3
 MAX_FITS_AT_ONCE = 12
 
 
@@ -103,8 +107,8 @@ class _Fold:
     """The training and scored examples of one fold."""
 
     def __init__(self, training: Examples, scored: Examples):
-        self.training = training
-        self._scored = scored
+        self.training = training.in_few_tasks(EXAMPLES_PER_TASK)
+        self._scored = scored.in_few_tasks(EXAMPLES_PER_TASK)
         self._converged: dict[LogisticLearner, tuple[int, float]] = {}
 
     def f1(self, learner: Learner) -> float:
@@ -121,15 +125,15 @@ class _Fold:
         return f1
 
     def _score(self, classifier: Classifier) -> float:
-        predictions = classifier.predict(self._scored.in_few_tasks())
+        predictions = classifier.predict(self._scored.rows)
         return Scores.of(predictions, F.col("weight").cast("bigint")).weighted_f1
 
 
 def _fits_at_once(examples: Examples) -> int:
     """Enough fits to keep the cores busy. Each caches its own copy, so large ones run alone."""
-    rows = examples.in_few_tasks()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(3 * cores // max(rows.rdd.getNumPartitions(), 1), MAX_FITS_AT_ONCE), 1)
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_fit = max(examples.rows.rdd.getNumPartitions(), 1)
+    return min(math.ceil(TASKS_PER_CORE * cores / tasks_per_fit), MAX_FITS_AT_ONCE)
 
 
 @dataclass(frozen=True)
