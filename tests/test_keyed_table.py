@@ -56,9 +56,11 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, frame, notes):
 def test_tables_are_found_again_from_the_folder_alone(spark, frame, warehouse, notes):
     notes.upsert(frame(NOTES.schema, [(1, 1, "old"), (2, 1, "kept")]))
     notes.upsert(frame(NOTES.schema, [(1, 1, "new")]))
-    Warehouse(spark, warehouse.location, f"{warehouse.namespace}_again").open("notes")
+    reader = Warehouse(spark, warehouse.location, f"{warehouse.namespace}_again").open("notes")
     found = spark.sql(f"SELECT note FROM {warehouse.namespace}_again.notes")
     assert rows_of(found) == [("kept",), ("new",)]
+    notes.upsert(frame(NOTES.schema, [(3, 1, "later")]))
+    assert rows_of(reader.read()) == rows_of(notes.read())
 
 
 def test_compaction_bounds_the_revisions_and_changes_no_row(frame, notes, monkeypatch):

@@ -59,6 +59,7 @@ def test_no_slice_holds_much_of_the_dominant_group(skewed):
     groups = OrderedGroups(skewed, ["group"], list(map(F.col, ORDER)), rows_per_slice=40)
     largest = groups._sliced.groupBy("_group", "_slice").count().agg(F.max("count")).first()[0]
     assert largest < 400
+    assert "from_json" not in physical_plan(groups._sliced)
 
 
 @pytest.mark.parametrize("count", [1, 70, 500, 5_999, 10_000])

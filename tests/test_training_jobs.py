@@ -1,4 +1,4 @@
-"""The training jobs at their full settings, judged by held-out accuracy."""
+"""The training jobs at their full settings, measured by held-out accuracy."""
 
 import math
 

@@ -29,6 +29,7 @@ from tonemill.schema import CLASSES
 MAX_NODES = 5_000_000
 MAX_FEATURES_TIMES_TREES = 100_000_000
 MIN_GAIN = 1e-9
+TASKS_PER_CORE = 4
 
 _WEIGHTS = list(CLASSES)
 _WEIGHTS_SCHEMA = ", ".join(f"{name} double" for name in _WEIGHTS)
@@ -97,9 +98,12 @@ class ForestLearner:
             raise ValueError("this many trees need a smaller vocabulary")
         random = np.random.default_rng(self.seed)
         seeds = random.integers(2**64, size=self.trees, dtype=np.uint64) if self.bootstrap else None
-        rows = examples.rows.withColumn("features", F.unwrap_udt("features"))
+        context = examples.rows.sparkSession.sparkContext
+        # Every task emits a whole histogram, so a few long tasks shuffle far less than many short.
+        rows = examples.rows.coalesce(TASKS_PER_CORE * context.defaultParallelism)
+        rows = rows.withColumn("features", F.unwrap_udt("features"))
         circles, arc = self._feature_circles(examples.features.size, random)
-        shared_circles = rows.sparkSession.sparkContext.broadcast(circles)
+        shared_circles = context.broadcast(circles)
         roots = _leaves(0, np.arange(self.trees), 0, _root_weights(rows, self.trees, seeds))
         forest = Forest(roots, examples.features.units)
         for depth in range(self.max_depth):

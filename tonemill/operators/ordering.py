@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tonemill.functions.draws import uniform
+from tonemill.operators.sizing import merge_group
 
 ROWS_PER_SLICE = 10_000
 MAX_CUTS = 50_000
 CUT_OFF_PROBES = 100
 
+_POSITION = ("_group", "_point")
+
 
 def top_per_group(
     rows: DataFrame,
@@ -36,7 +40,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFram
     """
     point = _point(order)
     sampled = rows.where(uniform(order, "cut-off") * 2 * count < CUT_OFF_PROBES)
-    probes = sampled.select(point.alias("point")).orderBy("point").take(CUT_OFF_PROBES)
+    grouped = sampled.select(point.alias("point"), merge_group())
+    lowest = top_per_group(grouped, ["merge_group"], ["point"], CUT_OFF_PROBES)
+    probes = lowest.orderBy("point").take(CUT_OFF_PROBES)
     if len(probes) == CUT_OFF_PROBES:
         shortlist = rows.where(point <= _point([F.lit(value) for value in probes[-1].point]))
         if shortlist.count() >= count:
@@ -67,9 +73,9 @@ class OrderedGroups:
         self._order = order
         placed = {"_group": _point([F.lit(0), *map(F.col, group)]), "_point": _point(order)}
         population = rows if sample_from is None else sample_from
-        cuts = _sample_cuts(population.withColumns(placed), rows_per_slice).toArrow()
-        self._cuts = rows.sparkSession.createDataFrame(cuts) if cuts.num_rows else None
-        self._sliced = _with_slice(rows.withColumns(placed), self._cuts, cuts.num_rows)
+        cuts, cut_count = _sample_cuts(population.withColumns(placed), rows_per_slice)
+        self._is_cut = cut_count > 0
+        self._sliced = _with_slice(rows.withColumns(placed), cuts, cut_count)
 
     def with_sums(self, **values: Column) -> DataFrame:
         """Add each value's sum over the group's earlier rows and over the whole group.
@@ -78,7 +84,7 @@ class OrderedGroups:
         """
         within = _sums(values, Window.partitionBy("_group", "_slice").orderBy(*self._order))
         rows = self._sliced.withColumns(within)
-        if self._cuts is not None:
+        if self._is_cut:
             slices = self._summary(*(F.sum(value).alias(name) for name, value in values.items()))
             across = _sums({name: F.col(name) for name in values}, _slices_in_order())
             carried = F.struct(*(value.alias(name) for name, value in across.items()))
@@ -98,7 +104,7 @@ class OrderedGroups:
         values = F.struct(*columns)
         in_slice = Window.partitionBy("_group", "_slice").orderBy(*self._order)
         rows = self._sliced.withColumn("previous", F.lag(values).over(in_slice))
-        if self._cuts is not None:
+        if self._is_cut:
             slices = self._summary(F.max_by(values, "_point").alias("_last"))
             rows = self._carry(rows, slices, F.lag("_last").over(_slices_in_order()))
             rows = rows.withColumn("previous", F.coalesce("previous", "_carried"))
@@ -106,7 +112,7 @@ class OrderedGroups:
 
     def _summary(self, *aggregates: Column) -> DataFrame:
         """One row per slice of the groups that were cut: at most twice ``MAX_CUTS`` rows."""
-        of_cut_groups = self._sliced.join(F.broadcast(self._cuts), "_group", "left_semi")
+        of_cut_groups = self._sliced.where(F.col("_first_cut").isNotNull())
         return of_cut_groups.groupBy("_group", "_slice").agg(*aggregates)
 
     @staticmethod
@@ -133,28 +139,39 @@ def _sums(values: dict[str, Column], window) -> dict[str, Column]:
     return sums
 
 
-def _sample_cuts(placed: DataFrame, rows_per_slice: int) -> DataFrame:
-    """Sampled positions in the groups that the sample hits more than once.
+def _sample_cuts(placed: DataFrame, rows_per_slice: int) -> tuple[Column, int]:
+    """A sorted array of sampled positions in the groups that are hit twice, and its length.
 
     Any set of cuts gives the same results; their number only decides how even the tasks are.
+    The array is a constant of the plan: as a joined column it would be copied into every row.
     """
     rate = min(1 / rows_per_slice, 0.9 * MAX_CUTS / max(placed.count(), 1))
-    positions = placed.select("_group", "_point")
-    sample = positions.where(uniform(positions.columns, "cuts") < rate).distinct().limit(MAX_CUTS)
+    positions = placed.select(*_POSITION)
+    sample = positions.where(uniform(_POSITION, "cuts") < rate).distinct().limit(MAX_CUTS)
     hits = F.count("*").over(Window.partitionBy("_group"))
-    return sample.withColumn("hits", hits).where(F.col("hits") > 1).drop("hits")
+    cuts = sample.withColumn("hits", hits).where(F.col("hits") > 1)
+    ordered = F.sort_array(F.collect_list(F.struct(*_POSITION)))
+    text, count = cuts.agg(F.to_json(ordered), F.count("*")).first()
+    return F.from_json(F.lit(text), ArrayType(positions.schema)), count
 
 
-def _with_slice(placed: DataFrame, cuts: DataFrame | None, cut_count: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to the row's position, by binary search."""
-    if cuts is None:
+def _with_slice(placed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Add ``_slice``: 0 if the group is not cut, else the row's place among the group's cuts."""
+    if not cut_count:
         return placed.withColumn("_slice", F.lit(0))
-    position = F.struct("_group", "_point")
+    listed = placed.sparkSession.range(1).select(F.posexplode(cuts["_group"]).alias("at", "_group"))
+    spans = listed.groupBy("_group").agg(
+        F.min("at").alias("_first_cut"), F.max("at").alias("_last_cut")
+    )
 
     def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(F.get("_cuts", further - 1) <= position, further).otherwise(passed)
+        cut = passed + step - 1
+        is_reached = (cut <= F.col("_last_cut")) & (F.get(cuts["_point"], cut) <= F.col("_point"))
+        return F.when(is_reached, cut + 1).otherwise(passed)
 
     steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    rows = placed.withColumn("_cuts", cuts.agg(F.sort_array(F.collect_list(position))).scalar())
-    return rows.withColumn("_slice", F.aggregate(steps, F.lit(0), advance)).drop("_cuts")
+    binary_search = F.aggregate(steps, F.col("_first_cut"), advance)
+    rows = placed.join(F.broadcast(spans), "_group", "left")
+    return rows.withColumn(
+        "_slice", F.when(F.col("_first_cut").isNull(), 0).otherwise(binary_search)
+    )

@@ -14,6 +14,7 @@ from tonemill.sources.folders import shared_folder
 
 # For narrow rows: a key or a word, and a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
+MERGE_GROUPS = 256
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -86,6 +87,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def merge_group() -> Column:
+    """A key that deals the tasks into groups, so that no one task merges the results of all."""
+    return F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("merge_group")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a file scan that would leave most cores idle; a large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

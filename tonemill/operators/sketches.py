@@ -3,23 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import class_name
 from tonemill.functions.text import Analyzer, letter_words
+from tonemill.operators.sizing import merge_group
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-# The sketches of the scan tasks are merged in this many groups first, then across the groups.
-MERGE_GROUPS = 256
 LENGTH_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("merge_group")
-
-
 def class_cardinalities(reviews: DataFrame) -> DataFrame:
     """Exact reviews and estimated distinct users, businesses and words, per class and in all."""
     words = reviews.select("*", F.posexplode_outer(letter_words("body")).alias("at", "word"))
@@ -29,7 +24,7 @@ def class_cardinalities(reviews: DataFrame) -> DataFrame:
         "businesses": F.when(opens_review, F.col("business_id")),
         "words": F.col("word"),
     }
-    sketches = words.groupBy(class_name(F.col("label")).alias("scope"), _merge_group()).agg(
+    sketches = words.groupBy(class_name(F.col("label")).alias("scope"), merge_group()).agg(
         F.count_if(opens_review).alias("reviews"),
         *(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in values.items()),
     )
@@ -52,7 +47,7 @@ def frequent_terms(
     tracked = math.ceil(0.75 * 3.5 / error)
     most_reported = math.ceil(1 / (min_share - error))
     terms = reviews.select(F.explode(analyzer.terms()).alias("term"))
-    sketches = terms.groupBy(_merge_group()).agg(
+    sketches = terms.groupBy(merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
         F.count("*").alias("total_terms"),
     )

@@ -11,50 +11,66 @@ from tonemill.schema import REVIEW_KEY
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored reviews of each class."""
+    """Show the class balance of the review table: one row per label that occurs."""
     return class_distribution(Tables(spark, data_dir).read("stored_reviews"))
 
 
 def review_version_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the stored versions of each review, newest first."""
+    """Tell current rows from superseded ones: ``version_no`` 1 is a review id's newest row."""
     reviews = Tables(spark, data_dir).read("stored_reviews")
     return number_versions(reviews.select(*REVIEW_KEY, "label", "stars"))
 
 
 def review_edit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often a review's class changes from one stored version to the next."""
+    """Show how authors change their minds when they edit a review.
+
+    One row per class before and after, with the mean change in stars and the mean wait in days.
+    """
     return edit_transitions(Tables(spark, data_dir).read("stored_reviews"))
 
 
 def business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each business by the classes, stars and lexicon words of its current reviews."""
+    """Draw up a scorecard per business: class counts, mean stars and sentiment words.
+
+    An edited review counts once, in its newest version.
+    """
     tables = Tables(spark, data_dir)
     return businesses.sentiment_summary(tables.texts("stored_reviews"), tables.lexicon())
 
 
 def business_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each business's monthly share of negative reviews against the three months before."""
+    """Spot businesses that are getting worse.
+
+    Each month's share of negative reviews stands beside that of the three calendar months before
+    it.
+    """
     return businesses.monthly_trend(Tables(spark, data_dir).read("stored_reviews"))
 
 
 def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the five terms that stand out in each business's reviews of each class."""
+    """Say what people praise and complain about: five terms per business and class, by TF-IDF."""
     tables = Tables(spark, data_dir)
     reviews, analyzer = tables.texts("stored_reviews"), tables.analyzer()
     return businesses.keywords(reviews, analyzer, Vocabulary.fit(reviews, analyzer))
 
 
 def approx_class_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users, businesses and words each class and the corpus hold."""
+    """Size up the corpus cheaply: distinct users, businesses and words, per class and in all.
+
+    They are HyperLogLog estimates; only the number of reviews is exact.
+    """
     return sketches.class_cardinalities(Tables(spark, data_dir).texts("stored_reviews"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dominant terms, to spot boilerplate and missing stop words."""
+    """Reveal footers and filler words: the terms that are a thousandth or more of all text."""
     tables = Tables(spark, data_dir)
     return sketches.frequent_terms(tables.texts("stored_reviews"), tables.analyzer())
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of review length per class, since word counts enter models unscaled."""
+    """Show whether one class runs longer than another, which would inflate its word counts.
+
+    One row per label and quantile, with the length in words.
+    """
     return sketches.length_quantiles(Tables(spark, data_dir).texts("stored_reviews"))

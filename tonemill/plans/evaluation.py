@@ -1,4 +1,4 @@
-"""Judging past training runs by their logged hold-out predictions."""
+"""Assessing past training runs by their logged hold-out predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,43 +10,43 @@ _BY_RUN = ("run_id",)
 
 
 def accuracy_and_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's accuracy and support-weighted F1."""
+    """Rank past runs by their two headline numbers: accuracy, and F1 weighted by class size."""
     summary = metrics.evaluate(_log(spark, data_dir), _BY_RUN)
     return summary.select("run_id", "scored", "accuracy", "weighted_f1")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count actual against predicted classes for each run."""
+    """Show which classes each run mixes up: always nine rows per run, zeros included."""
     return metrics.confusion_cells(_log(spark, data_dir), _BY_RUN)
 
 
 def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall and F1 per class, to see how each run treats the small classes."""
+    """Catch a run that looks good only by neglecting a class: precision, recall and F1 of each."""
     return metrics.class_report(_log(spark, data_dir), _BY_RUN)
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each run's stated probabilities match how often it is right."""
+    """Tell whether a run's probabilities can be trusted: accuracy per tenth of confidence."""
     return metrics.calibration(_log(spark, data_dir), _BY_RUN)
 
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each run's probabilities rank one class against the rest."""
+    """Rate each run's probabilities apart from any threshold: the exact AUC of every class."""
     return metrics.roc_auc(_log(spark, data_dir), _BY_RUN)
 
 
 def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which runs may replace the saved model, and which model is live after each."""
+    """Retrace the model history: which runs cleared 0.9 accuracy, and whose model was live when."""
     return runs.publication_history(_log(spark, data_dir))
 
 
 def run_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each two runs on the reviews both scored, before one model replaces another."""
+    """Show what swapping one run's model for another's would fix and break, for every two runs."""
     return runs.disagreement(_log(spark, data_dir))
 
 
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each run's first five predictions in key order, beside the review's text and stars."""
+    """Give each run five sample predictions to read, with text and stars; always the same five."""
     shown = runs.preview(_log(spark, data_dir), _reviews(spark, data_dir))
     return shown.select(
         "run_id", *REVIEW_KEY, "body", "stars", "label", "prediction", "probability"
@@ -54,7 +54,7 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each run's most confident mistakes, to find model faults and misleading stars."""
+    """Pick reviews worth a human look: per run and class, the twenty surest wrong predictions."""
     errors = runs.confident_mistakes(_log(spark, data_dir), _reviews(spark, data_dir))
     return errors.select(
         "run_id", "label", "error_rank", *REVIEW_KEY, "prediction", "confidence", "stars", "body"
@@ -62,7 +62,7 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_stars_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each run fails, by star rating and text length."""
+    """Locate each run's weak spots: its accuracy per rating, for short, medium and long reviews."""
     return runs.accuracy_by_slice(_log(spark, data_dir), _reviews(spark, data_dir))
 
 

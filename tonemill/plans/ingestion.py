@@ -15,36 +15,54 @@ from tonemill.sources.keyed_table import KeyedTable, Warehouse, buckets_for
 
 
 def scan_review_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the dump's JSON-lines files, flagging the lines that do not fit the declared schema."""
+    """Parse the archived dump from files on disk, one row per non-blank line.
+
+    A line that is not exactly one review object keeps its row, with ``malformed`` set and null
+    fields, so that damage can be traced to its file.
+    """
     return review_dump.read_dump(spark, Tables(spark, data_dir).dump_folder()).drop("line")
 
 
 def scan_lexicon_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tab-separated word list into its four fields, numbered in file order."""
+    """Parse the archived word list from a file on disk, without cleaning anything.
+
+    ``entry_no`` records the order of the entries, because the last entry of a word is the one that
+    counts.
+    """
     folder = Tables(spark, data_dir).word_list_folder()
     return word_list.number_entries(word_list.read_word_list(spark, folder))
 
 
 def dump_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dump file's lines by what a load would do with them, before loading anything."""
+    """Dry-run a load: how many lines of each dump file would go in, and why the rest would not."""
     lines = Tables(spark, data_dir).texts("review_lines")
     return loading.dump_outcomes(review_dump.parse_review_lines(lines))
 
 
 def label_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give delivered reviews a class from their stars, a parsed date and whole stars."""
+    """Show the deliveries as training would see them: typed, with a class taken from the stars.
+
+    Ratings between the classes are left out. Keys are not checked, and repeats stay.
+    """
     return label_reviews(Tables(spark, data_dir).read("raw_reviews")).select(*REVIEW_COLUMNS)
 
 
 def quarantine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the delivered reviews that the keyed table cannot take, each with its reason."""
+    """Write the unusable deliveries to a quarantine folder, so that their sender can fix them.
+
+    Rows are kept as delivered, plus the first check that they fail as ``reason``.
+    """
     quarantine = Quarantine(spark, new_work_folder(spark, "quarantine"))
     quarantine.add(rejected_reviews(Tables(spark, data_dir).read("raw_reviews")))
     return quarantine.read()
 
 
 def prepare_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give hand-labelled texts a class code, lexicon word counts and a unique row id."""
+    """Make the texts that carry a usable verdict ready for a model.
+
+    Each gets its class code, its three word counts and a ``row_id`` that tells even identical rows
+    apart.
+    """
     tables = Tables(spark, data_dir)
     counted = tables.lexicon().with_word_counts(label_texts(tables.texts("new_texts")))
     columns = ["text_id", "body", "label", *WORD_COUNTS]
@@ -52,7 +70,11 @@ def prepare_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the JSON dump into a keyed table, labelled and with word counts, and read it back."""
+    """Build the review table from the dump files and the newest word list.
+
+    Every key ends up once, with a label and word counts; unusable lines go to the table's
+    quarantine. Returns what the table then holds.
+    """
     tables = Tables(spark, data_dir)
     lexicon = Lexicon(classify_entries(word_list.read_word_list(spark, tables.word_list_folder())))
     warehouse = _warehouse_for(tables, "review_lines")
@@ -63,7 +85,11 @@ def ingest_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_review_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all delivered reviews and corrections into the keyed table, and read it back."""
+    """Bring the stored reviews up to date with all deliveries in one atomic step.
+
+    A delivered row replaces the stored row of its key, and a later load beats an earlier one.
+    Returns what the table then holds.
+    """
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_for(tables, "stored_reviews")
     table = _table_of_stored_reviews(tables, warehouse)
@@ -72,7 +98,11 @@ def upsert_review_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_review_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the deliveries in order, with a restart before the last, and return the load ledger."""
+    """Take in the deliveries load by load, with a ledger from which a stopped job carries on.
+
+    The job does stop before the last load and reopens the table. The ledger tells what each load
+    read, rejected, inserted and replaced.
+    """
     tables = Tables(spark, data_dir)
     deliveries = tables.read("raw_reviews")
     warehouse = _warehouse_for(tables, "stored_reviews")
@@ -84,7 +114,10 @@ def resume_review_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recount_with_new_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a table's word counts to the lexicon's new edition, and report the rows that change."""
+    """Switch a table from the old word list to the new one without rewriting all of it.
+
+    Returns the old and new counts of just those reviews that had to be written again.
+    """
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_for(tables, "stored_reviews")
     table = warehouse.create_if_absent("reviews", loading.COUNTED_REVIEW_TABLE)
@@ -95,7 +128,10 @@ def recount_with_new_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reviews_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored reviews as one data set per class, and combine those again."""
+    """Hand the reviews over as a Parquet folder per class, for users who want only one.
+
+    Returns the folders read back together, which must equal the input.
+    """
     export = ClassExport(spark, new_work_folder(spark, "reviews_by_class"))
     export.write(Tables(spark, data_dir).read("stored_reviews"))
     return export.read()

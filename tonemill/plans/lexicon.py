@@ -1,4 +1,4 @@
-"""Building the lexicon, applying it, and judging how well it fits the reviews."""
+"""Building the lexicon, applying it, and checking how well it fits the reviews."""
 
 import logging
 
@@ -18,7 +18,10 @@ SKIPPED_ENTRIES_SHOWN = 20
 
 
 def build_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the scored word list to one class per word, with a warning about unusable entries."""
+    """Clean the word list into the lexicon that all counting uses: one class per word.
+
+    Entries whose polarity is no number are left out, with a warning in the log.
+    """
     entries = Tables(spark, data_dir).read("lexicon")
     skipped = skipped_entries(entries).select("line_no", "word", "polarity")
     if count := skipped.count():
@@ -30,40 +33,47 @@ def build_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the neutral, positive and negative lexicon words of every stored review."""
+    """Compute the three lexicon features of every stored review; zeros where nothing matches."""
     tables = Tables(spark, data_dir)
     counted = tables.lexicon().with_word_counts(tables.texts("stored_reviews"))
     return counted.select(*REVIEW_KEY, "label", *WORD_COUNTS)
 
 
 def sentiment_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which lexicon words each review holds and how often: the evidence behind its counts."""
+    """Break the word counts down, to check a surprising one: a row per review and listed word."""
     tables = Tables(spark, data_dir)
     return tables.lexicon().hits(tables.texts("stored_reviews"), REVIEW_KEY)
 
 
 def lexicon_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the lexicon words of the raw deliveries per class, to see if words and stars agree."""
+    """Sanity-check deliveries before loading: good ratings should come with good words.
+
+    One row per class, with its reviews and the totals of their three word counts.
+    """
     tables = Tables(spark, data_dir)
     labelled = label_reviews(tables.texts("raw_reviews"))
     return lexicon_audit.star_agreement(labelled, tables.lexicon())
 
 
 def lexicon_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify by word counts alone and compare with the labels: the baseline for any model."""
+    """Show how far counting words gets without any training, as a 3 by 3 confusion table."""
     tables = Tables(spark, data_dir)
     reviews = tables.texts("stored_reviews")
     return confusion_cells(lexicon_audit.predict_from_counts(reviews, tables.lexicon()))
 
 
 def lexicon_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which lexicon words cannot match, which never occur, and where the others appear."""
+    """Find dead weight and wrong classes in the lexicon.
+
+    Every word is listed with whether it can match at all, how often it does, and the reviews of
+    each class that hold it.
+    """
     tables = Tables(spark, data_dir)
     return lexicon_audit.word_usage(tables.texts("stored_reviews"), tables.lexicon())
 
 
 def lexicon_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the words that the new edition changes, with how many stored reviews each touches."""
+    """Preview a change of lexicon: each word that differs, and how many reviews hold it."""
     tables = Tables(spark, data_dir)
     new_edition = Lexicon(classify_entries(parse_word_list(tables.read("lexicon_lines"))))
     reviews = tables.texts("stored_reviews")
@@ -71,14 +81,22 @@ def lexicon_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score unlisted words by how strongly they lean to positive or negative reviews."""
+    """Suggest additions to the lexicon from the labels.
+
+    An unlisted word of five or more reviews gets the ratio of its share of the positive reviews to
+    its share of the negative ones.
+    """
     tables = Tables(spark, data_dir)
     reviews = tables.texts("stored_reviews")
     return lexicon_audit.candidate_words(reviews, tables.lexicon(), tables.analyzer())
 
 
 def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread polarity from listed to unlisted words through the reviews they share."""
+    """Suggest additions to the lexicon from the company that words keep, ignoring the labels.
+
+    An unlisted word of five or more reviews gets a score from 0 (negative) to 1 (positive) after
+    ten passes of label propagation.
+    """
     tables = Tables(spark, data_dir)
     reviews = tables.texts("stored_reviews")
     return lexicon_audit.spread_polarity(reviews, tables.lexicon(), tables.analyzer())

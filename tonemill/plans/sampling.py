@@ -22,27 +22,31 @@ logger = logging.getLogger(__name__)
 
 
 def cap_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a repeatable training set of at most 30,000 reviews: the first in key order."""
+    """Cut the table to its first 30,000 keys, for quick experiments that can be repeated."""
     return cap_reviews(_stored_reviews(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stored reviews at random into 80% training and 20% test rows."""
+    """Mark the fifth of the reviews that the training jobs hold out; it is the same every time."""
     return with_split(_stored_reviews(spark, data_dir).select(*REVIEW_KEY, "label"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every review a training weight inverse to the size of its class."""
+    """Weight the reviews so that each class pulls equally on a model, however small it is."""
     return with_class_weight(_stored_reviews(spark, data_dir).select(*REVIEW_KEY, "label"))
 
 
 def balance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out how far each class must be oversampled to reach 80% of the largest."""
+    """Plan the oversampling: each class's size, the common target and the copies needed per row."""
     return Balancer(_stored_reviews(spark, data_dir)).targets()
 
 
 def oversample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the balanced corpus, and return how often each review occurs in it."""
+    """Write a corpus in which no class falls far below 80% of the largest.
+
+    Returns every stored review with the number of times that it was drawn, and logs the class sizes
+    before and after.
+    """
     reviews = _stored_reviews(spark, data_dir)
     balancer = Balancer(reviews)
     drawn = reviews.withColumn("copies", balancer.copies())
@@ -53,7 +57,10 @@ def oversample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write leak-free training and test sets, and return the part that each review plays."""
+    """Write a balanced, weighted training set and a test set that shares no review with it.
+
+    Returns every stored review with its side, and on the training side its fold, copies and weight.
+    """
     dataset = TrainingSet(_stored_reviews(spark, data_dir))
     deliver(dataset.training_copies(), "training_copies")
     deliver(dataset.test_rows(), "test_rows")
@@ -61,7 +68,7 @@ def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversampling_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many test copies a model has already seen if balancing precedes the split."""
+    """Show what balancing before splitting does to a test: per class, the copies already seen."""
     reviews = _stored_reviews(spark, data_dir)
     return split_leakage(reviews.withColumns(Balancer(reviews).split_copies()))
 

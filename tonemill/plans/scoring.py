@@ -14,27 +14,27 @@ from tonemill.sources.keyed_table import Warehouse
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the labelled new texts with the saved model."""
+    """Spot-check the published model: its verdict on each new text beside the sender's own."""
     tables = Tables(spark, data_dir)
     scored = tables.saved_model().score(label_texts(tables.texts("new_texts")))
     return scored.select("text_id", "label", *WORD_COUNTS, "prediction", *PROBABILITIES)
 
 
 def score_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the whole review table with the saved model."""
+    """Backfill the published model's verdict and class probabilities for every stored review."""
     tables = Tables(spark, data_dir)
     scored = tables.saved_model().score(tables.texts("stored_reviews"))
     return scored.select(*REVIEW_KEY, "label", "prediction", *PROBABILITIES)
 
 
 def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three terms that sway the saved model most on each new text."""
+    """Answer why a message got its verdict: the three terms with the strongest pull either way."""
     tables = Tables(spark, data_dir)
     return inspection.explain_texts(tables.read("new_texts"), tables.read("saved_model"))
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by week how much incoming text the saved model does not know."""
+    """Warn that retraining is due: the weekly share of incoming terms that the model lacks."""
     tables = Tables(spark, data_dir)
     return inspection.weekly_drift(
         tables.read("new_texts"), tables.read("saved_model"), tables.analyzer()
@@ -42,7 +42,11 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_train_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application's sync, train and infer modes in turn, starting from the saved model."""
+    """Go from the dump to predictions through the application, one mode after another.
+
+    The store starts with the published model, which stays live unless training beats 0.9 accuracy.
+    Every row also tells how that went.
+    """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse.in_work_folder(spark, "application")
     settings = app.Settings(

@@ -10,45 +10,48 @@ from tonemill.streaming.replay import replay
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate, label, count and upsert review deliveries as they arrive."""
+    """Keep a review table with word counts up to date from arriving deliveries.
+
+    Unusable rows go to quarantine. The table ends the same in whatever order loads arrive.
+    """
     tables = Tables(spark, data_dir)
     job = partial(reviews.ingest_reviews, lexicon=tables.lexicon())
     return replay(tables.texts("raw_reviews"), job)
 
 
 def stream_daily_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily counts of delivered reviews per class, and of those without a label."""
+    """Watch the mix of arriving reviews: a row per review day, with classes and unlabelled rows."""
     return replay(Tables(spark, data_dir).read("raw_reviews"), reviews.daily_classes)
 
 
 def stream_business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each business's class counts and mean rating current through corrections."""
+    """Keep a live scorecard per business, in which a correction undoes the review it replaces."""
     return replay(Tables(spark, data_dir).read("raw_reviews"), reviews.business_totals)
 
 
 def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep term statistics current through corrections, so a vocabulary refit needs no rescan."""
+    """Keep the counts that a vocabulary is chosen from, so that choosing one reads no text."""
     tables = Tables(spark, data_dir)
     job = partial(reviews.term_totals, analyzer=tables.analyzer())
     return replay(tables.texts("raw_reviews"), job)
 
 
 def stream_score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify incoming texts with the saved model, once per message."""
+    """Serve the published model on arriving texts: one prediction per message, despite repeats."""
     tables = Tables(spark, data_dir)
     job = partial(texts.score_texts, model=tables.saved_model())
     return replay(tables.texts("new_texts"), job)
 
 
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the saved model's daily accuracy on the incoming texts that carry a label."""
+    """Watch the published model in service: per day, how often it agrees with the senders."""
     tables = Tables(spark, data_dir)
     job = partial(texts.daily_accuracy, model=tables.saved_model())
     return replay(tables.texts("new_texts"), job)
 
 
 def stream_word_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the mood of incoming texts as lexicon word totals over sliding 24-hour windows."""
+    """Track the mood of arriving texts: sentiment words per 24 hours, advancing every six."""
     tables = Tables(spark, data_dir)
     job = partial(texts.word_count_windows, lexicon=tables.lexicon())
     return replay(tables.texts("new_texts"), job)

@@ -1,4 +1,9 @@
-"""Training, tuning and comparing sentiment classifiers on the stored reviews."""
+"""Training, tuning and comparing sentiment classifiers on the stored reviews.
+
+A *full training run* fits on four fifths of the reviews, logs its scores and five predictions on
+the rest, publishes the model if its accuracy is above 0.9, and writes its verdicts on the labelled
+new texts. It returns every review with its side of the split and the model's verdict.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,22 +38,26 @@ _VERDICT = ("prediction", *PROBABILITIES)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, test and, if accurate enough, publish logistic regression; score every review."""
+    """Do a full training run with logistic regression."""
     return _train_and_score(Tables(spark, data_dir), "logistic_regression")
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, test and, if accurate enough, publish naive Bayes; score every review."""
+    """Do a full training run with naive Bayes, the cheapest classifier to fit."""
     return _train_and_score(Tables(spark, data_dir), "naive_bayes")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, test and, if accurate enough, publish a random forest; score every review."""
+    """Do a full training run with a forest of 300 trees of depth 10."""
     return _train_and_score(Tables(spark, data_dir), "random_forest")
 
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the classes, tune logistic regression, test the best model and score every review."""
+    """Search 18 logistic regression settings on balanced data, then test the winner.
+
+    Returns every stored review with its training and test copies, the winner's verdict and its
+    setting. The report goes to the log.
+    """
     tables = Tables(spark, data_dir)
     tuned = tune(tables.texts("stored_reviews"), _recipe(tables))
     _score_new_texts(tables, tuned.run.model)
@@ -58,7 +67,10 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the 18 logistic regression settings on three folds and mark the best."""
+    """Show how much the penalty matters: the F1 of each of 18 settings on each of three folds.
+
+    The best setting is marked, fitted again on all reviews and saved.
+    """
     tables = Tables(spark, data_dir)
     reviews = tables.texts("stored_reviews")
     search = cross_validate(reviews, _recipe(tables), weight=class_weight(class_sizes(reviews)))
@@ -75,7 +87,10 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train logistic regression in which rare classes count as much as common ones."""
+    """Counter class imbalance with row weights instead of oversampling.
+
+    Returns every review with the model's verdict and, on the training side, its weight.
+    """
     tables = Tables(spark, data_dir)
     split = _split(tables)
     weight = class_weight(class_sizes(split.training))
@@ -86,7 +101,10 @@ def weighted_logistic_regression(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def word2vec_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train logistic regression on mean word vectors and word counts instead of TF-IDF."""
+    """Try dense features: logistic regression on review embeddings and the word counts.
+
+    The word vectors are learned from the training side only.
+    """
     tables = Tables(spark, data_dir)
     split = _split(tables)
     vectors = WordVectors.fit(split.training, tables.analyzer())
@@ -96,7 +114,7 @@ def word2vec_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit naive Bayes on the whole corpus and list its priors and feature likelihoods."""
+    """Open up a naive Bayes model of all reviews: a log likelihood per class and feature."""
     model = _fit_on_all(Tables(spark, data_dir), NaiveBayesLearner())
     return spark.createDataFrame(model.class_weights()).select(
         "label",
@@ -108,14 +126,17 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit naive Bayes on the whole corpus and give each new text its best class and log score."""
+    """Classify each incoming message by a naive Bayes model of all reviews, with its log score."""
     tables = Tables(spark, data_dir)
     scored = _fit_on_all(tables, NaiveBayesLearner()).score(_distinct_new_texts(tables))
     return scored.select("text_id", "prediction", F.array_max("scores").alias("score"))
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model over an earlier one, load it again, and score the new texts with both copies."""
+    """Prove that the model store loses nothing, even when it already holds another model.
+
+    Each message is scored by the fitted model and by its reloaded copy, side by side.
+    """
     tables = Tables(spark, data_dir)
     reviews, store = tables.texts("stored_reviews"), _new_store(spark)
     features = _recipe(tables).fit(reviews)
@@ -131,7 +152,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_past_test_later(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the stored reviews and test on each later delivery, to see if the model holds up."""
+    """See whether a model ages: its test scores per load, on delivered reviews it has not met."""
     tables = Tables(spark, data_dir)
     model = _fit_on_all(tables, LogisticLearner())
     later = label_reviews(tables.texts("raw_reviews"))
@@ -139,26 +160,26 @@ def train_past_test_later(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the three classifiers on the same split and features."""
+    """Help choose a classifier: the test scores of all three under equal conditions."""
     tables = Tables(spark, data_dir)
     learners = {name: learner_by_name(name) for name in LEARNERS}
     return experiments.compare_learners(_split(tables), _recipe(tables), learners)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what the terms and the word counts each contribute."""
+    """See which features earn their cost: test scores with terms, word counts, and both."""
     tables = Tables(spark, data_dir)
     return experiments.compare_feature_sets(_split(tables), _recipe(tables), LogisticLearner())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how accuracy grows with the training data, to judge what a row cap would cost."""
+    """See whether more data helps: test scores from 10, 25, 50 and 100% of the training side."""
     tables = Tables(spark, data_dir)
     return experiments.compare_training_sizes(_split(tables), _recipe(tables), LogisticLearner())
 
 
 def logistic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 25 terms that logistic regression weighs most for each class."""
+    """Read a logistic regression of all reviews: the 25 terms that speak most for each class."""
     tables = Tables(spark, data_dir)
     reviews = tables.texts("stored_reviews")
     features = _recipe(tables).fit(reviews)
@@ -167,13 +188,13 @@ def logistic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all terms and the three word counts by their importance in the random forest."""
+    """Read a forest of all reviews: every feature, ranked by its share of the Gini gain."""
     model = _fit_on_all(Tables(spark, data_dir), ForestLearner())
     return inspection.feature_importances(spark, model)
 
 
 def word_count_softmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit softmax regression on the three word counts alone, as a small readable baseline."""
+    """Explain sentiment in twelve numbers: how each kind of word multiplies each class's odds."""
     tables = Tables(spark, data_dir)
     return word_count_factors(tables.lexicon().with_word_counts(tables.texts("stored_reviews")))
 

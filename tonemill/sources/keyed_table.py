@@ -64,14 +64,13 @@ class KeyedTable:
             LOCATION {_sql_string(self.revisions.data_folder)}"""
         )
         self.columns = spark.table(self._storage).columns[:-1]
-        live = list(self.live_revisions())
-        if live:
-            spark.catalog.recoverPartitions(self._storage)
-        self._point_view_at(live)
+        self._registered: list[int] | None = None
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts do not change the returned frame."""
-        return self._spark.table(self.name)
+        self._catch_up()
+        return self._spark.sql(self._winners_sql(self._registered))
 
     def upsert(
         self, rows: DataFrame, prefer: Sequence[str] = (), keys_repeat: bool = True, **note: object
@@ -87,7 +86,7 @@ class KeyedTable:
         if keys_repeat:
             deciding = dict.fromkeys([*self.layout.precedence, *prefer, *self.columns])
             rows = top_per_group(rows, self.layout.key, [F.desc(name) for name in deciding])
-        self._add_revision(rows, self.live_revisions(), 1, note)
+        self._add_revision(rows, self._catch_up(), 1, note)
 
     def last_note(self) -> dict:
         """The commit record of the latest upsert, with its ``note``."""
@@ -100,7 +99,7 @@ class KeyedTable:
 
     def compact(self, newest: int | None = None) -> None:
         """Fold all revisions, or the newest few, into one, so that reads have less to merge."""
-        live = self.live_revisions()
+        live = self._catch_up()
         folded = list(live)[-(newest or len(live)) :]
         if len(folded) > 1:
             upserts = sum(live.pop(revision) for revision in folded)
@@ -128,7 +127,17 @@ class KeyedTable:
             numbered.write.insertInto(self._storage)
         self._point_view_at(list(live))
 
+    def _catch_up(self) -> dict[int, int]:
+        """The live revisions, after telling the catalog of any that another session committed."""
+        live = self.live_revisions()
+        if list(live) != self._registered:
+            if live:
+                self._spark.catalog.recoverPartitions(self._storage)
+            self._point_view_at(list(live))
+        return live
+
     def _point_view_at(self, revisions: list[int]) -> None:
+        self._registered = revisions
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._winners_sql(revisions)}")
 
     def _winners_sql(self, revisions: list[int]) -> str:
