@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,8 +25,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``rank`` if that is given.
 
-    Spark applies such a limit in every task before the shuffle, so a huge group costs each task
-    no more than ``count`` rows.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a huge group costs
+    each task no more than ``count`` rows.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count).drop("_rank")
@@ -58,7 +58,7 @@ class OrderedGroups:
     carries over what came before. Where no group is large, a plain window is all that runs.
 
     ``order`` ascends, and neither it nor ``group`` may be null. If ``rows`` is an aggregate that
-    is dear to compute, ``sample_from`` names its input, and the cuts are taken from that.
+    is costly to compute, ``sample_from`` names its input, and the cuts are taken from that.
     """
 
     def __init__(
@@ -71,6 +71,7 @@ class OrderedGroups:
     ):
         self._columns = rows.columns
         self._order = order
+        # The constant gives the struct a field even where all rows are one group.
         placed = {"_group": _point([F.lit(0), *map(F.col, group)]), "_point": _point(order)}
         population = rows if sample_from is None else sample_from
         cuts, cut_count = _sample_cuts(population.withColumns(placed), rows_per_slice)
@@ -125,11 +126,11 @@ def _point(values: Sequence[Column]) -> Column:
     return F.struct(*(value.alias(f"part{index}") for index, value in enumerate(values)))
 
 
-def _slices_in_order():
+def _slices_in_order() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_slice")
 
 
-def _sums(values: dict[str, Column], window) -> dict[str, Column]:
+def _sums(values: dict[str, Column], window: WindowSpec) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
@@ -171,7 +172,5 @@ def _with_slice(placed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
 
     steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
     binary_search = F.aggregate(steps, F.col("_first_cut"), advance)
-    rows = placed.join(F.broadcast(spans), "_group", "left")
-    return rows.withColumn(
-        "_slice", F.when(F.col("_first_cut").isNull(), 0).otherwise(binary_search)
-    )
+    place = F.when(F.col("_first_cut").isNull(), 0).otherwise(binary_search)
+    return placed.join(F.broadcast(spans), "_group", "left").withColumn("_slice", place)

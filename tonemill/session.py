@@ -21,7 +21,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. ``settings`` and the cluster's own win over the defaults."""
+    """Get or create a session. ``DEFAULT_SETTINGS`` apply only where nothing else is set."""
     builder = SparkSession.builder.appName("tonemill").config(map=START_UP_SETTINGS)
     spark = builder.config(map=settings or {}).getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
