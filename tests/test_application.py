@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import day, rows_of
 from tonemill import app, cli, schema
+from tonemill.sources.exports import Quarantine
 
 PHRASES = {5: "lovely visit", 1: "dismal visit", 3: "passable visit"}
 
@@ -29,6 +30,11 @@ def home(tmp_path_factory, frame):
     (folder / "new_words.tsv").write_text("lovely\t2\ndismal\t-2\npassable\t0\n")
     texts = [(1, "So lovely", "positive", day(0)), (2, "dismal", "negative", day(0))]
     frame(schema.NEW_TEXT, texts).write.parquet(str(folder / "texts"))
+    deliveries = [
+        ("r", None, "shop", stars, "lovely", "2024-01-01 00:00:00", load)
+        for load, stars in [(1, 5), (2, 5), (2, None)]
+    ]
+    frame(schema.DELIVERED_REVIEW, deliveries).write.parquet(str(folder / "deliveries"))
     return folder
 
 
@@ -72,17 +78,35 @@ def test_from_dump_to_predictions(spark, home, command, capsys):
     assert rows_of(spoken, "body", "prediction") == [("lovely", 1), ("passable", 2)]
 
 
-def test_deliveries_are_loaded_once_with_counts_and_exported(spark, frame, home, command):
-    deliveries = [("r", None, "shop", 5, "lovely", "2024-01-01 00:00:00", load) for load in (1, 2)]
-    frame(schema.DELIVERED_REVIEW, deliveries).write.parquet(str(home / "deliveries"))
+def test_deliveries_are_loaded_once_with_counts_and_exported(spark, home, command):
     table = "--warehouse ~/tables --table delivered"
     for _ in range(2):
         ledger = command(f"load {table} --deliveries ~/deliveries --lexicon ~/words.tsv")
         assert rows_of(ledger, "load_id", "inserted", "replaced") == [(1, 1, 0), (2, 0, 1)]
+    quarantine = Quarantine(spark, str(home / "tables" / "delivered" / "quarantine"))
+    assert rows_of(quarantine.read(), "load_id", "reason") == [(2, "no_stars")]
     folders = dict(rows_of(command(f"export {table} --export-to ~/by_class")))
     assert rows_of(spark.read.parquet(folders["positive"]), "positive_word_counts") == [(1,)]
 
 
+@pytest.mark.exhaustive
+def test_tuning_publishes_the_best_model(command):
+    inputs = "--warehouse ~/tables --table tuned --lexicon ~/new_words.tsv"
+    command(f"sync {inputs} --dump ~/dump.json")
+    summary = command(f"tune {inputs} --model-store ~/tuned_model --split-first")
+    assert rows_of(summary, "test_accuracy", "model_replaced", "reg_param") == [(1, True, 0.01)]
+
+
+@pytest.mark.exhaustive
+def test_every_stream_runs_from_the_command_line(command, tiny_data):
+    resources = "--model-store ~/imported --lexicon ~/words.tsv"
+    command(f"import-model {resources} --weights {tiny_data}/saved_model.parquet")
+    for name, (file_schema, *_) in app.STREAMS.items():
+        inbox = "~/texts" if file_schema == schema.NEW_TEXT else "~/deliveries"
+        places = f"--inbox {inbox} --warehouse ~/streams --namespace streams --buckets 2"
+        assert not command(f"stream --stream {name} {places} {resources}").isEmpty()
+
+
 def test_a_ready_made_job_by_name(command, tiny_data):
     assert command(f"job corpus_statistics --data {tiny_data}").columns == ["label", "reviews"]
 

@@ -8,7 +8,7 @@ from tonemill import schema
 from tonemill.functions.text import Analyzer
 from tonemill.sources.keyed_table import KeyedTable
 from tonemill.streaming import reviews, texts
-from tonemill.streaming.job import arriving_files
+from tonemill.streaming.job import SHUFFLE_PARTITIONS, arriving_files
 
 
 def delivery(review_id, stars, text, load_id):
@@ -70,3 +70,21 @@ def test_late_and_repeated_texts_count_once_in_their_own_windows(feed, lexicon):
     assert [row[2:] for row in first] == [(1, 0, 1, 0)] * 4
     late = [(day(start), day(start + 1), 1, 0, 0, 2) for start in (-0.75, -0.5, -0.25, 0)]
     assert windows(recent, (2, "bad bad", None, day(0)), (3, "bad", None, None)) == late + first
+
+
+def test_a_running_stream_follows_new_files_and_leaves_the_session_alone(spark, frame, warehouse):
+    inbox, partitions = warehouse.folder("inbox"), spark.conf.get(SHUFFLE_PARTITIONS)
+    one_review = frame(schema.DELIVERED_REVIEW, [delivery("a", 5, "", 1)]).write.mode("append")
+    one_review.parquet(inbox)
+    job = reviews.daily_classes(arriving_files(spark, inbox, schema.DELIVERED_REVIEW), warehouse)
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result(), "positive_reviews") == [(1,)]
+        one_review.parquet(inbox)
+        query.processAllAvailable()
+        assert rows_of(job.result(), "positive_reviews") == [(2,)]
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == warehouse.buckets
+    finally:
+        query.stop()
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == partitions

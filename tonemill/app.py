@@ -102,7 +102,8 @@ class Application:
         """Apply the deliveries that the table has not taken yet, and list all its loads."""
         deliveries = self.spark.read.parquet(self._required("deliveries"))
         table = self._table_for(deliveries)
-        PendingLoads(self.lexicon.with_word_counts(deliveries, "text"), table).apply()
+        quarantine = self.warehouse.quarantine(self.settings.table)
+        PendingLoads(deliveries, table, self.lexicon, quarantine).apply()
         return load_ledger(table).orderBy("load_id")
 
     def export(self) -> DataFrame:
@@ -219,7 +220,8 @@ class Application:
         if self.settings.sentences:
             rows = [[sentence] for sentence in self.settings.sentences]
             return model.score(literal_table(self.spark, rows, "body string"))
-        texts = spread(self.spark.read.parquet(self._required("texts")))
+        # Counts that come with the texts may be from another lexicon than the model's.
+        texts = spread(self.spark.read.parquet(self._required("texts")).drop(*schema.WORD_COUNTS))
         return model.score(label_texts(texts) if "label_str" in texts.columns else texts)
 
     def _conclude(self, outcome: training.TrainingRun) -> DataFrame:

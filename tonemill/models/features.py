@@ -132,11 +132,17 @@ class Examples:
     class_sizes: dict[float, int]
 
     @classmethod
-    def of(cls, reviews: DataFrame, features: Features, weight: Column | float = 1.0) -> "Examples":
+    def of(
+        cls,
+        reviews: DataFrame,
+        features: Features,
+        weight: Column | float = 1.0,
+        read_once: bool = False,
+    ) -> "Examples":
         """Featurize labelled reviews once, for any number of fits.
 
-        They are checkpointed, so a lost executor analyses no text again, and the hundreds of
-        jobs of a fit do not each carry the vocabulary in their lineage.
+        Unless they are to be ``read_once`` they are checkpointed, so that a lost executor analyses
+        no text again and the hundreds of jobs of a fit do not each carry the vocabulary along.
         """
         vectors = features.transform(reviews).select(
             "label",
@@ -144,7 +150,7 @@ class Examples:
             "features",
             F.xxhash64(*REVIEW_KEY).alias("key_hash"),
         )
-        rows = checkpoint(vectors)
+        rows = vectors if read_once else checkpoint(vectors)
         return cls(rows, features, class_sizes(rows))
 
     def in_few_tasks(self, per_task: int = MIN_EXAMPLES_PER_TASK) -> "Examples":

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -26,6 +27,9 @@ from tonemill.schema import CLASSES
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 Learner = LogisticLearner | NaiveBayesLearner | ForestLearner
 LEARNERS = {
     "logistic_regression": LogisticLearner,
@@ -41,7 +45,7 @@ def learner_by_name(name: str, **settings: object) -> Learner:
     return LEARNERS[name](**settings)
 
 
-def side_by_side[T, R](
+def side_by_side(
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 4
 ) -> list[R]:
     """Map ``work`` over ``items`` in threads, so that one fit's jobs fill the gaps of another's."""
@@ -71,7 +75,10 @@ def fit_model(
     training: DataFrame, features: Features, learner: Learner, weight: Column | float = 1.0
 ) -> SentimentModel:
     """Fit a classifier of ``label`` on already fitted features."""
-    return SentimentModel(features, learner.fit(Examples.of(training, features, weight)))
+    examples = Examples.of(
+        training, features, weight, read_once=isinstance(learner, NaiveBayesLearner)
+    )
+    return SentimentModel(features, learner.fit(examples))
 
 
 class HoldOut:

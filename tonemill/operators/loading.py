@@ -84,16 +84,25 @@ class PendingLoads:
     """The deliveries that a table has not taken yet, to be applied in load order.
 
     A load's rows and its line in the ledger are one commit, so a job that is stopped anywhere
-    and started again skips no load and records none twice.
+    and started again skips no load and records none twice. A table with word counts needs a
+    ``lexicon``. If there is a ``quarantine``, the invalid rows are set aside there first.
     """
 
-    def __init__(self, deliveries: DataFrame, table: KeyedTable):
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        table: KeyedTable,
+        lexicon: Lexicon | None = None,
+        quarantine: Quarantine | None = None,
+    ):
         spark = deliveries.sparkSession
         last_finished = load_ledger(table).agg(F.max("load_id")).first()[0]
         if last_finished is not None:
             deliveries = deliveries.where(F.col("load_id") > last_finished)
-        # One folder per load, so that applying a load does not scan all the others.
         valid = valid_reviews(deliveries)
+        if lexicon is not None:
+            valid = lexicon.with_word_counts(valid)
+        # One folder per load, so that applying a load does not scan all the others.
         folder = new_work_folder(spark, "pending_loads")
         valid.write.partitionBy("load_id").parquet(folder)
         self._valid = spark.read.schema(valid.schema).parquet(folder)
@@ -101,6 +110,8 @@ class PendingLoads:
         accounts = _account_for_loads(deliveries, self._valid, table.read())
         lines = collect_bounded(accounts, MAX_PENDING_LOADS, "the list of pending loads")
         self._lines = lines.sort_by("load_id").to_pylist()
+        if quarantine is not None and self._lines:
+            quarantine.add(rejected_reviews(deliveries), batch_id=self._lines[-1]["load_id"])
 
     def __len__(self) -> int:
         return len(self._lines)

@@ -66,7 +66,7 @@ class Quarantine:
         self._revisions = Revisions(spark, root)
 
     def add(self, rejected: DataFrame, batch_id: int | None = None) -> None:
-        """Set rows aside. A stream's batch is kept once, even if it is processed again."""
+        """Set rows aside. A batch with an id is kept once, even if it is processed again."""
         if batch_id is not None and self._revisions.latest().get("batch_id") == batch_id:
             return
         with self._revisions.new(batch_id=batch_id) as record:
