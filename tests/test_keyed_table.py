@@ -33,6 +33,15 @@ def test_the_latest_upsert_replaces_a_row_whole(frame, notes):
     assert "Exchange" not in physical_plan(notes.read())
 
 
+def test_a_lookup_sorts_only_the_rows_that_match(frame, notes):
+    notes.upsert(frame(NOTES.schema, [(1, 1, "old"), (2, 1, "other")]))
+    notes.upsert(frame(NOTES.schema, [(1, 1, "new")]))
+    found = notes.look_up(frame("id int", [[1], [1], [9]]))
+    plan = physical_plan(found)
+    assert plan.rindex("Sort") < plan.index("BroadcastHashJoin")
+    assert rows_of(found) == [(1, 1, "new")]
+
+
 def test_precedence_beats_the_order_of_upserts(frame, warehouse):
     table = warehouse.create_if_absent("notes", TableLayout(NOTES.schema, ["id"], ["version"]))
     table.upsert(frame(NOTES.schema, [(1, 5, "newer"), (2, None, "unversioned")]))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators.ordering import top_per_group
+from tonemill.operators.sizing import broadcast_if_small
 from tonemill.sources.exports import Quarantine
 from tonemill.sources.folders import Files, new_work_folder
 from tonemill.sources.revisions import Revisions
@@ -69,8 +70,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts do not change the returned frame."""
-        self._catch_up()
-        return self._spark.sql(self._winners_sql(self._registered))
+        return self._spark.sql(self._winners_sql(list(self._catch_up())))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. The others are dropped before any sorting."""
+        keys = broadcast_if_small(rows.select(*self.layout.key))
+        source = f"{self._storage} LEFT SEMI JOIN {{keys}} USING ({self._key_list})"
+        return rows.sparkSession.sql(self._winners_sql(list(self._catch_up()), source), keys=keys)
 
     def upsert(
         self, rows: DataFrame, prefer: Sequence[str] = (), keys_repeat: bool = True, **note: object
@@ -140,15 +146,16 @@ class KeyedTable:
         self._registered = revisions
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._winners_sql(revisions)}")
 
-    def _winners_sql(self, revisions: list[int]) -> str:
+    def _winners_sql(self, revisions: list[int], source: str | None = None) -> str:
         columns = ", ".join(self.columns)
         chosen = f"revision IN ({', '.join(map(str, revisions))})" if revisions else "false"
+        rows = f"{source or self._storage} WHERE {chosen}"
         if len(revisions) < 2:
-            return f"SELECT {columns} FROM {self._storage} WHERE {chosen}"
+            return f"SELECT {columns} FROM {rows}"
         order = ", ".join(f"{name} DESC" for name in [*self.layout.precedence, "revision"])
         return f"""SELECT {columns} FROM (
             SELECT *, row_number() OVER (PARTITION BY {self._key_list} ORDER BY {order}) AS _rank
-            FROM {self._storage} WHERE {chosen}) WHERE _rank = 1"""
+            FROM {rows}) WHERE _rank = 1"""
 
 
 class Warehouse:

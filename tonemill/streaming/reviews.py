@@ -140,8 +140,9 @@ def _signed_changes(batch: DataFrame, counted: KeyedTable) -> DataFrame:
     key, precedence = list(counted.layout.key), counted.layout.precedence
     others = [name for name in counted.columns if name not in {*key, *precedence}]
     values = F.struct(*precedence, *others)
-    arrived = batch.select(*key, values.alias("new")).hint("shuffle_hash")
-    pairs = arrived.join(counted.read().select(*key, values.alias("old")), key, "left")
+    known = counted.look_up(batch)
+    arrived = batch.select(*key, values.alias("new"))
+    pairs = arrived.join(known.select(*key, values.alias("old")), key, "left")
     new, old = F.col("new"), F.col("old")
     signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
     return pairs.where(old.isNull() | (new > old)).select(*key, F.inline(F.array_compact(signed)))
