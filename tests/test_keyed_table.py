@@ -151,6 +151,14 @@ def test_the_ledger_does_not_depend_on_where_the_job_stopped(frame, warehouse, s
     assert rows_of(table.read(), "body", "label") == [("corrected", 0.0), ("second", 2.0)]
 
 
+def test_a_load_that_comes_too_late_is_not_skipped_in_silence(frame, warehouse):
+    rows = [("r", None, "b", 5, "text", NEW_YEAR, load_id) for load_id in (2, 1)]
+    table = warehouse.create_if_absent("reviews", loading.REVIEW_TABLE)
+    loading.PendingLoads(frame(schema.DELIVERED_REVIEW, rows[:1]), table).apply()
+    with pytest.raises(ValueError, match="load 1 turned up after load 2"):
+        loading.PendingLoads(frame(schema.DELIVERED_REVIEW, rows), table)
+
+
 def test_a_recount_rewrites_only_the_rows_that_change(spark, frame, warehouse, lexicon):
     bodies = {"changes": "good", "cancels": "good bad", "untouched": "okay"}
     reviews = frame(

@@ -71,7 +71,7 @@ def recount_words(table: KeyedTable, lexicon: Lexicon) -> DataFrame:
     counts = F.struct(*(F.col(count).alias(name) for count, name in zip(WORD_COUNTS, new)))
     compared = computed_once(recounted, "new", counts).select(*stored.columns, "new.*")
     changed = checkpoint(compared.where(F.array(*old) != F.array(*new)))
-    table.upsert(changed.withColumnsRenamed(dict(zip(new, WORD_COUNTS))))
+    table.upsert(changed.withColumnsRenamed(dict(zip(new, WORD_COUNTS))), keys_repeat=False)
     return changed.select(*REVIEW_KEY, *old, *new)
 
 
@@ -96,9 +96,7 @@ class PendingLoads:
         quarantine: Quarantine | None = None,
     ):
         spark = deliveries.sparkSession
-        last_finished = load_ledger(table).agg(F.max("load_id")).first()[0]
-        if last_finished is not None:
-            deliveries = deliveries.where(F.col("load_id") > last_finished)
+        deliveries = _not_yet_loaded(deliveries, load_ledger(table))
         valid = valid_reviews(deliveries)
         if lexicon is not None:
             valid = lexicon.with_word_counts(valid)
@@ -125,6 +123,18 @@ class PendingLoads:
             logger.info("applied load %s", line)
 
 
+def _not_yet_loaded(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The loads after the last finished one. An earlier one could undo corrections, so it fails."""
+    last_finished = ledger.agg(F.max("load_id")).first()[0]
+    if last_finished is None:
+        return deliveries
+    is_pending = F.col("load_id") > last_finished
+    earlier = deliveries.where(~is_pending).select("load_id").distinct()
+    if missed := earlier.join(ledger, "load_id", "left_anti").first():
+        raise ValueError(f"load {missed.load_id} turned up after load {last_finished} was applied")
+    return deliveries.where(is_pending)
+
+
 def _account_for_loads(deliveries: DataFrame, valid: DataFrame, stored: DataFrame) -> DataFrame:
     """The ledger lines of all pending loads, from one pass over the table's keys.
 

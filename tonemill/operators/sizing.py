@@ -59,13 +59,14 @@ def join_by_frequency(
 ) -> DataFrame:
     """Inner join on a key as skewed as words are, with a ``lookup`` of any size.
 
-    ``lookup`` has ``lookup_rows`` rows, one per key, and ``frequency`` tells how common each is.
-    The ``max_rows`` commonest keys are joined by broadcast. Only the others are shuffled, and
-    none of those can hold more than one in ``max_rows`` rows.
+    ``lookup`` has ``lookup_rows`` rows, one per key, and ``frequency`` counts each key's rows.
+    If it is too large to broadcast whole, only the keys that hold more than one in ``max_rows``
+    rows are broadcast; there cannot be ``max_rows`` of those. The rest are shuffled.
     """
     if lookup_rows <= max_rows:
         return rows.join(F.broadcast(lookup), key)
-    common = lookup.orderBy(F.desc(frequency), key).limit(max_rows)
+    total = lookup.agg(F.sum(frequency)).first()[0]
+    common = lookup.where(F.col(frequency) > total / max_rows)
     rare_rows = rows.join(F.broadcast(common.select(key)), key, "left_anti")
     return rows.join(F.broadcast(common), key).unionByName(rare_rows.join(lookup, key))
 

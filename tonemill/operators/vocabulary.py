@@ -73,9 +73,12 @@ class Vocabulary:
         """
         documents = texts.agg(F.count("*") if copies is None else F.sum(copies)).scalar()
         commonest = [F.desc("occurrences"), F.asc("term")]
+        # Every task sends its own top terms to the one that merges them, so they are kept few.
+        tasks = texts.sparkSession.sparkContext.defaultParallelism
         chosen = (
             term_statistics(texts, analyzer, copies)
             .where(F.try_divide("doc_freq", documents) <= max_document_share)
+            .coalesce(tasks)
             .orderBy(*commonest)
             .limit(size)
         )

@@ -70,7 +70,9 @@ class Quarantine:
         if batch_id is not None and self._revisions.latest().get("batch_id") == batch_id:
             return
         with self._revisions.new(batch_id=batch_id) as record:
-            rejected.write.mode("append").parquet(self._revisions.folder(record["revision"]))
+            # Rejects are few, and would otherwise leave a tiny file for every task of the scan.
+            compacted = rejected.hint("rebalance")
+            compacted.write.mode("append").parquet(self._revisions.folder(record["revision"]))
 
     def read(self) -> DataFrame:
         """Every row set aside so far."""
