@@ -93,7 +93,7 @@ def test_deliveries_are_loaded_once_with_counts_and_exported(spark, home, comman
 def test_tuning_publishes_the_best_model(command):
     inputs = "--warehouse ~/tables --table tuned --lexicon ~/new_words.tsv"
     command(f"sync {inputs} --dump ~/dump.json")
-    summary = command(f"tune {inputs} --model-store ~/tuned_model --split-first")
+    summary = command(f"tune {inputs} --model-store ~/tuned_model")
     assert rows_of(summary, "test_accuracy", "model_replaced", "reg_param") == [(1, True, 0.01)]
 
 

@@ -74,7 +74,7 @@ class Settings:
     text_predictions: str | None = _setting("new folder for the new model's verdicts on the texts")
     classifier: str = _setting("what to train", "logistic_regression", choices=training.LEARNERS)
     save_model: bool = _setting("publish the model if its accuracy is above 0.9", True)
-    split_first: bool = _setting("set the test rows aside before balancing", False)
+    split_first: bool = _setting("set the test rows aside before balancing", True)
     max_rows: int | None = _setting("use only this many reviews, the first in key order")
     vocabulary_size: int = _setting("number of terms", VOCABULARY_SIZE)
     ngram_size: int = _setting("tokens per term", 1)

@@ -111,7 +111,7 @@ class TfidfFeatures:
     @cached_property
     def _pipeline(self) -> PipelineModel:
         known = [*self.terms, *_COUNT_MARKERS]
-        count = term_counter(self.lexicon.table.sparkSession, known, "_terms", "_counts")
+        count = term_counter(self.lexicon.spark, known, "_terms", "_counts")
         scale = ElementwiseProduct(
             scalingVec=Vectors.dense(self.units), inputCol="_counts", outputCol="features"
         )

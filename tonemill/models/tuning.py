@@ -24,14 +24,7 @@ from tonemill.models.training import (
     fit_model,
     side_by_side,
 )
-from tonemill.operators.sampling import (
-    FOLDS,
-    Balancer,
-    TrainingSet,
-    class_sizes,
-    class_weight,
-    with_fold,
-)
+from tonemill.operators.sampling import FOLDS, Balancer, TrainingSet, class_weight, with_fold
 
 logger = logging.getLogger(__name__)
 
@@ -150,13 +143,13 @@ def tune(
     recipe: FeatureRecipe,
     grid: Sequence[Learner] = LOGISTIC_GRID,
     store: ModelStore | None = None,
-    split_first: bool = False,
+    split_first: bool = True,
     seed: int = DEFAULT_SEED,
 ) -> TunedRun:
     """Balance and weight the classes, search the grid and test the best model on a hold-out.
 
-    By default the balanced copies are split, so copies of one review can land on both sides and
-    flatter the test scores. With ``split_first`` the test rows are set aside before balancing.
+    The test rows are set aside before balancing. Without ``split_first`` the balanced copies are
+    split instead, so copies of one review can land on both sides and flatter the test scores.
     """
     rows = _split_then_balance(reviews, seed) if split_first else _balance_then_split(reviews, seed)
     train_copies, test_copies = F.col("train_copies"), F.col("test_copies")
@@ -170,8 +163,7 @@ def tune(
 def _balance_then_split(reviews: DataFrame, seed: int) -> DataFrame:
     balancer = Balancer(reviews, seed=seed)
     drawn = reviews.withColumns(balancer.split_copies())
-    sizes = class_sizes(drawn, F.col("train_copies") + F.col("test_copies"))
-    logger.info("class sizes before balancing: %s; after: %s", balancer.sizes, sizes)
+    sizes = balancer.report_sizes(drawn, F.col("train_copies") + F.col("test_copies"))
     return drawn.withColumn("class_weight", class_weight(sizes))
 
 

@@ -62,12 +62,16 @@ class Lexicon:
     """
 
     def __init__(self, table: DataFrame, max_broadcast_words: int = MAX_BROADCAST_ROWS):
-        table = table.select("word", "sentiment")
-        self._collected = collect_if_small(table, max_broadcast_words)
+        self.spark = table.sparkSession
+        self._source = table.select("word", "sentiment")
+        self._collected = collect_if_small(self._source, max_broadcast_words)
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """The words and their classes, without the work that built them."""
         if self._collected is None:
-            self.table = checkpoint(table)
-        else:
-            self.table = table.sparkSession.createDataFrame(self._collected)
+            return checkpoint(self._source)
+        return self.spark.createDataFrame(self._collected)
 
     def look_up(
         self, rows: DataFrame, how: str = "inner", word: str = "word", sentiment: str = "sentiment"
@@ -105,7 +109,7 @@ class Lexicon:
         ]
         words = [word for group in groups for word in group]
         spans = list(pairwise(accumulate(map(len, groups), initial=0)))
-        return term_counter(self.table.sparkSession, words, "_words", "_hits"), spans
+        return term_counter(self.spark, words, "_words", "_hits"), spans
 
     def _count_by_join(self, texts: DataFrame, body: str) -> DataFrame:
         numbered = with_row_id(texts.drop(*WORD_COUNTS), "_row")

@@ -4,6 +4,7 @@ Every draw is a hash of the row's key, so no step shuffles and all are repeatabl
 is kept as a ``copies`` column: a text is analysed once however often it was drawn.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +16,8 @@ from tonemill.functions.labels import class_counts, per_class
 from tonemill.operators.sizing import literal_table
 from tonemill.schema import CLASSES, REVIEW_KEY
 
+logger = logging.getLogger(__name__)
+
 TEST_SHARE = 0.2
 FOLDS = 3
 BALANCING_FACTOR = 0.8
@@ -127,6 +130,12 @@ class Balancer:
             "test_copies": self._draw(test_share, "test copies", untouched=is_test),
         }
 
+    def report_sizes(self, rows: DataFrame, copies: Column) -> dict[float, int]:
+        """Log the class sizes before and after drawing these copies, and return the latter."""
+        sizes = class_sizes(rows, copies)
+        logger.info("class sizes before balancing: %s; after: %s", self.sizes, sizes)
+        return sizes
+
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row as many times as its ``copies`` says, without that column."""
         copies = F.col("copies")
@@ -168,11 +177,11 @@ class TrainingSet:
         self._balancer = Balancer(split.where(in_training), factor, seed)
         copies = F.when(in_training, self._balancer.copies()).otherwise(1)
         drawn = split.withColumn("copies", copies)
-        weight = class_weight(class_sizes(drawn.where(in_training), F.col("copies")))
+        sizes = self._balancer.report_sizes(drawn.where(in_training), F.col("copies"))
         self.rows = drawn.withColumns(
             {
                 "fold": F.when(in_training, F.col("fold")),
-                "class_weight": F.when(in_training, weight),
+                "class_weight": F.when(in_training, class_weight(sizes)),
             }
         )
 

@@ -1,7 +1,5 @@
 """Training data: capped, split, balanced and weighted."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from tonemill.operators.reviews import cap_reviews
 from tonemill.operators.sampling import (
     Balancer,
     TrainingSet,
-    class_sizes,
     split_leakage,
     with_class_weight,
     with_split,
@@ -18,8 +15,6 @@ from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY
 from tonemill.sources.exports import deliver
 
-logger = logging.getLogger(__name__)
-
 
 def cap_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the table to its first 30,000 keys, for quick experiments that can be repeated."""
@@ -51,8 +46,7 @@ def oversample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     balancer = Balancer(reviews)
     drawn = reviews.withColumn("copies", balancer.copies())
     deliver(balancer.repeat(drawn), "balanced_reviews")
-    after = class_sizes(drawn, F.col("copies"))
-    logger.info("class sizes before balancing: %s; after: %s", balancer.sizes, after)
+    balancer.report_sizes(drawn, F.col("copies"))
     return drawn.select(*REVIEW_KEY, "label", "copies")
 
 
