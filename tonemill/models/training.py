@@ -118,6 +118,7 @@ class TrainingRun:
     published: bool
 
     def report(self) -> str:
+        """The scores, the confusion matrix and the sample predictions as text."""
         scores = self.scores
         lines = [
             f"{scores.test_rows} test rows: accuracy {scores.accuracy:.4f}, "

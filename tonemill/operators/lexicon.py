@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate, pairwise
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ class Lexicon:
         return self.look_up(words).select(*keep, "word", "sentiment", "occurrences")
 
     @cached_property
-    def _counter(self):
+    def _counter(self) -> tuple[CountVectorizerModel, list[tuple[int, int]]]:
         """A counter over the words grouped by class, and each class's span of positions."""
         listed = list(zip(*self._collected.to_pydict().values()))
         groups = [

@@ -37,9 +37,11 @@ class Tables:
         self._data_dir = data_dir
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self._data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def texts(self, name: str) -> DataFrame:
@@ -59,10 +61,13 @@ class Tables:
         return folder
 
     def lexicon(self) -> Lexicon:
+        """The lexicon built from the table of word list entries."""
         return Lexicon(classify_entries(self.read("lexicon")))
 
     def analyzer(self, ngram_size: int = 1) -> Analyzer:
+        """An analyzer that drops the folder's stop words."""
         return analyzer_for(self.read("stop_words"), ngram_size)
 
     def saved_model(self) -> SentimentModel | JoinedModel:
+        """The published model, counting words with the folder's lexicon."""
         return load_weights_table(self.spark, self.path("saved_model"), self.lexicon())

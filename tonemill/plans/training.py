@@ -56,8 +56,8 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search 18 logistic regression settings on balanced data, then test the winner.
 
     Returns every stored review with its training and test copies, the winner's verdict and its
-    setting. Copies of one review may be on both sides, so the logged scores are optimistic
-    and the model is not published.
+    setting. Copies of one review may be on both sides, so the logged scores are optimistic and the
+    model is not published.
     """
     tables = Tables(spark, data_dir)
     tuned = tune(tables.texts("stored_reviews"), _recipe(tables), split_first=False)
