@@ -38,7 +38,9 @@ _MARKER = re.compile(
     rf"|#{{1,6}} ({_NAME})(?::|$)|({_NAME}):)(?: |$)"
 )
 _LINE_END = re.compile(r"\r?\n")
-_FEATURE_COUNT = 5
+# Speakers who first appear after this many others are not told apart by their entrance.
+_LEADING_SPEAKERS = 3
+_FEATURE_COUNT = 6
 _STEP = _FEATURE_COUNT
 _TURN_LIST = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
 
@@ -122,23 +124,30 @@ def viterbi(steps: np.ndarray, evidence: np.ndarray) -> list[int]:
 
 
 def _observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
-    """The symbols that each line shows, and where its marker ends."""
-    symbols, marker_ends = [], []
+    """The symbols that each line shows, and where its marker ends.
+
+    A speaker is described by name, and by when they first spoke and whether this is a return. The
+    rest is the line's layout, its length, and how it starts and ends.
+    """
+    symbols, marker_ends, entrances = [], [], {}
     house_style, is_spaced, in_code, previous = None, False, False, None
     for line in lines:
         marker = None if in_code else _MARKER.match(line)
         marker_ends.append(marker.end() if marker else 0)
         content = line[marker_ends[-1] :].strip()
         follows_blank = previous == "" and not in_code
-        speaker, kind = "", "plain" if content else "blank"
+        who, kind = [0, 0], "plain" if content else "blank"
         if marker:
             speaker = marker[marker.lastindex]
             style = re.sub(r"\d+", "0", marker[0].replace(speaker, "")).strip()
             house_style = house_style or style
             kind = "marker" if style == house_style else "foreign marker"
+            returns = speaker in entrances
+            entrance = entrances.setdefault(speaker, min(len(entrances), _LEADING_SPEAKERS))
+            who = [_symbol(speaker.lower()), _symbol((entrance, returns))]
         layout = (kind, previous is None, follows_blank, is_spaced)
         shown = (layout, len(content).bit_length(), _class_of(content[:1]), _class_of(content[-1:]))
-        symbols.append([_symbol(speaker.lower()) if marker else 0, *map(_symbol, shown)])
+        symbols.append([*who, *map(_symbol, shown)])
         is_spaced |= bool(marker) and follows_blank
         in_code ^= content.startswith("```") and content.count("```") == 1
         previous = line.strip()
