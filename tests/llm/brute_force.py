@@ -43,7 +43,8 @@ def first_alike(texts: list, width: int, min_percent: int = 80) -> list[int]:
     firsts = list(range(len(texts)))
     for (one, other), shared in overlaps.items():
         low, high = sorted((firsts[one], firsts[other]))
-        if low < high and 100 * shared >= min_percent * (len(sets[one]) + len(sets[other]) - shared):
+        either = len(sets[one]) + len(sets[other]) - shared
+        if low < high and 100 * shared >= min_percent * either:
             firsts = [low if first == high else first for first in firsts]
     return firsts
 
