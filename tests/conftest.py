@@ -1,3 +1,4 @@
+import logging
 import os
 
 import pytest
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -54,6 +58,18 @@ def lexicon(frame):
     return Lexicon(frame("word string, sentiment double", words))
 
 
+@pytest.fixture
+def delivered(spark, caplog):
+    """Read the side output of this name that the test's job wrote last."""
+    caplog.set_level(logging.INFO, "tonemill")
+
+    def read(name):
+        written = [record.args for record in caplog.records if record.msg == "wrote %s to %s"]
+        return spark.read.parquet(dict(written)[name])
+
+    return read
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.in_work_folder(spark, "test", buckets=2)

@@ -149,7 +149,7 @@ def test_draws_for_different_purposes_are_uniform_and_independent(spark):
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
-@pytest.mark.parametrize("mean", [0.2, 4.3, 50, 1e6])
+@pytest.mark.parametrize("mean", [0.2, 4.3, 50, 800, 1e6])
 def test_poisson_has_its_mean_and_variance(spark, mean):
     copies = (
         spark.range(50_000).select(poisson(mean, ["id"], "test")).toArrow().column(0).to_numpy()

@@ -7,13 +7,13 @@ again after an executor is lost may draw differently. These do not, and they nee
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SEED = 12345
+from tonemill.functions.search import count_up_to
 
-# Above this mean the Poisson distribution is drawn through its normal approximation.
-LARGEST_TABULATED_MEAN = 50.0
+DEFAULT_SEED = 12345
 
 
 def uniform(key: Sequence[Column | str], purpose: str, seed: int = DEFAULT_SEED) -> Column:
@@ -26,21 +26,12 @@ def poisson(
     mean: float, key: Sequence[Column | str], purpose: str, seed: int = DEFAULT_SEED
 ) -> Column:
     """A Poisson draw: how often a row turns up in a sample with replacement of rate ``mean``."""
-    draw = uniform(key, purpose, seed)
-    if mean > LARGEST_TABULATED_MEAN:
-        angle = 2 * math.pi * uniform(key, f"{purpose} angle", seed)
-        normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(angle)
-        return F.greatest(F.floor(mean + 0.5 + math.sqrt(mean) * normal), F.lit(0))
-    # The draw's place among the steps is the number of steps below it.
-    steps = F.lit(_poisson_steps(mean))
-    return F.array_position(F.sort_array(F.array_append(steps, draw)), draw) - 1
-
-
-def _poisson_steps(mean: float) -> list[float]:
-    """The cumulative probabilities of 0, 1, 2, ... until the rest is negligible."""
-    probability = math.exp(-mean)
-    steps = [probability]
-    while steps[-1] < 1 - 1e-12:
-        probability *= mean / len(steps)
-        steps.append(steps[-1] + probability)
-    return steps
+    if mean == 0:
+        return F.lit(0).cast("bigint")
+    # The counts outside this range are together less likely than the smallest step of a draw.
+    reach = 9 * math.sqrt(mean) + 30
+    counts = np.arange(max(math.floor(mean - reach), 0), math.ceil(mean + reach))
+    log_odds = np.concatenate([[0], np.cumsum(np.log(mean / counts[1:]))])
+    cumulative = np.cumsum(np.exp(log_odds - log_odds.max()))
+    steps = (cumulative / cumulative[-1]).tolist()
+    return count_up_to(steps, uniform(key, purpose, seed)).cast("bigint") + int(counts[0])

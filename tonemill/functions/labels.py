@@ -1,6 +1,7 @@
 """Class codes from star ratings and class names, and per-class values."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,15 +11,22 @@ from tonemill.schema import CLASSES, NEGATIVE, NEUTRAL, POSITIVE
 LARGEST_BIGINT = float(2**63)
 
 
-def label_from_stars(
-    stars: Column, positive_from: float = 4, negative_up_to: float = 2, neutral_at: float = 3
-) -> Column:
+@dataclass(frozen=True)
+class StarRule:
+    """Which ratings give which class."""
+
+    positive_from: float = 4
+    negative_up_to: float = 2
+    neutral_at: float = 3
+
+
+def label_from_stars(stars: Column, rule: StarRule = StarRule()) -> Column:
     """The class of a rating; null for no rating and for those in between, such as 3.5."""
     return (
         F.when(F.isnan(stars), None)
-        .when(stars >= positive_from, POSITIVE)
-        .when(stars <= negative_up_to, NEGATIVE)
-        .when(stars == neutral_at, NEUTRAL)
+        .when(stars >= rule.positive_from, POSITIVE)
+        .when(stars <= rule.negative_up_to, NEGATIVE)
+        .when(stars == rule.neutral_at, NEUTRAL)
     )
 
 

@@ -5,11 +5,12 @@ punctuation and are what the models learn from: ``idea!`` is the word ``idea`` b
 ``idea!``. White space means ASCII white space throughout.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -100,6 +101,20 @@ class Analyzer:
         """The terms of ``text`` in order, repeats and empty terms included."""
         return ngrams(self.without_stop_words(tokens(text)), self.ngram_size)
 
+    def with_terms(self, texts: DataFrame) -> DataFrame:
+        """Add the terms of ``body`` as ``column``, for rows that are stored and read often."""
+        return texts.withColumn(self.column, self.terms_of(texts))
+
+    def terms_of(self, texts: DataFrame) -> Column:
+        """The terms of ``body``, taken from ``column`` if the rows have it."""
+        return F.col(self.column) if self.column in texts.columns else self.terms()
+
+    @cached_property
+    def column(self) -> str:
+        """A column name that no analyzer with other settings uses."""
+        settings = repr((sorted(self.stop_words), self.ngram_size))
+        return f"_terms_{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+
     def without_stop_words(self, words: Column) -> Column:
         """``words`` without those that equal a stop word: ``the`` goes, ``the,`` stays."""
         return F.filter(words, lambda word: ~self.is_stop_word(word)) if self.stop_words else words

@@ -1,7 +1,9 @@
 """Ranks, running sums and neighbours that hold up when one group has most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -32,6 +34,25 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count).drop("_rank")
 
 
+def thinned(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key in every batch of neighbouring rows: the greatest in ``prefer``.
+
+    This needs neither a shuffle nor state. It keeps a flood of one key from reaching a single
+    task where the shuffle that follows does no reduction of its own.
+    """
+    key = list(key)
+    order = [(name, "descending") for name in dict.fromkeys([*key, *prefer])]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = pc.sort_indices(batch, order)
+            keys = pa.table(batch.select(key).take(ranked).append_column("_row", ranked))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "first")])
+            yield batch.take(firsts["_row_first"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows by ascending ``order``, for a count in the thousands or more.
 

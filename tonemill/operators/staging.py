@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from tonemill.session import with_settings
 from tonemill.sources.folders import new_work_folder, scratch_folder
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -92,10 +93,6 @@ def _width(field: StructField) -> Column:
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Once the table is written nothing needs the shuffles that led to it, so Spark drops them."""
     spark = rows.sparkSession
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_settings(spark, {_SHUFFLE_CLEANUP: True}):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(folder)
