@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_same_rows, physical_plan, rows_of
 from tonemill.operators.lexicon import Lexicon, classify_entries, skipped_entries
 from tonemill.operators.lexicon_audit import spread_polarity
+from tonemill.plans.lexicon import build_lexicon
 from tonemill.plans.tables import Tables
 from tonemill.schema import WORD_COUNTS
 
@@ -25,6 +26,19 @@ def test_the_band_around_zero_is_neutral_including_its_edges(frame):
     assert dict(rows_of(classify_entries(entries))) == {k.strip(): v for k, v in classes.items()}
 
 
+def test_exponents_are_allowed_as_long_as_the_number_is_finite(frame):
+    entries = frame(ENTRIES, [(1, polarity, polarity) for polarity in ("1e3", "-2.5E-1", "1e999")])
+    assert rows_of(classify_entries(entries)) == [("-2.5e-1", 0), ("1e3", 1)]
+    assert rows_of(skipped_entries(entries), "polarity") == [("1e999",)]
+
+
+def test_every_skipped_entry_is_reported(spark, frame, tmp_path, delivered):
+    unusable = [(number, f"word{number}", "n/a") for number in range(120)]
+    frame(ENTRIES, [*unusable, (-1, "good", "1")]).write.parquet(str(tmp_path / "lexicon.parquet"))
+    assert rows_of(build_lexicon(spark, str(tmp_path))) == [("good", 1)]
+    assert rows_of(delivered("skipped_lexicon_entries")) == unusable
+
+
 def test_the_last_numeric_entry_of_a_word_decides(frame):
     usable = [(2, "\tGood ", "-2"), (1, "good", "2"), (3, " ", "1"), (4, None, "1")]
     unusable = [(5, "good", "1,5"), (6, "good", None), (7, "good", "NaN"), (8, "good", "1d")]
@@ -33,10 +47,14 @@ def test_the_last_numeric_entry_of_a_word_decides(frame):
     assert rows_of(skipped_entries(entries)) == unusable
 
 
-@pytest.mark.parametrize("max_broadcast_words", [1_000, 2])
-def test_counts_are_the_same_by_broadcast_and_by_shuffle(frame, lexicon, max_broadcast_words):
+def test_a_lexicon_too_large_to_broadcast_is_refused(lexicon):
+    with pytest.raises(ValueError, match="more than 2 rows"):
+        Lexicon(lexicon.table, max_words=2)
+
+
+def test_words_are_counted_by_class(frame, lexicon):
     texts = frame("body string", [[body] for body in COUNTS] * 2)
-    counted = Lexicon(lexicon.table, max_broadcast_words).with_word_counts(texts)
+    counted = lexicon.with_word_counts(texts)
     assert counted.columns == ["body", *WORD_COUNTS]
     assert [(body, *COUNTS[body]) for (body,) in rows_of(texts)] == rows_of(counted)
 

@@ -11,7 +11,7 @@ from tonemill.functions.text import Analyzer, tally, tokens
 from tonemill.models.features import Examples
 from tonemill.models.model import SentimentModel
 from tonemill.operators.ordering import top_per_group
-from tonemill.operators.sizing import broadcast_if_small
+from tonemill.operators.staging import join_skewed
 
 TOP_TERMS = 25
 EXPLAINING_TERMS = 3
@@ -62,7 +62,7 @@ def explain_texts(texts: DataFrame, weights: DataFrame, count: int = EXPLAINING_
         "text_id", F.inline(tally(F.array_remove(tokens("body"), "")))
     )
     pull = F.col("term_count") * F.col("idf") * (F.col("w_positive") - F.col("w_negative"))
-    known = terms.join(broadcast_if_small(_model_terms(weights)), "term")
+    known = join_skewed(terms, _model_terms(weights), ["term"])
     pulls = known.select("text_id", "term", pull.alias("contribution"))
     strongest = [F.abs("contribution").desc(), "term"]
     top = top_per_group(pulls, ["text_id"], strongest, count, "term_rank")
@@ -74,10 +74,9 @@ def weekly_drift(texts: DataFrame, weights: DataFrame, analyzer: Analyzer) -> Da
     dated = texts.where(F.col("sent_at").isNotNull()).select(
         "text_id", F.trunc(utc_day("sent_at"), "week").alias("week_start"), "body"
     )
-    terms = dated.distinct().select(
-        "week_start", F.posexplode_outer(F.array_remove(analyzer.terms(), "")).alias("at", "term")
-    )
-    matched = terms.join(broadcast_if_small(_model_terms(weights)), "term", "left")
+    each_term = F.posexplode_outer(F.array_remove(analyzer.terms(), "")).alias("at", "term")
+    terms = dated.distinct().select("text_id", "week_start", each_term)
+    matched = join_skewed(terms, _model_terms(weights), ["term"], "left")
     unknown = F.when(F.col("kind").isNull(), F.col("term"))
     weeks = matched.groupBy("week_start").agg(
         F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("texts"),

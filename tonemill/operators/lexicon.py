@@ -1,5 +1,7 @@
 """The sentiment lexicon, and counting its words in texts."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -10,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import WHITE_SPACE, letter_words, tally
 from tonemill.functions.vectors import entries, term_counter
-from tonemill.operators.sizing import MAX_BROADCAST_ROWS, checkpoint, collect_if_small, with_row_id
+from tonemill.operators.sizing import MAX_BROADCAST_ROWS, collect_bounded
 from tonemill.schema import CLASSES, NEGATIVE, NEUTRAL, POSITIVE, WORD_CLASSES, WORD_COUNTS
 
 # Polarities no further from zero than this are neutral.
 NEUTRAL_BAND = 0.1
-DECIMAL_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)\s*\z"
+DECIMAL_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def classify_entries(word_list: DataFrame, neutral_band: float = NEUTRAL_BAND) -> DataFrame:
@@ -42,7 +44,9 @@ def skipped_entries(word_list: DataFrame) -> DataFrame:
 
 
 def _has_numeric_polarity() -> Column:
-    return F.coalesce(F.col("polarity").rlike(DECIMAL_PATTERN), F.lit(False))
+    polarity = F.col("polarity")
+    is_finite = F.abs(polarity.try_cast("double")) < float("inf")
+    return F.coalesce(polarity.rlike(DECIMAL_PATTERN) & is_finite, F.lit(False))
 
 
 def is_matchable(word: Column) -> Column:
@@ -58,36 +62,36 @@ def word_totals() -> list[Column]:
 class Lexicon:
     """A table of ``(word, sentiment)`` with one row per word, ready to be matched against texts.
 
-    Up to ``max_broadcast_words`` it is broadcast, and texts are counted where they lie. A larger
-    one is joined by shuffle, which gives the same results but does not work on streams.
+    It is broadcast, so texts are counted where they lie, in batches and streams alike. A word list
+    does not grow with the reviews; one of more than ``max_words`` is refused.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_words: int = MAX_BROADCAST_ROWS):
+    def __init__(self, table: DataFrame, max_words: int = MAX_BROADCAST_ROWS):
         self.spark = table.sparkSession
-        self._source = table.select("word", "sentiment")
-        self._collected = collect_if_small(self._source, max_broadcast_words)
+        words = table.select("word", "sentiment")
+        self._collected = collect_bounded(words, max_words, "the lexicon").sort_by("word")
 
     @cached_property
     def table(self) -> DataFrame:
         """The words and their classes, without the work that built them."""
-        if self._collected is None:
-            return checkpoint(self._source)
         return self.spark.createDataFrame(self._collected)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A digest that changes with any word or class."""
+        return hashlib.sha256(json.dumps(self._collected.to_pydict()).encode()).hexdigest()
+
     def look_up(
         self, rows: DataFrame, how: str = "inner", word: str = "word", sentiment: str = "sentiment"
     ) -> DataFrame:
         """Join the lexicon to the column ``word``, adding the class as the column ``sentiment``."""
-        table = self.table.toDF(word, sentiment)
-        return rows.join(table if self._collected is None else F.broadcast(table), word, how)
+        return rows.join(F.broadcast(self.table.toDF(word, sentiment)), word, how)
 
     def with_word_counts(self, texts: DataFrame, body: str = "body") -> DataFrame:
         """Set the numbers of neutral, positive and negative words of each text.
 
         Repeats count, unlisted words count nowhere, and negation is not considered.
         """
-        if self._collected is None:
-            return self._count_by_join(texts, body)
         counter, spans = self._counter
         counted = counter.transform(texts.withColumn("_words", letter_words(body)))
         hits = counted.withColumn("_hits", entries("_hits"))
@@ -112,17 +116,6 @@ class Lexicon:
         spans = list(pairwise(accumulate(map(len, groups), initial=0)))
         return term_counter(self.spark, words, "_words", "_hits"), spans
 
-    def _count_by_join(self, texts: DataFrame, body: str) -> DataFrame:
-        numbered = with_row_id(texts.drop(*WORD_COUNTS), "_row")
-        counts = (
-            self.hits(numbered, ["_row"], body)
-            .groupBy("_row")
-            .pivot("sentiment", [CLASSES[name] for name in WORD_CLASSES])
-            .sum("occurrences")
-            .toDF("_row", *WORD_COUNTS)
-        )
-        return numbered.join(counts, "_row", "left").fillna(0, WORD_COUNTS).drop("_row")
-
 
 def _sum_within(hits: str, start: int, end: int) -> Column:
     within = f"filter({hits}, hit -> hit.position >= {start} AND hit.position < {end})"

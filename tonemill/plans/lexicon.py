@@ -10,25 +10,22 @@ from tonemill.operators.metrics import confusion_cells
 from tonemill.operators.reviews import label_reviews
 from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_KEY, WORD_COUNTS
+from tonemill.sources.exports import deliver
 from tonemill.sources.word_list import parse_word_list
 
 logger = logging.getLogger(__name__)
 
-SKIPPED_ENTRIES_SHOWN = 20
-
 
 def build_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the word list into the lexicon that all counting uses: one class per word.
 
-    Entries whose polarity is no number are left out, with a warning in the log.
+    Entries whose polarity is no number are left out, and all written as a side output.
     """
     entries = Tables(spark, data_dir).read("lexicon")
     skipped = skipped_entries(entries).select("line_no", "word", "polarity")
     if count := skipped.count():
-        first = [tuple(row) for row in skipped.orderBy("line_no").take(SKIPPED_ENTRIES_SHOWN)]
-        logger.warning(
-            "skipped %d entries without a numeric polarity, starting with %s", count, first
-        )
+        logger.warning("skipped %d entries without a numeric polarity", count)
+    deliver(skipped, "skipped_lexicon_entries")
     return classify_entries(entries)
 
 
