@@ -1,6 +1,7 @@
 """Upserts, their atomicity, and the loads built on them. All reviews are made up."""
 
 import json
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,10 +12,12 @@ from tonemill import schema
 from tonemill.operators import loading
 from tonemill.operators.lexicon import Lexicon
 from tonemill.sources import keyed_table
+from tonemill.sources.folders import Files
 from tonemill.sources.keyed_table import TableLayout, Warehouse
 from tonemill.sources.review_dump import parse_review_lines
 
 NOTES = TableLayout("id int, version int, note string", ["id"])
+VERSIONS = TableLayout(NOTES.schema, ["id", "version"], descending=["version"])
 NEW_YEAR = "2024-01-01 00:00:00"
 
 
@@ -33,20 +36,69 @@ def test_the_latest_upsert_replaces_a_row_whole(frame, notes):
     assert "Exchange" not in physical_plan(notes.read())
 
 
-def test_a_lookup_sorts_only_the_rows_that_match(frame, notes):
+def test_a_lookup_gives_the_latest_rows_of_its_keys(frame, notes):
     notes.upsert(frame(NOTES.schema, [(1, 1, "old"), (2, 1, "other")]))
     notes.upsert(frame(NOTES.schema, [(1, 1, "new")]))
     found = notes.look_up(frame("id int", [[1], [1], [9]]))
-    plan = physical_plan(found)
-    assert plan.rindex("Sort") < plan.index("BroadcastHashJoin")
+    assert "Sort" not in physical_plan(found)
     assert rows_of(found) == [(1, 1, "new")]
 
 
-def test_precedence_beats_the_order_of_upserts(frame, warehouse):
-    table = warehouse.create_if_absent("notes", TableLayout(NOTES.schema, ["id"], ["version"]))
-    table.upsert(frame(NOTES.schema, [(1, 5, "newer"), (2, None, "unversioned")]))
-    table.upsert(frame(NOTES.schema, [(1, 4, "late"), (2, 0, "versioned")]))
-    assert rows_of(table.read(), "note") == [("newer",), ("versioned",)]
+@pytest.fixture
+def versions(frame, warehouse):
+    table = warehouse.create_if_absent("versions", VERSIONS, buckets=3)
+    table.upsert(frame(NOTES.schema, [(n % 5, n, "first") for n in range(20)]))
+    table.upsert(frame(NOTES.schema, [(1, 1, "second"), (1, 6, "second"), (1, 2, "second")]))
+    table.upsert(frame(NOTES.schema, [(1, 6, "third")]))
+    return table
+
+
+VERSIONS_OF_ONE = [(1, "second"), (2, "second"), (6, "third"), (11, "first"), (16, "first")]
+
+
+def test_a_read_neither_shuffles_nor_sorts_the_first_revision(versions):
+    changes, first_revision = physical_plan(versions.read()).split("ShuffledHashJoin")
+    assert "Exchange" not in changes + first_revision and "Sort" not in first_revision
+    assert versions.read().count() == 21
+
+
+def test_many_versions_of_one_id_are_joined_on_the_whole_key(versions, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SIBLINGS", 2)
+    assert re.search(r"ShuffledHashJoin \[id#\d+, version#", physical_plan(versions.read()))
+    assert rows_of(versions.find(1), "version", "note") == VERSIONS_OF_ONE
+
+
+def test_one_id_is_found_in_one_bucket(versions):
+    plan = physical_plan(versions.find(1))
+    assert plan.count("SelectedBucketsCount: 1 out of 3") == plan.count("FileScan")
+    assert rows_of(versions.find(1), "version", "note") == VERSIONS_OF_ONE
+
+
+def test_an_upsert_shuffles_once_whatever_the_bucket_count(frame, versions):
+    arranged = versions.arranged(frame(NOTES.schema, [(1, 1, "a")]), versions.buckets, ["note"])
+    assert physical_plan(arranged).count("Exchange") == 1
+
+
+def test_compaction_can_change_the_buckets_and_keeps_versions_in_order(spark, warehouse, versions):
+    before = rows_of(versions.read())
+    versions.compact(buckets=1)
+    reopened = warehouse.open("versions")
+    assert reopened.buckets == 1 and rows_of(spark.table(reopened.name)) == before
+    folder = reopened.revisions.folder(*reopened.live_revisions())
+    assert sum(name.endswith(".parquet") for name in Files(spark).names(folder)) == 1
+    in_file = [row[:3] for row in spark.read.parquet(folder).collect()]
+    assert in_file == sorted(before, key=lambda row: (row[0], -row[1]))
+
+
+def test_an_invisible_row_deletes_its_key_for_good(spark, frame, warehouse):
+    layout = TableLayout(NOTES.schema, ["id"], visible="version > 0")
+    table = warehouse.create_if_absent("notes", layout)
+    for rows in ([(1, 1, "goes"), (2, 1, "stays")], [(1, 0, "")], [(3, 0, "")]):
+        table.upsert(frame(NOTES.schema, rows))
+    table.compact(newest=2)
+    assert rows_of(spark.table(table.name)) == [(2, 1, "stays")]
+    table.compact()
+    assert spark.read.parquet(table.revisions.folder(*table.live_revisions())).count() == 1
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, frame, notes):
@@ -76,14 +128,14 @@ def test_compaction_bounds_the_revisions_and_changes_no_row(frame, notes, monkey
     monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
     for version in range(6):
         rows = [(0, version, "shared"), (version + 1, version, "own")]
-        notes.upsert(frame(NOTES.schema, rows), batch_id=version)
+        notes.upsert(frame(NOTES.schema, rows), properties={"batch_id": version})
     expected = [(0, 5, "shared"), *((version + 1, version, "own") for version in range(6))]
     assert list(notes.live_revisions().values()) == [1, 4, 1]
     assert rows_of(notes.read()) == expected
     notes.compact()
     assert list(notes.live_revisions().values()) == [6]
     assert rows_of(notes.read()) == expected
-    assert notes.last_note()["batch_id"] == 5
+    assert notes.properties["batch_id"] == 5
     assert len(notes.unused_folders()) == len(notes.revisions.committed()) - 1
 
 
@@ -123,8 +175,43 @@ def test_ingesting_twice_equals_ingesting_once(frame, warehouse, lexicon):
         assert rows_of(table.read()) == [
             ("r", "Good, good. Bad", 1.0, None, 4, day(0), "b", 0, 2, 1)
         ]
-    reasons = {reason for (reason,) in rows_of(quarantine.read(), "reason")}
-    assert reasons == {"bad_date", "malformed", "no_label"}
+    assert rows_of(quarantine.read(), "reason") == [("bad_date",), ("malformed",), ("no_label",)]
+
+
+def test_a_dump_is_parsed_once(spark, frame, warehouse, lexicon):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def count_lines(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    lines = frame("file_name string, line string", [("dump.json", "{}"), ("dump.json", "{")])
+    dump = parse_review_lines(lines.mapInArrow(count_lines, lines.schema))
+    table = warehouse.create_if_absent("reviews", loading.COUNTED_REVIEW_TABLE)
+    loading.ingest_dump(dump, lexicon, table, warehouse.quarantine("reviews"))
+    assert lines_read.value == 2
+
+
+def unrated(frame, *load_ids):
+    rows = [("r", None, "b", None, "no stars", NEW_YEAR, load_id) for load_id in load_ids]
+    return frame(schema.DELIVERED_REVIEW, rows)
+
+
+def test_merging_again_sets_nothing_aside_again(frame, warehouse):
+    table = warehouse.create_if_absent("reviews", loading.REVIEW_TABLE)
+    quarantine = warehouse.quarantine("reviews")
+    for load_ids in ([1, 1], [1, 1], [1, 1, 2]):
+        loading.merge_deliveries(unrated(frame, *load_ids), table, quarantine)
+    assert rows_of(quarantine.read(), "load_id") == [(1,), (1,), (2,)]
+
+
+def test_a_resume_with_a_new_load_sets_each_row_aside_once(frame, warehouse):
+    table = warehouse.create_if_absent("reviews", loading.REVIEW_TABLE)
+    quarantine = warehouse.quarantine("reviews")
+    loading.PendingLoads(unrated(frame, 1, 2), table, quarantine=quarantine).apply(1)
+    loading.PendingLoads(unrated(frame, 1, 2, 3), table, quarantine=quarantine).apply()
+    assert rows_of(quarantine.read(), "load_id") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("stop_after", [0, 1, 2, 3])
@@ -165,12 +252,15 @@ def test_a_recount_rewrites_only_the_rows_that_change(spark, frame, warehouse, l
         schema.REVIEW, [(name, body, 1, None, 5, day(0), "b") for name, body in bodies.items()]
     )
     table = warehouse.create_if_absent("reviews", loading.COUNTED_REVIEW_TABLE)
-    table.upsert(lexicon.with_word_counts(reviews))
+    loading.upsert_counted(table, reviews, lexicon)
     swapped = Lexicon(
         frame("word string, sentiment double", [("good", 0), ("bad", 1), ("okay", 2)])
     )
+    recounted = rows_of(swapped.with_word_counts(reviews))
+    assert rows_of(loading.read_counted(table, swapped)) == recounted != rows_of(table.read())
     assert rows_of(loading.recount_words(table, swapped)) == [
         ("changes", day(0), "b", 0, 1, 0, 0, 0, 1)
     ]
-    assert rows_of(table.read()) == rows_of(swapped.with_word_counts(reviews))
+    assert rows_of(table.read()) == recounted
+    assert "regexp_replace" not in physical_plan(loading.read_counted(table, swapped))
     assert spark.read.parquet(table.revisions.folder(2)).count() == 1

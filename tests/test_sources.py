@@ -107,6 +107,21 @@ def test_a_failed_revision_is_never_seen_or_reused(spark, tmp_path):
     assert rows_of(revisions.history("revision int, who string")) == [(1, "first"), (3, "third")]
 
 
+def test_the_latest_of_many_commits_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "commits").mkdir()
+    for number in range(1, 10_001):
+        (tmp_path / "commits" / f"{number:012d}.json").write_text(f'{{"revision": {number}}}')
+    probes, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda *call: probes.append(call) or exists(*call))
+    monkeypatch.delattr(Files, "names")
+    revisions = Revisions(spark, str(tmp_path))
+    assert revisions.latest() == {"revision": 10_000} and len(probes) < 50
+    probes.clear()
+    with revisions.new():
+        pass
+    assert revisions.latest() == {"revision": 10_001} and len(probes) < 6
+
+
 def test_a_written_file_is_never_replaced(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "note")
     files.write_text(path, "first é")
@@ -136,8 +151,16 @@ def test_a_new_export_replaces_the_old_one_whole(spark, frame, tmp_path):
 def test_quarantine_keeps_a_repeated_batch_once(spark, frame, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path))
     for batch_id in (0, 0, 1):
-        quarantine.add(frame("batch int", [[batch_id]]), batch_id)
-    assert rows_of(quarantine.read()) == [(0,), (1,)]
+        quarantine.add_batch(frame("batch int", [[batch_id]]), batch_id)
+        quarantine.add(frame("batch int", [[None]]), "batch")
+    assert rows_of(quarantine.read()) == [(None,), (0,), (1,)]
+
+
+def test_quarantine_tells_a_new_file_from_an_old_one_of_its_name(spark, frame, tmp_path):
+    quarantine = Quarantine(spark, str(tmp_path))
+    for line in ("monday", "tuesday", "monday"):
+        quarantine.add(frame("file string, line string", [("dump.json", line)]), "file")
+    assert rows_of(quarantine.read(), "line") == [("monday",), ("tuesday",)]
 
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):

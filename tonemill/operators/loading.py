@@ -1,20 +1,24 @@
 """Loading dumps, deliveries and recounts into the keyed review table."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill import schema
+from tonemill.functions.labels import StarRule
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.reviews import (
     CONTENT_PRECEDENCE,
     LOAD_PRECEDENCE,
+    label_reviews,
     rejected_reviews,
     rejection_reason,
     valid_reviews,
 )
 from tonemill.operators.sizing import checkpoint, collect_bounded, computed_once
+from tonemill.operators.staging import staging
 from tonemill.schema import REVIEW_KEY, WORD_CLASSES, WORD_COUNTS
 from tonemill.sources.exports import Quarantine
 from tonemill.sources.folders import new_work_folder
@@ -22,8 +26,8 @@ from tonemill.sources.keyed_table import KeyedTable, TableLayout
 
 logger = logging.getLogger(__name__)
 
-REVIEW_TABLE = TableLayout(schema.REVIEW, REVIEW_KEY)
-COUNTED_REVIEW_TABLE = TableLayout(schema.COUNTED_REVIEW, REVIEW_KEY)
+REVIEW_TABLE = TableLayout(schema.REVIEW, REVIEW_KEY, descending=["date"])
+COUNTED_REVIEW_TABLE = TableLayout(schema.COUNTED_REVIEW, REVIEW_KEY, descending=["date"])
 
 LEDGER_SCHEMA = (
     "load_id bigint, rows_read bigint, rejected bigint, inserted bigint, replaced bigint, "
@@ -32,13 +36,35 @@ LEDGER_SCHEMA = (
 MAX_PENDING_LOADS = 1_000_000
 
 
+def upsert_counted(table: KeyedTable, reviews: DataFrame, lexicon: Lexicon, **how: object) -> None:
+    """Upsert reviews with their word counts, and record which lexicon counted them."""
+    lexicons = sorted({*table.properties.get("lexicons", []), lexicon.fingerprint})
+    table.upsert(lexicon.with_word_counts(reviews), properties={"lexicons": lexicons}, **how)
+
+
+def read_counted(table: KeyedTable, lexicon: Lexicon) -> DataFrame:
+    """The table's reviews with the word counts of ``lexicon``, which are taken anew if need be."""
+    if table.properties.get("lexicons") == [lexicon.fingerprint]:
+        return table.read()
+    logger.warning("%s was counted with another lexicon; a recount would save work", table.name)
+    return lexicon.with_word_counts(table.read())
+
+
 def ingest_dump(
-    dump: DataFrame, lexicon: Lexicon, table: KeyedTable, quarantine: Quarantine
+    dump: DataFrame,
+    lexicon: Lexicon,
+    table: KeyedTable,
+    quarantine: Quarantine,
+    rule: StarRule = StarRule(),
 ) -> None:
     """Upsert a parsed dump's valid reviews with word counts, and set its other lines aside."""
-    checked = dump.select("file_name", "line", _line_fault().alias("reason"))
-    quarantine.add(checked.where(F.col("reason").isNotNull()))
-    table.upsert(lexicon.with_word_counts(valid_reviews(dump)), prefer=CONTENT_PRECEDENCE)
+    is_rejected = F.col("reason").isNotNull()
+    checked = dump.withColumn("reason", _line_fault(rule))
+    with staging(dump.sparkSession, "parsed_dump") as stage:
+        parsed = stage(checked.withColumn("line", F.when(is_rejected, F.col("line"))))
+        quarantine.add(parsed.where(is_rejected).select("file_name", "line", "reason"), "file_name")
+        valid = label_reviews(parsed.where(~is_rejected), rule)
+        upsert_counted(table, valid, lexicon, prefer=CONTENT_PRECEDENCE)
 
 
 def dump_outcomes(dump: DataFrame) -> DataFrame:
@@ -49,13 +75,13 @@ def dump_outcomes(dump: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("lines") / in_file)
 
 
-def _line_fault() -> Column:
-    return F.when(F.col("malformed"), "malformed").otherwise(rejection_reason())
+def _line_fault(rule: StarRule = StarRule()) -> Column:
+    return F.when(F.col("malformed"), "malformed").otherwise(rejection_reason(rule))
 
 
 def merge_deliveries(deliveries: DataFrame, table: KeyedTable, quarantine: Quarantine) -> None:
     """Upsert the valid rows of any number of loads at once, and set the other rows aside."""
-    quarantine.add(rejected_reviews(deliveries))
+    quarantine.add(rejected_reviews(deliveries), "load_id")
     table.upsert(valid_reviews(deliveries), prefer=LOAD_PRECEDENCE)
 
 
@@ -71,7 +97,8 @@ def recount_words(table: KeyedTable, lexicon: Lexicon) -> DataFrame:
     counts = F.struct(*(F.col(count).alias(name) for count, name in zip(WORD_COUNTS, new)))
     compared = computed_once(recounted, "new", counts).select(*stored.columns, "new.*")
     changed = checkpoint(compared.where(F.array(*old) != F.array(*new)))
-    table.upsert(changed.withColumnsRenamed(dict(zip(new, WORD_COUNTS))), keys_repeat=False)
+    rewritten = changed.withColumnsRenamed(dict(zip(new, WORD_COUNTS)))
+    table.upsert(rewritten, keys_repeat=False, properties={"lexicons": [lexicon.fingerprint]})
     return changed.select(*REVIEW_KEY, *old, *new)
 
 
@@ -94,34 +121,44 @@ class PendingLoads:
         table: KeyedTable,
         lexicon: Lexicon | None = None,
         quarantine: Quarantine | None = None,
+        rule: StarRule = StarRule(),
     ):
         spark = deliveries.sparkSession
         deliveries = _not_yet_loaded(deliveries, load_ledger(table))
-        valid = valid_reviews(deliveries)
-        if lexicon is not None:
-            valid = lexicon.with_word_counts(valid)
+        valid = valid_reviews(deliveries, rule)
         # One folder per load, so that applying a load does not scan all the others.
         folder = new_work_folder(spark, "pending_loads")
         valid.write.partitionBy("load_id").parquet(folder)
         self._valid = spark.read.schema(valid.schema).parquet(folder)
         self._table = table
+        self._lexicon = lexicon
         accounts = _account_for_loads(deliveries, self._valid, table.read())
         lines = collect_bounded(accounts, MAX_PENDING_LOADS, "the list of pending loads")
         self._lines = lines.sort_by("load_id").to_pylist()
         if quarantine is not None and self._lines:
-            quarantine.add(rejected_reviews(deliveries), batch_id=self._lines[-1]["load_id"])
+            quarantine.add(rejected_reviews(deliveries, rule), "load_id")
 
     def __len__(self) -> int:
         return len(self._lines)
 
-    def apply(self, max_loads: int | None = None) -> None:
-        """Upsert the pending loads one after another, stopping after ``max_loads`` if given."""
+    def apply(self, max_loads: int | None = None, upsert: Callable | None = None) -> None:
+        """Upsert the pending loads one after another, stopping after ``max_loads`` if given.
+
+        A table that does not hold reviews brings its own ``upsert``. That takes a load's valid
+        reviews, and as keywords the note to commit with them.
+        """
         for line in self._lines[:max_loads]:
             load = self._valid.where(F.col("load_id") == line["load_id"])
-            self._table.upsert(load, prefer=CONTENT_PRECEDENCE, **line)
+            (upsert or self._upsert_reviews)(load, **line)
             self._lines.remove(line)
             logger.info("applied load %s", line)
 
+    def _upsert_reviews(self, load: DataFrame, **note: object) -> None:
+        if self._lexicon is None:
+            self._table.upsert(load, prefer=CONTENT_PRECEDENCE, **note)
+        else:
+            upsert_counted(self._table, load, self._lexicon, prefer=CONTENT_PRECEDENCE, **note)
+
 
 def _not_yet_loaded(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """The loads after the last finished one. An earlier one could undo corrections, so it fails."""

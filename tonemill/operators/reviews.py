@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.dates import SECONDS_PER_DAY, parse_review_time
-from tonemill.functions.labels import label_from_name, label_from_stars, whole_stars
+from tonemill.functions.labels import StarRule, label_from_name, label_from_stars, whole_stars
 from tonemill.operators.ordering import OrderedGroups, first_rows
 
 # Among deliveries of one key, the greatest in these columns wins.
@@ -14,7 +14,7 @@ LOAD_PRECEDENCE = ("load_id", *CONTENT_PRECEDENCE)
 TRAINING_ROW_CAP = 30_000
 
 
-def label_reviews(raw: DataFrame) -> DataFrame:
+def label_reviews(raw: DataFrame, rule: StarRule = StarRule()) -> DataFrame:
     """Type the delivered records whose stars give a class, and drop the others.
 
     ``text`` becomes ``body``, an unreadable ``date`` becomes null, and ``stars`` is truncated
@@ -23,7 +23,7 @@ def label_reviews(raw: DataFrame) -> DataFrame:
     stars = F.col("stars")
     typed = {
         "rating": stars,
-        "label": label_from_stars(stars),
+        "label": label_from_stars(stars, rule),
         "stars": whole_stars(stars),
         "date": parse_review_time(F.col("date")),
     }
@@ -31,21 +31,21 @@ def label_reviews(raw: DataFrame) -> DataFrame:
     return reviews.where(F.col("label").isNotNull())
 
 
-def valid_reviews(raw: DataFrame) -> DataFrame:
+def valid_reviews(raw: DataFrame, rule: StarRule = StarRule()) -> DataFrame:
     """The labelled records that have a whole key, so that the review table can take them."""
-    return label_reviews(raw.where(rejection_reason().isNull()))
+    return label_reviews(raw.where(rejection_reason(rule).isNull()), rule)
 
 
-def rejected_reviews(raw: DataFrame) -> DataFrame:
+def rejected_reviews(raw: DataFrame, rule: StarRule = StarRule()) -> DataFrame:
     """All other records, unchanged, with the first check that each fails as ``reason``."""
-    return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return raw.withColumn("reason", rejection_reason(rule)).where(F.col("reason").isNotNull())
 
 
-def rejection_reason() -> Column:
+def rejection_reason(rule: StarRule = StarRule()) -> Column:
     """The first check that a delivered record fails; null if it passes them all."""
     return (
         F.when(F.col("stars").isNull(), "no_stars")
-        .when(label_from_stars(F.col("stars")).isNull(), "no_label")
+        .when(label_from_stars(F.col("stars"), rule).isNull(), "no_label")
         .when(F.col("review_id").isNull(), "no_review_id")
         .when(parse_review_time(F.col("date")).isNull(), "bad_date")
         .when(F.col("business_id").isNull(), "no_business_id")
@@ -83,6 +83,16 @@ def number_versions(reviews: DataFrame) -> DataFrame:
     )
 
 
+def requested_versions(found: DataFrame, review_ids: DataFrame) -> DataFrame:
+    """The ``found`` reviews with their ``version_no``, and version 0 for each id without any."""
+    missing = review_ids.dropna().distinct().join(
+        found.select("review_id").distinct(), "review_id", "left_anti"
+    )
+    versions = number_versions(found).unionByName(missing, allowMissingColumns=True)
+    others = found.drop("review_id").columns
+    return versions.fillna(0, ["version_no"]).select("review_id", "version_no", *others)
+
+
 def edit_transitions(reviews: DataFrame) -> DataFrame:
     """Summarize the steps from each version of a review of one business to the next, by class."""
     versions = OrderedGroups(reviews, ["review_id", "business_id"], [F.unix_micros("date")])

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators import loading
 from tonemill.operators.lexicon import Lexicon, classify_entries
-from tonemill.operators.reviews import label_reviews, label_texts, rejected_reviews
-from tonemill.operators.sizing import with_row_id
+from tonemill.operators.reviews import (
+    label_reviews,
+    label_texts,
+    rejected_reviews,
+    requested_versions,
+)
+from tonemill.operators.sizing import checkpoint, with_row_id
 from tonemill.plans.tables import Tables
 from tonemill.schema import REVIEW_COLUMNS, WORD_COUNTS
 from tonemill.sources import review_dump, word_list
@@ -53,7 +58,7 @@ def quarantine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are kept as delivered, plus the first check that they fail as ``reason``.
     """
     quarantine = Quarantine(spark, new_work_folder(spark, "quarantine"))
-    quarantine.add(rejected_reviews(Tables(spark, data_dir).read("raw_reviews")))
+    quarantine.add(rejected_reviews(Tables(spark, data_dir).read("raw_reviews")), "load_id")
     return quarantine.read()
 
 
@@ -90,11 +95,17 @@ def upsert_review_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     A delivered row replaces the stored row of its key, and a later load beats an earlier one.
     Returns what the table then holds.
     """
+    return _merged_table(Tables(spark, data_dir)).read()
+
+
+def lookup_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """See what the merged table holds for each delivered review id: its versions, newest first.
+
+    An id that the table lacks, because its deliveries were rejected, gets version 0.
+    """
     tables = Tables(spark, data_dir)
-    warehouse = _warehouse_for(tables, "stored_reviews")
-    table = _table_of_stored_reviews(tables, warehouse)
-    loading.merge_deliveries(tables.read("raw_reviews"), table, warehouse.quarantine("reviews"))
-    return table.read()
+    review_ids = tables.read("raw_reviews").select("review_id")
+    return requested_versions(checkpoint(_merged_table(tables).look_up(review_ids)), review_ids)
 
 
 def resume_review_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +132,8 @@ def recount_with_new_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_for(tables, "stored_reviews")
     table = warehouse.create_if_absent("reviews", loading.COUNTED_REVIEW_TABLE)
-    counted = tables.lexicon().with_word_counts(tables.texts("stored_reviews"))
-    table.upsert(counted, keys_repeat=False)
+    reviews = tables.texts("stored_reviews")
+    loading.upsert_counted(table, reviews, tables.lexicon(), keys_repeat=False)
     new_edition = Lexicon(classify_entries(word_list.parse_word_list(tables.read("lexicon_lines"))))
     return loading.recount_words(table, new_edition)
 
@@ -141,8 +152,15 @@ def _warehouse_for(tables: Tables, source: str) -> Warehouse:
     return Warehouse.in_work_folder(tables.spark, "reviews", buckets_for(tables.read(source)))
 
 
+def _merged_table(tables: Tables) -> KeyedTable:
+    warehouse = _warehouse_for(tables, "stored_reviews")
+    table = _table_of_stored_reviews(tables, warehouse)
+    loading.merge_deliveries(tables.read("raw_reviews"), table, warehouse.quarantine("reviews"))
+    return table
+
+
 def _table_of_stored_reviews(tables: Tables, warehouse: Warehouse) -> KeyedTable:
     table = warehouse.create_if_absent("reviews", loading.REVIEW_TABLE)
-    if not table.revisions.committed():
+    if not table.live_revisions():
         table.upsert(tables.read("stored_reviews"), keys_repeat=False)
     return table

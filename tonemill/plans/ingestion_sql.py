@@ -47,6 +47,13 @@ SELECT * FROM winners
 UNION ALL
 SELECT {sql.REVIEW_COLUMNS} FROM stored_reviews ANTI JOIN winners USING ({sql.KEY})"""
 
+LOOKUP_REVIEW_VERSIONS = f"""
+SELECT review_id,
+       count(date) OVER (PARTITION BY review_id ORDER BY date DESC, business_id) AS version_no,
+       body, label, user_id, stars, date, business_id
+FROM (SELECT DISTINCT review_id FROM raw_reviews WHERE review_id IS NOT NULL)
+LEFT JOIN ({UPSERT_REVIEW_LOADS}) USING (review_id)"""
+
 RESUME_REVIEW_LOADS = f"""
 WITH {sql.labelled()},
 delivered AS (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill.functions.labels import class_name
+from tonemill.operators.staging import broadcast_if_fits
 from tonemill.schema import CLASSES
 from tonemill.sources.folders import Files, new_work_folder
 from tonemill.sources.revisions import Revisions
@@ -58,25 +59,45 @@ class ClassExport:
 
 
 class Quarantine:
-    """A folder that collects rejected rows, one revision per load."""
+    """A folder that collects rejected rows. What is loaded again is not set aside again."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
         self._revisions = Revisions(spark, root)
 
-    def add(self, rejected: DataFrame, batch_id: int | None = None) -> None:
-        """Set rows aside. A batch with an id is kept once, even if it is processed again."""
-        if batch_id is not None and self._revisions.latest().get("batch_id") == batch_id:
-            return
-        with self._revisions.new(batch_id=batch_id) as record:
-            # Rejects are few, and would otherwise leave a tiny file for every task of the scan.
-            compacted = rejected.hint("rebalance")
-            compacted.write.mode("append").parquet(self._revisions.folder(record["revision"]))
+    def add(self, rejected: DataFrame, source: str) -> None:
+        """Set rows aside, where the column ``source`` names the load or file that each came in.
+
+        A load is known by that name and a digest of its rejected rows. So a file that comes again
+        adds nothing, while a new file under an old name does.
+        """
+        content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+        loads = rejected.groupBy(source).agg(F.xxhash64(source, content).alias("_load"))
+        if self._revisions.latest():
+            earlier = self._spark.read.schema("_load bigint").parquet(*self._folders())
+            loads = loads.join(earlier.distinct(), "_load", "left_anti")
+        new = broadcast_if_fits(loads.withColumnRenamed(source, "_source"))
+        self._write(rejected.join(new, F.col(source).eqNullSafe(F.col("_source"))).drop("_source"))
+
+    def add_batch(self, rejected: DataFrame, batch_id: int) -> None:
+        """Set the rows of a stream's batch aside, unless that batch was the last one added."""
+        if self._revisions.latest().get("last_batch") != batch_id:
+            self._write(rejected, last_batch=batch_id)
 
     def read(self) -> DataFrame:
         """Every row set aside so far."""
-        folders = [self._revisions.folder(revision) for revision in self._revisions.committed()]
+        folders = self._folders()
         if not folders:
             raise FileNotFoundError(f"no load has been checked into {self._root}")
-        return self._spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
+        reader = self._spark.read.option("mergeSchema", len(folders) > 1)
+        return reader.parquet(*folders).drop("_load")
+
+    def _folders(self) -> list[str]:
+        return [self._revisions.folder(revision) for revision in self._revisions.committed()]
+
+    def _write(self, rejected: DataFrame, **note: object) -> None:
+        with self._revisions.new(**self._revisions.latest() | note) as record:
+            # Rejects are few, and would otherwise leave a tiny file for every task of the scan.
+            compacted = rejected.hint("rebalance")
+            compacted.write.mode("append").parquet(self._revisions.folder(record["revision"]))

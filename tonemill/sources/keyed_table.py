@@ -1,21 +1,23 @@
 """Catalog tables with a primary key, on plain Parquet.
 
-An upsert adds its rows as a new partition of ``<name>_revisions``, so its cost follows the
-batch, not the table. The view ``<name>`` shows the winning row of each key. The partitions are
-bucketed by key, so neither the view nor a join on the key shuffles the table.
+An upsert adds its rows as a new partition of a storage table, so its cost follows the batch, not
+the table. The view ``<name>`` shows the latest row of each key. Partitions are bucketed by the
+first key column and sorted by the key. So the view neither shuffles nor sorts the bulk of the
+table, and the rows that share a first key column lie together in one bucket.
 """
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonemill.operators.ordering import top_per_group
-from tonemill.operators.sizing import broadcast_if_small
+from tonemill.operators.ordering import thinned
+from tonemill.operators.staging import broadcast_if_fits
 from tonemill.sources.exports import Quarantine
 from tonemill.sources.folders import Files, new_work_folder
 from tonemill.sources.revisions import Revisions
@@ -23,6 +25,8 @@ from tonemill.sources.revisions import Revisions
 # Spark's default ceiling on the buckets of a table.
 MAX_BUCKETS = 100_000
 FOLD_EVERY = 16
+# If more changed rows than this share a first key column, reads join on the whole key instead.
+MAX_SIBLINGS = 1_000
 
 
 def buckets_for(source: DataFrame) -> int:
@@ -33,84 +37,103 @@ def buckets_for(source: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class TableLayout:
-    """What a keyed table holds, and which of a key's rows wins.
+    """What a keyed table holds. Key columns are never null; they ascend unless ``descending``.
 
-    The row with the greatest ``precedence`` columns wins, nulls lowest, whenever it was
-    written. Among equals, and without a precedence, the latest upsert wins.
+    Upserting a row that fails the SQL condition ``visible`` deletes its key.
     """
 
     schema: str
     key: Sequence[str]
-    precedence: Sequence[str] = ()
+    descending: Sequence[str] = ()
+    visible: str = "true"
 
 
 class KeyedTable:
-    """A table with one row per key. Get one from a :class:`Warehouse`."""
+    """A table with one row per key, the last one written. Get one from a :class:`Warehouse`."""
 
     def __init__(
         self, spark: SparkSession, name: str, location: str, layout: TableLayout, buckets: int
     ):
         self.name = name
         self.layout = layout
-        self.buckets = buckets
+        self.columns = StructType.fromDDL(layout.schema).names
         self.revisions = Revisions(spark, location)
         self._spark = spark
-        self._storage = f"{name}_revisions"
-        self._key_list = ", ".join(layout.key)
+        self._empty = {"live": [], "buckets": buckets, "siblings": 0, "properties": {}}
+        self._registered: dict | None = None
         Files(spark).make_folder(self.revisions.data_folder)
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._storage} ({layout.schema}, revision bigint)
-            USING parquet PARTITIONED BY (revision)
-            CLUSTERED BY ({self._key_list}) INTO {buckets} BUCKETS
-            LOCATION {_sql_string(self.revisions.data_folder)}"""
-        )
-        self.columns = spark.table(self._storage).columns[:-1]
-        self._registered: list[int] | None = None
-        self._catch_up()
+        self._state()
+
+    @property
+    def buckets(self) -> int:
+        return self._state()["buckets"]
+
+    @property
+    def properties(self) -> dict:
+        """What the upserts so far have recorded about the table as a whole."""
+        return self._state()["properties"]
+
+    def live_revisions(self) -> dict[int, int]:
+        """The revisions in use, oldest first, and how many upserts each holds."""
+        return dict(self._state()["live"])
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts do not change the returned frame."""
-        return self._spark.sql(self._winners_sql(list(self._catch_up())))
+        return self._spark.sql(self._visible_sql(self._state()))
+
+    def find(self, *values: object) -> DataFrame:
+        """The rows whose first key column has one of a few values. Only their buckets are read."""
+        return self.read().where(F.col(self.layout.key[0]).isin(*values))
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``. The others are dropped before any sorting."""
-        keys = broadcast_if_small(rows.select(*self.layout.key))
-        source = f"{self._storage} LEFT SEMI JOIN {{keys}} USING ({self._key_list})"
-        return rows.sparkSession.sql(self._winners_sql(list(self._catch_up()), source), keys=keys)
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with any of ``keys``, which has some or all of the key columns."""
+        return self.read().join(broadcast_if_fits(keys.distinct()), keys.columns, "left_semi")
 
     def upsert(
-        self, rows: DataFrame, prefer: Sequence[str] = (), keys_repeat: bool = True, **note: object
+        self,
+        rows: DataFrame,
+        prefer: Sequence[str] = (),
+        keys_repeat: bool = True,
+        properties: Mapping[str, object] | None = None,
+        **note: object,
     ) -> None:
         """Insert ``rows``, replacing stored rows of the same key whole; all of them or none.
 
-        Where ``rows`` repeats a key, the table's precedence decides, then the greatest
-        ``prefer`` columns, then the remaining ones; ``keys_repeat=False`` promises that it does
-        not and saves that step. ``note`` is committed with the rows.
+        Where ``rows`` repeats a key, the greatest ``prefer`` columns decide, then the remaining
+        ones; ``keys_repeat=False`` promises that it does not and saves that step. ``properties``
+        and ``note`` are committed with the rows.
         """
         while self._folding_is_due():
             self.compact(newest=FOLD_EVERY)
+        deciding = list(dict.fromkeys([*prefer, *self.columns])) if keys_repeat else []
         if keys_repeat:
-            deciding = dict.fromkeys([*self.layout.precedence, *prefer, *self.columns])
-            rows = top_per_group(rows, self.layout.key, [F.desc(name) for name in deciding])
-        self._add_revision(rows, self._catch_up(), 1, note)
-
-    def last_note(self) -> dict:
-        """The commit record of the latest upsert, with its ``note``."""
-        record = self.revisions.latest()
-        return record.get("last_upsert", record)
-
-    def live_revisions(self) -> dict[int, int]:
-        """The revisions in use, oldest first, and how many upserts each holds."""
-        return dict(self.revisions.latest().get("live", []))
-
-    def compact(self, newest: int | None = None) -> None:
-        """Fold all revisions, or the newest few, into one, so that reads have less to merge."""
-        live = self._catch_up()
-        folded = list(live)[-(newest or len(live)) :]
-        if len(folded) > 1:
-            upserts = sum(live.pop(revision) for revision in folded)
-            rows = self._spark.sql(self._winners_sql(folded))
-            self._add_revision(rows, live, upserts, {"last_upsert": self.last_note()})
+            rows = thinned(rows.select(*deciding), self.layout.key, deciding)
+        state = self._state()
+        state = state | {"properties": {**state["properties"], **(properties or {})}}
+        self._add_revision(self.arranged(rows, state["buckets"], deciding), state, 1, note)
+
+    def arranged(self, rows: DataFrame, buckets: int, deciding: Sequence[str] = ()) -> DataFrame:
+        """One row per key, dealt to the buckets by a single shuffle and numbered among siblings."""
+        key = self.layout.key
+        order = [F.desc(name) if name in self.layout.descending else F.asc(name) for name in key]
+        siblings = Window.partitionBy(key[0])
+        rows = rows.repartition(buckets, key[0])
+        if deciding:
+            before = F.lag(F.struct(*key)).over(siblings.orderBy(*order, *map(F.desc, deciding)))
+            rows = rows.withColumn("_wins", ~before.eqNullSafe(F.struct(*key))).where("_wins")
+        place = F.row_number().over(siblings.orderBy(*order))
+        return rows.select(*self.columns, place.alias("_place"))
+
+    def compact(self, newest: int | None = None, buckets: int | None = None) -> None:
+        """Fold all revisions, or the newest few, into one. Folding all can change ``buckets``."""
+        state = self._state()
+        cut = max(len(state["live"]) - newest, 0) if newest and not buckets else 0
+        kept, folded = state["live"][:cut], dict(state["live"][cut:])
+        after = state | {"live": kept, "buckets": buckets or state["buckets"]}
+        if len(folded) > 1 or after["buckets"] != state["buckets"]:
+            query = self._latest_sql(state, list(folded)) if kept else self._visible_sql(state)
+            rows = self.arranged(self._spark.sql(query), after["buckets"])
+            self._add_revision(rows, after, sum(folded.values()), {})
 
     def unused_folders(self) -> list[str]:
         """The folders of folded revisions. They stay for running readers, until the owner acts."""
@@ -122,40 +145,76 @@ class KeyedTable:
         newest = list(self.live_revisions().values())[1:][-FOLD_EVERY:]
         return len(newest) == FOLD_EVERY and len(set(newest)) == 1
 
-    def _add_revision(
-        self, rows: DataFrame, kept: dict[int, int], upserts: int, note: dict
-    ) -> None:
+    def _add_revision(self, rows: DataFrame, state: dict, upserts: int, note: dict) -> None:
+        storage = self._create_storage(state)
         with self.revisions.new(**note) as record:
-            live = kept | {record["revision"]: upserts}
-            record["live"] = list(live.items())
-            bucketed = rows.select(*self.columns).repartition(self.buckets, *self.layout.key)
-            numbered = bucketed.withColumn("revision", F.lit(record["revision"]))
-            numbered.write.insertInto(self._storage)
-        self._point_view_at(list(live))
-
-    def _catch_up(self) -> dict[int, int]:
-        """The live revisions, after telling the catalog of any that another session committed."""
-        live = self.live_revisions()
-        if list(live) != self._registered:
-            if live:
-                self._spark.catalog.recoverPartitions(self._storage)
-            self._point_view_at(list(live))
-        return live
-
-    def _point_view_at(self, revisions: list[int]) -> None:
-        self._registered = revisions
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._winners_sql(revisions)}")
-
-    def _winners_sql(self, revisions: list[int], source: str | None = None) -> str:
-        columns = ", ".join(self.columns)
+            revision = record["revision"]
+            partition = f"{storage} PARTITION (revision = {revision})"
+            rows.sparkSession.sql(f"INSERT INTO {partition} SELECT * FROM {{rows}}", rows=rows)
+            live = [*state["live"], [revision, upserts]]
+            siblings = state["siblings"] if len(live) > 1 else 0
+            if len(live) > 1 and len(self.layout.key) > 1:
+                written = self._spark.table(storage).where(F.col("revision") == revision)
+                siblings = max(siblings, written.agg(F.max("_place")).first()[0] or 0)
+            record["state"] = state | {"live": live, "siblings": siblings}
+        self._state()
+
+    def _state(self) -> dict:
+        """The latest commit's state, after telling the catalog of it if that is news."""
+        state = self.revisions.latest().get("state", self._empty)
+        if state != self._registered:
+            storage = self._create_storage(state)
+            if partitions := [f"PARTITION (revision = {number})" for number, _ in state["live"]]:
+                self._spark.sql(f"ALTER TABLE {storage} ADD IF NOT EXISTS {' '.join(partitions)}")
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._visible_sql(state)}")
+            self._registered = state
+        return state
+
+    def _storage(self, state: dict) -> str:
+        return f"{self.name}_in_{state['buckets']}_buckets"
+
+    def _create_storage(self, state: dict) -> str:
+        first = self.layout.key[0]
+        self._spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self._storage(state)}
+            ({self.layout.schema}, _place int, revision bigint)
+            USING parquet PARTITIONED BY (revision)
+            CLUSTERED BY ({first}) SORTED BY ({first}, _place) INTO {state["buckets"]} BUCKETS
+            LOCATION {_sql_string(self.revisions.data_folder)}"""
+        )
+        return self._storage(state)
+
+    def _rows_sql(self, state: dict, revisions: list[int]) -> str:
         chosen = f"revision IN ({', '.join(map(str, revisions))})" if revisions else "false"
-        rows = f"{source or self._storage} WHERE {chosen}"
+        return f"(SELECT * FROM {self._storage(state)} WHERE {chosen})"
+
+    def _latest_sql(self, state: dict, revisions: list[int]) -> str:
+        columns, rows = ", ".join(self.columns), self._rows_sql(state, revisions)
         if len(revisions) < 2:
             return f"SELECT {columns} FROM {rows}"
-        order = ", ".join(f"{name} DESC" for name in [*self.layout.precedence, "revision"])
-        return f"""SELECT {columns} FROM (
-            SELECT *, row_number() OVER (PARTITION BY {self._key_list} ORDER BY {order}) AS _rank
-            FROM {rows}) WHERE _rank = 1"""
+        window = f"PARTITION BY {', '.join(self.layout.key)} ORDER BY revision DESC"
+        return f"""SELECT {columns}
+            FROM (SELECT *, row_number() OVER ({window}) AS _rank FROM {rows}) WHERE _rank = 1"""
+
+    def _visible_sql(self, state: dict) -> str:
+        """The later revisions merged on their own, and the first one without their keys.
+
+        Spark joins buckets in place only if their column is the whole join key. So the other key
+        columns are matched as ranges, unless that would compare too many siblings pairwise.
+        """
+        revisions = [number for number, _ in state["live"]]
+        rows = self._latest_sql(state, revisions[1:] or revisions)
+        if len(revisions) > 1:
+            matches = [
+                f"old.{name} BETWEEN new.{name} AND new.{name}"
+                if name != self.layout.key[0] and state["siblings"] <= MAX_SIBLINGS
+                else f"old.{name} = new.{name}"
+                for name in self.layout.key
+            ]
+            rows += f""" UNION ALL SELECT /*+ SHUFFLE_HASH(new) */ {", ".join(self.columns)}
+                FROM {self._rows_sql(state, revisions[:1])} old
+                ANTI JOIN {self._rows_sql(state, revisions[1:])} new ON {" AND ".join(matches)}"""
+        return f"SELECT * FROM ({rows}) WHERE {self.layout.visible}"
 
 
 class Warehouse:

@@ -14,7 +14,8 @@ class Revisions:
 
     A revision counts only when its commit record exists, and that is written last. So readers
     never see a half-written revision, and a failed write leaves the earlier ones as they were.
-    One writer at a time is assumed.
+    Records are numbered without gaps, so the newest is found without listing the others. One
+    writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -22,6 +23,7 @@ class Revisions:
         self._commit_folder = f"{root}/commits"
         self._spark = spark
         self._files = Files(spark)
+        self._known_commits = 0
 
     def folder(self, revision: int) -> str:
         """Where the files of a revision lie."""
@@ -33,31 +35,36 @@ class Revisions:
 
         The record holds ``revision`` and ``note``; the block may add to it.
         """
-        taken = [
-            int(name.removeprefix("revision="))
-            for name in self._files.names(self.data_folder)
-            if name.startswith("revision=")
-        ]
-        revision = max(taken, default=0) + 1
+        revision = self.latest().get("revision", 0) + 1
+        commit = self._commit_file(self._known_commits + 1)
+        while self._files.exists(self.folder(revision)):
+            revision += 1
         self._files.make_folder(self.folder(revision))
         record = {**note, "revision": revision}
         yield record
-        self._files.write_text(f"{self._commit_folder}/{revision:012d}.json", json.dumps(record))
-
-    def committed(self) -> list[int]:
-        """The numbers of the finished revisions, oldest first."""
-        names = self._files.names(self._commit_folder)
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._files.write_text(commit, json.dumps(record))
 
     def latest(self) -> dict:
         """The record of the newest finished revision; empty if there is none."""
-        committed = self.committed()
-        if not committed:
+        stride = 1
+        while stride:
+            if self._files.exists(self._commit_file(self._known_commits + stride)):
+                self._known_commits += stride
+                stride *= 2
+            else:
+                stride //= 2
+        if not self._known_commits:
             return {}
-        return json.loads(self._files.read_text(f"{self._commit_folder}/{committed[-1]:012d}.json"))
+        return json.loads(self._files.read_text(self._commit_file(self._known_commits)))
+
+    def committed(self) -> list[int]:
+        """The numbers of the finished revisions, oldest first. This reads every record."""
+        return sorted(self.history("revision bigint").toArrow()["revision"].to_pylist())
 
     def history(self, schema: str) -> DataFrame:
         """The fields named in ``schema`` of every commit record."""
-        if not self._files.exists(self._commit_folder):
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).json(self._commit_folder)
+        folders = [self._commit_folder] if self.latest() else []
+        return self._spark.read.schema(schema).json(folders)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._commit_folder}/{number:012d}.json"
