@@ -40,25 +40,69 @@ def test_a_correction_withdraws_the_row_it_replaces(feed):
     assert totals(delivery("a", 3, "an earlier load, arriving late", 1)) == corrected
 
 
-@pytest.mark.parametrize("failing_table", ["term_totals", "term_totals_counted"])
-def test_a_batch_that_fails_after_a_commit_counts_once(feed, monkeypatch, failing_table):
+def test_the_latest_load_wins_in_any_order_and_rejects_are_set_aside(feed, warehouse, lexicon):
+    def bodies(*rows):
+        table = feed(reviews.ingest_reviews, schema.DELIVERED_REVIEW, rows, lexicon)
+        return [body for _, body, *_ in table]
+
+    assert bodies(delivery("a", 5, "newer", 5), delivery("b", 5, None, 1)) == ["newer", None]
+    late = [delivery("a", 5, "late", 4), delivery("b", 5, "text", 1), delivery("c", None, "", 1)]
+    assert bodies(*late) == ["newer", "text"]
+    assert rows_of(warehouse.quarantine("reviews").read(), "review_id") == [("c",)]
+
+
+def test_a_batch_touches_only_its_own_keys(spark, frame, warehouse, monkeypatch):
+    inbox = warehouse.folder("inbox")
+
+    def arrive(numbers):
+        rows = [delivery(f"r{number}", 5, f"term{number}", 1) for number in numbers]
+        frame(schema.DELIVERED_REVIEW, rows).coalesce(1).write.mode("append").parquet(inbox)
+
+    arrive(range(200))
+    job = reviews.term_totals(
+        arriving_files(spark, inbox, schema.DELIVERED_REVIEW), warehouse, Analyzer()
+    )
+    monkeypatch.delattr(KeyedTable, "read")
+    job.catch_up()
+    arrive([200])
+    (query,) = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        states = query.recentProgress[0].stateOperators
+    finally:
+        query.stop()
+    assert [(state.numRowsTotal, state.numRowsUpdated) for state in states] == [(201, 1)] * 2
+
+
+def test_a_message_has_one_entry_of_state_however_often_it_comes(spark, feed, warehouse, lexicon):
+    for _ in range(2):
+        feed(texts.word_count_windows, schema.NEW_TEXT, [(1, "good", None, day(0))] * 50, lexicon)
+    progress = f"{warehouse.folder('word_count_windows')}/progress/rows"
+    operators = spark.read.format("state-metadata").load(progress).where("operatorName = 'dedupe'")
+    (operator,) = operators.collect()
+    assert spark.read.format("statestore").load(progress, operatorId=operator[0]).count() == 1
+
+
+@pytest.mark.parametrize("commits_first", [False, True])
+def test_a_batch_that_fails_counts_once(spark, feed, warehouse, monkeypatch, commits_first):
     def totals(*rows):
         return feed(reviews.term_totals, schema.DELIVERED_REVIEW, rows, Analyzer())
 
     assert totals(delivery("a", 5, "old old kept", 1)) == [("kept", 1, 1), ("old", 2, 1)]
     upsert = KeyedTable.upsert
 
-    def commit_then_fail(table, *arguments, **note):
-        upsert(table, *arguments, **note)
-        if table.name.endswith(failing_table):
-            raise OSError("machine lost")
+    def fail(table, *arguments, **note):
+        if commits_first:
+            upsert(table, *arguments, **note)
+        raise OSError("machine lost")
 
     with monkeypatch.context() as patch, pytest.raises(
         StreamingQueryException, match="machine lost"
     ):
-        patch.setattr(KeyedTable, "upsert", commit_then_fail)
+        patch.setattr(KeyedTable, "upsert", fail)
         totals(delivery("a", 5, "new kept", 2), delivery("b", 5, "kept", 2))
     assert totals() == [("kept", 2, 2), ("new", 1, 1)]
+    assert spark.table(f"{warehouse.namespace}.term_totals").count() == 2
 
 
 def test_late_and_repeated_texts_count_once_in_their_own_windows(feed, lexicon):
@@ -77,7 +121,7 @@ def test_a_running_stream_follows_new_files_and_leaves_the_session_alone(spark,
     one_review = frame(schema.DELIVERED_REVIEW, [delivery("a", 5, "", 1)]).write.mode("append")
     one_review.parquet(inbox)
     job = reviews.daily_classes(arriving_files(spark, inbox, schema.DELIVERED_REVIEW), warehouse)
-    query = job.start(every="100 milliseconds")
+    (query,) = job.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
         assert rows_of(job.result(), "positive_reviews") == [(1,)]

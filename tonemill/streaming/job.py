@@ -1,14 +1,18 @@
 """What the streaming jobs have in common: file input, saved progress and a readable result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonemill.session import with_settings
 from tonemill.sources.keyed_table import TableLayout, Warehouse
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark refuses some chains of stateful steps because a watermark could drop rows between them.
+# These streams have no watermark.
+_WATERMARK_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
 
 
 def arriving_files(
@@ -21,49 +25,53 @@ def arriving_files(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream ready to write the warehouse's output ``name``, and how to read that output.
+    """Streams ready to write the warehouse's output ``name``, and how to read that output.
 
-    Progress is saved beside the output, so a job built again on the same warehouse carries on
-    where the last one stopped.
+    Each writer's progress is saved beside the output, so a job built again on the same warehouse
+    carries on where the last one stopped.
     """
 
     warehouse: Warehouse
     name: str
-    writer: DataStreamWriter
+    writers: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        for writer in self.writers:
+            self._start(writer, availableNow=True).awaitTermination()
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
-        """Keep processing at this interval until the returned query is stopped."""
-        return self._start(processingTime=every)
+    def start(self, every: str = "1 minute") -> list[StreamingQuery]:
+        """Keep processing at this interval until the returned queries are stopped."""
+        return [self._start(writer, processingTime=every) for writer in self.writers]
 
-    def _start(self, **trigger: object) -> StreamingQuery:
+    def _start(self, writer: str, **trigger: object) -> StreamingQuery:
         """Start with one partition of state per bucket of the warehouse.
 
         A stream keeps for good the number of shuffle partitions that it first started with, and
-        nothing adapts that to the data. It copies the setting, so the session's is put back.
+        nothing adapts that to the data. It copies the settings, so the session's are put back.
         """
-        settings = self.warehouse.spark.conf
-        partitions = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, self.warehouse.buckets)
-        try:
-            progress = f"{self.warehouse.folder(self.name)}/progress"
-            return self.writer.trigger(**trigger).start(checkpointLocation=progress)
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, partitions)
-
-
-def keep_current(aggregates: DataFrame, warehouse: Warehouse, name: str, period: str) -> StreamJob:
-    """Mirror a streaming aggregate with one row per calendar ``period`` in a keyed table.
+        settings = {SHUFFLE_PARTITIONS: self.warehouse.buckets, _WATERMARK_CHECK: False}
+        with with_settings(self.warehouse.spark, settings):
+            progress = f"{self.warehouse.folder(self.name)}/progress/{writer}"
+            return self.writers[writer].trigger(**trigger).start(checkpointLocation=progress)
+
+
+def keep_current(
+    aggregates: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    key: str,
+    buckets: int | None = None,
+    visible: str = "true",
+) -> StreamJob:
+    """Mirror a streaming aggregate with one row per ``key`` in a keyed table.
 
     Each batch upserts the totals that it changed, so processing one twice does no harm. There is
     no watermark: however late a row is, it counts.
     """
     schema = ", ".join(f"{column} {kind}" for column, kind in aggregates.dtypes)
-    table = warehouse.create_if_absent(name, TableLayout(schema, [period]), buckets=1)
+    table = warehouse.create_if_absent(name, TableLayout(schema, [key], visible=visible), buckets)
     writer = aggregates.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys_repeat=False))
-    return StreamJob(warehouse, name, writer, table.read)
+    return StreamJob(warehouse, name, {"rows": writer}, table.read)

@@ -1,54 +1,54 @@
-"""Streams of delivered reviews, in which a later load may correct any earlier review."""
+"""Streams of delivered reviews, in which a later load may correct any earlier review.
 
-from collections.abc import Callable
+Each key's winning delivery and all running totals live in Spark's state store. A batch touches
+only the entries of its own keys and reads no table, so its cost does not grow with the past.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonemill import schema
 from tonemill.functions.dates import parse_review_time, utc_day
-from tonemill.functions.labels import class_counts, label_from_stars
+from tonemill.functions.labels import StarRule, class_counts, label_from_stars, whole_stars
 from tonemill.functions.text import Analyzer
 from tonemill.operators.lexicon import Lexicon
-from tonemill.operators.ordering import top_per_group
+from tonemill.operators.loading import COUNTED_REVIEW_TABLE, upsert_counted
+from tonemill.operators.ordering import thinned
 from tonemill.operators.reviews import LOAD_PRECEDENCE, rejected_reviews, valid_reviews
-from tonemill.operators.sizing import cached
 from tonemill.operators.vocabulary import term_statistics
-from tonemill.schema import CLASSES, REVIEW_KEY
-from tonemill.sources.keyed_table import KeyedTable, TableLayout, Warehouse
+from tonemill.schema import REVIEW_KEY
+from tonemill.sources.keyed_table import Warehouse
 from tonemill.streaming.job import StreamJob, keep_current
 
-_DELIVERY = "review_id string, date timestamp, business_id string, load_id bigint, rating double"
-_CLASS_COUNTS = ", ".join(f"{name}_reviews bigint" for name in CLASSES)
-
-# These tables keep what decides between deliveries, so the order of arrival does not matter.
-STREAMED_REVIEW_TABLE = TableLayout(
-    f"{schema.COUNTED_REVIEW}, load_id bigint, rating double", REVIEW_KEY, LOAD_PRECEDENCE
-)
-COUNTED_RATINGS = TableLayout(
-    f"{_DELIVERY}, label double, stars bigint", REVIEW_KEY, ["load_id", "rating"]
-)
-COUNTED_TEXTS = TableLayout(f"{_DELIVERY}, body string", REVIEW_KEY, ["load_id", "rating", "body"])
-
-BUSINESS_TOTALS = TableLayout(
-    f"business_id string, reviews bigint, {_CLASS_COUNTS}, stars decimal(38, 0)", ["business_id"]
-)
-TERM_TOTALS = TableLayout("term string, occurrences bigint, doc_freq bigint", ["term"])
-
 
 def ingest_reviews(
-    deliveries: DataFrame, warehouse: Warehouse, lexicon: Lexicon, name: str = "reviews"
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    lexicon: Lexicon,
+    name: str = "reviews",
+    rule: StarRule = StarRule(),
 ) -> StreamJob:
-    """Upsert each batch's valid reviews with their word counts, and quarantine the others."""
-    table = warehouse.create_if_absent(name, STREAMED_REVIEW_TABLE)
-    quarantine = warehouse.quarantine(name)
+    """Upsert each batch's valid reviews with their word counts, and quarantine the others.
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        quarantine.add(rejected_reviews(batch), batch_id)
-        table.upsert(lexicon.with_word_counts(valid_reviews(batch)))
-
-    writer = deliveries.writeStream.foreachBatch(load)
-    return StreamJob(warehouse, name, writer, lambda: table.read().drop("load_id", "rating"))
+    What is written is the best delivery of each key so far, so the order of arrival does not
+    matter. The table is the one that dumps and batch loads go into.
+    """
+    table = warehouse.create_if_absent(name, COUNTED_REVIEW_TABLE)
+    valid = valid_reviews(deliveries, rule)
+    best = F.max(F.struct(*LOAD_PRECEDENCE, "label", "stars")).alias("best")
+    winners = valid.groupBy(*REVIEW_KEY).agg(best).select(*REVIEW_KEY, "best.*")
+    writers = {
+        "rejects": rejected_reviews(deliveries, rule).writeStream.foreachBatch(
+            warehouse.quarantine(name).add_batch
+        ),
+        "rows": winners.writeStream.outputMode("update").foreachBatch(
+            lambda changed, _: upsert_counted(table, changed, lexicon, keys_repeat=False)
+        ),
+    }
+    return StreamJob(warehouse, name, writers, table.read)
 
 
 def daily_classes(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -62,99 +62,60 @@ def daily_classes(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
         *class_counts(),
         F.count_if(F.isnull("label")).alias("unlabelled"),
     )
-    return keep_current(days, warehouse, "daily_classes", "review_day")
+    return keep_current(days, warehouse, "daily_classes", "review_day", buckets=1)
 
 
 def business_totals(
     deliveries: DataFrame, warehouse: Warehouse, name: str = "business_totals"
 ) -> StreamJob:
     """Keep each business's class counts and mean stars over the winning delivery of each review."""
-
-    def change(signed: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-        reviews = F.sum(sign).alias("reviews")
-        stars = F.sum(F.col("stars").cast("decimal(20, 0)") * sign).alias("stars")
-        return signed.groupBy("business_id").agg(reviews, *class_counts(sign), stars)
-
-    totals = CorrectedTotals(warehouse, name, BUSINESS_TOTALS, COUNTED_RATINGS, change)
-
-    def read() -> DataFrame:
-        mean_stars = F.col("stars").cast("double") / F.col("reviews")
-        return totals.table.read().withColumn("mean_stars", mean_stars).drop("stars")
-
-    return StreamJob(warehouse, name, deliveries.writeStream.foreachBatch(totals.update), read)
+    sign, rating = F.col("sign"), F.col("rating")
+    signed = _corrections(deliveries, F.lit("")).withColumn("label", label_from_stars(rating))
+    stars = F.sum(whole_stars(rating).cast("decimal(20, 0)") * sign)
+    totals = signed.groupBy("business_id").agg(
+        F.sum(sign).alias("reviews"),
+        *class_counts(sign),
+        (stars.cast("double") / F.sum(sign)).alias("mean_stars"),
+    )
+    return keep_current(totals, warehouse, name, "business_id")
 
 
 def term_totals(
     deliveries: DataFrame, warehouse: Warehouse, analyzer: Analyzer, name: str = "term_totals"
 ) -> StreamJob:
-    """Keep term occurrences and document frequencies over the winning text of each review."""
-
-    def change(signed: DataFrame) -> DataFrame:
-        return term_statistics(signed, analyzer, F.col("sign"))
+    """Keep term occurrences and document frequencies over the winning text of each review.
 
-    totals = CorrectedTotals(warehouse, name, TERM_TOTALS, COUNTED_TEXTS, change)
-    writer = deliveries.writeStream.foreachBatch(totals.update)
-    return StreamJob(warehouse, name, writer, lambda: totals.table.read().where("doc_freq > 0"))
+    A term leaves the table with the last text that held it.
+    """
+    signed = _corrections(deliveries, F.coalesce("body", F.lit("")))
+    totals = term_statistics(signed, analyzer, F.col("sign"))
+    return keep_current(totals, warehouse, name, "term", visible="doc_freq > 0")
 
 
-class CorrectedTotals:
-    """A table of sums over the winning delivery of each review key.
+def _corrections(deliveries: DataFrame, body: Column) -> DataFrame:
+    """A delivery that beats its key's winner with ``sign`` 1, and the beaten one with -1.
 
-    A second table remembers which delivery of each key has been counted. When a better one
-    arrives it is added with ``sign`` 1 and the old one withdrawn with ``sign`` -1; ``change``
-    turns such signed rows into differences of the sums.
+    The rows have ``business_id``, ``rating`` and ``body``. Sums weighted by the sign are therefore
+    sums over the current winners.
     """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        totals: TableLayout,
-        counted: TableLayout,
-        change: Callable[[DataFrame], DataFrame],
-    ):
-        self.table = warehouse.create_if_absent(name, totals)
-        self._counted = warehouse.create_if_absent(f"{name}_counted", counted)
-        self._change = change
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of deliveries; applying it again after a failure changes nothing.
-
-        The sums are committed first, together with the batch id. So when they still have to be
-        updated, the counted deliveries are sure to be those from before this batch.
-        """
-        layout = self._counted.layout
-        valid = valid_reviews(batch).select(*self._counted.columns)
-        best = top_per_group(valid, layout.key, [F.desc(name) for name in layout.precedence])
-        with cached(best):
-            if self.table.last_note().get("batch_id") != batch_id:
-                differences = self._change(_signed_changes(best, self._counted))
-                sums = _added_to(self.table, differences)
-                self.table.upsert(sums, keys_repeat=False, batch_id=batch_id)
-            self._counted.upsert(best, keys_repeat=False)
-
-
-def _signed_changes(batch: DataFrame, counted: KeyedTable) -> DataFrame:
-    """The batch's rows that beat the counted row of their key, and the beaten rows, signed."""
-    key, precedence = list(counted.layout.key), counted.layout.precedence
-    others = [name for name in counted.columns if name not in {*key, *precedence}]
-    values = F.struct(*precedence, *others)
-    known = counted.look_up(batch)
-    arrived = batch.select(*key, values.alias("new"))
-    pairs = arrived.join(known.select(*key, values.alias("old")), key, "left")
-    new, old = F.col("new"), F.col("old")
-    signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
-    return pairs.where(old.isNull() | (new > old)).select(*key, F.inline(F.array_compact(signed)))
-
-
-def _added_to(totals: KeyedTable, differences: DataFrame) -> DataFrame:
-    """The new sums of the keys that have differences."""
-    key = list(totals.layout.key)
-    joined = differences.alias("change").join(totals.read().alias("stored"), key, "left")
-    sums = [
-        (F.col(f"change.{name}") + F.coalesce(f"stored.{name}", F.lit(0))).alias(name)
-        for name in totals.columns
-        if name not in key
-    ]
-    return joined.select(*key, *sums)
+    deciding = ["load_id", "rating", "body"]
+
+    def replace_winner(
+        key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        best = max(max(zip(*(rows[name].tolist() for name in deciding))) for rows in arrivals)
+        beaten = state.getOption
+        if beaten is None or best > tuple(beaten):
+            state.update(best)
+            signed = [(key[-1], *row[1:], sign) for row, sign in ((best, 1), (beaten, -1)) if row]
+            yield pd.DataFrame(signed, columns=["business_id", "rating", "body", "sign"])
+
+    valid = valid_reviews(deliveries).withColumns({"date": F.unix_micros("date"), "body": body})
+    contenders = thinned(valid.select(*REVIEW_KEY, *deciding), REVIEW_KEY, deciding)
+    return contenders.groupBy(*REVIEW_KEY).applyInPandasWithState(
+        replace_winner,
+        outputStructType="business_id string, rating double, body string, sign int",
+        stateStructType="load_id bigint, rating double, body string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

@@ -7,23 +7,20 @@ from tonemill.functions.dates import utc_day
 from tonemill.models.model import SentimentModel
 from tonemill.operators.lexicon import Lexicon, word_totals
 from tonemill.operators.metrics import is_correct
+from tonemill.operators.ordering import thinned
 from tonemill.operators.reviews import label_texts
 from tonemill.schema import PROBABILITIES, WORD_COUNTS
 from tonemill.sources.folders import Files
 from tonemill.sources.keyed_table import Warehouse
 from tonemill.streaming.job import StreamJob, keep_current
 
-SALTS = 256
-
 
 def once_per_message(texts: DataFrame) -> DataFrame:
-    """Let each ``text_id`` through once, ever.
+    """Let each ``text_id`` through once, ever, with one entry of state for it.
 
-    Streaming deduplication does nothing before its shuffle, so a flood of one message would
-    land on one task. A first pass, salted by input partition, cuts it to a few copies.
+    Streaming deduplication does nothing before its shuffle, so floods are thinned out first.
     """
-    salted = texts.withColumn("_salt", F.pmod(F.spark_partition_id(), SALTS))
-    return salted.dropDuplicates(["text_id", "_salt"]).drop("_salt").dropDuplicates(["text_id"])
+    return thinned(texts, ["text_id"]).dropDuplicates(["text_id"])
 
 
 def score_texts(
@@ -32,11 +29,11 @@ def score_texts(
     """Append one prediction per message to a Parquet folder, exactly once."""
     folder = f"{warehouse.folder(name)}/data"
     Files(warehouse.spark).make_folder(folder)
-    scored = model.score(once_per_message(texts.select("text_id", "body")))
-    predictions = scored.select("text_id", "prediction", *PROBABILITIES)
+    scored = model.score(texts.select("text_id", "body"))
+    predictions = once_per_message(scored.select("text_id", "prediction", *PROBABILITIES))
     writer = predictions.writeStream.format("parquet").option("path", folder)
     reader = warehouse.spark.read.schema(predictions.schema)
-    return StreamJob(warehouse, name, writer, lambda: reader.parquet(folder))
+    return StreamJob(warehouse, name, {"rows": writer}, lambda: reader.parquet(folder))
 
 
 def daily_accuracy(texts: DataFrame, warehouse: Warehouse, model: SentimentModel) -> StreamJob:
@@ -51,7 +48,7 @@ def daily_accuracy(texts: DataFrame, warehouse: Warehouse, model: SentimentModel
         .agg(F.count("*").alias("texts"), F.count_if("right").alias("correct"))
         .withColumn("accuracy", F.col("correct") / F.col("texts"))
     )
-    return keep_current(days, warehouse, "daily_accuracy", "sent_day")
+    return keep_current(days, warehouse, "daily_accuracy", "sent_day", buckets=1)
 
 
 def word_count_windows(
@@ -70,4 +67,4 @@ def word_count_windows(
     )
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     windows = totals.select(*bounds, "*").drop("window")
-    return keep_current(windows, warehouse, "word_count_windows", "window_start")
+    return keep_current(windows, warehouse, "word_count_windows", "window_start", buckets=1)
