@@ -21,6 +21,7 @@ from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.store import ModelStore, NoModelError, load_weights_table
 from tonemill.models.training import FeatureRecipe, fit_model, learner_by_name
+from tonemill.operators import vocabulary
 from tonemill.plans import lexicon_sql, training
 from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, WORD_COUNTS
@@ -142,6 +143,28 @@ def test_the_forest_ignores_partitioning_and_block_size(reviews, features, monke
     assert fit_model(reviews.repartition(5), features, learner).classifier.nodes.equals(first.nodes)
 
 
+def test_the_forest_tells_large_counts_apart(frame, lexicon):
+    # Made-up reviews that differ only in how often they say one word.
+    rows = [
+        (f"r{label}", "good " * count, label, None, 3, day(n), "b")
+        for label, count in ((0.0, 300), (1.0, 600))
+        for n in range(20)
+    ]
+    reviews = frame(schema.REVIEW, rows)
+    features = TfidfFeatures.fit(reviews, Analyzer(), lexicon)
+    scored = fit_model(reviews, features, ForestLearner(20, 3)).score(reviews)
+    assert rows_of(scored.select("label", "prediction").distinct()) == [(0, 0), (1, 1)]
+
+
+def test_the_vocabulary_is_counted_at_full_width_and_merged_from_a_shortlist(
+    tables, reviews, monkeypatch
+):
+    monkeypatch.setattr(vocabulary, "checkpoint", lambda rows: rows)
+    plan = physical_plan(vocabulary.Vocabulary.fit(reviews, tables.analyzer(), size=200).table)
+    assert "Coalesce" not in plan
+    assert "struct(part0" in plan.partition("TakeOrdered")[2]
+
+
 def test_a_forest_too_large_to_broadcast_is_refused(examples):
     with pytest.raises(ValueError, match="nodes"):
         ForestLearner(max_depth=25).fit(examples)
@@ -212,11 +235,9 @@ def test_a_weights_table_may_lack_features_or_hold_unusable_ones(spark, frame, l
     assert [sum(row) for row in rows_of(scored, *PROBABILITIES)] == pytest.approx([1, 1])
 
 
-def test_a_weights_table_too_large_to_broadcast_scores_the_same(spark, tables):
-    joined = load_weights_table(spark, tables.path("saved_model"), tables.lexicon(), max_terms=100)
-    texts = tables.read("new_texts")
-    assert "Join" in physical_plan(joined.score(texts))
-    assert_same_rows(joined.score(texts), tables.saved_model().score(texts))
+def test_a_weights_table_too_large_to_broadcast_is_refused(spark, tables):
+    with pytest.raises(ValueError, match="more than 104 rows"):
+        load_weights_table(spark, tables.path("saved_model"), tables.lexicon(), max_terms=100)
 
 
 def newton_factors(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -3,6 +3,8 @@
 import pytest
 
 from tests.support import rows_of, run_sql
+from tonemill import schema
+from tonemill.operators.sketches import class_cardinalities
 from tonemill.plans import corpus, corpus_sql
 
 
@@ -41,3 +43,7 @@ def test_length_quantiles(spark, data_dir):
         assert reviews == len(lengths) and (lengths == word_count).any()
         assert (lengths < word_count).mean() <= quantile + 0.005
         assert (lengths <= word_count).mean() >= quantile - 0.005
+
+
+def test_an_empty_table_still_has_its_total(frame):
+    assert rows_of(class_cardinalities(frame(schema.REVIEW, []))) == [("all", 0, 0, 0, 0)]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tests.support import physical_plan
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.training import FeatureRecipe, HoldOut, fit_model, train
 from tonemill.models.tuning import cross_validate, tune
@@ -36,6 +37,19 @@ def test_scores_equal_those_of_separate_fits(reviews, recipe):
     assert search.best.mean_f1 == max(trial.mean_f1 for trial in search.trials)
 
 
+def test_tuning_reads_each_text_once(spark, reviews, recipe):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def count_texts(batches):
+        for batch in batches:
+            texts_read.add(len(batch))
+            yield batch
+
+    tuned = tune(reviews.mapInArrow(count_texts, reviews.schema), recipe, [NaiveBayesLearner()])
+    assert texts_read.value == reviews.count()
+    assert "split(" not in physical_plan(tuned.run.model.score(tuned.rows))
+
+
 def test_splitting_first_keeps_every_review_on_one_side(reviews, recipe):
     tuned = tune(reviews, recipe, [NaiveBayesLearner()], split_first=True)
     assert tuned.rows.where("train_copies > 0 AND test_copies > 0").isEmpty()

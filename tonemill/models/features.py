@@ -23,9 +23,6 @@ from tonemill.operators.sizing import checkpoint
 from tonemill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tonemill.schema import REVIEW_KEY, WORD_CLASSES, WORD_COUNTS
 
-# A model's terms and weights are broadcast to every executor.
-MAX_MODEL_TERMS = 2_000_000
-
 # Every task of every iteration returns a whole gradient, so tiny tasks cost more than they save.
 MIN_EXAMPLES_PER_TASK = 15_000
 
@@ -61,9 +58,14 @@ class TfidfFeatures:
         vocabulary_size: int = VOCABULARY_SIZE,
         copies: Column | None = None,
     ) -> "TfidfFeatures":
-        if vocabulary_size > MAX_MODEL_TERMS:
-            raise ValueError(f"a model can have at most {MAX_MODEL_TERMS:,} terms")
-        vocabulary = Vocabulary.fit(texts, analyzer, vocabulary_size, copies=copies)
+        each = [F.lit(1) if copies is None else copies]
+        (vocabulary,) = Vocabulary.fit_each(texts, analyzer, each, vocabulary_size)
+        return cls.from_vocabulary(vocabulary, analyzer, lexicon)
+
+    @classmethod
+    def from_vocabulary(
+        cls, vocabulary: Vocabulary, analyzer: Analyzer, lexicon: Lexicon
+    ) -> "TfidfFeatures":
         table = vocabulary.table.toArrow().sort_by("term_index")
         return cls(analyzer, lexicon, table["term"].to_pylist(), table["idf"].to_numpy())
 
@@ -97,16 +99,17 @@ class TfidfFeatures:
 
     def transform(self, texts: DataFrame) -> DataFrame:
         """Add the sparse ``features`` vector, without a shuffle."""
-        rows = ensure_word_counts(texts, self.lexicon).withColumn("_terms", self._terms_and_markers)
+        terms = [self.analyzer.terms_of(texts)] if self.terms else []
+        counted = ensure_word_counts(texts, self.lexicon)
+        rows = counted.withColumn("_terms", F.concat(*terms, *self._markers))
         return self._pipeline.transform(rows).drop("_terms", "_counts")
 
     @cached_property
-    def _terms_and_markers(self) -> Column:
-        markers = [
+    def _markers(self) -> list[Column]:
+        return [
             F.array_repeat(F.lit(marker), F.col(count).cast("int"))
             for marker, count in zip(_COUNT_MARKERS, WORD_COUNTS)
         ]
-        return F.concat(self.analyzer.terms(), *markers) if self.terms else F.concat(*markers)
 
     @cached_property
     def _pipeline(self) -> PipelineModel:

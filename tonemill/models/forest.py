@@ -29,7 +29,8 @@ from tonemill.schema import CLASSES
 MAX_NODES = 5_000_000
 MAX_FEATURES_TIMES_TREES = 100_000_000
 MIN_GAIN = 1e-9
-TASKS_PER_CORE = 4
+# Every task emits a whole histogram, so a few long tasks shuffle far less than many short ones.
+MIN_EXAMPLES_PER_TASK = 3_000
 
 _WEIGHTS = list(CLASSES)
 _WEIGHTS_SCHEMA = ", ".join(f"{name} double" for name in _WEIGHTS)
@@ -99,8 +100,7 @@ class ForestLearner:
         random = np.random.default_rng(self.seed)
         seeds = random.integers(2**64, size=self.trees, dtype=np.uint64) if self.bootstrap else None
         context = examples.rows.sparkSession.sparkContext
-        # Every task emits a whole histogram, so a few long tasks shuffle far less than many short.
-        rows = examples.rows.coalesce(TASKS_PER_CORE * context.defaultParallelism)
+        rows = examples.in_few_tasks(MIN_EXAMPLES_PER_TASK).rows
         rows = rows.withColumn("features", F.unwrap_udt("features"))
         circles, arc = self._feature_circles(examples.features.size, random)
         shared_circles = context.broadcast(circles)
@@ -133,7 +133,7 @@ def _leaves(
     first: int, tree: np.ndarray, depth: np.ndarray | int, weights: np.ndarray
 ) -> pd.DataFrame:
     index = np.arange(first, first + len(tree))
-    columns = {"tree": tree, "depth": depth, "feature": 0, "min_count": kernels.BINS, "low": index}
+    columns = {"tree": tree, "depth": depth, "feature": 0, "min_count": kernels.NEVER, "low": index}
     return pd.DataFrame(columns | dict(zip(_WEIGHTS, weights.T)), index)
 
 
@@ -173,8 +173,7 @@ def _histogram(
 ) -> DataFrame:
     """The class weights per node reached, candidate feature and non-zero occurrence count."""
     routes, units = forest.routes(), forest.units
-    axes = {"node": len(forest.nodes), "feature": len(units), "min_count": kernels.BINS}
-    shape = tuple(axes.values())
+    axes = ("node", "feature", "min_count")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,6 +182,7 @@ def _histogram(
             entry, tree = kernels.candidate_entries(counts, nodes, candidates, routes.depth)
             row = counts.row[entry]
             place = nodes[row, tree], counts.feature[entry], counts.count[entry]
+            shape = len(routes.low), len(units), counts.count.max(initial=0) + 1
             cells, sums = kernels.class_sums(
                 np.ravel_multi_index(place, shape),
                 batch["label"].to_numpy()[row],

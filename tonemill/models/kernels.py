@@ -15,8 +15,8 @@ from pyspark import Broadcast, cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLASS_COUNT = 3
-# Trees tell 0 to 254 occurrences apart; more than that share the last bin.
-BINS = 256
+# No text has a term this often, so a node with this threshold keeps all its rows.
+NEVER = np.iinfo(np.int32).max
 # Working matrices are kept small enough for the processor's cache.
 CELLS_PER_BLOCK = 1_000_000
 
@@ -65,7 +65,7 @@ def count_rows(vectors: pa.StructArray, units: np.ndarray) -> CountRows:
     feature = indices.flatten().to_numpy()
     count = np.rint(vectors.field("values").flatten().to_numpy() / units[feature])
     row = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-    return CountRows(row, feature, np.minimum(count, BINS - 1).astype(np.uint8), len(vectors))
+    return CountRows(row, feature, count.astype(np.int32), len(vectors))
 
 
 def blocks(length: int, cells_per_item: int) -> Iterator[slice]:
@@ -75,16 +75,23 @@ def blocks(length: int, cells_per_item: int) -> Iterator[slice]:
 
 
 def reached_nodes(rows: CountRows, routes: Routes, features: int) -> np.ndarray:
-    """The node at which each row ends in each tree."""
+    """The node at which each row ends in each tree.
+
+    Rows are made dense only in the features that splits use; all others share a spare column.
+    """
+    used, route_column = np.unique(routes.feature, return_inverse=True)
+    column_of = np.full(features, len(used))
+    column_of[used] = np.arange(len(used))
+    width = len(used) + 1
     nodes = np.tile(np.arange(routes.trees), (rows.rows, 1))
-    for block in blocks(rows.rows, features):
+    for block in blocks(rows.rows, 4 * (width + routes.trees)):
         inside = slice(*np.searchsorted(rows.row, [block.start, block.stop]))
-        counts = np.zeros((block.stop - block.start, features), np.uint8)
-        counts[rows.row[inside] - block.start, rows.feature[inside]] = rows.count[inside]
-        row_starts = np.arange(0, counts.size, features)[:, None]
+        counts = np.zeros((block.stop - block.start, width), np.int32)
+        counts[rows.row[inside] - block.start, column_of[rows.feature[inside]]] = rows.count[inside]
+        row_starts = np.arange(0, counts.size, width)[:, None]
         at = nodes[block]
         for _ in range(routes.depth):
-            found = counts.take(routes.feature.take(at) + row_starts)
+            found = counts.take(route_column.take(at) + row_starts)
             at = routes.low.take(at) + (found >= routes.min_count.take(at))
         nodes[block] = at
     return nodes

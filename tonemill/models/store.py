@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import Analyzer
-from tonemill.models.features import MAX_MODEL_TERMS, TfidfFeatures
+from tonemill.models.features import TfidfFeatures
 from tonemill.models.forest import MAX_NODES, Forest
 from tonemill.models.linear import LinearClassifier
-from tonemill.models.model import JoinedModel, SentimentModel
+from tonemill.models.model import SentimentModel
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.runs import PUBLISH_THRESHOLD
-from tonemill.operators.sizing import collect_bounded, collect_if_small
+from tonemill.operators.sizing import collect_bounded
+from tonemill.operators.vocabulary import MAX_TERMS
 from tonemill.schema import MODEL_WEIGHTS, WEIGHT_COLUMNS, WORD_CLASSES
 from tonemill.sources.folders import Files
 from tonemill.sources.revisions import Revisions
@@ -32,20 +33,18 @@ class NoModelError(FileNotFoundError):
 
 
 def load_weights_table(
-    spark: SparkSession, path: str, lexicon: Lexicon, max_terms: int = MAX_MODEL_TERMS
-) -> SentimentModel | JoinedModel:
+    spark: SparkSession, path: str, lexicon: Lexicon, max_terms: int = MAX_TERMS
+) -> SentimentModel:
     """Load a linear model that was published as a bare weights table.
 
-    Such a model scores the non-empty pieces of a text and has no stop words. Up to ``max_terms``
-    it is broadcast.
+    Such a model scores the non-empty pieces of a text and has no stop words. It is broadcast, so
+    one of more than ``max_terms`` is refused.
     """
     if not Files(spark).exists(path):
         raise NoModelError(f"there is no model at {path}")
     weights = spark.read.schema(MODEL_WEIGHTS).parquet(path)
     usable = weights.where((F.col("kind") != "term") | F.col("name").rlike(r"\A\S+\z"))
-    table = collect_if_small(usable, max_terms + _OTHER_ROWS)
-    if table is None:
-        return JoinedModel(usable, lexicon)
+    table = collect_bounded(usable, max_terms + _OTHER_ROWS, f"the model at {path}")
     if not table.num_rows:
         raise NoModelError(f"the model at {path} is empty")
     return _linear_model(table, Analyzer(), lexicon)
@@ -73,8 +72,8 @@ class ModelStore:
 
     def save(self, model: SentimentModel, **note: object) -> None:
         """Make ``model`` the live one."""
-        if not isinstance(model, SentimentModel) or not isinstance(model.features, TfidfFeatures):
-            raise TypeError("a model store holds TF-IDF models that are small enough to broadcast")
+        if not isinstance(model.features, TfidfFeatures):
+            raise TypeError("a model store holds TF-IDF models only")
         features, classifier = model.features, model.classifier
         if isinstance(classifier, Forest):
             nodes = pa.Table.from_pandas(classifier.nodes.reset_index(names="node"))
@@ -94,7 +93,7 @@ class ModelStore:
             raise NoModelError(f"no model has been saved in {self.root}")
         folder = self._revisions.folder(record["revision"])
 
-        def part(name: str, max_rows: int = MAX_MODEL_TERMS + _OTHER_ROWS) -> pa.Table:
+        def part(name: str, max_rows: int = MAX_TERMS + _OTHER_ROWS) -> pa.Table:
             path = f"{folder}/{name}"
             return collect_bounded(self._spark.read.parquet(path), max_rows, path)
 

@@ -1,9 +1,9 @@
 """Fitting a model, testing it on a hold-out and reporting the outcome."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.draws import DEFAULT_SEED
 from tonemill.functions.text import Analyzer
-from tonemill.models.features import Examples, Features, TfidfFeatures
+from tonemill.models.features import Examples, Features, TfidfFeatures, ensure_word_counts
 from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.model import SentimentModel
 from tonemill.models.store import ModelStore
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.metrics import evaluate
-from tonemill.operators.reviews import key_order
+from tonemill.operators.reviews import cap_reviews, key_order
 from tonemill.operators.runs import PREVIEW_ROWS
-from tonemill.operators.sampling import TEST_SHARE, with_split
-from tonemill.operators.vocabulary import VOCABULARY_SIZE
+from tonemill.operators.sampling import TEST_SHARE, Balancer, TrainingSet, class_weight, with_split
+from tonemill.operators.sizing import checkpoint, literal_table, spread
+from tonemill.operators.staging import stored
+from tonemill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tonemill.schema import CLASSES
+from tonemill.sources.exports import deliver
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +40,12 @@ LEARNERS = {
     "random_forest": ForestLearner,
 }
 
+_REPORT_SCHEMA = (
+    "test_rows bigint, accuracy double, weighted_f1 double, majority_share double, "
+    "confusion array<array<bigint>>, preview array<struct<body: string, stars: bigint, "
+    "label: double, prediction: double, probability: array<double>>>, published boolean"
+)
+
 
 def learner_by_name(name: str, **settings: object) -> Learner:
     """The named classifier with its default settings, apart from those given."""
@@ -65,6 +74,18 @@ class FeatureRecipe:
     lexicon: Lexicon
     vocabulary_size: int = VOCABULARY_SIZE
 
+    def analyse(self, reviews: DataFrame) -> DataFrame:
+        """Store the reviews with their terms and word counts, so that no text is cut up twice."""
+        if self.analyzer.column in reviews.columns:
+            return reviews
+        counted = ensure_word_counts(reviews, self.lexicon)
+        return stored(self.analyzer.with_terms(counted), "analysed_reviews")
+
+    def fit_each(self, training: DataFrame, copies: Sequence[Column]) -> list[TfidfFeatures]:
+        """In one pass, features for each of several ways in which the rows count."""
+        fitted = Vocabulary.fit_each(training, self.analyzer, copies, self.vocabulary_size)
+        return [TfidfFeatures.from_vocabulary(one, self.analyzer, self.lexicon) for one in fitted]
+
     def fit(self, training: DataFrame, copies: Column | None = None) -> TfidfFeatures:
         return TfidfFeatures.fit(
             training, self.analyzer, self.lexicon, self.vocabulary_size, copies
@@ -82,14 +103,41 @@ def fit_model(
 
 
 class HoldOut:
-    """A repeatable split: ``rows`` has every review with ``is_test``."""
+    """A repeatable split: ``rows`` has every review with its ``train_copies`` and ``test_copies``.
+
+    Without a ``balancing_factor`` each review is one copy, and ``is_test`` tells its side. With
+    one, the classes are oversampled and get a ``class_weight``. The test rows are set aside before
+    that; without ``split_first`` the balanced copies are split instead, so copies of one review
+    can land on both sides and flatter the test scores. ``max_rows`` cuts ``training`` to its first
+    reviews in key order, and leaves ``test`` whole.
+    """
 
     def __init__(
-        self, reviews: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+        self,
+        reviews: DataFrame,
+        test_share: float = TEST_SHARE,
+        seed: int = DEFAULT_SEED,
+        balancing_factor: float | None = None,
+        split_first: bool = True,
+        max_rows: int | None = None,
     ):
-        self.rows = with_split(reviews, test_share, seed)
-        self.training = self.rows.where(~F.col("is_test"))
-        self.test = self.rows.where("is_test")
+        is_test = F.col("is_test").cast("bigint")
+        if balancing_factor is None:
+            rows = with_split(reviews, test_share, seed)
+            rows = rows.withColumns({"train_copies": 1 - is_test, "test_copies": is_test})
+        elif split_first:
+            rows = TrainingSet(reviews, test_share, balancing_factor, seed=seed).rows
+            rows = rows.withColumns({"train_copies": rows.copies - is_test, "test_copies": is_test})
+        else:
+            balancer = Balancer(reviews, balancing_factor, seed)
+            rows = reviews.withColumns(balancer.split_copies(test_share))
+            sizes = balancer.report_sizes(rows, F.col("train_copies") + F.col("test_copies"))
+            rows = rows.withColumn("class_weight", class_weight(sizes))
+        self.rows = rows
+        self.training = rows.where("train_copies > 0")
+        self.test = rows.where("test_copies > 0")
+        if max_rows is not None:
+            self.training = spread(checkpoint(cap_reviews(self.training, max_rows)))
 
 
 @dataclass(frozen=True)
@@ -135,17 +183,23 @@ class TrainingRun:
             )
         return "\n".join(lines)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The same as one row."""
+        row = [*astuple(self.scores), [row.asDict() for row in self.preview], self.published]
+        return literal_table(spark, [row], _REPORT_SCHEMA)
+
 
 def assess(
     model: SentimentModel, test: DataFrame, store: ModelStore | None, copies: Column | int = 1
 ) -> TrainingRun:
-    """Test a model, offer it to the store if there is one, and log the report."""
+    """Test a model, offer it to the store if there is one, and log and deliver the report."""
     scores = Scores.of(model.score(test), copies)
     sample = model.score(test.orderBy(*key_order()).limit(PREVIEW_ROWS))
     preview = sample.select("body", "stars", "label", "prediction", "probability").collect()
     published = store is not None and store.publish(model, scores.accuracy)
     run = TrainingRun(model, scores, preview, published)
     logger.info("%s", run.report())
+    deliver(run.table(test.sparkSession), "training_report")
     return run
 
 
@@ -153,4 +207,6 @@ def train(
     split: HoldOut, recipe: FeatureRecipe, learner: Learner, store: ModelStore | None = None
 ) -> TrainingRun:
     """Fit on the training rows, test on the others, and publish the model if it is good enough."""
-    return assess(fit_model(split.training, recipe.fit(split.training), learner), split.test, store)
+    copies = F.col("train_copies")
+    model = fit_model(split.training, recipe.fit(split.training, copies), learner, copies)
+    return assess(model, split.test, store, F.col("test_copies"))

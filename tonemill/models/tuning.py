@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -17,6 +18,7 @@ from tonemill.models.model import Classifier, SentimentModel
 from tonemill.models.store import ModelStore
 from tonemill.models.training import (
     FeatureRecipe,
+    HoldOut,
     Learner,
     Scores,
     TrainingRun,
@@ -24,7 +26,7 @@ from tonemill.models.training import (
     fit_model,
     side_by_side,
 )
-from tonemill.operators.sampling import FOLDS, Balancer, TrainingSet, class_weight, with_fold
+from tonemill.operators.sampling import BALANCING_FACTOR, FOLDS, with_fold
 
 logger = logging.getLogger(__name__)
 
@@ -71,51 +73,56 @@ def cross_validate(
 ) -> Search:
     """Score every setting on every fold; a review counts ``copies`` times, all in one fold.
 
-    Spark's ``CrossValidator`` would fit the vocabulary again for every setting. Here it is fitted
-    once per fold, without the scored rows, and all settings share the vectors.
+    Spark's ``CrossValidator`` would cut the texts up and fit the vocabulary again for every setting
+    and fold. Here the texts are analysed once, one pass gives each fold a vocabulary without its
+    scored rows, and all settings share the vectors.
     """
     spark = reviews.sparkSession
-    rows = with_fold(reviews, folds, seed).withColumn("_copies", F.lit(copies))
+    rows = with_fold(recipe.analyse(reviews), folds, seed).withColumn("_copies", F.lit(copies))
     copies = F.col("_copies")
+    outside = [copies * (F.col("fold") != fold).cast("int") for fold in range(folds)]
+    *fold_features, all_features = recipe.fit_each(rows, [*outside, copies])
 
     def prepare(fold: int) -> _Fold:
         training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        features = recipe.fit(training, copies)
-        examples = Examples.of(training, features, copies * weight)
-        return _Fold(examples, Examples.of(scored, features, copies))
+        examples = Examples.of(training, fold_features[fold], copies * weight)
+        return _Fold(examples, Examples.of(scored, fold_features[fold], copies))
 
     prepared = side_by_side(spark, prepare, range(folds))
-    highest_cap_first = sorted(grid, key=lambda learner: -getattr(learner, "max_iter", 0))
-    fits = [(fold, learner) for learner in highest_cap_first for fold in prepared]
+    work = [(fold, learners) for learners in _differing_only_in_cap(grid) for fold in prepared]
     at_once = _fits_at_once(prepared[0].training)
-    f1 = dict(zip(fits, side_by_side(spark, lambda fit: _Fold.f1(*fit), fits, at_once)))
-    trials = [Trial(learner, tuple(f1[fold, learner] for fold in prepared)) for learner in grid]
+    side_by_side(spark, lambda unit: _Fold.try_settings(*unit), work, at_once)
+    trials = [Trial(learner, tuple(fold.f1[learner] for fold in prepared)) for learner in grid]
     best = max(trials, key=lambda trial: trial.mean_f1)
     logger.info("best of %d settings: %s, mean F1 %.4f", len(trials), best.learner, best.mean_f1)
-    refitted = fit_model(rows, recipe.fit(rows, copies), best.learner, copies * weight)
-    return Search(trials, best, refitted)
+    return Search(trials, best, fit_model(rows, all_features, best.learner, copies * weight))
+
+
+def _differing_only_in_cap(grid: Sequence[Learner]) -> list[list[Learner]]:
+    """The settings grouped by all but their iteration cap, the highest cap first."""
+    groups = defaultdict(list)
+    for learner in sorted(grid, key=lambda learner: -getattr(learner, "max_iter", 0)):
+        is_capped = isinstance(learner, LogisticLearner)
+        groups[replace(learner, max_iter=0) if is_capped else learner].append(learner)
+    return list(groups.values())
 
 
 class _Fold:
-    """The training and scored examples of one fold."""
+    """The training and scored examples of one fold, and the ``f1`` of the settings tried on it."""
 
     def __init__(self, training: Examples, scored: Examples):
         self.training = training.in_few_tasks(EXAMPLES_PER_TASK)
         self._scored = scored.in_few_tasks(EXAMPLES_PER_TASK)
-        self._converged: dict[LogisticLearner, tuple[int, float]] = {}
-
-    def f1(self, learner: Learner) -> float:
-        """A setting's F1. A fit that converged is also the fit for every cap it stayed within."""
-        if not isinstance(learner, LogisticLearner):
-            return self._score(learner.fit(self.training))
-        uncapped = replace(learner, max_iter=0)
-        iterations, f1 = self._converged.get(uncapped, (math.inf, 0.0))
-        if iterations > learner.max_iter:
-            classifier = learner.fit(self.training)
-            f1 = self._score(classifier)
-            if classifier.iterations < learner.max_iter:
-                self._converged[uncapped] = classifier.iterations, f1
-        return f1
+        self.f1: dict[Learner, float] = {}
+
+    def try_settings(self, learners: Sequence[Learner]) -> None:
+        """Score settings whose caps descend. A fit serves every cap that it stayed within."""
+        iterations, f1 = math.inf, 0.0
+        for learner in learners:
+            if iterations > getattr(learner, "max_iter", 0):
+                classifier = learner.fit(self.training)
+                iterations, f1 = getattr(classifier, "iterations", 0), self._score(classifier)
+            self.f1[learner] = f1
 
     def _score(self, classifier: Classifier) -> float:
         predictions = classifier.predict(self._scored.rows)
@@ -143,32 +150,18 @@ def tune(
     recipe: FeatureRecipe,
     grid: Sequence[Learner] = LOGISTIC_GRID,
     store: ModelStore | None = None,
-    split_first: bool = True,
+    balancing_factor: float = BALANCING_FACTOR,
     seed: int = DEFAULT_SEED,
+    **splitting: object,
 ) -> TunedRun:
     """Balance and weight the classes, search the grid and test the best model on a hold-out.
 
-    The test rows are set aside before balancing. Without ``split_first`` the balanced copies are
-    split instead, so copies of one review can land on both sides and flatter the test scores.
+    ``splitting`` takes the other settings of :class:`HoldOut`.
     """
-    rows = _split_then_balance(reviews, seed) if split_first else _balance_then_split(reviews, seed)
-    train_copies, test_copies = F.col("train_copies"), F.col("test_copies")
+    analysed = recipe.analyse(reviews)
+    split = HoldOut(analysed, seed=seed, balancing_factor=balancing_factor, **splitting)
     search = cross_validate(
-        rows.where(train_copies > 0), recipe, grid, F.col("class_weight"), train_copies, seed=seed
-    )
-    run = assess(search.model, rows.where(test_copies > 0), store, test_copies)
-    return TunedRun(rows, search, run)
-
-
-def _balance_then_split(reviews: DataFrame, seed: int) -> DataFrame:
-    balancer = Balancer(reviews, seed=seed)
-    drawn = reviews.withColumns(balancer.split_copies())
-    sizes = balancer.report_sizes(drawn, F.col("train_copies") + F.col("test_copies"))
-    return drawn.withColumn("class_weight", class_weight(sizes))
-
-
-def _split_then_balance(reviews: DataFrame, seed: int) -> DataFrame:
-    is_test = F.col("is_test").cast("bigint")
-    return TrainingSet(reviews, seed=seed).rows.withColumns(
-        {"train_copies": F.col("copies") - is_test, "test_copies": is_test}
+        split.training, recipe, grid, F.col("class_weight"), F.col("train_copies"), seed=seed
     )
+    run = assess(search.model, split.test, store, F.col("test_copies"))
+    return TunedRun(split.rows, search, run)

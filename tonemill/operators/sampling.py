@@ -15,6 +15,7 @@ from tonemill.functions.draws import DEFAULT_SEED, poisson, uniform
 from tonemill.functions.labels import class_counts, per_class
 from tonemill.operators.sizing import literal_table
 from tonemill.schema import CLASSES, REVIEW_KEY
+from tonemill.sources.exports import deliver
 
 logger = logging.getLogger(__name__)
 
@@ -131,9 +132,12 @@ class Balancer:
         }
 
     def report_sizes(self, rows: DataFrame, copies: Column) -> dict[float, int]:
-        """Log the class sizes before and after drawing these copies, and return the latter."""
+        """Log and deliver the class sizes before and after these copies; return the latter."""
         sizes = class_sizes(rows, copies)
         logger.info("class sizes before balancing: %s; after: %s", self.sizes, sizes)
+        report = [(label, size, sizes.get(label, 0)) for label, size in self.sizes.items()]
+        schema = "label double, before bigint, after bigint"
+        deliver(literal_table(self._spark, report, schema), "class_sizes")
         return sizes
 
     def repeat(self, rows: DataFrame) -> DataFrame:

@@ -28,11 +28,13 @@ def class_cardinalities(reviews: DataFrame) -> DataFrame:
         F.count_if(opens_review).alias("reviews"),
         *(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in values.items()),
     )
-    merged = sketches.rollup("scope").agg(
+    # A rollup of no rows has no total, so one empty sketch is added that shows nowhere else.
+    blank = reviews.sparkSession.sql("SELECT '' AS scope, 0L AS reviews")
+    merged = sketches.unionByName(blank, allowMissingColumns=True).rollup("scope").agg(
         F.sum("reviews").alias("reviews"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in values),
     )
-    return merged.fillna("all", ["scope"])
+    return merged.fillna("all", ["scope"]).where(F.col("scope") != "")
 
 
 def frequent_terms(

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import Analyzer, starts_run, tally
-from tonemill.operators.sizing import MAX_BROADCAST_ROWS, collect_bounded
+from tonemill.operators.ordering import first_rows
+from tonemill.operators.sizing import checkpoint, collect_bounded
 
 VOCABULARY_SIZE = 20_000
 MAX_DOCUMENT_SHARE = 0.9
 MAX_STOP_WORDS = 50_000
+# A vocabulary, and the weights of a model over it, are broadcast to every executor.
+MAX_TERMS = 2_000_000
 
 VOCABULARY_SCHEMA = "term string, term_index int, occurrences bigint, doc_freq bigint, idf double"
 
@@ -43,20 +46,30 @@ def term_statistics(
     texts: DataFrame, analyzer: Analyzer, copies: Column | None = None
 ) -> DataFrame:
     """Each term's ``occurrences`` and ``doc_freq``; a text counts ``copies`` times if given."""
-    weight = F.lit(1) if copies is None else copies
-    terms = explode_terms(texts, analyzer.terms(), [weight.alias("weight")])
-    return terms.groupBy("term").agg(
-        F.sum("weight").alias("occurrences"),
-        F.sum(F.col("weight") * F.col("is_first").cast("int")).alias("doc_freq"),
-    )
+    totals = _weighted_totals(texts, analyzer, [F.lit(1) if copies is None else copies])
+    return totals.select("term", "totals0.*")
+
+
+def _weighted_totals(texts: DataFrame, analyzer: Analyzer, weights: Sequence[Column]) -> DataFrame:
+    """Per ``term``, its statistics under the n-th way of weighting the texts as ``totals<n>``."""
+    named = [weight.alias(f"weight{number}") for number, weight in enumerate(weights)]
+    totals = [
+        F.struct(
+            F.sum(f"weight{number}").alias("occurrences"),
+            F.sum(F.col(f"weight{number}") * F.col("is_first").cast("int")).alias("doc_freq"),
+        ).alias(f"totals{number}")
+        for number in range(len(weights))
+    ]
+    return explode_terms(texts, analyzer.terms_of(texts), named).groupBy("term").agg(*totals)
 
 
 class Vocabulary:
     """The terms that features are made of: a table of at most ``max_terms`` rows."""
 
     def __init__(self, table: DataFrame, max_terms: int):
+        if max_terms > MAX_TERMS:
+            raise ValueError(f"a vocabulary can have at most {MAX_TERMS:,} terms")
         self.table = table
-        self.max_terms = max_terms
 
     @classmethod
     def fit(
@@ -65,31 +78,39 @@ class Vocabulary:
         analyzer: Analyzer,
         size: int = VOCABULARY_SIZE,
         max_document_share: float = MAX_DOCUMENT_SHARE,
-        copies: Column | None = None,
     ) -> "Vocabulary":
         """Choose the ``size`` commonest terms that are not in nearly every text.
 
         Ties go by term, so the choice is repeatable. ``idf`` is ln((texts + 1) / (doc_freq + 1)).
         """
-        documents = texts.agg(F.count("*") if copies is None else F.sum(copies)).scalar()
-        commonest = [F.desc("occurrences"), F.asc("term")]
-        # Every task sends its own top terms to the one that merges them, so they are kept few.
-        tasks = texts.sparkSession.sparkContext.defaultParallelism
-        chosen = (
-            term_statistics(texts, analyzer, copies)
-            .where(F.try_divide("doc_freq", documents) <= max_document_share)
-            .coalesce(tasks)
-            .orderBy(*commonest)
-            .limit(size)
-        )
-        table = chosen.select(
-            "term",
-            (F.row_number().over(Window.orderBy(*commonest)) - 1).alias("term_index"),
-            "occurrences",
-            "doc_freq",
-            F.log((documents + 1) / (F.col("doc_freq") + 1)).alias("idf"),
-        )
-        return cls(table, size)
+        return cls.fit_each(texts, analyzer, [F.lit(1)], size, max_document_share)[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        texts: DataFrame,
+        analyzer: Analyzer,
+        copies: Sequence[Column],
+        size: int = VOCABULARY_SIZE,
+        max_document_share: float = MAX_DOCUMENT_SHARE,
+    ) -> list["Vocabulary"]:
+        """In one pass, a vocabulary for each of several ways in which the texts count."""
+        totals = checkpoint(_weighted_totals(texts, analyzer, copies))
+        commonest = [-F.col("occurrences"), F.col("term")]
+        fitted = []
+        for number, documents in enumerate(texts.agg(*map(F.sum, copies)).first()):
+            share = F.col("doc_freq") / (documents or 1)
+            usable = (share > 0) & (share <= max_document_share)
+            statistics = totals.select("term", f"totals{number}.*").where(usable)
+            table = first_rows(statistics, commonest, size).select(
+                "term",
+                (F.row_number().over(Window.orderBy(*commonest)) - 1).alias("term_index"),
+                "occurrences",
+                "doc_freq",
+                F.log(((documents or 0) + 1) / (F.col("doc_freq") + 1)).alias("idf"),
+            )
+            fitted.append(cls(table, size))
+        return fitted
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
@@ -102,10 +123,7 @@ class Vocabulary:
 
     def look_up(self, terms: DataFrame) -> DataFrame:
         """The rows whose ``term`` is in the vocabulary, with its ``idf``."""
-        weights = self.table.select("term", "idf")
-        if self.max_terms <= MAX_BROADCAST_ROWS:
-            weights = F.broadcast(weights)
-        return terms.join(weights, "term")
+        return terms.join(F.broadcast(self.table.select("term", "idf")), "term")
 
     def tfidf(self, texts: DataFrame, analyzer: Analyzer, keep: Sequence[str]) -> DataFrame:
         """One row per text and known term: ``keep``, term, term_count and unnormalized tfidf."""

@@ -39,8 +39,8 @@ def balance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def oversample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a corpus in which no class falls far below 80% of the largest.
 
-    Returns every stored review with the number of times that it was drawn, and logs the class sizes
-    before and after.
+    Returns every stored review with the number of times that it was drawn, and reports the class
+    sizes before and after.
     """
     reviews = _stored_reviews(spark, data_dir)
     balancer = Balancer(reviews)
