@@ -6,6 +6,9 @@ import pytest
 
 from tests.support import day, rows_of
 from tonemill import app, cli, schema
+from tonemill.models import training
+from tonemill.models.forest import ForestLearner
+from tonemill.models.linear import LogisticLearner
 from tonemill.sources.exports import Quarantine
 
 PHRASES = {5: "lovely visit", 1: "dismal visit", 3: "passable visit"}
@@ -56,9 +59,10 @@ def test_from_dump_to_predictions(spark, home, command, capsys):
     for _ in range(2):
         assert command(f"sync {table} --dump ~/dump.json --lexicon ~/words.tsv").count() == 90
     assert rows_of(command(f"statistics {table}")) == [(0, 30), (1, 30), (2, 30)]
-    assert rows_of(command(f"statistics {table} --max-rows 4")) == [(0, 2), (1, 1), (2, 1)]
+    found = command(f"lookup {table} --review-ids r7-5 absent r7-5")
+    assert rows_of(found, "version_no", "stars") == [(0, None), (1, 5)]
     assert command(f"recount {table} --lexicon ~/new_words.tsv").count() == 30
-    assert command(f"compact {table}").count() == 3
+    assert command(f"compact {table} --buckets 2").count() == 3
 
     train = (
         f"train {table} --lexicon ~/new_words.tsv --classifier naive_bayes --model-store ~/model"
@@ -76,6 +80,35 @@ def test_from_dump_to_predictions(spark, home, command, capsys):
         assert rows_of(predictions, "text_id", "prediction") == [(1, 1), (2, 0)]
     spoken = command("infer --model-store ~/model --sentences passable lovely")
     assert rows_of(spoken, "body", "prediction") == [("lovely", 1), ("passable", 2)]
+    labelled = command("infer --model-store ~/model --sentences dismal --labels neutral")
+    assert rows_of(labelled, "label", "prediction") == [(2, 0)]
+
+
+def test_all_writers_share_one_table_and_one_rule_for_stars(command):
+    table = "--warehouse ~/tables --table shared"
+    loading = f"{table} --lexicon ~/words.tsv --positive-from 6 --negative-up-to 3 --neutral-at 5"
+    command(f"sync {loading} --dump ~/dump.json")
+    command(f"stream {loading} --stream ingest --inbox ~/deliveries")
+    assert rows_of(command(f"statistics {table}")) == [(0, 60), (2, 31)]
+    command(f"load {loading} --deliveries ~/deliveries")
+    assert rows_of(command(f"statistics {table}")) == [(0, 60), (2, 31)]
+    train = f"train {table} --lexicon ~/new_words.tsv --classifier naive_bayes --no-save-model"
+    summary = command(f"{train} --test-share 0.5 --balancing-factor 1").first()
+    assert summary.table_rows == 91 and 30 < summary.test_rows < 60
+
+
+def test_each_training_option_reaches_the_fit(command, monkeypatch, delivered):
+    fits, fit_model = [], training.fit_model
+    monkeypatch.setattr(training, "fit_model", lambda *call: fits.append(call) or fit_model(*call))
+    inputs = "--warehouse ~/tables --table options --lexicon ~/words.tsv"
+    command(f"sync {inputs} --dump ~/dump.json")
+    train = f"train {inputs} --no-save-model --reg-param 0.5 --max-iter 2 --trees 3 --max-depth 1"
+    capped = command(f"{train} --max-rows 9").first()
+    balanced = command(f"{train} --classifier random_forest --balancing-factor 10").first()
+    (rows, _, logistic, _), (_, _, forest, _) = fits
+    assert (logistic, forest) == (LogisticLearner(0.5, max_iter=2), ForestLearner(3, 1))
+    assert (rows.count(), capped.table_rows, capped.test_rows) == (9, 90, balanced.test_rows)
+    assert all(after > 5 * before for _, before, after in rows_of(delivered("class_sizes")))
 
 
 def test_deliveries_are_loaded_once_with_counts_and_exported(spark, home, command):

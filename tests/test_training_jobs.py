@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.support import rows_of, run_sql
-from tonemill.plans import scoring, scoring_sql, training
+from tonemill.models.linear import LogisticLearner
+from tonemill.plans import ingestion_sql, scoring, scoring_sql, training
 from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, REVIEW_KEY
 
@@ -29,25 +30,46 @@ def scored_rows(job, spark, data_dir, stored):
     return rows
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        training.train_logistic_regression,
-        training.train_naive_bayes,
-        training.weighted_logistic_regression,
-        training.word2vec_classifier,
-    ],
-)
-def test_classifier_beats_the_majority_class(spark, small_data, stored, job):
-    rows = scored_rows(job, spark, small_data, stored)
-    test, fitted = rows[rows["is_test"]], rows[~rows["is_test"]]
-    majority = test["label"].value_counts(normalize=True).max()
-    assert (test["label"] == test["prediction"]).mean() >= majority + 0.05
-    if "class_weight" in rows:
-        assert test["class_weight"].isna().all()
-        assert list(
-            fitted.groupby("label")["class_weight"].sum()
-        ) == pytest.approx([len(fitted)] * 3)
+def accuracy_above_majority(rows) -> float:
+    test = rows[rows["is_test"]]
+    accuracy = (test["label"] == test["prediction"]).mean()
+    assert accuracy >= test["label"].value_counts(normalize=True).max() + 0.05
+    return accuracy
+
+
+def assert_run_is_reported(delivered, data_dir, accuracy):
+    (report,) = delivered("training_report").collect()
+    assert report.accuracy == pytest.approx(accuracy) and len(report.preview) == 5
+    assert np.trace(report.confusion) == pytest.approx(accuracy * report.test_rows)
+    labelled = rows_of(run_sql(data_dir, ingestion_sql.COUNTED_LABELLED_TEXTS), "text_id", "label")
+    assert rows_of(delivered("new_text_predictions").dropna(), "text_id", "label") == labelled
+
+
+@pytest.mark.parametrize("job", [training.train_logistic_regression, training.train_naive_bayes])
+def test_a_full_run_beats_the_majority_class(spark, small_data, stored, delivered, job):
+    accuracy = accuracy_above_majority(scored_rows(job, spark, small_data, stored))
+    assert_run_is_reported(delivered, small_data, accuracy)
+
+
+def test_embeddings_beat_the_majority_class(spark, small_data, stored):
+    accuracy_above_majority(scored_rows(training.word2vec_classifier, spark, small_data, stored))
+
+
+def test_the_weighted_fit_gives_every_class_the_same_weight(spark, small_data, stored, monkeypatch):
+    # At the optimum the predicted shares equal the weighted class shares, even for a poor model.
+    monkeypatch.setattr(training, "LogisticLearner", lambda: LogisticLearner(reg_param=10))
+    job = training.weighted_logistic_regression
+    fitted = scored_rows(job, spark, small_data, stored).query("not is_test")
+    shares = np.average(fitted[list(PROBABILITIES)], axis=0, weights=fitted["class_weight"])
+    assert shares == pytest.approx([1 / 3] * 3, abs=0.01)
+
+
+def test_the_weighted_fit_beats_the_majority_class(spark, small_data, stored):
+    rows = scored_rows(training.weighted_logistic_regression, spark, small_data, stored)
+    accuracy_above_majority(rows)
+    fitted = rows[~rows["is_test"]]
+    assert rows[rows["is_test"]]["class_weight"].isna().all()
+    assert list(fitted.groupby("label")["class_weight"].sum()) == pytest.approx([len(fitted)] * 3)
 
 
 def test_the_forest_ranks_positive_above_negative_reviews(spark, small_data, stored):
@@ -58,7 +80,7 @@ def test_the_forest_ranks_positive_above_negative_reviews(spark, small_data, sto
     assert np.greater.outer(positive.to_numpy(), negative.to_numpy()).mean() >= 0.8
 
 
-def test_the_tuned_model_is_accurate_on_the_test_copies(spark, small_data, stored):
+def test_the_tuned_model_is_accurate_on_the_test_copies(spark, small_data, stored, delivered):
     rows = scored_rows(training.tune_and_evaluate, spark, small_data, stored)
     copies = rows["train_copies"] + rows["test_copies"]
     largest = rows["label"].value_counts().max()
@@ -69,7 +91,11 @@ def test_the_tuned_model_is_accurate_on_the_test_copies(spark, small_data, store
     assert rows["test_copies"].sum() == pytest.approx(
         0.2 * copies.sum(), abs=2 * math.sqrt(copies.sum())
     )
-    assert np.average(rows["label"] == rows["prediction"], weights=rows["test_copies"]) >= 0.75
+    accuracy = np.average(rows["label"] == rows["prediction"], weights=rows["test_copies"])
+    assert accuracy >= 0.75
+    assert_run_is_reported(delivered, small_data, accuracy)
+    sizes = copies.groupby(rows["label"]).agg(["count", "sum"])
+    assert rows_of(delivered("class_sizes")) == list(sizes.itertuples(name=None))
     assert len(rows[["reg_param", "elastic_net", "max_iter"]].drop_duplicates()) == 1
 
 
@@ -148,6 +174,28 @@ def test_the_polar_word_counts_matter_to_the_forest(spark, small_data):
     assert {"positive", "negative"} <= set(rows.head(20).query("kind == 'count'")["name"])
 
 
+def test_a_configured_run_follows_its_settings(spark, small_data):
+    rows = training.configured_training_run(spark, small_data).toPandas()
+    largest = rows["reviews"].max()
+    copies = rows["train_copies"] + rows["test_copies"]
+    assert len(rows) == 6 and list(copies) == pytest.approx([largest] * 6, abs=5 * largest**0.5)
+    assert rows["test_copies"].sum() / copies.sum() == pytest.approx(0.3, abs=0.05)
+    totals = rows.groupby("model_name").sum()
+    assert (totals["correct"] / totals["test_copies"] >= 0.5).all()
+    assert totals[["trees", "depth"]].to_numpy().tolist() == [[0, 0], [3 * 200, 3 * 12]]
+
+
+def test_a_challenger_is_measured_against_the_published_model(spark, small_data):
+    result = scoring.challenge_saved_model(spark, small_data).toArrow()
+    saved = rows_of(run_sql(small_data, scoring_sql.BATCH_INFERENCE), "text_id", "prediction")
+    assert rows_of(result, "text_id", "live_prediction") == sorted(set(saved))
+    rows = result.to_pandas()
+    live, new = ((rows[f"{one}_prediction"] == rows.label).mean() for one in ("live", "challenger"))
+    (outcome,) = set(rows_of(result, "live_accuracy", "challenger_accuracy", "promoted"))
+    assert outcome == (pytest.approx(live), pytest.approx(new), new > max(live, 0.9))
+    assert new >= rows["label"].value_counts(normalize=True).max() + 0.05
+
+
 def test_the_three_modes_in_turn(spark, small_data):
     result = scoring.sync_train_infer(spark, small_data).toArrow()
     ((accuracy, replaced),) = set(rows_of(result, "test_accuracy", "model_replaced"))

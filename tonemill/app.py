@@ -1,7 +1,7 @@
 """The application: one entry point whose modes share only the warehouse and the model store."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tonemill import schema
 from tonemill.functions.draws import DEFAULT_SEED
+from tonemill.functions.labels import StarRule
 from tonemill.functions.text import Analyzer
 from tonemill.models import training, tuning
 from tonemill.models.model import SentimentModel
@@ -19,11 +20,12 @@ from tonemill.operators.loading import (
     PendingLoads,
     ingest_dump,
     load_ledger,
+    read_counted,
     recount_words,
 )
-from tonemill.operators.reviews import cap_reviews, label_texts
-from tonemill.operators.sampling import class_distribution
-from tonemill.operators.sizing import checkpoint, literal_table, spread
+from tonemill.operators.reviews import label_texts, requested_versions
+from tonemill.operators.sampling import TEST_SHARE, class_distribution
+from tonemill.operators.sizing import literal_table, spread
 from tonemill.operators.vocabulary import VOCABULARY_SIZE, analyzer_for
 from tonemill.sources.exports import ClassExport
 from tonemill.sources.keyed_table import KeyedTable, Warehouse, buckets_for
@@ -33,11 +35,11 @@ from tonemill.streaming import reviews as review_streams
 from tonemill.streaming import texts as text_streams
 from tonemill.streaming.job import arriving_files
 
-# Per stream: what its files hold, its job, and the attribute of the application that the job needs.
+# Per stream: what its files hold, its job, and the attributes of the application that it needs.
 STREAMS = {
-    "ingest": (schema.DELIVERED_REVIEW, review_streams.ingest_reviews, "lexicon"),
-    "daily-classes": (schema.DELIVERED_REVIEW, review_streams.daily_classes, None),
-    "businesses": (schema.DELIVERED_REVIEW, review_streams.business_totals, None),
+    "ingest": (schema.DELIVERED_REVIEW, review_streams.ingest_reviews, "lexicon", "name", "rule"),
+    "daily-classes": (schema.DELIVERED_REVIEW, review_streams.daily_classes),
+    "businesses": (schema.DELIVERED_REVIEW, review_streams.business_totals),
     "terms": (schema.DELIVERED_REVIEW, review_streams.term_totals, "analyzer"),
     "score": (schema.NEW_TEXT, text_streams.score_texts, "model"),
     "accuracy": (schema.NEW_TEXT, text_streams.daily_accuracy, "model"),
@@ -61,7 +63,7 @@ class Settings:
     warehouse: str | None = _setting("folder of the keyed tables")
     namespace: str = _setting("catalog namespace of the warehouse", "tonemill")
     table: str = _setting("name of the review table", "reviews")
-    buckets: int | None = _setting("buckets of a new table: about one per expected gigabyte")
+    buckets: int | None = _setting("buckets of a new or compacted table: about one per gigabyte")
     model_store: str | None = _setting("folder of the live model")
     dump: str | None = _setting("JSON-lines file of reviews, or a folder of them")
     deliveries: str | None = _setting("Parquet table of delivered reviews with their load_id")
@@ -71,11 +73,26 @@ class Settings:
     weights: str | None = _setting("Parquet weights table of a linear model")
     texts: str | None = _setting("Parquet table with body; if it has label_str, only labelled rows")
     sentences: Sequence[str] = _setting("texts given directly, in place of a table", (), nargs="+")
+    labels: Sequence[str] = _setting(
+        "the class of each sentence", (), nargs="+", choices=schema.CLASSES
+    )
+    review_ids: Sequence[str] = _setting("the reviews to look up", (), nargs="+")
+    positive_from: float = _setting("fewest stars of a positive review", StarRule.positive_from)
+    negative_up_to: float = _setting("most stars of a negative review", StarRule.negative_up_to)
+    neutral_at: float = _setting("stars of a neutral review", StarRule.neutral_at)
     text_predictions: str | None = _setting("new folder for the new model's verdicts on the texts")
     classifier: str = _setting("what to train", "logistic_regression", choices=training.LEARNERS)
+    reg_param: float | None = _setting("L2 penalty of logistic regression; default: 0.0001")
+    max_iter: int | None = _setting("most iterations of logistic regression; default: 100")
+    trees: int | None = _setting("trees of the random forest; default: 300")
+    max_depth: int | None = _setting("greatest depth of a tree; default: 10")
+    test_share: float = _setting("share of the reviews that is held out", TEST_SHARE)
+    balancing_factor: float | None = _setting(
+        "oversample small classes to this share of the largest; default: 0.8 in tune, else none"
+    )
     save_model: bool = _setting("publish the model if its accuracy is above 0.9", True)
     split_first: bool = _setting("set the test rows aside before balancing", True)
-    max_rows: int | None = _setting("use only this many reviews, the first in key order")
+    max_rows: int | None = _setting("train on at most this many reviews, the first in key order")
     vocabulary_size: int = _setting("number of terms", VOCABULARY_SIZE)
     ngram_size: int = _setting("tokens per term", 1)
     seed: int = _setting("seed of the split, the folds and the oversampling", DEFAULT_SEED)
@@ -95,54 +112,59 @@ class Application:
         """Upsert a JSON-lines dump into the review table."""
         dump = read_dump(self.spark, self._required("dump"))
         table = self._table_for(dump)
-        ingest_dump(dump, self.lexicon, table, self.warehouse.quarantine(self.settings.table))
+        ingest_dump(dump, self.lexicon, table, self.warehouse.quarantine(self.name), self.rule)
         return table.read()
 
     def load(self) -> DataFrame:
         """Apply the deliveries that the table has not taken yet, and list all its loads."""
         deliveries = self.spark.read.parquet(self._required("deliveries"))
         table = self._table_for(deliveries)
-        quarantine = self.warehouse.quarantine(self.settings.table)
-        PendingLoads(deliveries, table, self.lexicon, quarantine).apply()
+        quarantine = self.warehouse.quarantine(self.name)
+        PendingLoads(deliveries, table, self.lexicon, quarantine, self.rule).apply()
         return load_ledger(table).orderBy("load_id")
 
+    def lookup(self) -> DataFrame:
+        """Fetch reviews by their ids, each with its versions newest first."""
+        ids = self.settings.review_ids
+        requested = literal_table(self.spark, [[one] for one in ids], "review_id string")
+        versions = requested_versions(self.table.find(*ids), requested)
+        return versions.orderBy("review_id", "version_no")
+
     def export(self) -> DataFrame:
         """Write the table as one data set per class, replacing the previous export."""
         export = ClassExport(self.spark, self._required("export_to"))
-        export.write(self.reviews)
+        export.write(self.table.read())
         return literal_table(self.spark, export.folders().items(), "class string, folder string")
 
     def recount(self) -> DataFrame:
         """Update the table's word counts for a new edition of the lexicon."""
-        return recount_words(self.warehouse.open(self.settings.table), self.lexicon)
+        return recount_words(self.table, self.lexicon)
 
     def compact(self) -> DataFrame:
         """Fold a table's revisions into one, and list the folders that are no longer needed."""
-        table = self.warehouse.open(self.settings.table)
-        table.compact()
-        unused = [[folder] for folder in table.unused_folders()]
+        self.table.compact(buckets=self.settings.buckets)
+        unused = [[folder] for folder in self.table.unused_folders()]
         return literal_table(self.spark, unused, "unused_folder string")
 
     def statistics(self) -> DataFrame:
         """Count the table's reviews per class."""
-        return class_distribution(self.reviews)
+        return class_distribution(self.table.read())
 
     def train(self) -> DataFrame:
         """Train one classifier, test it, and publish it if it is accurate enough."""
-        learner = training.learner_by_name(self.settings.classifier)
-        store = self._publishing_store()
-        split = training.HoldOut(self.reviews, seed=self.settings.seed)
-        return self._conclude(training.train(split, self._recipe(), learner, store))
+        return self._conclude(self.fit()[1])
+
+    def fit(self) -> tuple[training.HoldOut, training.TrainingRun]:
+        """The work of ``train``, with its split and its whole outcome."""
+        learner, store, recipe = self._learner(), self._publishing_store(), self._recipe()
+        reviews = recipe.analyse(read_counted(self.table, self.lexicon))
+        split = training.HoldOut(reviews, **self._given(_SPLIT))
+        return split, training.train(split, recipe, learner, store)
 
     def tune(self) -> DataFrame:
         """Like train, with balanced classes and logistic regression tuned by cross-validation."""
-        tuned = tuning.tune(
-            self.reviews,
-            self._recipe(),
-            store=self._publishing_store(),
-            split_first=self.settings.split_first,
-            seed=self.settings.seed,
-        )
+        store, reviews = self._publishing_store(), read_counted(self.table, self.lexicon)
+        tuned = tuning.tune(reviews, self._recipe(), store=store, **self._given(_SPLIT))
         best = {name: F.lit(value) for name, value in vars(tuned.search.best.learner).items()}
         return self._conclude(tuned.run).withColumns(best)
 
@@ -158,11 +180,12 @@ class Application:
 
     def stream(self) -> DataFrame:
         """Run a streaming job on the files that have arrived since it last ran."""
-        file_schema, build_job, resource = STREAMS[self._required("stream")]
+        file_schema, build_job, *resources = STREAMS[self._required("stream")]
         files = arriving_files(self.spark, self._required("inbox"), file_schema)
-        job = build_job(files, self.warehouse, *([getattr(self, resource)] if resource else []))
+        job = build_job(files, self.warehouse, *(getattr(self, name) for name in resources))
         if self.settings.every:
-            job.start(self.settings.every).awaitTermination()
+            job.start(self.settings.every)
+            self.spark.streams.awaitAnyTermination()
         else:
             job.catch_up()
         return job.result()
@@ -172,12 +195,17 @@ class Application:
         location = self._required("warehouse")
         return Warehouse(self.spark, location, self.settings.namespace, self.settings.buckets)
 
+    @property
+    def name(self) -> str:
+        return self.settings.table
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return self.warehouse.open(self.name)
+
     @cached_property
-    def reviews(self) -> DataFrame:
-        reviews = self.warehouse.open(self.settings.table).read()
-        if self.settings.max_rows is None:
-            return reviews
-        return spread(checkpoint(cap_reviews(reviews, self.settings.max_rows)))
+    def rule(self) -> StarRule:
+        return StarRule(**self._given(_STARS))
 
     @cached_property
     def lexicon(self) -> Lexicon:
@@ -206,9 +234,19 @@ class Application:
             raise SettingsError(f"mode {self.settings.mode} needs the setting {name}")
         return value
 
+    def _given(self, names: Sequence[str]) -> dict:
+        """Those of the named settings that have a value, so that the others keep their defaults."""
+        values = {name: getattr(self.settings, name, None) for name in names}
+        return {name: value for name, value in values.items() if value is not None}
+
+    def _learner(self) -> training.Learner:
+        name = self.settings.classifier
+        known = [setting.name for setting in fields(training.learner_by_name(name))]
+        return training.learner_by_name(name, **self._given(known))
+
     def _table_for(self, source: DataFrame) -> KeyedTable:
         buckets = self.settings.buckets or buckets_for(source)
-        return self.warehouse.create_if_absent(self.settings.table, COUNTED_REVIEW_TABLE, buckets)
+        return self.warehouse.create_if_absent(self.name, COUNTED_REVIEW_TABLE, buckets)
 
     def _recipe(self) -> training.FeatureRecipe:
         return training.FeatureRecipe(self.analyzer, self.lexicon, self.settings.vocabulary_size)
@@ -217,11 +255,18 @@ class Application:
         return self.store if self.settings.save_model else None
 
     def _classify(self, model: SentimentModel) -> DataFrame:
-        if self.settings.sentences:
-            rows = [[sentence] for sentence in self.settings.sentences]
-            return model.score(literal_table(self.spark, rows, "body string"))
-        # Counts that come with the texts may be from another lexicon than the model's.
-        texts = spread(self.spark.read.parquet(self._required("texts")).drop(*schema.WORD_COUNTS))
+        sentences, labels = self.settings.sentences, self.settings.labels
+        if labels and len(labels) != len(sentences):
+            raise SettingsError("labels needs one class for each of the sentences")
+        if labels:
+            rows = zip(sentences, labels)
+            texts = literal_table(self.spark, rows, "body string, label_str string")
+        elif sentences:
+            texts = literal_table(self.spark, zip(sentences), "body string")
+        else:
+            # Counts that come with the texts may be from another lexicon than the model's.
+            texts = spread(self.spark.read.parquet(self._required("texts")))
+            texts = texts.drop(*schema.WORD_COUNTS)
         return model.score(label_texts(texts) if "label_str" in texts.columns else texts)
 
     def _conclude(self, outcome: training.TrainingRun) -> DataFrame:
@@ -232,7 +277,7 @@ class Application:
         quality = [scores.test_rows, scores.accuracy, scores.weighted_f1]
         return literal_table(
             self.spark,
-            [[self.reviews.count(), *quality, outcome.published]],
+            [[self.table.read().count(), *quality, outcome.published]],
             "table_rows bigint, test_rows bigint, test_accuracy double, weighted_f1 double, "
             "model_replaced boolean",
         )
@@ -249,27 +294,28 @@ class Mode:
 
 _TABLE = ("namespace", "table")
 _FEATURES = ("stop_words", "vocabulary_size", "ngram_size")
-_RUN = ("max_rows", "seed", "model_store", "save_model", "texts", "text_predictions")
+_STARS = ("positive_from", "negative_up_to", "neutral_at")
+_LOADING = (*_TABLE, *_STARS, "buckets")
+_SPLIT = ("test_share", "balancing_factor", "split_first", "max_rows", "seed")
+_RUN = (*_TABLE, *_FEATURES, *_SPLIT, "model_store", "save_model", "texts", "text_predictions")
+_LEARNER = ("classifier", "reg_param", "max_iter", "trees", "max_depth")
 
 MODES = {
-    "sync": Mode(Application.sync, ("warehouse", "dump", "lexicon"), (*_TABLE, "buckets")),
-    "load": Mode(Application.load, ("warehouse", "deliveries", "lexicon"), (*_TABLE, "buckets")),
+    "sync": Mode(Application.sync, ("warehouse", "dump", "lexicon"), _LOADING),
+    "load": Mode(Application.load, ("warehouse", "deliveries", "lexicon"), _LOADING),
+    "lookup": Mode(Application.lookup, ("warehouse", "review_ids"), _TABLE),
     "export": Mode(Application.export, ("warehouse", "export_to"), _TABLE),
     "recount": Mode(Application.recount, ("warehouse", "lexicon"), _TABLE),
-    "compact": Mode(Application.compact, ("warehouse",), _TABLE),
-    "statistics": Mode(Application.statistics, ("warehouse",), (*_TABLE, "max_rows")),
-    "train": Mode(
-        Application.train, ("warehouse", "lexicon"), (*_TABLE, *_FEATURES, *_RUN, "classifier")
-    ),
-    "tune": Mode(
-        Application.tune, ("warehouse", "lexicon"), (*_TABLE, *_FEATURES, *_RUN, "split_first")
-    ),
+    "compact": Mode(Application.compact, ("warehouse",), (*_TABLE, "buckets")),
+    "statistics": Mode(Application.statistics, ("warehouse",), _TABLE),
+    "train": Mode(Application.train, ("warehouse", "lexicon"), (*_RUN, *_LEARNER)),
+    "tune": Mode(Application.tune, ("warehouse", "lexicon"), _RUN),
     "import-model": Mode(Application.import_model, ("model_store", "weights", "lexicon")),
-    "infer": Mode(Application.infer, ("model_store",), ("texts", "sentences")),
+    "infer": Mode(Application.infer, ("model_store",), ("texts", "sentences", "labels")),
     "stream": Mode(
         Application.stream,
         ("stream", "inbox", "warehouse"),
-        ("namespace", "buckets", "lexicon", "stop_words", "model_store", "every"),
+        (*_LOADING, "lexicon", "stop_words", "model_store", "every"),
     ),
 }
 

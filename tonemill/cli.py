@@ -73,7 +73,10 @@ def _add_command(commands, name: str, summary: str, epilog: str | None = None):
 def _how_to_parse(kind: object) -> dict:
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    return {"type": int} if kind in (int, int | None) else {}
+    for number in (int, float):
+        if kind in (number, number | None):
+            return {"type": number}
+    return {}
 
 
 def _summary(function: Callable) -> str:

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import app
-from tonemill.models import inspection
+from tonemill.models import inspection, serving
+from tonemill.models.linear import LogisticLearner
+from tonemill.models.store import ModelStore
+from tonemill.models.training import FeatureRecipe, fit_model
+from tonemill.operators.loading import PendingLoads
 from tonemill.operators.reviews import label_texts
+from tonemill.operators.sizing import checkpoint
 from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, REVIEW_KEY, WORD_COUNTS
-from tonemill.sources.keyed_table import Warehouse
+from tonemill.sources.exports import deliver
+from tonemill.sources.folders import new_work_folder
+from tonemill.sources.keyed_table import Warehouse, buckets_for
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +34,58 @@ def score_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*REVIEW_KEY, "label", "prediction", *PROBABILITIES)
 
 
+def refresh_review_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of verdicts current through all loads, scoring only new and changed texts.
+
+    The job stops before the last load and carries on from the table's ledger. Each row tells how
+    often its review was scored, and which load last made that necessary.
+    """
+    tables = Tables(spark, data_dir)
+    model, deliveries = tables.saved_model(), tables.read("raw_reviews")
+    buckets = buckets_for(tables.read("stored_reviews"))
+    warehouse = Warehouse.in_work_folder(spark, "predictions", buckets)
+    for loads_left_over in (1, 0):
+        table = warehouse.create_if_absent("predictions", serving.PREDICTION_TABLE)
+        predictions = serving.PredictionTable(table, model)
+        predictions.fill(tables.texts("stored_reviews"))
+        pending = PendingLoads(deliveries, table)
+        pending.apply(max(len(pending) - loads_left_over, 0), predictions.refresh)
+    return predictions.read()
+
+
+def route_uncertain_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept the verdicts that can be trusted, and queue the other messages for a person.
+
+    A class is trusted from the lowest confidence at which over nine in ten of the stored reviews
+    that are given that class really have it. The queue is a side output.
+    """
+    tables = Tables(spark, data_dir)
+    model = tables.saved_model()
+    thresholds = serving.trust_thresholds(model.score(tables.texts("stored_reviews")))
+    messages = tables.read("new_texts").select("text_id", "body").distinct()
+    outcome = ["text_id", "prediction", "confidence", "threshold", "accepted"]
+    routed = checkpoint(serving.route(model.score(messages), thresholds).select(*outcome, "body"))
+    deliver(routed.where("NOT accepted").drop("accepted"), "uncertain_texts")
+    return routed.select(*outcome)
+
+
+def challenge_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on all reviews, and let the new model go live only if it beats the published one.
+
+    Both classify each labelled message once. Every row also has their accuracies and the outcome.
+    """
+    tables = Tables(spark, data_dir)
+    store = ModelStore(spark, new_work_folder(spark, "model"))
+    store.save(tables.saved_model())
+    recipe = FeatureRecipe(tables.analyzer(), tables.lexicon())
+    reviews = recipe.analyse(tables.texts("stored_reviews"))
+    challenger = fit_model(reviews, recipe.fit(reviews), LogisticLearner())
+    messages = label_texts(tables.read("new_texts")).select("text_id", "label", "body").distinct()
+    contest = serving.challenge(store, challenger, messages)
+    outcome = ("live_accuracy", "challenger_accuracy", "promoted")
+    return contest.verdicts.withColumns({name: F.lit(getattr(contest, name)) for name in outcome})
+
+
 def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer why a message got its verdict: the three terms with the strongest pull either way."""
     tables = Tables(spark, data_dir)

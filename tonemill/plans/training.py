@@ -1,18 +1,21 @@
 """Training, tuning and comparing sentiment classifiers on the stored reviews.
 
-A *full training run* fits on four fifths of the reviews, logs its scores and five predictions on
+A *full training run* fits on four fifths of the reviews, reports its scores and five predictions on
 the rest, publishes the model if its accuracy is above 0.9, and writes its verdicts on the labelled
 new texts. It returns every review with its side of the split and the model's verdict.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill import app
 from tonemill.models import experiments, inspection
 from tonemill.models.baseline import word_count_factors
 from tonemill.models.embeddings import EmbeddingFeatures, WordVectors
 from tonemill.models.features import Examples
-from tonemill.models.forest import ForestLearner
+from tonemill.models.forest import Forest, ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.model import SentimentModel
 from tonemill.models.store import ModelStore
@@ -33,6 +36,7 @@ from tonemill.plans.tables import Tables
 from tonemill.schema import PROBABILITIES, REVIEW_KEY
 from tonemill.sources.exports import deliver
 from tonemill.sources.folders import new_work_folder
+from tonemill.sources.keyed_table import Warehouse
 
 _VERDICT = ("prediction", *PROBABILITIES)
 
@@ -56,7 +60,7 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search 18 logistic regression settings on balanced data, then test the winner.
 
     Returns every stored review with its training and test copies, the winner's verdict and its
-    setting. Copies of one review may be on both sides, so the logged scores are optimistic and the
+    setting. Copies of one review may be on both sides, so the test scores are optimistic and the
     model is not published.
     """
     tables = Tables(spark, data_dir)
@@ -67,6 +71,51 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*REVIEW_KEY, "label", "train_copies", "test_copies", *_VERDICT, *best)
 
 
+def configured_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the dump to two tested models with stricter labels and other non-default settings.
+
+    Only five stars are positive and four are neutral, the classes are balanced fully, and 30% of
+    the copies are held out. Returns per model and label the reviews, the copies on each side and
+    the test copies that were classed right; for the forest also its size.
+    """
+    tables = Tables(spark, data_dir)
+    warehouse = Warehouse.in_work_folder(spark, "application")
+    settings = app.Settings(
+        warehouse=warehouse.location,
+        namespace=warehouse.namespace,
+        dump=tables.dump_folder(),
+        lexicon=tables.word_list_folder(),
+        stop_words=tables.path("stop_words"),
+        positive_from=5,
+        negative_up_to=3,
+        neutral_at=4,
+        balancing_factor=1.0,
+        test_share=0.3,
+        split_first=False,
+        reg_param=0.01,
+        max_iter=200,
+        trees=200,
+        max_depth=12,
+        save_model=False,
+    )
+    app.run(spark, replace(settings, mode="sync"))
+    rows = []
+    for name in ("logistic_regression", "random_forest"):
+        split, run = app.Application(spark, replace(settings, mode="train", classifier=name)).fit()
+        fitted = run.model.classifier
+        shape = fitted.routes()[-2:] if isinstance(fitted, Forest) else (None, None)
+        sizes = [F.count("*"), F.sum("train_copies"), F.sum("test_copies")]
+        for label, *counts in split.rows.groupBy("label").agg(*sizes).collect():
+            correct = run.scores.confusion[int(label)][int(label)]
+            rows.append((name, label, *counts, correct, *shape))
+    return literal_table(
+        spark,
+        rows,
+        "model_name string, label double, reviews bigint, train_copies bigint, "
+        "test_copies bigint, correct bigint, trees int, depth int",
+    )
+
+
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the penalty matters: the F1 of each of 18 settings on each of three folds.
 
@@ -93,10 +142,9 @@ def weighted_logistic_regression(spark: SparkSession, data_dir: str) -> DataFram
     Returns every review with the model's verdict and, on the training side, its weight.
     """
     tables = Tables(spark, data_dir)
-    split = _split(tables)
+    split, recipe = _split_and_recipe(tables)
     weight = class_weight(class_sizes(split.training))
-    features = _recipe(tables).fit(split.training)
-    model = fit_model(split.training, features, LogisticLearner(), weight)
+    model = fit_model(split.training, recipe.fit(split.training), LogisticLearner(), weight)
     used_weight = F.when(~F.col("is_test"), weight).alias("class_weight")
     return model.score(split.rows).select(*REVIEW_KEY, "label", "is_test", used_weight, *_VERDICT)
 
@@ -107,9 +155,8 @@ def word2vec_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The word vectors are learned from the training side only.
     """
     tables = Tables(spark, data_dir)
-    split = _split(tables)
-    vectors = WordVectors.fit(split.training, tables.analyzer())
-    features = EmbeddingFeatures(vectors, tables.lexicon())
+    split, recipe = _split_and_recipe(tables)
+    features = EmbeddingFeatures(WordVectors.fit(split.training, recipe.analyzer), recipe.lexicon)
     model = fit_model(split.training, features, LogisticLearner())
     return model.score(split.rows).select(*REVIEW_KEY, "label", "is_test", *_VERDICT)
 
@@ -164,19 +211,19 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Help choose a classifier: the test scores of all three under equal conditions."""
     tables = Tables(spark, data_dir)
     learners = {name: learner_by_name(name) for name in LEARNERS}
-    return experiments.compare_learners(_split(tables), _recipe(tables), learners)
+    return experiments.compare_learners(*_split_and_recipe(tables), learners)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """See which features earn their cost: test scores with terms, word counts, and both."""
     tables = Tables(spark, data_dir)
-    return experiments.compare_feature_sets(_split(tables), _recipe(tables), LogisticLearner())
+    return experiments.compare_feature_sets(*_split_and_recipe(tables), LogisticLearner())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """See whether more data helps: test scores from 10, 25, 50 and 100% of the training side."""
     tables = Tables(spark, data_dir)
-    return experiments.compare_training_sizes(_split(tables), _recipe(tables), LogisticLearner())
+    return experiments.compare_training_sizes(*_split_and_recipe(tables), LogisticLearner())
 
 
 def logistic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +251,9 @@ def _recipe(tables: Tables) -> FeatureRecipe:
     return FeatureRecipe(tables.analyzer(), tables.lexicon())
 
 
-def _split(tables: Tables) -> HoldOut:
-    return HoldOut(tables.texts("stored_reviews"))
+def _split_and_recipe(tables: Tables) -> tuple[HoldOut, FeatureRecipe]:
+    recipe = _recipe(tables)
+    return HoldOut(recipe.analyse(tables.texts("stored_reviews"))), recipe
 
 
 def _new_store(spark: SparkSession) -> ModelStore:
@@ -218,8 +266,9 @@ def _fit_on_all(tables: Tables, learner: Learner) -> SentimentModel:
 
 
 def _train_and_score(tables: Tables, classifier: str) -> DataFrame:
-    learner, split = learner_by_name(classifier), _split(tables)
-    model = train(split, _recipe(tables), learner, _new_store(tables.spark)).model
+    learner = learner_by_name(classifier)
+    split, recipe = _split_and_recipe(tables)
+    model = train(split, recipe, learner, _new_store(tables.spark)).model
     _score_new_texts(tables, model)
     return model.score(split.rows).select(*REVIEW_KEY, "label", "is_test", *_VERDICT)
 
