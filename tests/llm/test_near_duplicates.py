@@ -100,6 +100,22 @@ def test_a_pair_is_found_behind_an_unlike_first_member(documents, monkeypatch):
     assert rows_of(groups) == expected_groups(range(len(texts)), texts, 5)
 
 
+def test_texts_around_one_template_are_not_compared_pairwise(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
+    tiles, attach = [], near_duplicates._attach
+
+    def counting(members, by_key):
+        tiles.append(members.where("low_block > 0").count())
+        return attach(members, by_key)
+
+    monkeypatch.setattr(near_duplicates, "_attach", counting)
+    texts = [f"{prose(100)} {prose(18, number)}" for number in range(1, 200)]
+    texts += [f"{texts[-1]} again", *(f"{prose(100)} {prose(11, seed)}" for seed in (200, 201))]
+    groups = NearDuplicates(documents(texts), Similarity(2, 80)).groups()
+    assert rows_of(groups) == expected_groups(range(len(texts)), texts, 2)
+    assert groups.where("NOT kept").count() == 2 and not any(tiles)
+
+
 def test_awkward_rows(awkward):
     found, expected = NearDuplicates(awkward), expected_groups(AWKWARD_IDS, AWKWARD_TEXTS, 5)
     assert as_multiset(found.groups()) == as_multiset(expected)

@@ -5,7 +5,8 @@
 3. Each member of a bucket is compared with the bucket's first member. That is linear work, and
    it joins most of a large group of near copies.
 4. In buckets that still span several groups, those outside the largest group are compared with
-   all members of other groups. So no candidate is left out, however large its bucket.
+   all members of other groups. So no candidate is left out, however large its bucket. Where a
+   bucket is crowded by texts around one template, an exact bound first rules out their pairs.
 
 Comparisons run in tiles of bounded size. A tile first estimates likeness from the sketches, then
 fetches the texts that may have a partner, and gives only the links that join two groups.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tonemill.llm.batches import flatten, list_array, map_batches, rebatch
+from tonemill.llm.batches import blockwise, bounds_of, flatten, list_array, map_batches, rebatch
 from tonemill.llm.components import connected_components, to_roots
 from tonemill.llm.corpus import Corpus
 from tonemill.llm.hyperminhash import (
@@ -129,11 +130,35 @@ class _LinkSearch:
         carried = ("key", "label", "n_shingles")
 
         stars = members.selectExpr("first AS group", "key = first AS side", *carried).distinct()
-        roots = connected_components(self._compare(stars, in_buckets=False), stage)
+        roots = connected_components(self._compare(stage(stars), in_buckets=False), stage)
 
         others = to_roots(members.where("key != first AND uses > 2"), "label", roots)
-        rest = others.selectExpr("bucket AS group", "label AS side", *carried)
-        return roots.union(self._compare(rest, in_buckets=True))
+        rest = stage(others.selectExpr("bucket AS group", "label AS side", *carried))
+        return roots.union(self._compare(self._with_crowds_thinned(rest), in_buckets=True))
+
+    def _with_crowds_thinned(self, members: DataFrame) -> DataFrame:
+        """Use the shingles that only one member of the crowded groups has to spare comparisons.
+
+        With ``s`` shared and ``u`` such shingles, a text is at most ``s / (s + u)`` like any other
+        in a crowd. Texts for which ``s / (s + 2 u)`` is too low cannot be like each other, so
+        they are put on one side.
+        """
+        stage, similarity = self._stage, self._similarity
+        sides = members.groupBy("group").agg(F.count_distinct("side").alias("sides"))
+        crowds = stage(sides.where(F.col("sides") > BLOCK_DOCUMENTS))
+        if crowds.isEmpty():
+            return members
+        marked = join_skewed(members, crowds, ["group"], "left")
+        keys = broadcast_if_fits(marked.where(F.isnotnull("sides")).select("key").distinct())
+        own = stage(_own_shingles(self._corpus.texts().join(keys, "key", "left_semi"), similarity))
+
+        unshared = F.coalesce(F.when(F.isnotnull("sides"), F.col("own")), F.lit(0))
+        size = F.col("n_shingles")
+        slack = 100 * (size - unshared) - similarity.min_percent * size
+        is_distant = slack < similarity.min_percent * unshared
+        side = F.array(is_distant.cast("long"), F.when(is_distant, 0).otherwise(F.col("side")))
+        thinned = marked.join(own, "key", "left").where(slack >= 0).withColumn("side", side)
+        return stage(thinned.select(*members.columns))
 
     def _compare(self, members: DataFrame, in_buckets: bool) -> DataFrame:
         """Link the labels of alike members that are in one ``group`` but not on one ``side``."""
@@ -145,7 +170,7 @@ class _LinkSearch:
         def verify(tile: pa.Table) -> pa.Table:
             return _verified_links(tile, *_likely_pairs(tile, similarity, in_buckets), similarity)
 
-        sketched = _attach(stage(self._tiles(stage(members))), self._sketches)
+        sketched = _attach(stage(self._tiles(members)), self._sketches)
         screened = stage(sketched.groupBy(*_TILE).applyInArrow(screen, sketched.schema))
         texts = _attach(screened, self._corpus.texts())
         return stage(texts.groupBy(*_TILE).applyInArrow(verify, "one long, other long"))
@@ -180,6 +205,14 @@ class _LinkSearch:
         return dealt.withColumns(tile).drop("met")
 
 
+def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``key`` and the number of its ``own`` shingles, which no other of these texts has."""
+    listed = blockwise(lambda: partial(_shingle_lists, similarity), "array<long>", F.col("data"))
+    shingles = texts.select("key", F.explode_outer(listed).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("uses"))
+    return holders.where("uses = 1").groupBy("key").agg(F.count("*").alias("own"))
+
+
 def _attach(members: DataFrame, by_key: DataFrame) -> DataFrame:
     """Join a wide table by ``key``, leaving its other rows out of the shuffle where possible."""
     wanted = by_key.join(broadcast_if_fits(members.select("key").distinct()), "key", "left_semi")
@@ -200,6 +233,11 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
             )
 
 
+def _shingle_lists(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, similarity.shingle_words)
+    return list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+
+
 def _registers(sketches: pa.RecordBatch) -> np.ndarray:
     return flatten(sketches["registers"])[0].view(REGISTER).reshape(-1, BUCKETS)
 
