@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill.functions.labels import class_name
-from tonemill.operators.staging import broadcast_if_fits
 from tonemill.schema import CLASSES
 from tonemill.sources.folders import Files, new_work_folder
 from tonemill.sources.revisions import Revisions
@@ -77,7 +76,7 @@ class Quarantine:
         if self._revisions.latest():
             earlier = self._spark.read.schema("_load bigint").parquet(*self._folders())
             loads = loads.join(earlier.distinct(), "_load", "left_anti")
-        new = broadcast_if_fits(loads.withColumnRenamed(source, "_source"))
+        new = loads.withColumnRenamed(source, "_source")
         self._write(rejected.join(new, F.col(source).eqNullSafe(F.col("_source"))).drop("_source"))
 
     def add_batch(self, rejected: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """What the streaming jobs have in common: file input, saved progress and a readable result."""
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,13 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        for writer in self.writers:
-            self._start(writer, availableNow=True).awaitTermination()
+        with ExitStack() as running:
+            queries = []
+            for writer in self.writers:
+                queries.append(self._start(writer, availableNow=True))
+                running.callback(queries[-1].stop)
+            for query in queries:
+                query.awaitTermination()
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
         """Keep processing at this interval until the returned queries are stopped."""
