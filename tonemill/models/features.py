@@ -20,7 +20,7 @@ from tonemill.functions.vectors import term_counter
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.sampling import class_sizes
 from tonemill.operators.sizing import checkpoint
-from tonemill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from tonemill.operators.vocabulary import VOCABULARY_SIZE, TermCounts, Vocabulary
 from tonemill.schema import REVIEW_KEY, WORD_CLASSES, WORD_COUNTS
 
 # Every task of every iteration returns a whole gradient, so tiny tasks cost more than they save.
@@ -58,9 +58,8 @@ class TfidfFeatures:
         vocabulary_size: int = VOCABULARY_SIZE,
         copies: Column | None = None,
     ) -> "TfidfFeatures":
-        each = [F.lit(1) if copies is None else copies]
-        (vocabulary,) = Vocabulary.fit_each(texts, analyzer, each, vocabulary_size)
-        return cls.from_vocabulary(vocabulary, analyzer, lexicon)
+        counts = TermCounts(texts, analyzer, [F.lit(1) if copies is None else copies])
+        return cls.from_vocabulary(counts.vocabulary(0, vocabulary_size), analyzer, lexicon)
 
     @classmethod
     def from_vocabulary(

@@ -1,7 +1,7 @@
 """Fitting a model, testing it on a hold-out and reporting the outcome."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 from typing import TypeVar
@@ -24,7 +24,7 @@ from tonemill.operators.runs import PREVIEW_ROWS
 from tonemill.operators.sampling import TEST_SHARE, Balancer, TrainingSet, class_weight, with_split
 from tonemill.operators.sizing import checkpoint, literal_table, spread
 from tonemill.operators.staging import stored
-from tonemill.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from tonemill.operators.vocabulary import VOCABULARY_SIZE, TermCounts
 from tonemill.schema import CLASSES
 from tonemill.sources.exports import deliver
 
@@ -81,10 +81,10 @@ class FeatureRecipe:
         counted = ensure_word_counts(reviews, self.lexicon)
         return stored(self.analyzer.with_terms(counted), "analysed_reviews")
 
-    def fit_each(self, training: DataFrame, copies: Sequence[Column]) -> list[TfidfFeatures]:
-        """In one pass, features for each of several ways in which the rows count."""
-        fitted = Vocabulary.fit_each(training, self.analyzer, copies, self.vocabulary_size)
-        return [TfidfFeatures.from_vocabulary(one, self.analyzer, self.lexicon) for one in fitted]
+    def from_counts(self, counts: TermCounts, number: int) -> TfidfFeatures:
+        """The features for one of the ways in which training rows have been counted."""
+        vocabulary = counts.vocabulary(number, self.vocabulary_size)
+        return TfidfFeatures.from_vocabulary(vocabulary, self.analyzer, self.lexicon)
 
     def fit(self, training: DataFrame, copies: Column | None = None) -> TfidfFeatures:
         return TfidfFeatures.fit(

@@ -2,11 +2,11 @@
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
+from threading import Condition
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from tonemill.models.training import (
     side_by_side,
 )
 from tonemill.operators.sampling import BALANCING_FACTOR, FOLDS, with_fold
+from tonemill.operators.vocabulary import TermCounts
 
 logger = logging.getLogger(__name__)
 
@@ -81,48 +82,69 @@ def cross_validate(
     rows = with_fold(recipe.analyse(reviews), folds, seed).withColumn("_copies", F.lit(copies))
     copies = F.col("_copies")
     outside = [copies * (F.col("fold") != fold).cast("int") for fold in range(folds)]
-    *fold_features, all_features = recipe.fit_each(rows, [*outside, copies])
+    counts = TermCounts(rows, recipe.analyzer, [*outside, copies])
+    features = side_by_side(spark, lambda way: recipe.from_counts(counts, way), range(folds + 1))
 
     def prepare(fold: int) -> _Fold:
         training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        examples = Examples.of(training, fold_features[fold], copies * weight)
-        return _Fold(examples, Examples.of(scored, fold_features[fold], copies))
+        examples = Examples.of(training, features[fold], copies * weight)
+        return _Fold(examples, Examples.of(scored, features[fold], copies))
 
     prepared = side_by_side(spark, prepare, range(folds))
-    work = [(fold, learners) for learners in _differing_only_in_cap(grid) for fold in prepared]
-    at_once = _fits_at_once(prepared[0].training)
-    side_by_side(spark, lambda unit: _Fold.try_settings(*unit), work, at_once)
-    trials = [Trial(learner, tuple(fold.f1[learner] for fold in prepared)) for learner in grid]
+    f1 = _score_grid(prepared, grid)
+    trials = [Trial(learner, tuple(f1[fold, learner] for fold in prepared)) for learner in grid]
     best = max(trials, key=lambda trial: trial.mean_f1)
     logger.info("best of %d settings: %s, mean F1 %.4f", len(trials), best.learner, best.mean_f1)
-    return Search(trials, best, fit_model(rows, all_features, best.learner, copies * weight))
+    return Search(trials, best, fit_model(rows, features[folds], best.learner, copies * weight))
 
 
-def _differing_only_in_cap(grid: Sequence[Learner]) -> list[list[Learner]]:
-    """The settings grouped by all but their iteration cap, the highest cap first."""
-    groups = defaultdict(list)
-    for learner in sorted(grid, key=lambda learner: -getattr(learner, "max_iter", 0)):
-        is_capped = isinstance(learner, LogisticLearner)
-        groups[replace(learner, max_iter=0) if is_capped else learner].append(learner)
-    return list(groups.values())
+def _score_grid(folds: Sequence["_Fold"], grid: Sequence[Learner]) -> dict[tuple, float]:
+    """The F1 of each fold and setting.
+
+    The highest iteration caps go first, because a fit that converges serves the lower caps too.
+    The others wait for them, unless so few are left that most of the cores would stand idle.
+    """
+
+    def cap(fit: tuple) -> int:
+        return getattr(fit[1], "max_iter", 0)
+
+    fits = sorted(((fold, learner) for learner in grid for fold in folds), key=cap, reverse=True)
+    at_once = _fits_at_once(folds[0].training)
+    leading, progress = {fit for fit in fits if cap(fit) == cap(fits[0])}, Condition()
+
+    def score(fit: tuple) -> float:
+        with progress:
+            progress.wait_for(lambda: cap(fit) == cap(fits[0]) or 4 * len(leading) <= at_once)
+        try:
+            return _Fold.f1(*fit)
+        finally:
+            with progress:
+                leading.discard(fit)
+                progress.notify_all()
+
+    return dict(zip(fits, side_by_side(folds[0].training.rows.sparkSession, score, fits, at_once)))
 
 
 class _Fold:
-    """The training and scored examples of one fold, and the ``f1`` of the settings tried on it."""
+    """The training and scored examples of one fold."""
 
     def __init__(self, training: Examples, scored: Examples):
         self.training = training.in_few_tasks(EXAMPLES_PER_TASK)
         self._scored = scored.in_few_tasks(EXAMPLES_PER_TASK)
-        self.f1: dict[Learner, float] = {}
-
-    def try_settings(self, learners: Sequence[Learner]) -> None:
-        """Score settings whose caps descend. A fit serves every cap that it stayed within."""
-        iterations, f1 = math.inf, 0.0
-        for learner in learners:
-            if iterations > getattr(learner, "max_iter", 0):
-                classifier = learner.fit(self.training)
-                iterations, f1 = getattr(classifier, "iterations", 0), self._score(classifier)
-            self.f1[learner] = f1
+        self._converged: dict[LogisticLearner, tuple[int, float]] = {}
+
+    def f1(self, learner: Learner) -> float:
+        """A setting's F1. A fit that converged is also the fit for every cap it stayed within."""
+        if not isinstance(learner, LogisticLearner):
+            return self._score(learner.fit(self.training))
+        uncapped = replace(learner, max_iter=0)
+        iterations, f1 = self._converged.get(uncapped, (math.inf, 0.0))
+        if iterations > learner.max_iter:
+            classifier = learner.fit(self.training)
+            f1 = self._score(classifier)
+            if classifier.iterations < learner.max_iter:
+                self._converged[uncapped] = classifier.iterations, f1
+        return f1
 
     def _score(self, classifier: Classifier) -> float:
         predictions = classifier.predict(self._scored.rows)

@@ -83,34 +83,7 @@ class Vocabulary:
 
         Ties go by term, so the choice is repeatable. ``idf`` is ln((texts + 1) / (doc_freq + 1)).
         """
-        return cls.fit_each(texts, analyzer, [F.lit(1)], size, max_document_share)[0]
-
-    @classmethod
-    def fit_each(
-        cls,
-        texts: DataFrame,
-        analyzer: Analyzer,
-        copies: Sequence[Column],
-        size: int = VOCABULARY_SIZE,
-        max_document_share: float = MAX_DOCUMENT_SHARE,
-    ) -> list["Vocabulary"]:
-        """In one pass, a vocabulary for each of several ways in which the texts count."""
-        totals = checkpoint(_weighted_totals(texts, analyzer, copies))
-        commonest = [-F.col("occurrences"), F.col("term")]
-        fitted = []
-        for number, documents in enumerate(texts.agg(*map(F.sum, copies)).first()):
-            share = F.col("doc_freq") / (documents or 1)
-            usable = (share > 0) & (share <= max_document_share)
-            statistics = totals.select("term", f"totals{number}.*").where(usable)
-            table = first_rows(statistics, commonest, size).select(
-                "term",
-                (F.row_number().over(Window.orderBy(*commonest)) - 1).alias("term_index"),
-                "occurrences",
-                "doc_freq",
-                F.log(((documents or 0) + 1) / (F.col("doc_freq") + 1)).alias("idf"),
-            )
-            fitted.append(cls(table, size))
-        return fitted
+        return TermCounts(texts, analyzer, [F.lit(1)]).vocabulary(0, size, max_document_share)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
@@ -130,3 +103,32 @@ class Vocabulary:
         counted = self.look_up(texts.select(*keep, F.inline(tally(analyzer.terms()))))
         tfidf = F.col("term_count") * F.col("idf")
         return counted.select(*keep, "term", "term_count", tfidf.alias("tfidf"))
+
+
+class TermCounts:
+    """One pass over texts that counts their terms for each of several numbers of ``copies``.
+
+    The aggregate runs at full width and is checkpointed, so that choosing from it cannot narrow it.
+    """
+
+    def __init__(self, texts: DataFrame, analyzer: Analyzer, copies: Sequence[Column]):
+        self._totals = checkpoint(_weighted_totals(texts, analyzer, copies))
+        self._documents = texts.agg(*map(F.sum, copies)).first()
+
+    def vocabulary(
+        self, number: int, size: int, max_document_share: float = MAX_DOCUMENT_SHARE
+    ) -> Vocabulary:
+        """As ``Vocabulary.fit``, with each text counted by the ``copies`` of this ``number``."""
+        documents = self._documents[number] or 0
+        share = F.col("doc_freq") / max(documents, 1)
+        statistics = self._totals.select("term", f"totals{number}.*")
+        usable = statistics.where((share > 0) & (share <= max_document_share))
+        commonest = [-F.col("occurrences"), F.col("term")]
+        table = first_rows(usable, commonest, size).select(
+            "term",
+            (F.row_number().over(Window.orderBy(*commonest)) - 1).alias("term_index"),
+            "occurrences",
+            "doc_freq",
+            F.log((documents + 1) / (F.col("doc_freq") + 1)).alias("idf"),
+        )
+        return Vocabulary(table, size)
