@@ -56,7 +56,10 @@ class ShardedTable:
 
     @classmethod
     def of_parquet(cls, spark: SparkSession, path: str) -> "ShardedTable":
-        """Take each file with rows below ``path`` as one shard, numbered by name."""
+        """Take each file with rows below ``path`` as one shard, numbered by name.
+
+        The table has the columns that the files hold. Names of partition folders are not read.
+        """
         scan = spark.read.option("recursiveFileLookup", True).parquet(path)
         files = [ShardFile(shard, *file) for shard, file in enumerate(_count_rows(scan))]
         return cls(spark, scan.schema, files)
