@@ -1,6 +1,5 @@
 """Transfer plans against their lower bounds, and resharded files. All texts are made up."""
 
-from collections import Counter
 from itertools import zip_longest
 
 import pytest
