@@ -1,5 +1,7 @@
 """The quality classifier. All texts, and the ways in which some are spoiled, are made up."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from tests.llm.samples import AWKWARD_ROWS, as_multiset, prose
 from tests.support import rows_of
 from tonemill.llm import quality
 from tonemill.llm.quality import QualityModel
+from tonemill.operators.sizing import checkpoint
 
 LABELS = "doc_id bigint, quality int"
 
@@ -64,10 +67,10 @@ def test_unusable_and_repeated_labels_change_nothing(frame, documents, model):
 
 
 def test_the_sample_keeps_within_both_bounds(frame, documents):
-    inputs = documents(TEXTS), frame(LABELS, CLASSES), "quality"
-    assert len(quality._draw_examples(*inputs, max_examples=50, max_indicators=10**9)) == 50
-    few = quality._draw_examples(*inputs, max_examples=50, max_indicators=1_000)
-    assert 800 < sum(map(len, few["features"])) <= 1_000
+    draw = partial(quality._draw_examples, documents(TEXTS), frame(LABELS, CLASSES), "quality")
+    assert draw(max_examples=50, max_indicators=10**9, stage=checkpoint).count() == 50
+    few = draw(max_examples=50, max_indicators=1_000, stage=checkpoint).collect()
+    assert 800 < sum(len(example.features) for example in few) <= 1_000
 
 
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 2), ([(1, 1), (2, 1)], 3 / 4)])

@@ -5,17 +5,29 @@ classes (Wang and Manning, 2012). A linear model with hinge loss is fitted on th
 coordinate descent (Hsieh et al., 2008), and a sigmoid turns its margin into a probability.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import blockwise, changes, flatten, list_array, mix, tokens_of, translate
+from tonemill.llm.batches import (
+    blockwise,
+    changes,
+    flatten,
+    list_array,
+    map_batches,
+    mix,
+    tokens_of,
+    translate,
+)
 from tonemill.llm.corpus import utf8
-from tonemill.operators.staging import staging
+from tonemill.operators.staging import Stage, staging
 
 ACCEPT_FROM = 0.3
 FEATURE_BITS = 20
@@ -43,6 +55,17 @@ _SHAPES = bytes(map(_shape, range(256)))
 _TOKEN_KINDS = bytes(0 if chr(one).isspace() else 1 if one in b"Aa0" else 2 for one in _SHAPES)
 
 
+class _Separator(NamedTuple):
+    """Each feature's log-count ratio, and a linear model on the indicators scaled by them."""
+
+    ratios: np.ndarray
+    weights: np.ndarray
+    bias: float
+
+    def margin(self, features: np.ndarray) -> float:
+        return float(_scaled(self.ratios, features) @ self.weights[features]) + self.bias
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A fitted classifier. Its size is fixed by ``FEATURE_BITS``, whatever it was fitted on."""
@@ -50,7 +73,7 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
-    sigmoid: tuple[float, float] = (1.0, 0.0)
+    sigmoid: tuple[float, float]
 
     @classmethod
     def fit(
@@ -69,29 +92,22 @@ class QualityModel:
         contradicting labels teach nothing, and repeated rows count once. Without examples of both
         classes every text scores the smoothed share of class 1, which is 0.5 for no examples.
         """
-        examples = _draw_examples(documents, labels, label, max_examples, max_indicators)
-        rows = [row for chunk in examples["features"].chunks for row in _unpack(chunk)]
-        signs = 2.0 * examples["label"].to_numpy() - 1
-        folds = examples["fold"].to_numpy()
-        margins = np.zeros(len(rows))
-        for fold in range(CALIBRATION_FOLDS):
-            others = np.flatnonzero(folds != fold)
-            model = _fit_margin([rows[index] for index in others], signs[others], cost)
-            for index in np.flatnonzero(folds == fold):
-                margins[index] = model.margin(rows[index])
-        return replace(_fit_margin(rows, signs, cost), sigmoid=_fit_sigmoid(margins, signs))
-
-    def margin(self, features: np.ndarray) -> float:
-        """The linear model's value for a text with these features."""
-        return _margin(self.ratios, self.weights, features) + self.bias
+        schema = "ratios binary, weights binary, bias double, slope double, shift double"
+        with staging(documents.sparkSession, "quality_examples") as stage:
+            examples = _draw_examples(documents, labels, label, max_examples, max_indicators, stage)
+            fitted = map_batches(examples.coalesce(1), partial(_fit, cost), schema).toArrow()
+        # Without examples Spark starts no task.
+        (row,) = fitted.to_pylist() or next(_fit(cost, [])).to_pylist()
+        ratios, weights = (np.frombuffer(row[name], np.float32) for name in ("ratios", "weights"))
+        return cls(ratios, weights, row["bias"], (row["slope"], row["shift"]))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability of class 1, from the whole text alone. A null text is an empty one."""
-        ratios, weights, bias = self.ratios, self.weights, self.bias
+        separator = _Separator(self.ratios, self.weights, self.bias)
         slope, shift = self.sigmoid
 
         def score_block(texts: pa.Array) -> pa.Array:
-            margins = [_margin(ratios, weights, row) + bias for row in _unpack(_features(texts))]
+            margins = [separator.margin(row) for row in _unpack(_features(texts))]
             return pa.array(_logistic(slope * np.array(margins) + shift))
 
         return blockwise(lambda: score_block, "double", utf8(text))
@@ -132,8 +148,13 @@ def _unpack(lists: pa.Array) -> list[np.ndarray]:
 
 
 def _draw_examples(
-    documents: DataFrame, labels: DataFrame, label: str, max_examples: int, max_indicators: int
-) -> pa.Table:
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_examples: int,
+    max_indicators: int,
+    stage: Stage,
+) -> DataFrame:
     """The sample's ``label``, ``fold`` and ``features``. Ids are drawn first, so no text moves."""
     is_class = F.col("label").isin(0, 1)
     given = labels.select("doc_id", F.col(label).cast("double").alias("label")).where(is_class)
@@ -148,12 +169,32 @@ def _draw_examples(
         F.pmod(F.xxhash64("data"), CALIBRATION_FOLDS).alias("fold"),
         blockwise(lambda: _features, "array<int>", F.col("data")).alias("features"),
     )
-    with staging(documents.sparkSession, "quality_examples") as stage:
-        examples = stage(described.dropDuplicates(["draw"]))
-        sizes = examples.select("draw", F.size("features")).orderBy("draw").take(max_examples)
-        fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_indicators, "right")
-        is_taken = F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False)
-        return examples.where(is_taken).orderBy("draw").toArrow()
+    examples = stage(described.dropDuplicates(["draw"]))
+    sizes = examples.select("draw", F.size("features")).orderBy("draw").take(max_examples)
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_indicators, "right")
+    return examples.where(F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False))
+
+
+def _fit(cost: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the bounded sample, and calibrate on margins from fits that left each fold out."""
+    examples = sorted(
+        example
+        for batch in batches
+        for example in zip(*batch.drop_columns("features").to_pydict().values(), _unpack(batch[-1]))
+    )
+    rows = [features for *_, features in examples]
+    signs = np.array([2 * label - 1 for _, label, _, _ in examples])
+    folds = np.array([fold for _, _, fold, _ in examples])
+    margins = np.zeros(len(rows))
+    for fold in range(CALIBRATION_FOLDS):
+        others = np.flatnonzero(folds != fold)
+        separator = _fit_margin([rows[index] for index in others], signs[others], cost)
+        for index in np.flatnonzero(folds == fold):
+            margins[index] = separator.margin(rows[index])
+    ratios, weights, bias = _fit_margin(rows, signs, cost)
+    fitted = (ratios.tobytes(), weights.tobytes(), bias, *_fit_sigmoid(margins, signs))
+    names = ["ratios", "weights", "bias", "slope", "shift"]
+    yield pa.record_batch([[value] for value in fitted], names)
 
 
 def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -162,10 +203,6 @@ def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
     return values / (np.sqrt(values @ values) or 1)
 
 
-def _margin(ratios: np.ndarray, weights: np.ndarray, features: np.ndarray) -> float:
-    return float(_scaled(ratios, features) @ weights[features])
-
-
 def _log_count_ratios(rows: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
     """For each feature, the log ratio of the shares of good and of bad examples that have it.
 
@@ -182,7 +219,7 @@ def _log_count_ratios(rows: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
     return np.where(is_known, np.log(good / bad), 0).astype(np.float32)
 
 
-def _fit_margin(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
+def _fit_margin(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> _Separator:
     """Minimize ``(|weights|^2 + bias^2) / 2 + cost * hinge loss``, one dual variable at a time.
 
     Examples that rest at a bound are set aside, and all are visited again before stopping.
@@ -190,7 +227,7 @@ def _fit_margin(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> Quali
     ratios = _log_count_ratios(rows, signs)
     weights, bias = np.zeros_like(ratios), 0.0
     if not ratios.any():
-        return QualityModel(ratios, weights, bias)
+        return _Separator(ratios, weights, bias)
     duals = np.zeros(len(rows))
     shuffle = np.random.default_rng(0).permutation
     active = everything = range(len(rows))
@@ -211,7 +248,7 @@ def _fit_margin(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> Quali
         if violation < TOLERANCE and active is everything:
             break
         active = moving if violation >= TOLERANCE else everything
-    return QualityModel(ratios, weights, bias)
+    return _Separator(ratios, weights, bias)
 
 
 def _fit_sigmoid(margins: np.ndarray, signs: np.ndarray) -> tuple[float, float]:
