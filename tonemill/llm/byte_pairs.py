@@ -7,9 +7,9 @@ no normalization, both give the same pieces. Nothing is trained.
 
 import base64
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 from os import PathLike
 from pathlib import Path
 
@@ -83,8 +83,9 @@ class _Processor:
     def __init__(self, model: bytes, ranks: np.ndarray):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._ranks = ranks.astype(np.int32)
-        self._encode = FragmentEncoder(partial(_encode_pre_tokens, pieces.encode))
         spelled = pieces.id_to_piece(list(range(len(ranks))))
+        encode = partial(_encode_pre_tokens, regex.compile(SPLIT_PATTERN).findall, pieces.encode)
+        self._encode = FragmentEncoder(encode, np.array(list(map(len, spelled))))
         tokens = [None] * (ranks[-1] + 2)
         for rank, piece in zip(ranks.tolist(), spelled):
             tokens[rank] = piece.translate(_TO_BYTES).encode("latin-1")
@@ -107,11 +108,8 @@ class _Processor:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
 
-def _encode_pre_tokens(encode: Callable, fragments: list[str]) -> list[list[int]]:
-    split = list(map(regex.compile(SPLIT_PATTERN).findall, fragments))
-    spelled = [_spell(pre_token.encode()) for pre_token in chain.from_iterable(split)]
-    encoded = iter(encode(spelled, num_threads=1) if spelled else [])
-    return [list(chain.from_iterable(islice(encoded, len(pre_tokens)))) for pre_tokens in split]
+def _encode_pre_tokens(split: Callable, encode: Callable, text: str) -> Iterable[int]:
+    return chain.from_iterable(encode(_spell(pre_token.encode())) for pre_token in split(text))
 
 
 def _spell(token: bytes) -> str:

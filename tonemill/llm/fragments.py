@@ -1,8 +1,8 @@
 """Encoding texts by their distinct fragments, so that a tokenizer sees each word only once."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +14,11 @@ from tonemill.llm.batches import binary_array, bounds_of, flatten, translate
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_ID = np.dtype("<u4")
 MAX_CACHE_BYTES = 64 * 2**20
+# A larger block has fewer distinct fragments for its size.
+BLOCK_BYTES = 2**21
 
 _CACHE_ENTRY_BYTES = 120
+_FRAGMENTS_PER_CALL = 256
 # The bytes with which white space outside ASCII starts in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
@@ -35,11 +38,13 @@ class FragmentEncoder:
 
     Texts are cut at two kinds of places where that pattern always cuts: between an ASCII letter
     and any other ASCII character, and before a space that a visible character follows. The ids of
-    recent fragments are remembered, so only new ones reach ``encode``.
+    recent fragments are remembered, so only new ones reach ``encode``. ``token_sizes`` has the
+    number of bytes that each id stands for.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode: Callable[[str], Iterable[int]], token_sizes: np.ndarray):
         self._encode = encode
+        self._token_sizes = token_sizes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -56,14 +61,23 @@ class FragmentEncoder:
     def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
         if self._known_bytes > MAX_CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [fragment for fragment in fragments if fragment not in known]
-        encoded = list(self._encode([fragment.decode() for fragment in new]))
-        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
-        packed = binary_array(ids, TOKEN_ID.itemsize * bounds_of(list(map(len, encoded))))
-        known.update(zip(new, packed.to_numpy(zero_copy_only=False)))
-        self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
-        return [known[fragment] for fragment in fragments]
+        packed = list(map(self._known.get, fragments))
+        missing = [index for index, ids in enumerate(packed) if ids is None]
+        new = [fragments[index] for index in missing]
+        for index, fragment, ids in zip(missing, new, self._encode_each(new)):
+            packed[index] = self._known[fragment] = ids
+        return packed
+
+    def _encode_each(self, fragments: list[bytes]) -> np.ndarray:
+        """Fragments share a call wherever the seam between them is a cut in its own right."""
+        text, bounds = b"".join(fragments), bounds_of(list(map(len, fragments)))
+        is_apart = ~np.isin(bounds, _cuts(np.frombuffer(text, np.uint8), bounds[:0]))
+        is_apart[::_FRAGMENTS_PER_CALL] = is_apart[-1] = True
+        calls = (text[start:end].decode() for start, end in pairwise(bounds[is_apart].tolist()))
+        ids = np.fromiter(chain.from_iterable(map(self._encode, calls)), TOKEN_ID)
+        ends = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(fragments) + len(text) + ids.nbytes
+        return binary_array(ids, TOKEN_ID.itemsize * ends).to_numpy(zero_copy_only=False)
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tonemill.llm.batches import binary_array, flatten, map_batches, rebatch
 from tonemill.llm.corpus import Corpus, utf8
-from tonemill.llm.fragments import TOKEN_ID, FragmentEncoder
+from tonemill.llm.fragments import BLOCK_BYTES, TOKEN_ID, FragmentEncoder
 from tonemill.llm.wavelet import WaveletMatrix
 from tonemill.operators.ordering import OrderedGroups
 from tonemill.operators.staging import broadcast_if_fits, join_skewed
@@ -142,10 +142,13 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    # A byte-level vocabulary spells each byte as one character.
+    spelled = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     encode = FragmentEncoder(
-        lambda texts: (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+        np.array([len(token or "") for token in spelled]),
     )
-    for block in rebatch(batches, "data"):
+    for block in rebatch(batches, "data", BLOCK_BYTES):
         ids, bounds = encode(block["data"])
         ended = np.insert(ids, bounds[1:], end_id)
         packed = binary_array(ended, TOKEN_ID.itemsize * (bounds + np.arange(len(bounds))))
