@@ -23,7 +23,15 @@ Stage = Callable[[DataFrame], DataFrame]
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a new work folder and read them from there, safe from lost executors."""
-    return _write_and_read(rows, new_work_folder(rows.sparkSession, purpose))
+    return stored_at(rows, new_work_folder(rows.sparkSession, purpose))
+
+
+def stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Like ``stored``, in the new ``folder``. Spark then drops the shuffles that led to it."""
+    spark = rows.sparkSession
+    with with_settings(spark, {_SHUFFLE_CLEANUP: True}):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -31,7 +39,7 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
     """Give a function like ``stored`` whose tables last only until the block ends."""
     numbers = count()
     with scratch_folder(spark, purpose) as folder:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: stored_at(rows, f"{folder}/{next(numbers)}")
 
 
 def fits_in_memory(table: DataFrame, max_bytes: int | None = None) -> bool:
@@ -88,11 +96,3 @@ def _width(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType):
         return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
     return F.lit(8)
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    """Once the table is written nothing needs the shuffles that led to it, so Spark drops them."""
-    spark = rows.sparkSession
-    with with_settings(spark, {_SHUFFLE_CLEANUP: True}):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
