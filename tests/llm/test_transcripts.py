@@ -51,6 +51,13 @@ def test_a_line_that_only_looks_like_a_marker_stays_in_its_turn(parse):
     assert turns == [("user", "show me an example"), ("assistant", answer)]
 
 
+@pytest.mark.parametrize("rest", ["here is the rest", "```python\nUser: an example\n```"])
+def test_code_that_was_cut_off_swallows_no_later_turn(parse, rest):
+    said = ["show me an example", "like this one here\n```python\nprint", "please go on", rest]
+    text = "User: {}\nAssistant: {}\nUser: {}\nAssistant: {}".format(*said)
+    assert parse(text) == list(zip(["user", "assistant"] * 2, said))
+
+
 def test_unknown_speakers_get_their_roles_from_taking_turns(parse):
     text = "**Ada:** how are you today\n**Bo:** quite well thank you\n**Ada:** good to hear that"
     assert [role for role, _ in parse(text)] == ["user", "assistant", "user"]

@@ -38,6 +38,7 @@ _MARKER = re.compile(
     rf"|#{{1,6}} ({_NAME})(?::|$)|({_NAME}):)(?: |$)"
 )
 _LINE_END = re.compile(r"\r?\n")
+_FENCE = "```"
 # Speakers who first appear after this many others are not told apart by their entrance.
 _LEADING_SPEAKERS = 3
 _FEATURE_COUNT = 6
@@ -130,8 +131,8 @@ def _observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
     rest is the line's layout, its length, and how it starts and ends.
     """
     symbols, marker_ends, entrances = [], [], {}
-    house_style, is_spaced, in_code, previous = None, False, False, None
-    for line in lines:
+    house_style, is_spaced, previous = None, False, None
+    for line, in_code in zip(lines, _fenced(lines)):
         marker = None if in_code else _MARKER.match(line)
         marker_ends.append(marker.end() if marker else 0)
         content = line[marker_ends[-1] :].strip()
@@ -149,11 +150,29 @@ def _observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
         shown = (layout, len(content).bit_length(), _class_of(content[:1]), _class_of(content[-1:]))
         symbols.append([*who, *map(_symbol, shown)])
         is_spaced |= bool(marker) and follows_blank
-        in_code ^= content.startswith("```") and content.count("```") == 1
         previous = line.strip()
     return np.array(symbols).reshape(-1, _FEATURE_COUNT), marker_ends
 
 
+def _fenced(lines: Sequence[str]) -> list[bool]:
+    """Whether each line lies in a code block, after its opening fence.
+
+    A block counts only if the next fence is a bare one that closes it. So an answer that was cut
+    off within its code does not swallow the turns after it.
+    """
+    inside, opened = [False] * len(lines), None
+    for number, line in enumerate(lines):
+        if line.count(_FENCE) != 1:
+            continue
+        marker = _MARKER.match(line)
+        if opened is not None and line.strip() == _FENCE:
+            inside[opened + 1 : number + 1] = [True] * (number - opened)
+            opened = None
+        elif line[marker.end() if marker else 0 :].lstrip().startswith(_FENCE):
+            opened = number
+    return inside
+
+
 def _class_of(character: str) -> str:
     return "letter" if character.isalpha() else "digit" if character.isdigit() else character
 
