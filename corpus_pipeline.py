@@ -6,15 +6,20 @@ whatever their names. Every row is a document, also one with a null or repeated
 table passes through as an empty table.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.llm.cli import folder_parser, logging_session
 from tonemill.llm.corpus import utf8
 from tonemill.llm.decontamination import BenchmarkOverlap
 from tonemill.llm.jobs import fit_quality_model, multilingual_codec, read_table
 from tonemill.llm.near_duplicates import NearDuplicates
+from tonemill.llm.progress import Progress
 from tonemill.llm.repeated_lines import RepeatedLines
-from tonemill.operators.staging import stored
+from tonemill.sources.folders import new_work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +71,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the folder's documents, storing each result as Parquet.
+
+    The results go into ``work_folder``, by default a new one in the shared folder. Given that of
+    a run that stopped, this goes on after the last stage that it finished.
+    """
+    progress = Progress(spark, work_folder or new_work_folder(spark, "pipeline"), sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = progress.result_of(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = folder_parser(__doc__.splitlines()[0])
+    parser.add_argument("--work", help="shared folder for the stages; name it again to resume")
+    arguments = parser.parse_args(argv)
+    run(logging_session(), arguments.data, arguments.work).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -52,3 +52,32 @@ def test_the_first_and_last_stage_take_awkward_rows(spark, awkward, data_dir):
     encoded = corpus_pipeline.encode_tokens(spark, awkward, data_dir)
     assert rows_of(encoded, "decodes_to_text") == [(True,)] * len(AWKWARD_ROWS)
     assert corpus_pipeline.encode_tokens(spark, awkward.limit(0), data_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, data_dir, tiny_data, tmp_path, monkeypatch
+):
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run_with(*conditions):
+        stages = [(f"stage_{number}", keeping(one)) for number, one in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(["--data", data_dir, "--output", output, "--work", work])
+
+    monkeypatch.setattr(corpus_pipeline, "logging_session", lambda: spark)
+    output, work = f"{tmp_path}/output", f"{tmp_path}/work"
+    failing = "assert_true(doc_id < 0, 'made-up failure') IS NULL"
+    with pytest.raises(Exception, match="made-up failure"):
+        run_with("doc_id < 4", failing)
+    run_with("doc_id < 4", "doc_id > 1")
+    assert started == ["doc_id < 4", failing, "doc_id > 1"]
+    assert rows_of(spark.read.parquet(output), "doc_id") == [(2,), (3,)]
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, tiny_data, work)
