@@ -155,7 +155,7 @@ class Examples:
         rows = vectors if read_once else checkpoint(vectors)
         return cls(rows, features, class_sizes(rows))
 
-    def in_few_tasks(self, per_task: int = MIN_EXAMPLES_PER_TASK) -> "Examples":
+    def in_few_tasks(self, per_task: int = MIN_EXAMPLES_PER_TASK, fewest: int = 2) -> "Examples":
         """The examples with small partitions merged; those of a large input stay as they are."""
         tasks = math.ceil(sum(self.class_sizes.values()) / per_task)
-        return replace(self, rows=self.rows.coalesce(max(tasks, 2)))
+        return replace(self, rows=self.rows.coalesce(max(tasks, fewest)))

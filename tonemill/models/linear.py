@@ -90,6 +90,8 @@ class LogisticLearner:
         model = LogisticRegression(
             family="multinomial",
             weightCol="weight",
+            # The default. An L1 fit looks it up per coefficient, which is quicker once it is set.
+            fitIntercept=True,
             regParam=self.reg_param,
             elasticNetParam=self.elastic_net,
             maxIter=self.max_iter,

@@ -129,8 +129,8 @@ class _Fold:
     """The training and scored examples of one fold."""
 
     def __init__(self, training: Examples, scored: Examples):
-        self.training = training.in_few_tasks(EXAMPLES_PER_TASK)
-        self._scored = scored.in_few_tasks(EXAMPLES_PER_TASK)
+        self.training = training.in_few_tasks(EXAMPLES_PER_TASK, fewest=1)
+        self._scored = scored.in_few_tasks(EXAMPLES_PER_TASK, fewest=1)
         self._converged: dict[LogisticLearner, tuple[int, float]] = {}
 
     def f1(self, learner: Learner) -> float:
