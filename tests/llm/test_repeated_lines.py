@@ -72,6 +72,14 @@ def test_awkward_rows(awkward):
     assert as_multiset(found.cleaned_documents()) == as_multiset(with_clashing(left))
 
 
+def test_only_a_shortened_text_gets_a_new_length(frame):
+    rows = [(0, "a\nb", 99), (1, "a\nb\né😀", 6), (2, None, None), (3, "c", None)]
+    table = frame("doc_id bigint, text string, n_chars bigint", rows)
+    cleaned = RepeatedLines(table).cleaned_documents()
+    assert cleaned.dtypes == table.dtypes
+    assert as_multiset(cleaned) == as_multiset([rows[0], (1, "é😀", 2), *rows[2:]])
+
+
 def test_a_run_without_lines_is_refused(awkward):
     with pytest.raises(ValueError, match="at least one line"):
         RepeatedLines(awkward, min_lines=0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField
 
 from tonemill.operators.sizing import with_row_id
 from tonemill.operators.staging import join_skewed
@@ -49,6 +49,11 @@ class Corpus:
         ids = self.rows.select(F.col("key").alias(key), F.col("doc_id").alias(name))
         return join_skewed(rows, ids, [key])
 
+    def carried(self, name: str) -> list[StructField]:
+        """The fields of ``rows`` that carry the table's columns of this name."""
+        named = zip(self._names, self._inner_names)
+        return [self.rows.schema[inner] for own, inner in named if own.lower() == name.lower()]
+
     def restore(self, rows: DataFrame) -> DataFrame:
         """The table's own columns, in their order, from a frame derived from ``self.rows``."""
         return rows.select(*self._inner_names).toDF(*self._names)

@@ -7,6 +7,7 @@ interval is the longest run that all of them share. Its earliest copy stays and
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tonemill.llm.corpus import Corpus
 from tonemill.llm.line_suffixes import LineSuffixArray
@@ -56,10 +57,18 @@ class RepeatedLines:
             _remaining_text().alias("text"),
         )
 
-    def cleaned_documents(self) -> DataFrame:
-        """The rows with what is left of their texts. Those that lose all their lines go."""
+    def cleaned_documents(self, length_column: str = "n_chars") -> DataFrame:
+        """The rows with what is left of their texts. Those that lose all their lines go.
+
+        If the table has an integer ``length_column``, it gets the characters left of each text
+        that lost a line. All other rows and columns stay as they are.
+        """
         joined = self._corpus.rows.join(self._deleted, "key", "left")
         cleaned = computed_once(joined, "text", _remaining_text())
+        for field in self._corpus.carried(length_column):
+            if isinstance(field.dataType, IntegralType):
+                length = F.when(F.isnull("spans"), F.col(field.name)).otherwise(F.length("text"))
+                cleaned = cleaned.withColumn(field.name, length.try_cast(field.dataType))
         return self._corpus.restore(cleaned.where(F.isnull("spans") | _has_content(F.col("text"))))
 
 
