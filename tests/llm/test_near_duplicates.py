@@ -116,6 +116,20 @@ def test_texts_around_one_template_are_not_compared_pairwise(documents, monkeypa
     assert groups.where("NOT kept").count() == 2 and not any(tiles)
 
 
+def test_no_comparison_goes_back_to_the_whole_corpus(documents, monkeypatch):
+    sizes, attach = [], near_duplicates._attach
+
+    def counting(members, by_key):
+        sizes.append(by_key.count())
+        return attach(members, by_key)
+
+    monkeypatch.setattr(near_duplicates, "_attach", counting)
+    texts = [*(prose(100, seed) for seed in range(50)), f"{prose(100, 7)} again"]
+    groups = NearDuplicates(documents(texts)).groups()
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(50, 7)]
+    assert set(sizes) == {2}
+
+
 def test_awkward_rows(awkward):
     found, expected = NearDuplicates(awkward), expected_groups(AWKWARD_IDS, AWKWARD_TEXTS, 5)
     assert as_multiset(found.groups()) == as_multiset(expected)

@@ -9,7 +9,8 @@
    bucket is crowded by texts around one template, an exact bound first rules out their pairs.
 
 Comparisons run in tiles of bounded size. A tile first estimates likeness from the sketches, then
-fetches the texts that may have a partner, and gives only the links that join two groups.
+fetches the texts that may have a partner, and gives only the links that join two groups. The
+documents that share a bucket are set aside once, so no comparison goes back to the whole corpus.
 """
 
 from collections.abc import Iterable, Iterator
@@ -82,8 +83,8 @@ class NearDuplicates:
             copies = _equal_sets(sketches, stage)
             later = broadcast_if_fits(copies.select("key"))
             distinct = sketches.where("n_shingles > 0").join(later, "key", "left_anti")
-            links = _LinkSearch(corpus, distinct.drop("digest"), similarity, stage).links()
-            roots = connected_components(links.union(copies), stage).toDF("key", "root")
+            search = _LinkSearch(corpus.texts(), distinct.drop("digest"), similarity, stage)
+            roots = connected_components(search.links().union(copies), stage).toDF("key", "root")
             labelled = sketches.select("key", "n_shingles").join(roots, "key", "left")
             self._labels = stored(labelled.withColumn("root", F.coalesce("root", "key")), "groups")
 
@@ -115,18 +116,20 @@ def _shared(rows: DataFrame, column: str, stage: Stage) -> DataFrame:
 class _LinkSearch:
     """Finds enough links between the documents of ``sketches`` to connect all that are alike."""
 
-    def __init__(self, corpus: Corpus, sketches: DataFrame, similarity: Similarity, stage: Stage):
-        self._corpus = corpus
-        self._sketches = sketches
+    def __init__(self, texts: DataFrame, sketches: DataFrame, similarity: Similarity, stage: Stage):
         self._similarity = similarity
         self._stage = stage
+        schema = "key long, n_shingles long, bands array<long>"
+        banded = map_batches(sketches, partial(_band, similarity), schema)
+        bands = stage(banded.select("key", "n_shingles", F.explode("bands").alias("bucket")))
+        self._members = stage(_shared(bands, "bucket", stage))
+        keys = broadcast_if_fits(stage(self._members.select("key").distinct()))
+        self._sketches = stage(sketches.join(keys, "key", "left_semi"))
+        self._texts = stage(texts.join(keys, "key", "left_semi"))
 
     def links(self) -> DataFrame:
         stage = self._stage
-        schema = "key long, n_shingles long, bands array<long>"
-        banded = map_batches(self._sketches, partial(_band, self._similarity), schema)
-        bands = stage(banded.select("key", "n_shingles", F.explode("bands").alias("bucket")))
-        members = stage(_shared(bands, "bucket", stage)).withColumn("label", F.col("key"))
+        members = self._members.withColumn("label", F.col("key"))
         carried = ("key", "label", "n_shingles")
 
         stars = members.selectExpr("first AS group", "key = first AS side", *carried).distinct()
@@ -150,7 +153,7 @@ class _LinkSearch:
             return members
         marked = join_skewed(members, crowds, ["group"], "left")
         keys = broadcast_if_fits(marked.where(F.isnotnull("sides")).select("key").distinct())
-        own = stage(_own_shingles(self._corpus.texts().join(keys, "key", "left_semi"), similarity))
+        own = stage(_own_shingles(self._texts.join(keys, "key", "left_semi"), similarity))
 
         unshared = F.coalesce(F.when(F.isnotnull("sides"), F.col("own")), F.lit(0))
         size = F.col("n_shingles")
@@ -172,7 +175,7 @@ class _LinkSearch:
 
         sketched = _attach(stage(self._tiles(members)), self._sketches)
         screened = stage(sketched.groupBy(*_TILE).applyInArrow(screen, sketched.schema))
-        texts = _attach(screened, self._corpus.texts())
+        texts = _attach(screened, self._texts)
         return stage(texts.groupBy(*_TILE).applyInArrow(verify, "one long, other long"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
