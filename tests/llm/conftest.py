@@ -1,3 +1,5 @@
+from threading import Event, Thread
+
 import pytest
 
 from tests.llm.samples import AWKWARD_ROWS, CLASHING, DOCUMENTS, with_clashing
@@ -18,6 +20,22 @@ def awkward(frame):
     return frame(schema, with_clashing(AWKWARD_ROWS[::-1])).coalesce(2)
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """Every few seconds, forget all shuffle output, as Spark does when an executor is lost."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose():
+        while not finished.wait(3):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Allow no lookup to be broadcast, and take keys with more than a few rows for hot ones."""

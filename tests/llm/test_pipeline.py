@@ -40,6 +40,11 @@ def test_every_planted_case_is_caught_and_clean_documents_stay(spark, data_dir):
     ]
 
 
+@pytest.mark.exhaustive
+def test_lost_shuffle_output_changes_no_result(spark, data_dir, losing_shuffles):
+    test_every_planted_case_is_caught_and_clean_documents_stay(spark, data_dir)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_keeps_the_columns_of_an_empty_table(spark, awkward, data_dir, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, awkward.limit(0), data_dir)
