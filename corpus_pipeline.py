@@ -28,7 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, and the documents that consist of nothing else.
+    """Delete later copies of lines and line runs, and the documents that consist of nothing else.
 
     A text that loses lines gets its new ``n_chars``. Null, empty and blank texts stay as they are.
     """

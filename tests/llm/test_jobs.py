@@ -113,7 +113,7 @@ def test_byte_pair_digests(results, texts):
 def test_repeated_line_runs(results, texts):
     assert results(jobs.repeated_line_runs) == [
         (text.count("\n") + 1, covered(spans), left)
-        for text, (spans, left) in zip(texts, brute_force.repeated_lines(texts, 2, 100))
+        for text, (spans, left) in zip(texts, brute_force.repeated_lines(texts, 1, 0))
     ]
 
 

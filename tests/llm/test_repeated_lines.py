@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import AWKWARD_IDS, AWKWARD_TEXTS, as_multiset, with_clashing
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 from tonemill.llm import line_suffixes
 from tonemill.llm.corpus import Corpus
 from tonemill.llm.line_suffixes import LineSuffixArray
@@ -37,7 +37,7 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark, docum
     assert [entry.common for entry in entries] == [0, *shared]
 
 
-def expected(ids, texts, min_lines=2, min_chars=100):
+def expected(ids, texts, min_lines=1, min_chars=0):
     results = brute_force.repeated_lines(texts, min_lines, min_chars)
     for doc_id, text, (spans, left) in zip(ids, texts, results):
         removed = sum(span["end"] - span["start"] for span in spans)
@@ -58,14 +58,25 @@ def test_single_lines_can_count_as_runs(documents):
     assert "Python" not in physical_plan(report)
 
 
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(documents):
+    bodies = [f"body {number}" for number in range(120)]
+    texts = [f"{body}\nBack to top" for body in bodies]
+    found = RepeatedLines(documents([*texts, "Back to top", "x\nown\nx"]))
+    left = [texts[0], *bodies[1:], "", "x\nown"]
+    assert rows_of(found.report(), "doc_id", "text") == list(enumerate(left))
+    assert rows_of(found.cleaned_documents()) == [row for row in enumerate(left) if row[1]]
+
+
 def test_runs_and_long_lines_without_any_broadcast(documents, as_if_huge):
     texts = random_texts(2)
     report = RepeatedLines(documents(texts), min_lines=3, min_chars=11).report()
     assert as_multiset(report) == as_multiset(expected(range(len(texts)), texts, 3, 11))
 
 
-def test_awkward_rows(awkward):
-    found, wanted = RepeatedLines(awkward), list(expected(AWKWARD_IDS, AWKWARD_TEXTS))
+@pytest.mark.parametrize("floors", [{}, {"min_lines": 2, "min_chars": 100}])
+def test_awkward_rows(awkward, floors):
+    found = RepeatedLines(awkward, **floors)
+    wanted = list(expected(AWKWARD_IDS, AWKWARD_TEXTS, **floors))
     assert as_multiset(found.report()) == as_multiset(wanted)
     left = [(doc_id, text) for doc_id, _, removed, _, text in wanted if text or not removed]
     assert len(left) == len(wanted) - 2 and found.cleaned_documents().columns == awkward.columns

@@ -132,5 +132,5 @@ def byte_pair_digests(
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete later copies of line runs and of long lines, and give what is left of each text."""
+    """Delete later copies of lines and of runs of lines, and give what is left of each text."""
     return RepeatedLines(read_table(spark, data_dir, "documents")).report()

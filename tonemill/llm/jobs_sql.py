@@ -70,21 +70,10 @@ WITH
 all_lines AS (
     SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text != '')),
-pairs AS (
-    SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY number) AS next_line
-    FROM all_lines WHERE regexp_matches(line, '{_SPACED_WORD}')),
-copies AS (
-    SELECT doc_id, number,
-           length(line) >= 100
-           AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS repeats_line,
-           next_line IS NOT NULL
-           AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1
-           AS repeats_pair
-    FROM pairs),
 judged AS (
-    SELECT doc_id, number, repeats_line OR repeats_pair
-           OR lag(repeats_pair, 1, false) OVER (PARTITION BY doc_id ORDER BY number) AS is_copy
-    FROM copies),
+    SELECT doc_id, number,
+           row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS is_copy
+    FROM all_lines WHERE regexp_matches(line, '{_SPACED_WORD}')),
 marked AS (
     SELECT doc_id, number, line, coalesce(
         is_copy,

@@ -15,17 +15,17 @@ from tonemill.llm.spans import merge_spans
 from tonemill.operators.sizing import computed_once
 from tonemill.operators.staging import Stage, join_skewed, staging, stored
 
-MIN_LINES = 2
+MIN_LINES = 1
 MIN_CHARS = 100
 
 
 class RepeatedLines:
     """The lines of ``documents`` that repeat earlier ones.
 
-    A line is deleted if it lies in a run of at least ``min_lines`` lines that also starts earlier
-    in the corpus, or if it has at least ``min_chars`` characters and occurs earlier. Lines end at
-    line feeds and are compared exactly, on the input. Blank lines neither count nor interrupt a
-    run, and go only from between two deleted lines.
+    By default every line that occurs earlier in the corpus is deleted, however short. With a higher
+    ``min_lines``, it must lie in a run of that many lines that also starts earlier, or have at
+    least ``min_chars`` characters. Lines end at line feeds and are compared exactly, on the input.
+    Blank lines neither count nor interrupt a run, and go only from between two deleted lines.
 
     Every row is a document, ordered as in ``Corpus``, so a repeated row is a later copy. Null,
     empty and blank texts stay as they are. Further columns play no part, and an empty table gives
