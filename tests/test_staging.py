@@ -39,3 +39,23 @@ def test_thinning_keeps_the_greatest_row_of_each_key_without_a_shuffle(frame):
     rows = thinned(frame("key int, text string", values).coalesce(1), ["key"], ["text"])
     assert "Exchange" not in physical_plan(rows)
     assert rows_of(rows) == [(None, "b"), (1, "😀"), (2, None)]
+
+
+def test_a_rolling_table_goes_once_the_next_is_written(spark):
+    with staging.rolling(spark, "test") as roll:
+        first = roll(spark.range(3))
+        first_file = first.inputFiles()[0]
+        second = roll(first.where("id > 0"))
+        second_file = second.inputFiles()[0]
+        assert not Files(spark).exists(first_file)
+        assert rows_of(second) == [(1,), (2,)]
+    assert not Files(spark).exists(second_file)
+
+
+@pytest.mark.parametrize("words", [1, staging.KEY_FILTER_WORDS])
+def test_splitting_by_keys_loses_no_row_and_no_match(spark, monkeypatch, words):
+    monkeypatch.setattr(staging, "KEY_FILTER_WORDS", words)
+    rows, keys = spark.range(-200, 200), spark.range(-10, 10)
+    possible, absent = map(rows_of, staging.split_by_keys(rows, keys, "id"))
+    assert sorted(possible + absent) == rows_of(rows)
+    assert set(rows_of(keys)) <= set(possible) and len(possible) < len(absent)
