@@ -143,6 +143,21 @@ def test_the_forest_ignores_partitioning_and_block_size(reviews, features, monke
     assert fit_model(reviews.repartition(5), features, learner).classifier.nodes.equals(first.nodes)
 
 
+def test_class_sums_take_whole_fractional_and_large_weights_in_parts():
+    first = np.array([7, 7, 2, 5]), np.array([0, 0, 2, 1]), np.array([2, 0.5, 1e9, 0])
+    second = np.array([7, 2]), np.array([1, 2]), np.array([1.0, 3.0])
+    cells, sums = kernels.class_sums([first, second])
+    assert cells.tolist() == [2, 7]
+    assert sums.T.tolist() == [[0, 0, 1e9 + 3], [2.5, 1, 0]]
+    assert kernels.class_sums([])[1].shape == (3, 0)
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 1])
+def test_true_places_are_those_of_numpy(share):
+    mask = np.random.default_rng(0).random((37, 11)) < share
+    assert kernels.true_places(mask).tolist() == np.flatnonzero(mask).tolist()
+
+
 def test_the_forest_tells_large_counts_apart(frame, lexicon):
     # Made-up reviews that differ only in how often they say one word.
     rows = [

@@ -175,19 +175,21 @@ def _histogram(
     routes, units = forest.routes(), forest.units
     axes = ("node", "feature", "min_count")
 
+    def entries(batch: pa.RecordBatch, counts: kernels.CountRows, shape: tuple) -> Iterator[tuple]:
+        nodes = kernels.reached_nodes(counts, routes, len(units))
+        labels = batch["label"].to_numpy().astype(int)
+        within_node = np.ravel_multi_index((counts.feature, counts.count), shape[1:])
+        for entry, tree in kernels.candidate_entries(counts, nodes, candidates, routes.depth):
+            row = counts.row[entry]
+            node = nodes.take(row * routes.trees + tree).astype(int)
+            cell = node * math.prod(shape[1:]) + within_node[entry]
+            yield cell, labels[row], kernels.sample_weights(batch, row, tree, seeds)
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = kernels.count_rows(batch["features"], units)
-            nodes = kernels.reached_nodes(counts, routes, len(units))
-            entry, tree = kernels.candidate_entries(counts, nodes, candidates, routes.depth)
-            row = counts.row[entry]
-            place = nodes[row, tree], counts.feature[entry], counts.count[entry]
-            shape = len(routes.low), len(units), counts.count.max(initial=0) + 1
-            cells, sums = kernels.class_sums(
-                np.ravel_multi_index(place, shape),
-                batch["label"].to_numpy()[row],
-                kernels.sample_weights(batch, row, tree, seeds),
-            )
+            shape = len(routes.low), len(units), int(counts.count.max(initial=0)) + 1
+            cells, sums = kernels.class_sums(entries(batch, counts, shape))
             yield pa.record_batch([*np.unravel_index(cells, shape), *sums], [*axes, *_WEIGHTS])
 
     schema = ", ".join([*(f"{axis} bigint" for axis in axes), _WEIGHTS_SCHEMA])

@@ -5,7 +5,7 @@ The module travels with the tasks, so executors do not need the package installe
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -77,39 +77,65 @@ def blocks(length: int, cells_per_item: int) -> Iterator[slice]:
 def reached_nodes(rows: CountRows, routes: Routes, features: int) -> np.ndarray:
     """The node at which each row ends in each tree.
 
-    Rows are made dense only in the features that splits use; all others share a spare column.
+    A sparse row mostly follows a tree's trunk, the path of a row without any feature, so it is
+    walked only from where it turns off. For that, rows are made dense in the features that splits
+    use; all others share a spare column.
     """
+    trunks = [np.arange(routes.trees)]
+    for _ in range(routes.depth):
+        trunks.append(routes.low[trunks[-1]])
+    nodes = np.tile(trunks[-1].astype(np.int32), (rows.rows, 1))
     used, route_column = np.unique(routes.feature, return_inverse=True)
     column_of = np.full(features, len(used))
     column_of[used] = np.arange(len(used))
-    width = len(used) + 1
-    nodes = np.tile(np.arange(routes.trees), (rows.rows, 1))
-    for block in blocks(rows.rows, 4 * (width + routes.trees)):
+    beyond = int(rows.count.max(initial=0)) + 1
+    min_count = np.minimum(routes.min_count, beyond).astype(np.min_scalar_type(beyond))
+    for block in blocks(rows.rows, len(used) + 4 * routes.trees):
         inside = slice(*np.searchsorted(rows.row, [block.start, block.stop]))
-        counts = np.zeros((block.stop - block.start, width), np.int32)
-        counts[rows.row[inside] - block.start, column_of[rows.feature[inside]]] = rows.count[inside]
-        row_starts = np.arange(0, counts.size, width)[:, None]
-        at = nodes[block]
-        for _ in range(routes.depth):
-            found = counts.take(route_column.take(at) + row_starts)
-            at = routes.low.take(at) + (found >= routes.min_count.take(at))
-        nodes[block] = at
+        length = block.stop - block.start
+        counts = np.zeros((len(used) + 1, length), min_count.dtype)
+        counts[column_of[rows.feature[inside]], rows.row[inside] - block.start] = rows.count[inside]
+        on_trunk = np.ones((routes.trees, length), bool)
+        tree = row = at = np.empty(0, int)
+        for trunk in trunks[:-1]:
+            found = counts.take(route_column.take(at) * length + row)
+            at = routes.low.take(at) + (found >= min_count.take(at))
+            turns = (counts[route_column[trunk]] >= min_count[trunk, None]) & on_trunk
+            on_trunk ^= turns
+            turned = np.flatnonzero(turns)
+            new_tree = turned // length
+            tree, row = np.append(tree, new_tree), np.append(row, turned - new_tree * length)
+            at = np.append(at, (routes.low[trunk] + 1).take(new_tree))
+        nodes[block].put(row * routes.trees + tree, at)
     return nodes
 
 
 def candidate_entries(
     rows: CountRows, nodes: np.ndarray, candidates: Candidates, level: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (entry, tree) pairs whose feature is a candidate at the node that the row has reached."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (entry, tree) pairs whose feature is a candidate at the node the row has reached."""
     circles = candidates.circles.value
     trees = circles.shape[1]
-    starts = np.roll(candidates.start.take(nodes), level, axis=1)
-    found = [np.empty(0, int)]
-    for block in blocks(len(rows.row), trees):
-        ahead = circles.take(rows.feature[block], axis=0) - starts.take(rows.row[block], axis=0)
-        found.append(np.flatnonzero(ahead <= candidates.arc) + block.start * trees)
-    entry, column = np.divmod(np.concatenate(found), trees)
-    return entry, (column - level) % trees
+    starts = np.roll(candidates.start[nodes], level, axis=1)
+    tree_of = np.roll(np.arange(trees), level)
+    for block in blocks(len(rows.row), trees // 2 + 1):
+        feature, row = rows.feature[block], rows.row[block]
+        places = []
+        for part in blocks(len(row), 4 * trees):
+            ahead = circles.take(feature[part], axis=0)
+            ahead -= starts.take(row[part], axis=0)
+            places.append(true_places(ahead <= candidates.arc) + part.start * trees)
+        found = np.concatenate(places)
+        entry = found // trees
+        yield entry + block.start, tree_of.take(found - entry * trees)
+
+
+def true_places(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a mask that is seldom true, skipping eight cells at a time."""
+    packed = np.packbits(mask, axis=None)
+    occupied = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed.take(occupied)).view(bool))
+    return occupied.take(bits >> 3) * 8 + (bits & 7)
 
 
 def sample_weights(
@@ -126,15 +152,31 @@ def sample_weights(
     mixed = batch["key_hash"].to_numpy()[row].view(np.uint64) ^ tree_seeds[tree]
     mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
     mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return weight * _POISSON_TABLE[mixed >> 48]
+    return weight * _POISSON_TABLE.take((mixed >> 48).view(np.int64))
 
 
 def class_sums(
-    cell: np.ndarray, label: np.ndarray, weight: np.ndarray
+    parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]],
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells, and per class the weight in each."""
+    """The distinct cells of (cell, class, weight) arrays, and per class the weight in each.
+
+    Weights are mostly a few whole copies. Repeating their cells lets a plain sort count them,
+    which is several times quicker than carrying the weights through the sort.
+    """
+    copies, others, weights = [np.empty(0, int)], [], []
+    for cell, label, weight in parts:
+        key = cell * CLASS_COUNT + label
+        times = weight.clip(0, len(_POISSON_STEPS)).astype(int)
+        odd = np.flatnonzero(times != weight)
+        times[odd] = 0
+        copies.append(key.repeat(times))
+        others.append(key[odd])
+        weights.append(weight[odd])
+    counted, counts = np.unique(np.concatenate(copies), return_counts=True)
+    cell, label = np.divmod(np.concatenate([counted, *others]), CLASS_COUNT)
     cells, position = np.unique(cell, return_inverse=True)
-    sums = np.bincount(label.astype(int) * len(cells) + position, weight, CLASS_COUNT * len(cells))
+    weight = np.concatenate([counts, *weights])
+    sums = np.bincount(label * len(cells) + position, weight, CLASS_COUNT * len(cells))
     return cells, sums.astype(float).reshape(CLASS_COUNT, len(cells))
 
 
