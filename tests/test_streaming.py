@@ -74,6 +74,25 @@ def test_a_batch_touches_only_its_own_keys(spark, frame, warehouse, monkeypatch)
     assert [(state.numRowsTotal, state.numRowsUpdated) for state in states] == [(201, 1)] * 2
 
 
+def test_winners_are_single_strings_that_keep_keys_and_numbers_apart(spark, feed, warehouse):
+    def totals(*rows):
+        dated = [(key, None, shop, stars, None, "2024-01-01 00:00:00", load)
+                 for key, shop, stars, load in rows]
+        return feed(reviews.business_totals, schema.DELIVERED_REVIEW, dated)
+
+    micros = f"{day(0).timestamp():.0f}000000"
+    one, other = ("a", f"{micros} é "), (f"a {micros}", "é ")
+    totals((*one, 5, 9), (*other, 5, -1))
+    assert totals((*one, 1, 10), (*other, 1, -2)) == [
+        (one[1], 1, 1, 0, 0, 1.0), (other[1], 1, 0, 1, 0, 5.0)
+    ]
+    progress = f"{warehouse.folder('business_totals')}/progress/rows"
+    operators = spark.read.format("state-metadata").load(progress)
+    (operator,) = operators.where("operatorName = 'applyInPandasWithState'").collect()
+    state = spark.read.format("statestore").load(progress, operatorId=operator[0])
+    assert len(state.select("key.*").columns) == 1
+
+
 def test_a_message_has_one_entry_of_state_however_often_it_comes(spark, feed, warehouse, lexicon):
     for _ in range(2):
         feed(texts.word_count_windows, schema.NEW_TEXT, [(1, "good", None, day(0))] * 50, lexicon)

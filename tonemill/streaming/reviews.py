@@ -23,6 +23,9 @@ from tonemill.schema import REVIEW_KEY
 from tonemill.sources.keyed_table import Warehouse
 from tonemill.streaming.job import StreamJob, keep_current
 
+# A delivery without a load loses to every load.
+_NO_LOAD = -(2**63)
+
 
 def ingest_reviews(
     deliveries: DataFrame,
@@ -97,25 +100,46 @@ def _corrections(deliveries: DataFrame, body: Column) -> DataFrame:
 
     The rows have ``business_id``, ``rating`` and ``body``. Sums weighted by the sign are therefore
     sums over the current winners.
+
+    Spark converts every column to and from pandas once per key, which costs far more than the
+    comparison. So a key travels as one string, and a delivery as ``sign load_id rating body``.
     """
     deciding = ["load_id", "rating", "body"]
 
+    def precedence(delivery: str) -> tuple[int, float, str]:
+        _, load_id, rating, text = delivery.split(" ", 3)
+        return int(load_id), float(rating), text
+
     def replace_winner(
         key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        best = max(max(zip(*(rows[name].tolist() for name in deciding))) for rows in arrivals)
-        beaten = state.getOption
-        if beaten is None or best > tuple(beaten):
-            state.update(best)
-            signed = [(key[-1], *row[1:], sign) for row, sign in ((best, 1), (beaten, -1)) if row]
-            yield pd.DataFrame(signed, columns=["business_id", "rating", "body", "sign"])
+        beaten = list(state.getOption or ())
+        best = beaten
+        for rows in arrivals:
+            arrived = rows.to_numpy()[:, 1].tolist()
+            best = [max(best + arrived, key=precedence)]
+        if best != beaten:
+            state.update(tuple(best))
+            signed = best + [f"-{delivery}" for delivery in beaten]
+            yield rows if signed == arrived else pd.DataFrame({"key": key[0], "delivery": signed})
 
     valid = valid_reviews(deliveries).withColumns({"date": F.unix_micros("date"), "body": body})
-    contenders = thinned(valid.select(*REVIEW_KEY, *deciding), REVIEW_KEY, deciding)
-    return contenders.groupBy(*REVIEW_KEY).applyInPandasWithState(
+    load = F.coalesce("load_id", F.lit(_NO_LOAD))
+    packed = thinned(valid.select(*REVIEW_KEY, *deciding), REVIEW_KEY, deciding).select(
+        F.concat_ws(" ", F.hex("review_id"), "date", "business_id").alias("key"),
+        F.concat_ws(" ", F.lit(1), load, "rating", "body").alias("delivery"),
+    )
+    changes = packed.groupBy("key").applyInPandasWithState(
         replace_winner,
-        outputStructType="business_id string, rating double, body string, sign int",
-        stateStructType="load_id bigint, rating double, body string",
+        outputStructType="key string, delivery string",
+        stateStructType="delivery string",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    fields = F.split("delivery", " ", 4)
+    return changes.select(
+        F.split("key", " ", 3)[2].alias("business_id"),
+        fields[2].cast("double").alias("rating"),
+        fields[3].alias("body"),
+        fields[0].cast("int").alias("sign"),
+    )
