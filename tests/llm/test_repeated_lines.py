@@ -91,6 +91,14 @@ def test_only_a_shortened_text_gets_a_new_length(frame):
     assert as_multiset(cleaned) == as_multiset([rows[0], (1, "é😀", 2), *rows[2:]])
 
 
+def test_texts_are_not_sorted_to_meet_their_spans(documents, as_if_huge):
+    texts = ["a\nfooter", "b\nfooter", "c", None]
+    report = RepeatedLines(documents(texts)).report()
+    plan = physical_plan(report)
+    assert "SortMergeJoin" not in plan and "Union" in plan
+    assert rows_of(report, "doc_id", "text") == [(0, texts[0]), (1, "b"), (2, "c"), (3, None)]
+
+
 def test_a_run_without_lines_is_refused(awkward):
     with pytest.raises(ValueError, match="at least one line"):
         RepeatedLines(awkward, min_lines=0)

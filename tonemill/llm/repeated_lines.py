@@ -13,7 +13,7 @@ from tonemill.llm.corpus import Corpus
 from tonemill.llm.line_suffixes import LineSuffixArray
 from tonemill.llm.spans import merge_spans
 from tonemill.operators.sizing import computed_once
-from tonemill.operators.staging import Stage, join_skewed, staging, stored
+from tonemill.operators.staging import Stage, join_skewed, split_by_keys, staging, stored
 
 MIN_LINES = 1
 MIN_CHARS = 100
@@ -49,7 +49,7 @@ class RepeatedLines:
         ``spans`` are the deleted runs ``[start, end)`` of line numbers from 0.
         """
         line_count = F.when(F.col("text") != "", F.size(_split())).otherwise(0)
-        return self._corpus.rows.join(self._deleted, "key", "left").select(
+        return self._with_spans().select(
             "doc_id",
             line_count.cast("long").alias("n_lines"),
             F.coalesce("covered", F.lit(0)).alias("n_removed"),
@@ -63,14 +63,23 @@ class RepeatedLines:
         If the table has an integer ``length_column``, it gets the characters left of each text
         that lost a line. All other rows and columns stay as they are.
         """
-        joined = self._corpus.rows.join(self._deleted, "key", "left")
-        cleaned = computed_once(joined, "text", _remaining_text())
+        cleaned = computed_once(self._with_spans(), "text", _remaining_text())
         for field in self._corpus.carried(length_column):
             if isinstance(field.dataType, IntegralType):
                 length = F.when(F.isnull("spans"), F.col(field.name)).otherwise(F.length("text"))
                 cleaned = cleaned.withColumn(field.name, length.try_cast(field.dataType))
         return self._corpus.restore(cleaned.where(F.isnull("spans") | _has_content(F.col("text"))))
 
+    def _with_spans(self) -> DataFrame:
+        """Every row with its deleted ``spans``. Texts known to lose nothing are not shuffled.
+
+        The spans grow with the corpus, so they are not broadcast. A hash join spares sorting the
+        other texts, which could spill them to disk a second time.
+        """
+        touched, untouched = split_by_keys(self._corpus.rows, self._deleted, "key")
+        joined = touched.join(self._deleted.hint("shuffle_hash"), "key", "left")
+        return joined.unionByName(untouched, allowMissingColumns=True)
+
 
 def hashed_lines(corpus: Corpus) -> DataFrame:
     """The lines that are not blank, with their ``position`` among these and ``number`` in all."""
