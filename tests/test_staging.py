@@ -1,5 +1,8 @@
 """Staged tables, and joins and reductions with a hot key."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +62,18 @@ def test_splitting_by_keys_loses_no_row_and_no_match(spark, monkeypatch, words):
     possible, absent = map(rows_of, staging.split_by_keys(rows, keys, "id"))
     assert sorted(possible + absent) == rows_of(rows)
     assert set(rows_of(keys)) <= set(possible) and len(possible) < len(absent)
+
+
+def test_relayed_rows_reach_only_their_steps_and_are_freed_there(frame):
+    seen, files = [], []
+
+    def advance(step, rows):
+        assert not any(file.exists() for file in files)
+        seen.append([name for (name,) in rows_of(rows)])
+        files.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows.withColumn("_step", F.lit(min(step + 3, 4)))
+
+    start = frame("name string, _step int", [("a", 0), ("b", 2), ("c", 4)])
+    with staging.relayed(start, 4, advance, "test") as arrived:
+        assert rows_of(arrived) == [("a",), ("b",), ("c",)]
+    assert files and seen == [["a"], [], ["b"], ["a"]]
