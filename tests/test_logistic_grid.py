@@ -8,10 +8,11 @@ from tests.support import day
 from tonemill import schema
 from tonemill.functions.text import Analyzer
 from tonemill.models import count_blocks, logistic_grid
+from tonemill.models.features import TfidfFeatures
 from tonemill.models.linear import LogisticLearner
 from tonemill.models.logistic_grid import LogisticGrid
 from tonemill.models.training import FeatureRecipe, Scores, fit_model
-from tonemill.models.tuning import cross_validate
+from tonemill.models.tuning import cross_validate, tune
 from tonemill.operators.sampling import with_fold
 
 
@@ -62,6 +63,24 @@ def test_further_settings_share_the_passes_of_the_first(spark, reviews, recipe):
     assert jobs_for([0.1, 0.2, 0.3, 0.4]) <= jobs_for([0.1]) + 5
 
 
+def test_tuning_makes_vectors_once_for_all_folds_and_the_refit(reviews, recipe, monkeypatch):
+    learner, transform, folded = LogisticLearner(0.1, max_iter=5), TfidfFeatures.transform, []
+
+    def recording(features, texts):
+        folded.append("fold" in texts.columns)
+        return transform(features, texts)
+
+    monkeypatch.setattr(TfidfFeatures, "transform", recording)
+    uneven = reviews.where("label > 0 OR review_id < 'r2'")
+    tuned = tune(uneven, recipe, [learner], split_first=False)
+    assert sum(folded) == 1
+    training, copies = tuned.rows.where("train_copies > 0"), F.col("train_copies")
+    weight = copies * F.col("class_weight")
+    expected = fit_model(training, recipe.fit(training, copies), learner, weight).classifier
+    assert tuned.run.model.classifier.weights == pytest.approx(expected.weights, abs=1e-9)
+    assert tuned.run.model.classifier.intercepts == pytest.approx(expected.intercepts, abs=1e-9)
+
+
 def test_a_search_without_reviews_scores_zero(reviews, recipe):
     search = cross_validate(reviews.limit(0), recipe, [LogisticLearner()])
     assert search.best.fold_f1 == (0, 0, 0) and not search.model.classifier.labels
