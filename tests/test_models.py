@@ -143,6 +143,27 @@ def test_the_forest_ignores_partitioning_and_block_size(reviews, features, monke
     assert fit_model(reviews.repartition(5), features, learner).classifier.nodes.equals(first.nodes)
 
 
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_rows_reach_the_nodes_of_a_walk_down_each_tree(depth):
+    random, trees, features = np.random.default_rng(0), 5, 12
+    counts = random.poisson(1, (131, features)).astype(np.int32)
+    low, depths = list(range(trees)), [0] * trees
+    for node, level in enumerate(depths):
+        if level < depth and random.random() < 0.8:
+            low[node] = len(low)
+            low += [len(low), len(low) + 1]
+            depths += [level + 1] * 2
+    low, feature = np.array(low), random.integers(features, size=len(low))
+    min_count = np.where(low == range(len(low)), kernels.NEVER, random.integers(1, 4, len(low)))
+    expected = np.arange(trees)[:, None].repeat(len(counts), axis=1)
+    for _ in range(depth):
+        found = counts[np.arange(len(counts)), feature[expected]]
+        expected = low[expected] + (found >= min_count[expected])
+    rows = kernels.CountRows(*counts.nonzero(), counts[counts > 0], len(counts))
+    routes = kernels.Routes(feature, min_count, low, trees, depth)
+    assert kernels.reached_nodes(rows, routes, features).tolist() == expected.tolist()
+
+
 def test_class_sums_take_whole_fractional_and_large_weights_in_parts():
     first = np.array([7, 7, 2, 5]), np.array([0, 0, 2, 1]), np.array([2, 0.5, 1e9, 0])
     second = np.array([7, 2]), np.array([1, 2]), np.array([1.0, 3.0])

@@ -56,14 +56,14 @@ class Forest:
         """Add ``probability``, the mean class shares of the leaves reached, and ``prediction``."""
         routes, units = self.routes(), self.units
         # The tiny addend gives even shares to a tree whose sample happened to be empty.
-        weights = self.nodes[_WEIGHTS].to_numpy().T + _TINY
-        shares = np.ascontiguousarray(weights / weights.sum(axis=0))
+        weights = self.nodes[_WEIGHTS].to_numpy() + _TINY
+        shares = np.ascontiguousarray(weights / weights.sum(axis=1, keepdims=True))
 
         @F.arrow_udf("array<double>")
         def vote(vectors: pa.Array) -> pa.Array:
             leaves = kernels.reached_nodes(kernels.count_rows(vectors, units), routes, len(units))
-            votes = np.column_stack([share.take(leaves).mean(axis=1) for share in shares])
-            offsets = np.arange(0, votes.size + 1, len(shares), dtype=np.int32)
+            votes = sum(shares.take(own, axis=0) for own in leaves) / routes.trees
+            offsets = np.arange(0, votes.size + 1, len(_WEIGHTS), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, votes.ravel())
 
         vectors = computed_once(rows, "_vector", F.unwrap_udt("features"))
@@ -179,10 +179,9 @@ def _histogram(
         nodes = kernels.reached_nodes(counts, routes, len(units))
         labels = batch["label"].to_numpy().astype(int)
         within_node = np.ravel_multi_index((counts.feature, counts.count), shape[1:])
-        for entry, tree in kernels.candidate_entries(counts, nodes, candidates, routes.depth):
+        for entry, tree, node in kernels.candidate_entries(counts, nodes, candidates, routes.depth):
             row = counts.row[entry]
-            node = nodes.take(row * routes.trees + tree).astype(int)
-            cell = node * math.prod(shape[1:]) + within_node[entry]
+            cell = node.astype(int) * math.prod(shape[1:]) + within_node[entry]
             yield cell, labels[row], kernels.sample_weights(batch, row, tree, seeds)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

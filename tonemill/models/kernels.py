@@ -75,59 +75,82 @@ def blocks(length: int, cells_per_item: int) -> Iterator[slice]:
 
 
 def reached_nodes(rows: CountRows, routes: Routes, features: int) -> np.ndarray:
-    """The node at which each row ends in each tree.
+    """The node at which each row ends, by tree and row.
 
-    A sparse row mostly follows a tree's trunk, the path of a row without any feature, so it is
-    walked only from where it turns off. For that, rows are made dense in the features that splits
-    use; all others share a spare column.
+    The rows at a node are a set of bits, so a split sorts 64 of them at a time. A row's turns,
+    read as a binary number, then name the node that it has reached.
     """
-    trunks = [np.arange(routes.trees)]
-    for _ in range(routes.depth):
-        trunks.append(routes.low[trunks[-1]])
-    nodes = np.tile(trunks[-1].astype(np.int32), (rows.rows, 1))
-    used, route_column = np.unique(routes.feature, return_inverse=True)
-    column_of = np.full(features, len(used))
-    column_of[used] = np.arange(len(used))
-    beyond = int(rows.count.max(initial=0)) + 1
-    min_count = np.minimum(routes.min_count, beyond).astype(np.min_scalar_type(beyond))
-    for block in blocks(rows.rows, len(used) + 4 * routes.trees):
-        inside = slice(*np.searchsorted(rows.row, [block.start, block.stop]))
-        length = block.stop - block.start
-        counts = np.zeros((len(used) + 1, length), min_count.dtype)
-        counts[column_of[rows.feature[inside]], rows.row[inside] - block.start] = rows.count[inside]
-        on_trunk = np.ones((routes.trees, length), bool)
-        tree = row = at = np.empty(0, int)
-        for trunk in trunks[:-1]:
-            found = counts.take(route_column.take(at) * length + row)
-            at = routes.low.take(at) + (found >= min_count.take(at))
-            turns = (counts[route_column[trunk]] >= min_count[trunk, None]) & on_trunk
-            on_trunk ^= turns
-            turned = np.flatnonzero(turns)
-            new_tree = turned // length
-            tree, row = np.append(tree, new_tree), np.append(row, turned - new_tree * length)
-            at = np.append(at, (routes.low[trunk] + 1).take(new_tree))
-        nodes[block].put(row * routes.trees + tree, at)
+    is_split = routes.low != np.arange(len(routes.low))
+    passing, test = _passing_rows(rows, routes, features)
+    nodes = np.empty((routes.trees, rows.rows), np.int32)
+    for block in blocks(routes.trees, 8 * rows.rows + 2**routes.depth):
+        at, trees = np.arange(block.start, block.stop), block.stop - block.start
+        members = np.full((trees, passing.shape[1]), ~np.uint64(0))
+        roots = path = np.arange(trees) << routes.depth
+        node_of = np.empty(trees << routes.depth, np.int32)
+        node_of[path] = at
+        turns = np.zeros((trees, rows.rows), np.min_scalar_type(2**routes.depth - 1))
+        for level in range(routes.depth):
+            inner = np.flatnonzero(is_split[at])
+            at, path, tree = at[inner], path[inner], path[inner] >> routes.depth
+            parents, high = members.take(inner, axis=0), passing.take(test[at], axis=0)
+            high &= parents
+            parents ^= high
+            members = np.hstack([parents, high]).reshape(2 * len(at), passing.shape[1])
+            firsts = np.flatnonzero(np.diff(tree, prepend=-1))
+            turned = np.zeros((trees, passing.shape[1]), np.uint64)
+            turned[tree[firsts]] = np.bitwise_or.reduceat(high, firsts)
+            turns |= np.unpackbits(turned.view(np.uint8), 1, rows.rows) * turns.dtype.type(2**level)
+            at = (routes.low[at, None] + [0, 1]).ravel()
+            path = (path[:, None] + [0, 2**level]).ravel()
+            node_of[path] = at
+        node_of.take(turns + roots[:, None], out=nodes[block], mode="clip")
     return nodes
 
 
+def _passing_rows(rows: CountRows, routes: Routes, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct test of the nodes, the rows that go high as bits; and each node's test."""
+    asked = routes.feature.astype(int) << 32 | routes.min_count
+    tests, test = np.unique(asked, return_inverse=True)
+    first = np.searchsorted(tests, np.arange(features) << 32)
+    passing = np.zeros((len(tests), -(-rows.rows // 64) * 8), np.uint8)
+    tests = np.append(tests, features << 32)
+    at, found, row = first[rows.feature], rows.feature.astype(int) << 32 | rows.count, rows.row
+    while len(passed := np.flatnonzero(tests[at] <= found)):
+        at, found, row = at[passed], found[passed], row[passed]
+        bit = (128 >> (row & 7)).astype(np.uint8)
+        np.add.at(passing.reshape(-1), at * passing.shape[1] + (row >> 3), bit)
+        at += 1
+    return passing.view(np.uint64), test
+
+
 def candidate_entries(
     rows: CountRows, nodes: np.ndarray, candidates: Candidates, level: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (entry, tree) pairs whose feature is a candidate at the node the row has reached."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (entry, tree, node) where the feature is a candidate at the node that the row is in."""
     circles = candidates.circles.value
     trees = circles.shape[1]
-    starts = np.roll(candidates.start[nodes], level, axis=1)
     tree_of = np.roll(np.arange(trees), level)
-    for block in blocks(len(rows.row), trees // 2 + 1):
-        feature, row = rows.feature[block], rows.row[block]
-        places = []
-        for part in blocks(len(row), 4 * trees):
-            ahead = circles.take(feature[part], axis=0)
-            ahead -= starts.take(row[part], axis=0)
-            places.append(true_places(ahead <= candidates.arc) + part.start * trees)
-        found = np.concatenate(places)
-        entry = found // trees
-        yield entry + block.start, tree_of.take(found - entry * trees)
+    by_row = nodes[tree_of].T.copy()
+    for entries in _entries_by_row(rows, 4 * trees):
+        reached = by_row.take(rows.row.take(entries[0]), axis=0)
+        ahead = circles.take(rows.feature.take(entries), axis=0)
+        ahead -= candidates.start.take(reached)
+        found = true_places(ahead <= candidates.arc)
+        place = found // trees
+        node = reached.take(found - found // reached.size * reached.size)
+        yield entries.take(place), tree_of.take(found - place * trees), node
+
+
+def _entries_by_row(rows: CountRows, cells_per_entry: int) -> Iterator[np.ndarray]:
+    """The positions of all entries, in matrices whose columns each belong to one row."""
+    lengths = np.bincount(rows.row)
+    firsts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths[lengths > 0]):
+        alike = firsts[lengths == length]
+        for part in blocks(len(alike), length * cells_per_entry):
+            for steps in blocks(length, cells_per_entry):
+                yield alike[part] + np.arange(steps.start, steps.stop)[:, None]
 
 
 def true_places(mask: np.ndarray) -> np.ndarray:
