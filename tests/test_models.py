@@ -16,11 +16,12 @@ from tonemill import schema
 from tonemill.functions.text import Analyzer
 from tonemill.models import kernels
 from tonemill.models.baseline import word_count_factors
+from tonemill.models.experiments import compare_learners
 from tonemill.models.features import Examples, TfidfFeatures
 from tonemill.models.forest import ForestLearner
 from tonemill.models.linear import LogisticLearner, NaiveBayesLearner
 from tonemill.models.store import ModelStore, NoModelError, load_weights_table
-from tonemill.models.training import FeatureRecipe, fit_model, learner_by_name
+from tonemill.models.training import FeatureRecipe, HoldOut, fit_model, learner_by_name, train
 from tonemill.operators import vocabulary
 from tonemill.plans import lexicon_sql, training
 from tonemill.plans.tables import Tables
@@ -164,6 +165,16 @@ def test_rows_reach_the_nodes_of_a_walk_down_each_tree(depth):
     assert kernels.reached_nodes(rows, routes, features).tolist() == expected.tolist()
 
 
+def test_compared_classifiers_share_the_test_vectors(tables, reviews, monkeypatch):
+    recipe, split = FeatureRecipe(tables.analyzer(), tables.lexicon(), 200), HoldOut(reviews)
+    learners = {"plain": NaiveBayesLearner(), "smooth": NaiveBayesLearner(500)}
+    expected = [train(split, recipe, learner).scores.accuracy for learner in learners.values()]
+    transform, calls = TfidfFeatures.transform, []
+    monkeypatch.setattr(TfidfFeatures, "transform", lambda *of: calls.append(1) or transform(*of))
+    assert [row.accuracy for row in compare_learners(split, recipe, learners).collect()] == expected
+    assert len(calls) == 2
+
+
 def test_class_sums_take_whole_fractional_and_large_weights_in_parts():
     first = np.array([7, 7, 2, 5]), np.array([0, 0, 2, 1]), np.array([2, 0.5, 1e9, 0])
     second = np.array([7, 2]), np.array([1, 2]), np.array([1.0, 3.0])

@@ -13,7 +13,7 @@ from tonemill.models.model import SentimentModel
 from tonemill.models.training import FeatureRecipe, HoldOut, Learner, Scores, side_by_side
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.metrics import evaluate
-from tonemill.operators.sizing import literal_table
+from tonemill.operators.sizing import checkpoint, literal_table
 from tonemill.schema import REVIEW_KEY, WORD_COUNTS
 
 TRAINING_PERCENTS = (10, 25, 50, 100)
@@ -74,9 +74,12 @@ def _try_learners(
     training: DataFrame, test: DataFrame, features: Features, learners: Sequence[Learner]
 ) -> list[tuple]:
     examples = Examples.of(training, features)
+    held_out = features.transform(test).select("label", "features")
+    if len(learners) > 1:
+        held_out = checkpoint(held_out)
 
     def fit_and_test(learner: Learner) -> tuple:
-        scores = Scores.of(SentimentModel(features, learner.fit(examples)).score(test))
+        scores = Scores.of(learner.fit(examples).predict(held_out))
         shares = scores.accuracy, scores.weighted_f1, scores.majority_share
         return sum(examples.class_sizes.values()), scores.test_rows, *shares
 
